@@ -22,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 MAX_PARALLEL_BRANCHES = 9
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
@@ -76,14 +77,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = f"{_steps_folder.get() or application_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.option(SUCCESS_MARKER, False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and compute totals over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    observed, observation = _observed(rows, totals)
     return materialize(observed), observation.get
 
 
@@ -93,6 +93,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, totals["n_rows"]
 
 
+def count_rows(rows: DataFrame) -> int:
+    """Like ``rows.count()``, but without the extra stage that adds up the tasks' counts."""
+    observed, observation = _observed(rows.select(), {"n_rows": F.count("*")})
+    observed.write.save(format="noop", mode="append")
+    return observation.get["n_rows"]
+
+
+def _observed(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(c.alias(name) for name, c in totals.items())), observation
+
+
 def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a counted table of narrow rows if it is small; a larger one is joined by shuffle."""
     return F.broadcast(keys) if n_rows <= settings.BROADCAST_ROWS.of(keys) else keys

@@ -58,9 +58,11 @@ class ShapeClassifier:
         )
         model, folder = None, None
         if found["train"] > 0:
-            model = self._fit(examples.filter("split = 'train'"), found["train"])
-            folder = f"model-{uuid.uuid4().hex}"
-            model.save(f"{store.folder}/{self.table}/{folder}")
+            folder = f"{self.table}/model-{uuid.uuid4().hex}"
+            fitted = self._fit(examples.filter("split = 'train'"), found["train"])
+            fitted.save(f"{store.folder}/{folder}")
+            # A freshly fitted model holds on to the session, which cannot be sent to executors.
+            model = RandomForestClassificationModel.load(f"{store.folder}/{folder}")
 
         classified = materialize(self._predict(model, examples))
         is_right = (F.col("predicted") == F.col(self.label)).cast("double")
@@ -78,7 +80,7 @@ class ShapeClassifier:
         folder = store.label(self.table, "model")
         if folder is None:
             raise FileNotFoundError(f"{store.folder} has no trained model {self.name!r}")
-        model = RandomForestClassificationModel.load(f"{store.folder}/{self.table}/{folder}")
+        model = RandomForestClassificationModel.load(f"{store.folder}/{folder}")
         return self._predict(model, self.describe(layer))
 
     def _fit(self, examples: DataFrame, n_rows: int) -> RandomForestClassificationModel:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartomill import settings
 from cartomill.execution import (
     broadcast_if_small,
+    count_rows,
     materialize,
     materialize_counted,
     once,
@@ -38,12 +39,10 @@ def dissolve(layer: DataFrame, by: Sequence[str], totals: Totals | None = None)
     finished = []
     while True:
         layer = layer.withColumn("_group", F.struct(*by))
-        large, n_large = materialize_counted(
-            layer.groupBy("_group").count().filter(F.col("count") > fan_in)
-        )
-        if n_large == 0:
+        large = layer.groupBy("_group").count().filter(f"count > {fan_in}")
+        if count_rows(large) == 0:
             return union_all([*finished, dissolve_small(layer, by, totals)])
-        large = broadcast_if_small(large, n_large)
+        large = broadcast_if_small(*materialize_counted(large))
         finished.append(dissolve_small(layer.join(large, "_group", "left_anti"), by, totals))
         runs = number_rows(
             layer.join(large, "_group", "left_semi"),

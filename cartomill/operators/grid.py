@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize_with
+from cartomill.execution import broadcast_if_small, count_rows, materialize_with
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 
@@ -33,31 +33,34 @@ class Grid:
     def fit(cls, layer: DataFrame, size: int, reach: float = 0.0, geom: str = "geom") -> Grid:
         """Fit a grid to a layer whose shapes claim all cells within ``reach``.
 
-        Reads the geometry once per level, so the layer should be stored or cheap to compute.
+        Reads the geometry again for each level, so the layer should be stored or cheap to compute.
         """
         capacity = settings.CELL_CAPACITY.of(layer)
-        extent = F.expr(f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) + {2 * reach}D")
+        extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) + {2 * reach}D"
         shapes = layer.select(geom, geo.bbox(geom).alias("box"))
         grid = cls(size)
         while True:
-            can_split = F.col("extent") <= size // SPLIT if size % SPLIT == 0 else F.lit(False)
-            crowded, found = materialize_with(
+            loads = (
                 grid.place(shapes, reach, geom)
-                .filter(F.col("_cell.size") == size)
+                .filter(f"_cell.size = {size}")
                 .groupBy("_cell")
-                .agg(F.count("*").alias("load"), F.avg(F.least(extent, F.lit(size))).alias("extent"))
-                .filter(F.col("load") > capacity)
-                .select(
+                .agg(F.expr("count(*) AS load"), F.expr(f"avg(least({extent}, {size})) AS extent"))
+                .filter(f"load > {capacity}")
+            )
+            if count_rows(loads) == 0:
+                return grid
+            can_split = f"{size % SPLIT} = 0 AND extent <= {size // SPLIT}"
+            crowded, found = materialize_with(
+                loads.selectExpr(
                     "_cell",
-                    can_split.alias("_split"),
-                    F.when(~can_split, F.ceil(F.col("load") / capacity)).alias("_pile"),
+                    f"{can_split} AS _split",
+                    f"IF({can_split}, NULL, ceil(load / {capacity})) AS _pile",
                 ),
                 cells=F.count("*"),
                 piles=F.count("_pile"),
             )
-            if found["cells"] > 0:
-                levels = (*grid.crowded, broadcast_if_small(crowded, found["cells"]))
-                grid = cls(grid.size, levels, grid.has_piles or found["piles"] > 0)
+            levels = (*grid.crowded, broadcast_if_small(crowded, found["cells"]))
+            grid = cls(grid.size, levels, grid.has_piles or found["piles"] > 0)
             if found["cells"] == found["piles"]:
                 return grid
             size //= SPLIT

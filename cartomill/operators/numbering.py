@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import broadcast_if_small, materialize
-
-_OFFSETS = pa.schema({"_file": pa.string(), "_series": pa.string(), "_offset": pa.int64()})
+from cartomill.execution import materialize
 
 
 def number_rows(
@@ -20,35 +18,29 @@ def number_rows(
     *,
     order_by: Sequence[Column | str] = (),
     series: str | None = None,
-    start: int = 1,
 ) -> DataFrame:
-    """Add consecutive numbers, in any order unless ``order_by`` is given.
+    """Add the numbers 1 to n as the first column, in any order unless ``order_by`` is given.
 
     ``series`` may name a text column with a few values, each of which is numbered on its own.
 
-    The rows are materialized first, and a row's number is its index in its file plus that file's
-    offset. It therefore stays the same however often a task is retried. Only one count per file
-    and series is collected.
+    Each task counts its own rows while they are materialized, so no retry can change a number
+    afterwards. Only one offset per task and series is collected.
     """
     in_series = F.col(series) if series else F.lit("")
     if order_by:
         rows = rows.repartitionByRange(in_series, *order_by)
     if order_by or series:
         rows = rows.sortWithinPartitions(in_series, *order_by)
-    stored = materialize(rows.withColumn("_task", F.spark_partition_id())).select(
-        "*",
-        in_series.alias("_series"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.row_index").alias("_index"),
+    counted = materialize(
+        rows.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _count")
     )
-    runs = stored.groupBy("_task", "_file", "_series").agg(F.min("_index"), F.count("*")).collect()
+    runs = counted.groupBy("_task", in_series).agg(F.min("_count"), F.count("*")).collect()
 
-    numbered, offsets = Counter(), []
-    for _, file, value, first_index, n_rows in sorted(runs):
-        offset = start + numbered[value] - first_index
-        offsets.append({"_file": file, "_series": value, "_offset": offset})
+    n_tasks = max((run["_task"] + 1 for run in runs), default=0)
+    numbered, offsets = Counter(), defaultdict(lambda: [0] * n_tasks)
+    for task, value, first, n_rows in sorted(runs):
+        offsets[value][task] = numbered[value] + 1 - first
         numbered[value] += n_rows
-    per_file = rows.sparkSession.createDataFrame(pa.Table.from_pylist(offsets, _OFFSETS))
-    return stored.join(broadcast_if_small(per_file, len(offsets)), ["_file", "_series"]).select(
-        F.expr("_offset + _index").alias(name), *rows.columns
-    )
+    offset = F.from_json(F.lit(json.dumps(offsets)), "map<string,array<bigint>>")
+    number = offset[in_series][F.col("_task")] + F.col("_count")
+    return counted.select(number.alias(name), *rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize, materialize_with
+from cartomill.execution import broadcast_if_small, materialize, materialize_with, once
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, srid_of
@@ -30,17 +30,18 @@ class SpatialIndex:
     grid: Grid
     distance: float
     geom: str
+    columns: tuple[str, ...]
 
     @classmethod
     def build(cls, layer: DataFrame, geom: str, distance: float = 0.0) -> SpatialIndex:
         """Index the column ``geom`` for finding shapes at most ``distance`` away."""
         grid = Grid.fit(layer, settings.JOIN_CELL_SIZE.of(layer), distance, geom)
         entries = (
-            grid.place(layer.withColumn("_box", geo.bbox(geom)), distance, geom)
+            grid.place(_with_box(layer, geom, "entry"), distance, geom)
             .withColumn("_slice", own_slice(*layer.columns))
             .drop("_slices")
         )
-        return cls(entries, grid, distance, geom)
+        return cls(entries, grid, distance, geom, tuple(layer.columns))
 
     def stored(self) -> SpatialIndex:
         """The same index with its entries materialized, for joining many times."""
@@ -52,15 +53,17 @@ class SpatialIndex:
         The probes are read twice, unless ``n_probes`` shows that they cannot crowd any cell.
         """
         common_srid(srid_of(probes, geom), srid_of(self.entries, self.geom))
-        if shared := set(probes.columns) & set(self.entries.columns):
+        if shared := set(probes.columns) & set(self.columns):
             raise ValueError(f"Both sides of the join have the columns {sorted(shared)}")
-        placed = self.grid.place(probes.withColumn("_probe", geo.bbox(geom)), geom=geom)
+        placed = self.grid.place(_with_box(probes, geom, "probe"), geom=geom)
         entries, key = self.entries, ["_cell", "_slice"]
 
         capacity = settings.CELL_CAPACITY.of(probes)
         if n_probes is None or n_probes > capacity:
             probed, found = materialize_with(
-                placed.groupBy("_cell").agg(F.ceil(F.count("*") / capacity).alias("_lanes")),
+                self.grid.place(probes, geom=geom)
+                .groupBy("_cell")
+                .agg(F.ceil(F.count("*") / capacity).alias("_lanes")),
                 cells=F.count("*"),
                 crowded=F.expr("count_if(_lanes > 1)"),
             )
@@ -72,19 +75,28 @@ class SpatialIndex:
                 key.append("_lane")
 
         reach = f"{self.distance + _BOX_SLACK}D"
-        boxes_are_near = F.expr(
-            f"_probe.xmin - _box.xmax <= {reach} AND _box.xmin - _probe.xmax <= {reach} AND "
-            f"_probe.ymin - _box.ymax <= {reach} AND _box.ymin - _probe.ymax <= {reach}"
+        boxes_are_near = " AND ".join(
+            f"_{one}_{axis}min - _{other}_{axis}max <= {reach}"
+            for axis in "xy"
+            for one, other in (("probe", "entry"), ("entry", "probe"))
         )
         # Size estimates overlook the rows that explode adds, so neither side may be broadcast.
+        # The exact test stays out of the join condition, which then reads nothing but the boxes.
         return (
             placed.withColumn("_slice", every_slice())
             .join(entries.hint("merge"), key)
-            .filter(boxes_are_near & cells.meet_in("_cell", geom, self.geom, self.distance))
-            .drop(*key, "_slices", "_probe", "_box")
+            .filter(boxes_are_near)
+            .withColumn("_meet", once(cells.meet_in("_cell", geom, self.geom, self.distance)))
+            .filter("_meet")
+            .select(*probes.columns, *self.columns)
         )
 
 
+def _with_box(layer: DataFrame, geom: str, side: str) -> DataFrame:
+    edges = (f"_{side}_{edge}" for edge in ("xmin", "ymin", "xmax", "ymax"))
+    return layer.select("*", F.inline(F.array(geo.bbox(geom))).alias(*edges))
+
+
 def _in_lanes(
     probes: DataFrame, entries: DataFrame, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

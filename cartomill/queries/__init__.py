@@ -3,3 +3,10 @@
 A query whose job stores tables gives it a fresh scratch store and answers from what was stored. To
 keep the tables, run the job itself from ``plans``, ``streaming`` or the command line.
 """
+
+from importlib.resources import files
+
+
+def sql_text(name: str) -> str:
+    """One of the ``.sql`` files here, which state some of the results as plain DuckDB SQL."""
+    return files(__name__).joinpath(f"{name}.sql").read_text()

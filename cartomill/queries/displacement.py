@@ -102,8 +102,8 @@ def guidepost_residual_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 def joint_symbol_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all guideposts clear of roads, power lines and each other, shortest moves first.
 
-    One row per guidepost with its old and new position. One without room within 400 m stays where
-    it is and is not ``placed``.
+    One row per guidepost with its old and new position and its ``status``: ``clear``, ``over_line``
+    where the lines leave no room within 225 m, or ``no_room`` even among the other guideposts.
     """
     guideposts, roads, lines = _layers(spark, data_dir, "guidepost", "highway", "power_line")
     obstacles = [(roads, GUIDEPOSTS.road_half), (lines, LINE_VERTICES.symbol_radius)]

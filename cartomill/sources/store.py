@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartomill import settings
-from cartomill.execution import scratch_folder
+from cartomill.execution import SUCCESS_MARKER, count_rows, scratch_folder
 from cartomill.files import Files, OwnFolder
 from cartomill.operators.layout import is_layer, spatial_layout
 from cartomill.operators.validation import key_violations
@@ -171,13 +171,12 @@ class Store:
     ) -> str:
         folder = OwnFolder(self._files, f"{self.folder}/{name}", kind)
         self._written.append((name, folder))
-        rows.write.save(folder.path, **{"format": "parquet", **options})
+        rows.write.save(folder.path, **{"format": "parquet", SUCCESS_MARKER: False, **options})
         if key:
-            violations = key_violations(self.spark.read.schema(rows.schema).parquet(folder.path), key)
-            if not violations.isEmpty():
-                refusal = KeyViolation(name, key, violations.count())
+            written = self.spark.read.schema(rows.schema).parquet(folder.path)
+            if n_bad_keys := count_rows(key_violations(written, key)):
                 folder.remove()
-                raise refusal
+                raise KeyViolation(name, key, n_bad_keys)
         return folder.name
 
     def _rows_of(self, name: str, commit: Commit) -> DataFrame:
