@@ -83,8 +83,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and compute totals over them in the same pass."""
-    observed, observation = _observed(rows, totals)
-    return materialize(observed), observation.get
+    watched, observation = observed(rows, **totals)
+    return materialize(watched), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -95,12 +95,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def count_rows(rows: DataFrame) -> int:
     """Like ``rows.count()``, but without the extra stage that adds up the tasks' counts."""
-    observed, observation = _observed(rows.select(), {"n_rows": F.count("*")})
-    observed.write.save(format="noop", mode="append")
+    watched, observation = observed(rows.select(), n_rows=F.count("*"))
+    watched.write.save(format="noop", mode="append")
     return observation.get["n_rows"]
 
 
-def _observed(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and totals over them that can be read once they have been written."""
     observation = Observation()
     return rows.observe(observation, *(c.alias(name) for name, c in totals.items())), observation
 

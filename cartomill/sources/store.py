@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartomill import settings
-from cartomill.execution import SUCCESS_MARKER, count_rows, scratch_folder
+from cartomill.execution import SUCCESS_MARKER, count_rows, observed, scratch_folder
 from cartomill.files import Files, OwnFolder
 from cartomill.operators.layout import is_layer, spatial_layout
 from cartomill.operators.validation import key_violations
@@ -145,8 +145,11 @@ class Store:
         if deletes is not None:
             changes = changes.unionByName(deletes.select(*key), allowMissingColumns=True)
         version = current.version + 1
-        folder = self._write(name, "changes", changes.withColumn("_version", F.lit(version)), key)
+        changes, written = observed(changes.withColumn("_version", F.lit(version)), n=F.count("*"))
+        folder = self._write(name, "changes", changes, key)
         labels = {**current.labels, **(labels or {})}
+        if written.get["n"] == 0 and labels == current.labels:
+            return
         commit = replace(current, version=version, changes=[*current.changes, folder], labels=labels)
         if len(commit.changes) < settings.MAX_CHANGE_SETS.of(upserts):
             self._commit(name, commit)
