@@ -93,10 +93,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, totals["n_rows"]
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute every row and keep none, for the checks and effects along the way."""
+    rows.write.save(format="noop", mode="append")
+
+
 def count_rows(rows: DataFrame) -> int:
     """Like ``rows.count()``, but without the extra stage that adds up the tasks' counts."""
     watched, observation = observed(rows.select(), n_rows=F.count("*"))
-    watched.write.save(format="noop", mode="append")
+    run_through(watched)
     return observation.get["n_rows"]
 
 

@@ -31,6 +31,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
         system.mkdirs(location)

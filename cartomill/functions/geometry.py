@@ -1,6 +1,6 @@
 """Column functions over planar shapes held as well-known binary (WKB).
 
-Each one is also a SQL function of the same name with the prefix ``geo_``. A null shape gives null,
+Most are also SQL functions of the same name with the prefix ``geo_``. A null shape gives null,
 and so does an operation that leaves nothing of a shape. Angles are in degrees.
 """
 
@@ -55,7 +55,7 @@ def rectangle(centre: Column, along: Column, across: Column, azimuth: Column) ->
 
 
 def line(points: Column | str) -> Column:
-    """The line through an array of ``x, y`` structs; null for fewer than two."""
+    """The line through an array of ``x, y`` structs; null for under two or a null one."""
     return call("line", points)
 
 
@@ -212,12 +212,12 @@ def offset(
     return call("offset", shape, distances, F.lit(corners), F.lit(ends))
 
 
-def footprint_within(shape: Shape, half_width: Number, mask: Shape) -> Column:
-    """The ground inside ``mask`` that is at most ``half_width`` from a line.
+def footprint_within(lines: Column | str, half_width: Number, mask: Shape) -> Column:
+    """The ground inside ``mask`` that is at most ``half_width`` from any of an array of lines.
 
-    Only the stretches near the mask are widened, so the line's length hardly matters.
+    Only the stretches near the mask are widened, so the lines' length hardly matters.
     """
-    return call("footprint_within", shape, half_width, mask)
+    return call("footprint_within", lines, half_width, mask)
 
 
 def union(shapes: Column | str) -> Column:
@@ -240,9 +240,11 @@ def translate(shape: Shape, dx: Number, dy: Number) -> Column:
     return call("translate", shape, dx, dy)
 
 
-def rotate(shape: Shape, degrees: Number) -> Column:
-    """Turn a shape counter-clockwise about the origin."""
-    return call("rotate", shape, degrees)
+def rotate(shape: Shape, degrees: Number, about: Column | None = None) -> Column:
+    """Turn a shape counter-clockwise about the origin, or about an ``x, y`` struct."""
+    if about is None:
+        return call("rotate", shape, degrees)
+    return translate(rotate(translate(shape, -about.x, -about.y), degrees), about.x, about.y)
 
 
 def is_within(first: Shape, second: Shape, limit: Number = 0.0) -> Column:

@@ -85,8 +85,8 @@ def call(name: str, *arguments: Column | str | float) -> Column:
     return F.call_function(f"geo_{name}", *columns)
 
 
-def register(spark: SparkSession, jar_folder: str) -> None:
-    """Add the functions to a running session.
+def register(spark: SparkSession, jar_folder: str) -> str:
+    """Add the functions to a running session, and return the path of their jar.
 
     The jar is built once per version of the sources and kept in ``jar_folder``. A machine without
     a JDK names a prebuilt jar in ``spark.cartomill.jar`` instead.
@@ -95,6 +95,7 @@ def register(spark: SparkSession, jar_folder: str) -> None:
     spark.sql(f'ADD JAR "{jar}"')
     for name, (java_class, result_type) in _FUNCTIONS.items():
         spark.udf.registerJavaFunction(f"geo_{name}", f"cartomill.{java_class}", result_type)
+    return jar
 
 
 def build_jar() -> bytes:

@@ -17,7 +17,7 @@ from cartomill.execution import materialize, materialize_counted, once, union_al
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, keeps_srid, srid_of, with_srid
 from cartomill.operators.cluster import cluster
-from cartomill.operators.dissolve import dissolve, dissolve_small
+from cartomill.operators.dissolve import dissolve
 from cartomill.operators.numbering import number_rows
 from cartomill.operators.parts import assemble_lines
 from cartomill.operators.spatial_join import SpatialIndex, spatial_join
@@ -64,6 +64,10 @@ class DisplacementRule:
         """The square around the columns ``x`` and ``y``."""
         return geo.square(F.col("x"), F.col("y"), self.symbol_half)
 
+    def road_symbols_around(self, roads: Column) -> Column:
+        """The symbols of an array of roads, cut to the search distance around the square."""
+        return geo.footprint_within(roads, self.road_half, geo.offset(self.square(), [self.search]))
+
 
 GUIDEPOSTS = DisplacementRule()
 LINE_VERTICES = DisplacementRule(0.0, 10.0, road_half=10.0, search=50.0, direction="away")
@@ -100,7 +104,7 @@ def collisions(
 
 def conflict_pieces(colliding: DataFrame, rule: DisplacementRule) -> DataFrame:
     """Replace the two shapes of each collision by ``geom``: the road's symbol around it."""
-    piece = geo.footprint_within("road", rule.road_half, geo.offset("square", [rule.search]))
+    piece = rule.road_symbols_around(F.array("road"))
     return colliding.withColumn("geom", once(piece)).drop("road", "square")
 
 
@@ -108,11 +112,16 @@ def conflict_areas(
     positions: DataFrame, roads: SpatialIndex, rule: DisplacementRule, n_rows: int | None = None
 ) -> DataFrame:
     """For the distinct positions that collide, ``n_roads`` and the union ``geom`` of the pieces."""
-    pieces = conflict_pieces(collisions(positions, roads, rule, n_rows), rule)
-    # Without piles, the grid already bounds the number of roads around one symbol.
+    colliding = collisions(positions, roads, rule, n_rows)
     if roads.grid.has_piles:
-        return dissolve(materialize(pieces), positions.columns, {"n_roads": F.sum})
-    return dissolve_small(pieces, positions.columns, {"n_roads": F.sum})
+        pieces = materialize(conflict_pieces(colliding, rule))
+        return dissolve(pieces, positions.columns, {"n_roads": F.sum})
+    # The grid bounds the number of roads around a symbol, so they can all be widened in one go.
+    return (
+        colliding.groupBy(positions.columns)
+        .agg(F.sum("n_roads").alias("n_roads"), F.collect_list("road").alias("geom"))
+        .withColumn("geom", once(rule.road_symbols_around(F.sort_array("geom"))))
+    )
 
 
 def linked_conflict_areas(

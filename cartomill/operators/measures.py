@@ -101,7 +101,7 @@ def line_bearings(lines: DataFrame) -> DataFrame:
 def direction_lines(starts: DataFrame, length: Column, azimuth: Column) -> DataFrame:
     """Set ``geom`` to the line from ``x0, y0`` along an azimuth, and add its end ``tip_x, tip_y``."""
     tip_x, tip_y = bearings.travel(F.col("x0"), F.col("y0"), length, azimuth)
-    line = F.when(F.isnotnull("tip_x"), geo.segment("x0", "y0", "tip_x", "tip_y"))
+    line = geo.segment("x0", "y0", "tip_x", "tip_y")
     return starts.withColumns({"tip_x": tip_x, "tip_y": tip_y}).withColumn("geom", line)
 
 

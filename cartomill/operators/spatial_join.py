@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
@@ -52,6 +52,27 @@ class SpatialIndex:
 
         The probes are read twice, unless ``n_probes`` shows that they cannot crowd any cell.
         """
+        # The exact test stays out of the join condition, which then reads nothing but the boxes.
+        return (
+            self._join_boxes(probes, geom, n_probes)
+            .withColumn("_meet", once(cells.meet_in("_cell", geom, self.geom, self.distance)))
+            .filter("_meet")
+            .select(*probes.columns, *self.columns)
+        )
+
+    def near_any(self, probes: DataFrame, geom: str) -> DataFrame:
+        """The distinct probes, less their shape, that have an indexed shape within the distance."""
+        is_near = geo.is_within(geom, self.geom, self.distance)
+        hits = self._join_boxes(probes, geom, first_match=is_near)
+        return hits.select(probes.columns).drop(geom).distinct()
+
+    def _join_boxes(
+        self,
+        probes: DataFrame,
+        geom: str,
+        n_probes: int | None = None,
+        first_match: Column | None = None,
+    ) -> DataFrame:
         common_srid(srid_of(probes, geom), srid_of(self.entries, self.geom))
         if shared := set(probes.columns) & set(self.columns):
             raise ValueError(f"Both sides of the join have the columns {sorted(shared)}")
@@ -60,10 +81,9 @@ class SpatialIndex:
 
         capacity = settings.CELL_CAPACITY.of(probes)
         if n_probes is None or n_probes > capacity:
+            lanes = F.ceil(F.count("*") / capacity).alias("_lanes")
             probed, found = materialize_with(
-                self.grid.place(probes, geom=geom)
-                .groupBy("_cell")
-                .agg(F.ceil(F.count("*") / capacity).alias("_lanes")),
+                self.grid.place(probes, geom=geom).groupBy("_cell").agg(lanes),
                 cells=F.count("*"),
                 crowded=F.expr("count_if(_lanes > 1)"),
             )
@@ -74,22 +94,18 @@ class SpatialIndex:
                 placed, entries = _in_lanes(placed, entries, crowded)
                 key.append("_lane")
 
-        reach = f"{self.distance + _BOX_SLACK}D"
-        boxes_are_near = " AND ".join(
-            f"_{one}_{axis}min - _{other}_{axis}max <= {reach}"
+        tests = [f"{column} = _entry{column}" for column in key] + [
+            f"_{one}_{axis}min - _{other}_{axis}max <= {self.distance + _BOX_SLACK}D"
             for axis in "xy"
             for one, other in (("probe", "entry"), ("entry", "probe"))
-        )
+        ]
+        may_meet = F.expr(" AND ".join(tests))
+        placed = placed.withColumn("_slice", every_slice())
         # Size estimates overlook the rows that explode adds, so neither side may be broadcast.
-        # The exact test stays out of the join condition, which then reads nothing but the boxes.
-        return (
-            placed.withColumn("_slice", every_slice())
-            .join(entries.hint("merge"), key)
-            .filter(boxes_are_near)
-            .withColumn("_meet", once(cells.meet_in("_cell", geom, self.geom, self.distance)))
-            .filter("_meet")
-            .select(*probes.columns, *self.columns)
-        )
+        entries = entries.withColumnsRenamed({c: f"_entry{c}" for c in key}).hint("merge")
+        if first_match is None:
+            return placed.join(entries, may_meet)
+        return placed.join(entries, may_meet & first_match, "left_semi")
 
 
 def _with_box(layer: DataFrame, geom: str, side: str) -> DataFrame:

@@ -5,31 +5,34 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartomill.execution import materialize
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid, srid_of
 from cartomill.operators.displacement import index_roads
-from cartomill.operators.parts import explode_vertices
+from cartomill.operators.parts import assemble_lines, explode_vertices
+from cartomill.operators.spatial_join import SpatialIndex
 from cartomill.session import ship_package
 
-# What a sample pays for lying too near a road, per metre of that, per metre moved, per squared
-# metre by which its move differs from its neighbour's, and for changing how a road is crossed.
-_CROWDED_COST = 4.0
+# What a sample pays: for a conflict that is no true crossing, per metre of that conflict's depth,
+# per metre moved, and per squared metre by which its move differs from its neighbour's.
+_CONFLICT_COST = 10.0
 _DEPTH_COST = 0.2
 _MOVE_COST = 0.03
 _BEND_COST = 0.05
-_FORBIDDEN = 1e6
 
 # A sample moves at right angles to the chord between the samples this many places away.
-_HEADING_SPAN = 3
+_SPAN = 3
 
-# A crossing at an angle whose sine is at least this is a true one; flatter ones may be grazes.
+# A crossing is a true one if the sine of its angle is at least this; a flatter one is a graze.
 _STEEP = 0.5
 
+# What decides a sample's costs; copies of a line share these and are priced once.
+_SPOT = ["x", "y", "nx", "ny", "stretch"]
+
 
 @dataclass(frozen=True)
 class StretchRule:
@@ -49,7 +52,8 @@ class StretchRule:
 
     @property
     def offsets(self) -> list[float]:
-        return [self.step * n for n in range(-self.n_steps, self.n_steps + 1)]
+        """The possible sideways moves; positive ones go to the left."""
+        return [float(self.step * n) for n in range(-self.n_steps, self.n_steps + 1)]
 
 
 POWER_LINES = StretchRule()
@@ -70,40 +74,23 @@ def displace_stretches(
     """
     ship_package(lines.sparkSession)
     samples = materialize(_samples(lines, rule))
-    priced = samples.join(_prices(samples, roads, rule, srid_of(lines)), _SPOT, "left")
-    path = F.expr("sort_array(collect_list(struct(pid, n, x, y, nx, ny, metres, pinned, gaps)))")
-    fields = "max_shift double, crowded_before double, crowded_after double"
-    relax = F.pandas_udf(_relaxer(rule), f"{fields}, xs array<double>, ys array<double>")
-    relaxed = (
-        priced.groupBy("fid")
-        .agg(path.alias("path"), F.expr(f"min(gaps[{rule.n_steps}]) AS nearest"))
-        .filter(F.col("nearest") <= rule.clearance)
-        .select("fid", relax("path").alias("relaxed"))
-        .select("fid", "relaxed.*")
-    )
-    moved = F.col("max_shift") > 0
-    return (
-        lines.join(relaxed, "fid", "left")
-        .fillna(0.0, ["max_shift", "crowded_before", "crowded_after"])
-        .select(
-            "fid",
-            moved.alias("moved"),
-            "max_shift",
-            "crowded_before",
-            "crowded_after",
-            F.when(moved, geo.line(F.arrays_zip("xs", "ys"))).otherwise(F.col("geom")).alias("geom"),
-        )
+    index = index_roads(roads, rule.clearance + rule.margin + rule.offsets[-1], srid_of(lines))
+    sample = F.struct("pid", "n", "x", "y", "nx", "ny", "metres", "pinned", "costs", "crowded")
+    chosen = (
+        samples.join(materialize(_prices(samples, index, rule)), _SPOT, "left")
+        .groupBy("fid")
+        .agg(F.sort_array(F.collect_list(sample)).alias("sample"))
+        .withColumn("choice", _cheapest_offsets(F.col("sample"), rule))
+        .select("fid", F.inline(F.arrays_zip("sample", "choice")))
+        .select("fid", "sample.*", "choice")
     )
-
-
-_SPOT = ["x", "y", "nx", "ny"]
+    return _moved_lines(chosen, rule)
 
 
 def _samples(lines: DataFrame, rule: StretchRule) -> DataFrame:
-    """Each vertex (``n`` is 0) and points between, with the unit normal ``nx, ny`` to move along."""
+    """Each vertex (``n`` is 0) and points between, with a normal and the ``stretch`` around it."""
     by_vertex = Window.partitionBy("fid").orderBy("pid")
-    by_sample = Window.partitionBy("fid").orderBy("pid", "n")
-    around = by_sample.rowsBetween(-_HEADING_SPAN, _HEADING_SPAN)
+    around = Window.partitionBy("fid").orderBy("pid", "n").rowsBetween(-_SPAN, _SPAN)
     closed = F.expr("geo_first_vertex(geom) = try_element_at(geo_vertices(geom), -1)")
     return (
         explode_vertices(lines.select("fid", closed.alias("closed"), "geom"))
@@ -119,82 +106,97 @@ def _samples(lines: DataFrame, rule: StretchRule) -> DataFrame:
             "coalesce(hypot(dx, dy) / pieces, 0D) AS metres",
             "closed AND (dx IS NULL OR pid = 1 AND n = 0) AS pinned",
         )
-        .withColumns({f"d{a}": F.last(a).over(around) - F.first(a).over(around) for a in "xy"})
+        .withColumn("around", F.collect_list(F.struct("x", "y")).over(around))
+        .withColumns({f"d{a}": F.expr(f"element_at(around, -1).{a} - around[0].{a}") for a in "xy"})
         .selectExpr(
-            "* EXCEPT (dx, dy)",
+            "* EXCEPT (around, dx, dy)",
             "coalesce(try_divide(-dy, hypot(dx, dy)), 0D) AS nx",
             "coalesce(try_divide(dx, hypot(dx, dy)), 0D) AS ny",
+            "geo_line(around) AS stretch",
         )
     )
 
 
-def _prices(samples: DataFrame, roads: DataFrame, rule: StretchRule, srid: int | None) -> DataFrame:
-    """For spots near roads, ``gaps``: per offset the distance to the nearest, or -1 if forbidden."""
-    index = index_roads(roads, rule.clearance + rule.margin + rule.offsets[-1], srid)
+def _prices(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataFrame:
+    """For the spots near roads, each offset's ``costs`` and whether it is ``crowded``."""
     spots = samples.select(_SPOT).distinct().withColumn("spot", geo.point("x", "y"))
-    x, y, nx, ny, offset = map(F.col, (*_SPOT, "offset"))
-    half = rule.spacing / 2
-    nearby_part = geo.segment(x - ny * half, y + nx * half, x + ny * half, y - nx * half)
-    is_steep = F.expr(f"abs(foot.normal_x * ny - foot.normal_y * nx) >= {_STEEP}")
-    target = (x + offset * nx, y + offset * ny)
+    crosses = (
+        f"abs(foot.normal_x * ny - foot.normal_y * nx) >= {_STEEP} "
+        "AND geo_is_within(stretch, road, 0D)"
+    )
     jumps_road = F.expr(f"foot.distance > {rule.road_half}D AND foot.distance <= abs(offset)")
-    jumps_road &= geo.is_within(geo.segment(x, y, *target), "road")
-    leaves_crossing = F.col("is_crossing") & (F.col("gap") > half)
-    gaps = (
-        index.join(spots, "spot")
-        .withColumn("foot", geo.nearest_on_outline("road", x, y)[0])
-        .withColumn("is_crossing", is_steep & geo.is_within(nearby_part, "road"))
+    jumps_road &= geo.is_within(geo.segment("x", "y", "x1", "y1"), "road")
+    on_road = rule.spacing / 2
+    leaves_crossing = F.expr(f"crosses AND foot.distance <= {on_road}D AND gap > {on_road}D")
+    depth = f"({rule.clearance + rule.margin}D - gap)"
+    conflict = f"IF(crosses OR {depth} <= 0, 0, {_CONFLICT_COST}D + {_DEPTH_COST}D * {depth})"
+    is_forbidden = F.expr("offset != 0") & (jumps_road | leaves_crossing)
+    return (
+        roads.join(spots, "spot")
+        .withColumn("foot", geo.nearest_on_outline("road", "x", "y")[0])
+        .withColumn("crosses", F.expr(crosses))
         .withColumn("offset", F.explode(F.lit(rule.offsets)))
-        .withColumn("gap", geo.distance(geo.point(*target), "road"))
+        .selectExpr("*", "x + offset * nx AS x1", "y + offset * ny AS y1")
+        .withColumn("gap", geo.distance(geo.point("x1", "y1"), "road"))
         .groupBy(*_SPOT, "offset")
-        .agg(F.min(F.when((offset != 0) & (jumps_road | leaves_crossing), -1).otherwise(F.col("gap"))).alias("gap"))
+        .agg(
+            F.max(F.when(is_forbidden, np.inf).otherwise(F.expr(conflict))).alias("cost"),
+            F.expr(f"min(gap) <= {rule.clearance}D AS crowded"),
+        )
         .groupBy(_SPOT)
-        .agg(F.expr("sort_array(collect_list(struct(offset, gap))).gap AS gaps"))
+        .agg(F.expr("sort_array(collect_list(struct(offset, cost, crowded))) AS price"))
+        .selectExpr(*_SPOT, "price.cost AS costs", "price.crowded")
     )
-    return materialize(gaps)
 
 
-def _relaxer(rule: StretchRule):
-    def relax(paths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_relax(pd.DataFrame(list(path)), rule) for path in paths])
+def _cheapest_offsets(samples: Column, rule: StretchRule) -> Column:
+    """For one line's samples, the index of the offset that each takes."""
+    offsets = np.array(rule.offsets)
+    bends = _BEND_COST * np.subtract.outer(offsets, offsets) ** 2
 
-    return relax
+    def choose(conflicts: list, metres: list, pinned: list) -> list[int]:
+        costs = np.array([cost or 0 * offsets for cost in conflicts]) + _MOVE_COST * abs(offsets)
+        costs[np.outer(pinned, offsets != 0)] = np.inf
+        return _viterbi(costs, bends, rule.spacing / np.maximum(metres, 1e-6))
 
+    @F.arrow_udf("array<int>")
+    def choose_all(costs: pa.Array, metres: pa.Array, pinned: pa.Array) -> pa.Array:
+        lines = zip(costs, metres, pinned, strict=True)
+        choices = [choose(*(values.as_py() for values in line)) for line in lines]
+        return pa.array(choices, pa.list_(pa.int32()))
 
-def _relax(path: pd.DataFrame, rule: StretchRule) -> dict:
-    """Move one line's samples by the cheapest offsets, and keep those that shape the result."""
-    offsets = np.array(rule.offsets)
-    gaps = np.array([np.full(len(offsets), np.inf) if g is None else g for g in path.gaps])
-    depth = np.maximum(rule.clearance + rule.margin - gaps, 0)
-    forbidden = (gaps < 0) | np.outer(path.pinned, offsets != 0)
-    costs = _CROWDED_COST * (depth > 0) + _DEPTH_COST * depth + _MOVE_COST * np.abs(offsets)
-    bends = _BEND_COST * np.subtract.outer(offsets, offsets) ** 2
-    chosen = _cheapest_sequence(costs + _FORBIDDEN * forbidden, bends, rule.spacing, path.metres)
-
-    moves = path[["nx", "ny"]].to_numpy() * offsets[chosen, None]
-    kept = path.n.to_numpy() == 0
-    kept[1:-1] |= np.abs(np.diff(moves, 2, axis=0)).max(axis=1) > 1e-3
-    xs, ys = (path[["x", "y"]].to_numpy() + moves)[kept].T
-    return {
-        "max_shift": np.hypot(*moves.T).max(),
-        "crowded_before": path.metres[gaps[:, rule.n_steps] <= rule.clearance].sum(),
-        "crowded_after": path.metres[gaps[path.index, chosen] <= rule.clearance].sum(),
-        "xs": xs,
-        "ys": ys,
-    }
-
-
-def _cheapest_sequence(
-    costs: np.ndarray, bends: np.ndarray, spacing: float, metres: pd.Series
-) -> np.ndarray:
-    """Viterbi's algorithm. A bend costs more the closer two samples are."""
-    stiffness = spacing / np.maximum(metres.to_numpy(), 1e-6)
+    return choose_all(samples.costs, samples.metres, samples.pinned)
+
+
+def _viterbi(costs: np.ndarray, bends: np.ndarray, stiffness: np.ndarray) -> list[int]:
+    """One column per row, such that their costs and the weighted bends between them are least."""
     total, best_before = costs[0], []
-    for sample in range(1, len(costs)):
-        ways = total[None, :] + bends * stiffness[sample - 1]
+    for row in range(1, len(costs)):
+        ways = total + bends * stiffness[row - 1]
         best_before.append(ways.argmin(axis=1))
-        total = ways.min(axis=1) + costs[sample]
+        total = ways.min(axis=1) + costs[row]
     chosen = [total.argmin()]
     for best in reversed(best_before):
         chosen.append(best[chosen[-1]])
-    return np.array(chosen[::-1])
+    return chosen[::-1]
+
+
+def _moved_lines(chosen: DataFrame, rule: StretchRule) -> DataFrame:
+    """Rebuild the lines from their moved vertices and the samples at which the move bends."""
+    along = Window.partitionBy("fid").orderBy("pid", "n")
+    bend = F.hypot(*(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy")))
+    samples = (
+        chosen.withColumn("offset", F.lit(rule.offsets)[F.col("choice")])
+        .selectExpr("*", "offset * nx AS dx", "offset * ny AS dy")
+        .withColumn("kept", (F.col("n") == 0) | (bend > 1e-3))
+        .withColumns({axis: F.expr(f"IF(kept, {axis} + d{axis}, NULL)") for axis in "xy"})
+    )
+    return assemble_lines(
+        samples,
+        ["fid"],
+        order="struct(pid, n)",
+        moved=F.expr("max(hypot(dx, dy)) > 0"),
+        max_shift=F.expr("max(hypot(dx, dy))"),
+        crowded_before=F.expr(f"sum(IF(crowded[{rule.n_steps}], metres, 0))"),
+        crowded_after=F.expr("sum(IF(crowded[choice], metres, 0))"),
+    )

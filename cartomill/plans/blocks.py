@@ -31,7 +31,7 @@ def update_blocks(store: Store, buildings: DataFrame, removed: DataFrame | None
     buildings = buildings.select("fid", "geom")
     changed = buildings.select("fid") if removed is None else buildings.select("fid").union(removed)
     if store.commit_of(MEMBERS) is None:
-        before = buildings.selectExpr("fid", "geom", "fid AS block_id").limit(0)
+        before = buildings.selectExpr("fid", "geom", "fid AS block_id").filter("false")
     else:
         before = materialize(_members_of_affected_blocks(store.read(MEMBERS), buildings, changed))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,23 +130,19 @@ def map_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     at_stop = {name: store.commit_of(name) for name in (*RULES, *SOURCES)}
     build_map(data_dir, store)
 
+    reused = [store.commit_of(name) == commit for name, commit in at_stop.items()]
+    tables = spark.createDataFrame(pa.table({"name": list(at_stop), "reused": reused}))
     keys = union_all(store.read(name).selectExpr(f"'{name}' AS name", *FID) for name in at_stop)
-    n_rows, n_bad_keys = (
-        Counter(dict(rows.groupBy("name").count().collect()))
-        for rows in (keys, key_violations(keys, keys.columns))
+    inputs = union_all(store.read(source).select(F.lit(name).alias("name")) for name, source in SOURCES.items())
+    bad_keys = key_violations(keys, keys.columns)
+    return (
+        tables.join(inputs.groupBy("name").agg(F.count("*").alias("n_inputs")), "name", "left")
+        .join(keys.groupBy("name").agg(F.count("*").alias("n_rows")), "name", "left")
+        .join(bad_keys.groupBy("name").agg(F.sum("n_rows").alias("n_bad_keys")), "name", "left")
+        .fillna(0)
+        .withColumn("n_inputs", F.when(F.col("name").isin(*SOURCES), F.col("n_inputs")))
+        .selectExpr("replace(name, '/', '_') AS table_name", "* EXCEPT (name)")
     )
-    report = [
-        (
-            name.replace("/", "_"),
-            store.commit_of(name) == commit,
-            n_rows[SOURCES[name]] if name in SOURCES else None,
-            n_rows[name],
-            n_bad_keys[name],
-        )
-        for name, commit in at_stop.items()
-    ]
-    columns = "table_name string, reused boolean, n_inputs bigint, n_rows bigint, n_bad_keys bigint"
-    return spark.createDataFrame(report, columns)
 
 
 def _admitted(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Store]:

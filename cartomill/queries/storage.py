@@ -19,7 +19,7 @@ from cartomill.sources.windows import index_chunks, read_window
 
 DEFAULT_WINDOW = MapWindow(400_250.0, 5_600_250.0, 405_250.0, 5_605_250.0)
 
-# A small building layer is still cut this finely; a large one gets a chunk per input file.
+# Even a small building layer is cut into this many chunks.
 MIN_BUILDING_CHUNKS = 32
 
 
@@ -74,7 +74,7 @@ def layer_guarded_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_spatial_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all buildings in compact chunks of similar size, and tell each one's box and chunk."""
     store, buildings = Store.scratch(spark), tables.read_table(spark, data_dir, "building")
-    n_chunks = max(MIN_BUILDING_CHUNKS, len(buildings.inputFiles()))
+    n_chunks = max(MIN_BUILDING_CHUNKS, tables.table_splits(spark, data_dir, "building"))
     stored = store.replace("building", buildings, FID, n_chunks=n_chunks)
     index_chunks(store, "building")
     return with_chunk(stored).select("fid", "bbox.*", "chunk")

@@ -13,29 +13,29 @@ from cartomill.execution import shared_folder
 from cartomill.files import Files
 from cartomill.functions import jvm
 
-_PREPARED = "spark.cartomill.prepared"
+_REGISTERED_JAR = "spark.cartomill.registeredJar"
 
 # A megabyte of shapes is seconds of work, so small shuffles are worth spreading over all cores.
 _DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Register the ``geo_*`` SQL functions and set up checkpoints. Calling it again does nothing.
+    """Register the ``geo_*`` SQL functions, unless the session has them already.
 
     The library's readers and stores call this themselves. Settings that the session already has
     are left alone.
     """
-    if spark.conf.get(_PREPARED, None) is None:
-        jvm.register(spark, _code_folder(spark))
+    jar = spark.conf.get(_REGISTERED_JAR, None)
+    if jar is None or not Files(spark).exists(jar):
         for setting, value in _DEFAULTS.items():
             if spark.conf.get(setting, None) is None:
                 spark.conf.set(setting, value)
-        spark.conf.set(_PREPARED, "true")
+        spark.conf.set(_REGISTERED_JAR, jvm.register(spark, _code_folder(spark)))
     return spark
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers. Only the extract readers run code there."""
+    """Make the package importable in Python workers. Few jobs run any code there."""
     package = Path(__file__).parent
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
@@ -43,9 +43,10 @@ def ship_package(spark: SparkSession) -> None:
             name = module.relative_to(package.parent).as_posix()
             modules.writestr(zipfile.ZipInfo(name), module.read_bytes())
     name = f"cartomill-{hashlib.sha256(archive.getvalue()).hexdigest()[:16]}.zip"
+    files, path = Files(spark), f"{_code_folder(spark)}/{name}"
+    if not files.exists(path):
+        files.publish(path, archive.getvalue())
     if not any(shipped.endswith(name) for shipped in spark.sparkContext.listFiles):
-        path = f"{_code_folder(spark)}/{name}"
-        Files(spark).publish(path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
 
 

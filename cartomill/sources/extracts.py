@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, count_rows, materialize_with
+from cartomill.execution import broadcast_if_small, materialize_with, run_through
 from cartomill.files import Files
 from cartomill.session import prepare, ship_package
 from cartomill.sources import osm_pbf, osm_xml
@@ -74,7 +74,7 @@ def save_extracts(files: DataFrame, folder: str) -> None:
     ship_package(spark)
     Files(spark).make_folder(folder)
     save = partial(_save, Files(spark).uri(folder))
-    count_rows(_expand(files.select("name", "content"), save, "name string"))
+    run_through(_expand(files.select("name", "content"), save, "name string"))
 
 
 def _expand(table: DataFrame, rows_for, schema: str) -> DataFrame:

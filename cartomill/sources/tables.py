@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartomill.execution import for_each, materialize, union_all
+from cartomill.files import Files
 from cartomill.layer import common_srid, srid_of, with_srid
 from cartomill.operators.elements import Elements, latest_versions
 from cartomill.operators.validation import usable
@@ -17,6 +18,8 @@ from cartomill.session import prepare
 MAP_SRID = 32633
 DISPLACEMENT_SRID = 32638
 
+_SPLIT_BYTES = 128 << 20
+
 TAGS = "tags map<string,string>"
 POSITION = "lon double, lat double"
 REFS = "refs array<bigint>"
@@ -64,9 +67,15 @@ ALL_LAYERS = (*AREA_LAYERS, *DISPLACEMENT_LAYERS)
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a raw table lies; it may be one file or a folder of files."""
     return f"{folder}/{name}.parquet"
 
 
+def table_splits(spark: SparkSession, folder: str, name: str) -> int:
+    """How many tasks of a usual size a raw table fills."""
+    return 1 + Files(spark).size(table_path(folder, name)) // _SPLIT_BYTES
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw table as stored, repeated rows and unusable shapes included."""
     table = TABLES[name]
@@ -75,11 +84,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of shapes with each feature once, spread over all cores even if it has few files."""
+    """A table of shapes with each feature once, spread over all cores even if it is small."""
     table, rows = TABLES[name], read_table(spark, folder, name)
     if table.has_copies:
         return with_srid(rows.distinct(), table.srid)
-    if len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+    if table_splits(spark, folder, name) < spark.sparkContext.defaultParallelism:
         return rows.repartition(table.key)
     return rows
 
