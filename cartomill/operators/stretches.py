@@ -66,7 +66,7 @@ def displace_stretches(
     """Displace usable lines: ``fid, moved, max_shift, crowded_before, crowded_after, geom``.
 
     ``crowded_before`` and ``crowded_after`` are the metres of line within the clearance of a road,
-    measured at the samples; true crossings always leave some. Every vertex is kept, a closed line
+    interpolated between samples; true crossings always leave some. Every vertex is kept, a closed line
     stays closed, and a line without conflict is returned unchanged.
 
     A spatial join prices every sideways offset of every sample. Each line then takes the cheapest
@@ -75,7 +75,7 @@ def displace_stretches(
     ship_package(lines.sparkSession)
     samples = materialize(_samples(lines, rule))
     index = index_roads(roads, rule.clearance + rule.margin + rule.offsets[-1], srid_of(lines))
-    sample = F.struct("pid", "n", "x", "y", "nx", "ny", "metres", "pinned", "costs", "crowded")
+    sample = F.struct("pid", "n", "x", "y", "nx", "ny", "metres", "pinned", "costs", "gaps")
     chosen = (
         samples.join(materialize(_prices(samples, index, rule)), _SPOT, "left")
         .groupBy("fid")
@@ -118,7 +118,7 @@ def _samples(lines: DataFrame, rule: StretchRule) -> DataFrame:
 
 
 def _prices(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataFrame:
-    """For the spots near roads, each offset's ``costs`` and whether it is ``crowded``."""
+    """For the spots near roads, each offset's ``costs`` and ``gaps`` to the nearest road."""
     spots = samples.select(_SPOT).distinct().withColumn("spot", geo.point("x", "y"))
     crosses = (
         f"abs(foot.normal_x * ny - foot.normal_y * nx) >= {_STEEP} "
@@ -141,11 +141,11 @@ def _prices(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataF
         .groupBy(*_SPOT, "offset")
         .agg(
             F.max(F.when(is_forbidden, np.inf).otherwise(F.expr(conflict))).alias("cost"),
-            F.expr(f"min(gap) <= {rule.clearance}D AS crowded"),
+            F.min("gap").alias("gap"),
         )
         .groupBy(_SPOT)
-        .agg(F.expr("sort_array(collect_list(struct(offset, cost, crowded))) AS price"))
-        .selectExpr(*_SPOT, "price.cost AS costs", "price.crowded")
+        .agg(F.expr("sort_array(collect_list(struct(offset, cost, gap))) AS price"))
+        .selectExpr(*_SPOT, "price.cost AS costs", "price.gap AS gaps")
     )
 
 
@@ -185,8 +185,16 @@ def _moved_lines(chosen: DataFrame, rule: StretchRule) -> DataFrame:
     """Rebuild the lines from their moved vertices and the samples at which the move bends."""
     along = Window.partitionBy("fid").orderBy("pid", "n")
     bend = F.hypot(*(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy")))
+
+    def crowded_metres(choice: Column | int) -> Column:
+        gap = F.coalesce(F.col("gaps")[choice], F.lit(rule.clearance + rule.spacing))
+        low, high = (pick(gap, F.lead(gap).over(along)) for pick in (F.least, F.greatest))
+        share = F.when(high <= rule.clearance, 1).when(low >= rule.clearance, 0)
+        return F.col("metres") * share.otherwise((rule.clearance - low) / (high - low))
+
     samples = (
         chosen.withColumn("offset", F.lit(rule.offsets)[F.col("choice")])
+        .withColumns({"before": crowded_metres(rule.n_steps), "after": crowded_metres(F.col("choice"))})
         .selectExpr("*", "offset * nx AS dx", "offset * ny AS dy")
         .withColumn("kept", (F.col("n") == 0) | (bend > 1e-3))
         .withColumns({axis: F.expr(f"IF(kept, {axis} + d{axis}, NULL)") for axis in "xy"})
@@ -197,6 +205,6 @@ def _moved_lines(chosen: DataFrame, rule: StretchRule) -> DataFrame:
         order="struct(pid, n)",
         moved=F.expr("max(hypot(dx, dy)) > 0"),
         max_shift=F.expr("max(hypot(dx, dy))"),
-        crowded_before=F.expr(f"sum(IF(crowded[{rule.n_steps}], metres, 0))"),
-        crowded_after=F.expr("sum(IF(crowded[choice], metres, 0))"),
+        crowded_before=F.sum("before"),
+        crowded_after=F.sum("after"),
     )
