@@ -1,4 +1,4 @@
-"""Map generalization on Spark: from OpenStreetMap data to layers that stay legible at small scales."""
+"""Map generalization on Spark: from OpenStreetMap data to layers legible at small scales."""
 
 from cartomill.layer import srid_of, with_geometry, with_srid
 from cartomill.session import prepare

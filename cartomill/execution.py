@@ -1,4 +1,4 @@
-"""How jobs keep intermediate results, size their joins and run independent branches side by side."""
+"""How jobs keep intermediate results, size their joins and run branches side by side."""
 
 from __future__ import annotations
 
@@ -112,7 +112,7 @@ def observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]
 
 
 def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a counted table of narrow rows if it is small; a larger one is joined by shuffle."""
+    """Broadcast a counted table of narrow rows if it is small; a larger one is shuffled."""
     return F.broadcast(keys) if n_rows <= settings.BROADCAST_ROWS.of(keys) else keys
 
 

@@ -1,4 +1,4 @@
-"""Directions as column arithmetic. Azimuths are degrees clockwise from north, from 0 to under 360."""
+"""Directions as column arithmetic. Azimuths are degrees clockwise from north, 0 to under 360."""
 
 from __future__ import annotations
 

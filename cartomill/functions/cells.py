@@ -54,5 +54,5 @@ def link_shapes(keys: Column | str, shapes: Column | str, distance: float) -> Co
 
 
 def link_edges(sources: Column | str, targets: Column | str) -> Column:
-    """For each node of a small graph, a struct ``node, component`` with the smallest linked node."""
+    """For each node of a small graph, ``node, component`` with the smallest node linked to it."""
     return call("link_edges", sources, targets)

@@ -88,11 +88,18 @@ class ShapeClassifier:
         nominal = {"ml_attr": {"type": "nominal", "vals": list(self.classes)}}
         # Bagging follows the order of rows, so that order is made to depend on their content alone.
         rows = (
-            examples.repartition(max(_MIN_TRAINING_TASKS, n_rows // _ROWS_PER_TRAINING_TASK), "measures")
+            examples.repartition(
+                max(_MIN_TRAINING_TASKS, n_rows // _ROWS_PER_TRAINING_TASK), "measures"
+            )
             .sortWithinPartitions("measures", self.label)
-            .select(array_to_vector("measures").alias("features"), index.alias("label", metadata=nominal))
+            .select(
+                array_to_vector("measures").alias("features"),
+                index.alias("label", metadata=nominal),
+            )
         )
-        return RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.max_depth, seed=1).fit(rows)
+        return RandomForestClassifier(
+            numTrees=self.n_trees, maxDepth=self.max_depth, seed=1
+        ).fit(rows)
 
     def _predict(self, model: RandomForestClassificationModel | None, rows: DataFrame) -> DataFrame:
         classes = F.lit(list(self.classes))

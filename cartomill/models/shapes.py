@@ -44,8 +44,7 @@ _AREA_MEASURES = (
 )
 _LINE_MEASURES = (
     "geo_length(geom)",
-    "try_divide(hypot(points[0].x - element_at(points, -1).x, points[0].y - element_at(points, -1).y),"
-    " geo_length(geom))",
+    "try_divide(geo_length(geo_line(array(points[0], element_at(points, -1)))), geo_length(geom))",
     "try_divide(least(frame.along, frame.across), geo_length(geom))",
 )
 
@@ -54,7 +53,8 @@ def _with_measures(layer: DataFrame, outline: str, measures: tuple[str, ...]) ->
     """Add ``measures``, which may use the ``points``, ``edges`` and ``turns`` of an outline."""
     edges = """filter(
         zip_with(points, slice(points, 2, size(points)), (a, b) -> struct(
-            hypot(b.x - a.x, b.y - a.y) AS length, degrees(atan2(b.x - a.x, b.y - a.y)) AS heading)),
+            hypot(b.x - a.x, b.y - a.y) AS length,
+            degrees(atan2(b.x - a.x, b.y - a.y)) AS heading)),
         edge -> edge.length > 0)"""
     turns = """array_compact(zip_with(edges, slice(edges, 2, size(edges)),
         (a, b) -> abs(pmod(b.heading - a.heading + 180, 360) - 180)))"""

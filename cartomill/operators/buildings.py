@@ -1,4 +1,4 @@
-"""Generalizing buildings: merge them into blocks, and simplify the blocks with right angles kept."""
+"""Generalizing buildings: merge them into blocks and simplify those, keeping right angles."""
 
 from __future__ import annotations
 

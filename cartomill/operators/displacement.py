@@ -127,7 +127,7 @@ def conflict_areas(
 def linked_conflict_areas(
     positions: DataFrame, roads: SpatialIndex, rule: DisplacementRule
 ) -> DataFrame:
-    """Like ``conflict_areas``, with one row per group of pieces that touch, across all positions."""
+    """Like ``conflict_areas``, with a row per group of pieces that touch, across all positions."""
     pieces = number_rows(conflict_pieces(collisions(positions, roads, rule), rule), "piece")
     groups = cluster(pieces, key="piece", label="group")
     totals = {"first_road": F.min, "n_roads": F.sum}
@@ -148,7 +148,8 @@ def displacement_vectors(areas: DataFrame, rule: DisplacementRule) -> DataFrame:
 
     def end(axis: str) -> str:
         stretched = f"{sign} * (foot.{axis} - {axis}) * (1 + {rule.clearance}D / foot.distance)"
-        return f"rint(({axis} + {on_ring(f'{rule.clearance}D * foot.normal_{axis}', stretched)}) * 1e6) / 1e6"
+        shift = on_ring(f"{rule.clearance}D * foot.normal_{axis}", stretched)
+        return f"rint(({axis} + {shift}) * 1e6) / 1e6"
 
     move = (
         f"struct({end('x')} AS x1, {end('y')} AS y1, "
@@ -189,7 +190,9 @@ def displace(
 
 def rebuild_lines(vertices: DataFrame, srid: int | None) -> DataFrame:
     """The lines ``fid, n_moved, geom`` through the displaced rows of ``explode_vertices``."""
-    return with_srid(assemble_lines(vertices, ["fid"], n_moved=F.expr("int(count_if(n_roads > 0))")), srid)
+    return with_srid(
+        assemble_lines(vertices, ["fid"], n_moved=F.expr("int(count_if(n_roads > 0))")), srid
+    )
 
 
 def displace_until_clear(
@@ -251,7 +254,8 @@ def count_conflicts(points: DataFrame, roads: SpatialIndex, rule: DisplacementRu
 @keeps_srid
 def point_footprints(points: DataFrame, rule: DisplacementRule = GUIDEPOSTS) -> DataFrame:
     """The ground that each point's symbol covers: ``fid, geom``."""
-    symbol = geo.offset(rule.square(), [rule.symbol_radius]) if rule.symbol_radius else rule.square()
+    square = rule.square()
+    symbol = geo.offset(square, [rule.symbol_radius]) if rule.symbol_radius else square
     return with_position(points).select("fid", symbol.alias("geom"))
 
 

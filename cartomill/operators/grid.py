@@ -66,7 +66,7 @@ class Grid:
             size //= SPLIT
 
     def place(self, layer: DataFrame, reach: float = 0.0, geom: str = "geom") -> DataFrame:
-        """One row per shape and ``_cell`` within its reach, with the cell's number of ``_slices``."""
+        """One row per shape and ``_cell`` within reach, with the cell's number of ``_slices``."""
         size = self.size
         placed = layer.select(
             "*",

@@ -78,7 +78,9 @@ def generalize_areas(layer: DataFrame, recipe: AreaRecipe = LAND_COVER) -> Gener
         large=F.count_if(is_large),
     )
 
-    grown = members.select("cluster_id", geo.offset("geom", [recipe.grow], recipe.corners).alias("geom"))
+    grown = members.select(
+        "cluster_id", geo.offset("geom", [recipe.grow], recipe.corners).alias("geom")
+    )
     if found["large"] == 0:
         smoothed = _smooth_whole(grown, recipe)
     else:
@@ -117,7 +119,9 @@ def _smooth_by_tile(grown: DataFrame, recipe: AreaRecipe) -> DataFrame:
         return geo.polygonal(geo.intersection(shape, cells.outline(tile, margin)))
 
     tiles = F.explode(cells.covering("geom", settings.TILE_SIZE.of(grown), halo))
-    surroundings = materialize(grown.withColumn("tile", tiles).withColumn("geom", cut("geom", halo)))
+    surroundings = materialize(
+        grown.withColumn("tile", tiles).withColumn("geom", cut("geom", halo))
+    )
     pieces = dissolve(surroundings, ["cluster_id", "tile"]).select(
         "cluster_id",
         cut(geo.offset("geom", recipe.steps, recipe.corners), _TILE_OVERLAP).alias("geom"),

@@ -67,7 +67,9 @@ def chunk_extents(stored: DataFrame) -> DataFrame:
         "struct(min(bbox.xmin) AS xmin, min(bbox.ymin) AS ymin, "
         "max(bbox.xmax) AS xmax, max(bbox.ymax) AS ymax)"
     )
-    return with_chunk(stored).groupBy("chunk").agg(F.count("*").alias("n_rows"), extent.alias("bbox"))
+    return with_chunk(stored).groupBy("chunk").agg(
+        F.count("*").alias("n_rows"), extent.alias("bbox")
+    )
 
 
 def in_window(stored: DataFrame, window: MapWindow) -> DataFrame:

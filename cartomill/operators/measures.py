@@ -36,7 +36,7 @@ def centroids(layer: DataFrame) -> DataFrame:
 
 @keeps_srid
 def hulls(areas: DataFrame) -> DataFrame:
-    """Replace each area by its convex hull, and add ``n_corners`` and the filled share ``solidity``."""
+    """Replace areas by their convex hulls; add ``n_corners`` and the filled share ``solidity``."""
     return (
         areas.withColumn("_hull", once(geo.parts(geo.canonical(geo.hull("geom")))[0]))
         .withColumns(
@@ -54,7 +54,7 @@ def hulls(areas: DataFrame) -> DataFrame:
 def oriented_envelopes(layer: DataFrame) -> DataFrame:
     """Replace each shape by its smallest rectangle.
 
-    Adds the rectangle's ``orientation``, ``area``, ``long_side``, ``short_side`` and centre ``x, y``.
+    Adds its ``orientation``, ``area``, ``long_side``, ``short_side`` and centre ``x, y``.
     The orientation is that of a hull edge and need not be the long axis.
     """
     frame = F.col("_frame")
@@ -85,7 +85,7 @@ def local_frames(layer: DataFrame) -> DataFrame:
 
 
 def line_bearings(lines: DataFrame) -> DataFrame:
-    """Add both ends ``x0, y0, x1, y1``, their distance ``chord`` and the ``azimuth`` between them."""
+    """Add both ends ``x0, y0, x1, y1``, their distance ``chord`` and its ``azimuth``."""
     dx, dy = F.expr("x1 - x0"), F.expr("y1 - y0")
     return (
         lines.withColumn("_points", geo.vertices("geom"))
@@ -99,19 +99,19 @@ def line_bearings(lines: DataFrame) -> DataFrame:
 
 
 def direction_lines(starts: DataFrame, length: Column, azimuth: Column) -> DataFrame:
-    """Set ``geom`` to the line from ``x0, y0`` along an azimuth, and add its end ``tip_x, tip_y``."""
+    """Set ``geom`` to the line from ``x0, y0`` along an azimuth; add its end ``tip_x, tip_y``."""
     tip_x, tip_y = bearings.travel(F.col("x0"), F.col("y0"), length, azimuth)
     line = geo.segment("x0", "y0", "tip_x", "tip_y")
     return starts.withColumns({"tip_x": tip_x, "tip_y": tip_y}).withColumn("geom", line)
 
 
 def vanishing_widths(areas: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Add ``radius``, by which an area can shrink before it vanishes, and its last point ``x, y``."""
+    """Add ``radius``, the shrinking at which an area vanishes, and its last point ``x, y``."""
     return areas.select("*", F.inline(F.array(geo.largest_circle("geom", relative_error))))
 
 
 def area_percentiles(areas: DataFrame, by: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per group and ``percentile``, an ``area`` whose rank errs by at most 0.01% of ``n_features``."""
+    """Per group and ``percentile``, an ``area`` of the right rank to 0.01% of ``n_features``."""
     estimates = F.percentile_approx(geo.area("geom"), [p / 100 for p in percentiles], 10_000)
     return (
         areas.groupBy(by)

@@ -18,7 +18,7 @@ _TIE = 1e-9
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The pairs ``left_fid, left, right_fid, right`` that share a point, with the right's columns."""
+    """The pairs ``left_fid, left, right_fid, right`` that meet, with the right's columns."""
     return spatial_join(
         left.selectExpr("fid AS left_fid", "geom AS left"),
         right.withColumnsRenamed({"fid": "right_fid", "geom": "right"}),
@@ -31,13 +31,15 @@ def contacts(areas: DataFrame) -> DataFrame:
     return (
         _pairs(areas, areas.select("fid", "geom"))
         .filter("left_fid < right_fid")
-        .selectExpr("left_fid AS fid_a", "right_fid AS fid_b", "geo_contact(left, right) AS contact")
+        .selectExpr(
+            "left_fid AS fid_a", "right_fid AS fid_b", "geo_contact(left, right) AS contact"
+        )
     )
 
 
 @keeps_srid
 def overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Areas that share a point: ``left_fid, right_fid``, their common ground ``geom`` and its ``area``.
+    """Areas that meet: ``left_fid, right_fid``, their common ground ``geom`` and its ``area``.
 
     ``right_share`` is the part of the right area that it takes. Mere contact has a null ``geom``.
     """
@@ -73,7 +75,11 @@ def shortest_ways_out(features: DataFrame, areas: DataFrame) -> DataFrame:
     return (
         _pairs(materialize(centres), materialize(polygons))
         .groupBy("left_fid", "right_fid")
-        .agg(F.min_by(geo.nearest_on_outline("right", centre.x, centre.y, _TIE)[0], "part").alias("foot"))
+        .agg(
+            F.min_by(
+                geo.nearest_on_outline("right", centre.x, centre.y, _TIE)[0], "part"
+            ).alias("foot")
+        )
         .select("left_fid", "right_fid", "foot.distance", "foot.x", "foot.y")
     )
 

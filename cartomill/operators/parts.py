@@ -58,7 +58,7 @@ def assemble_lines(
 
 @keeps_srid
 def assemble_areas(outlines: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
-    """The area that one feature's lines enclose by the even-odd rule, or the ``reason`` for none."""
+    """The area that a feature's lines enclose by the even-odd rule, or the ``reason`` for none."""
     aggregates = (total.alias(name) for name, total in totals.items())
     return (
         outlines.groupBy(*by)
@@ -73,4 +73,6 @@ def filter_area(
 ) -> DataFrame:
     """The features whose area, net of holes, is above ``lower`` and below ``upper``."""
     area, upper = geo.area("geom"), float("inf") if upper is None else upper
-    return layer.filter(area.between(lower, upper) if inclusive else (area > lower) & (area < upper))
+    return layer.filter(
+        area.between(lower, upper) if inclusive else (area > lower) & (area < upper)
+    )

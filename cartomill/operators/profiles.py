@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize_with
 from cartomill.functions import geometry as geo
 from cartomill.layer import srid_of
-from cartomill.operators.buildings import HOUSES, OUTCOMES, BuildingRecipe, merge_blocks, simplify_blocks
+from cartomill.operators.buildings import (
+    HOUSES,
+    OUTCOMES,
+    BuildingRecipe,
+    merge_blocks,
+    simplify_blocks,
+)
 from cartomill.operators.displacement import (
     POSITION,
     DisplacementRule,

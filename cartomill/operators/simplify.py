@@ -14,7 +14,7 @@ from cartomill.layer import keeps_srid
 
 @keeps_srid
 def thin(layer: DataFrame, simplified: Column) -> DataFrame:
-    """Replace ``geom`` by a simplification of it, and add ``points_before`` and ``points_after``."""
+    """Replace ``geom`` by a simplification, and add ``points_before`` and ``points_after``."""
     return (
         layer.withColumn("points_before", geo.n_points("geom"))
         .withColumn("geom", once(simplified))
@@ -72,7 +72,7 @@ def _variants(
 
 
 def tolerance_for_budget(lines: DataFrame, share: float = 0.5, step: float = 0.5) -> float:
-    """The smallest positive multiple of ``step`` that keeps at most ``share`` of the inner vertices.
+    """The smallest positive multiple of ``step`` that keeps at most ``share`` of inner vertices.
 
     Each vertex knows the tolerance from which Douglas-Peucker removes it, so the answer is a
     percentile and takes one pass. The aggregate holds one count per multiple, not per vertex.

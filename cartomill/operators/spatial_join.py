@@ -118,7 +118,9 @@ def _in_lanes(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each probe of a crowded cell one lane, and repeat the cell's entries for every lane."""
     lanes = F.expr("coalesce(_lanes, 1L)")
-    own, every = F.pmod(F.xxhash64(*probes.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    own, every = F.pmod(F.xxhash64(*probes.columns), lanes), F.explode(
+        F.sequence(F.lit(0), lanes - 1)
+    )
     return (
         probes.join(crowded, "_cell", "left").withColumn("_lane", own).drop("_lanes"),
         entries.join(crowded, "_cell", "left").withColumn("_lane", every).drop("_lanes"),

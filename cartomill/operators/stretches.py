@@ -66,8 +66,8 @@ def displace_stretches(
     """Displace usable lines: ``fid, moved, max_shift, crowded_before, crowded_after, geom``.
 
     ``crowded_before`` and ``crowded_after`` are the metres of line within the clearance of a road,
-    interpolated between samples; true crossings always leave some. Every vertex is kept, a closed line
-    stays closed, and a line without conflict is returned unchanged.
+    interpolated between samples; true crossings always leave some. Every vertex is kept, a closed
+    line stays closed, and a line without conflict is returned unchanged.
 
     A spatial join prices every sideways offset of every sample. Each line then takes the cheapest
     smooth sequence of offsets, so a stretch beside a road moves as a whole and eases in and out.
@@ -184,7 +184,9 @@ def _viterbi(costs: np.ndarray, bends: np.ndarray, stiffness: np.ndarray) -> lis
 def _moved_lines(chosen: DataFrame, rule: StretchRule) -> DataFrame:
     """Rebuild the lines from their moved vertices and the samples at which the move bends."""
     along = Window.partitionBy("fid").orderBy("pid", "n")
-    bend = F.hypot(*(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy")))
+    bend = F.hypot(
+        *(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy"))
+    )
 
     def crowded_metres(choice: Column | int) -> Column:
         gap = F.coalesce(F.col("gaps")[choice], F.lit(rule.clearance + rule.spacing))
@@ -194,7 +196,9 @@ def _moved_lines(chosen: DataFrame, rule: StretchRule) -> DataFrame:
 
     samples = (
         chosen.withColumn("offset", F.lit(rule.offsets)[F.col("choice")])
-        .withColumns({"before": crowded_metres(rule.n_steps), "after": crowded_metres(F.col("choice"))})
+        .withColumns(
+            {"before": crowded_metres(rule.n_steps), "after": crowded_metres(F.col("choice"))}
+        )
         .selectExpr("*", "offset * nx AS dx", "offset * ny AS dy")
         .withColumn("kept", (F.col("n") == 0) | (bend > 1e-3))
         .withColumns({axis: F.expr(f"IF(kept, {axis} + d{axis}, NULL)") for axis in "xy"})

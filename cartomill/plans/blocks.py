@@ -19,7 +19,9 @@ MEMBERS = "blocks/member"
 _BLOCK_KEY = ("block_id",)
 
 
-def update_blocks(store: Store, buildings: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+def update_blocks(
+    store: Store, buildings: DataFrame, removed: DataFrame | None = None
+) -> DataFrame:
     """Apply new or changed usable ``buildings``, and the fids in ``removed``, to the stored blocks.
 
     Only the blocks that lose a member or that a newcomer touches are formed again; they may grow,
@@ -64,4 +66,6 @@ def _in_cells_of(layer: DataFrame, others: DataFrame) -> DataFrame:
     """A layer's rows, once for each grid cell that they share with any of the others."""
     cell = F.explode(cells.covering("geom", settings.JOIN_CELL_SIZE.of(layer))).alias("cell")
     occupied = materialize_counted(others.select(cell).distinct())
-    return layer.select("*", cell).join(broadcast_if_small(*occupied), "cell", "left_semi").drop("cell")
+    return layer.select("*", cell).join(
+        broadcast_if_small(*occupied), "cell", "left_semi"
+    ).drop("cell")

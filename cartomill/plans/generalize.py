@@ -43,7 +43,9 @@ def build_land_cover(
     """
     clusters, polygons = generalize_areas(areas, recipe)
     clusters, numbered = side_by_side(
-        store.spark, lambda: store.replace(f"{name}/clusters", clusters), lambda: number_rows(polygons)
+        store.spark,
+        lambda: store.replace(f"{name}/clusters", clusters),
+        lambda: number_rows(polygons),
     )
     return GeneralizedAreas(clusters, store.replace(name, numbered, FID, labels=labels))
 
@@ -60,8 +62,14 @@ def build_built_up_areas(
 
     Returns all settlements, as ``settlement_id, n_buildings, building_area``, and those polygons.
     """
-    names = {"cluster_id": "settlement_id", "n_members": "n_buildings", "source_area": "building_area"}
-    settlements, polygons = (t.withColumnsRenamed(names) for t in generalize_areas(buildings, recipe))
+    names = {
+        "cluster_id": "settlement_id",
+        "n_members": "n_buildings",
+        "source_area": "building_area",
+    }
+    settlements, polygons = (
+        t.withColumnsRenamed(names) for t in generalize_areas(buildings, recipe)
+    )
     return settlements, store.replace(MAP_BUILT_UP, number_rows(polygons), FID)
 
 
@@ -81,8 +89,10 @@ def build_land_cover_series(
 
 
 def build_blocks(buildings: DataFrame, store: Store, labels: Mapping | None = None) -> DataFrame:
-    """Merge usable buildings and replace the blocks ``fid, block_id, n_buildings, source_area, geom``."""
-    blocks = merge_blocks(buildings.withColumn("source_area", geo.area("geom")), {"source_area": F.sum})
+    """Replace the blocks of usable buildings: ``fid, block_id, n_buildings, source_area, geom``."""
+    blocks = merge_blocks(
+        buildings.withColumn("source_area", geo.area("geom")), {"source_area": F.sum}
+    )
     return store.replace(MAP_BLOCKS, number_rows(blocks), FID, labels=labels)
 
 

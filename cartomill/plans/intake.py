@@ -47,7 +47,9 @@ def check_texts(
 ) -> list[DataFrame]:
     """Store the valid shapes of these types and this SRID. Returns the layer and the quarantine."""
     checked = materialize(ewkt.check_ewkt(texts, types, srid))
-    return _store_both(store, ewkt.accepted_shapes(checked, types, srid), ewkt.refused_shapes(checked))
+    return _store_both(
+        store, ewkt.accepted_shapes(checked, types, srid), ewkt.refused_shapes(checked)
+    )
 
 
 def _store_both(store: Store, accepted: DataFrame, refused: DataFrame) -> list[DataFrame]:

@@ -43,7 +43,9 @@ class LayerRule:
     def condition(self) -> str:
         """The rule as a SQL condition on the column ``tags``."""
         tests = (
-            f"{_tag(key)} IN ({', '.join(map(_text, values))})" if values else f"{_tag(key)} IS NOT NULL"
+            f"{_tag(key)} IN ({', '.join(map(_text, values))})"
+            if values
+            else f"{_tag(key)} IS NOT NULL"
             for key, values in self.any_of.items()
         )
         return f"coalesce({' OR '.join(tests)}, false)"

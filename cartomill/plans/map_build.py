@@ -1,7 +1,7 @@
 """The whole map in one run: import, then forests, blocks and simplified buildings.
 
-Each table's commit records a digest of its input and parameters. A run skips the tables whose digest
-is current, so starting a stopped build again is all that resuming takes.
+Each table's commit records a digest of its input and parameters. A run skips the tables whose
+digest is current, so starting a stopped build again is all that resuming takes.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ def build_map(
     buildings: BuildingRecipe = HOUSES,
 ) -> None:
     """Bring the eight layers and the three map tables up to date with the element tables."""
-    labels = _made_from(table_fingerprint(store.spark, element_folder, ELEMENT_TABLES), srid, ALL_RULES)
+    labels = _made_from(
+        table_fingerprint(store.spark, element_folder, ELEMENT_TABLES), srid, ALL_RULES
+    )
     if not all(store.is_current(name, labels) for name in (*RULES, REJECTED_ELEMENTS)):
         import_layers(read_elements(store.spark, element_folder), store, srid, labels=labels)
     _update(store, MAP_FOREST, build_land_cover, recipe=forests)

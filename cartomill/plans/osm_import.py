@@ -106,8 +106,8 @@ def derive_features(
 ) -> DataFrame:
     """One row per element and layer that its tags ask for, with a shape or the reason for none.
 
-    The columns are ``layer, element_type, id, osm_id, version, tags, geom, reason``. ``only`` limits
-    the result to the listed ``element_type, id``; the other elements still lend their geometry.
+    The columns are ``layer, element_type, id, osm_id, version, tags, geom, reason``. ``only``
+    limits the result to the listed ``element_type, id``; the others still lend their geometry.
 
     Tags are tested first, and all layers share one join of ways with nodes.
     """
@@ -127,7 +127,10 @@ def derive_features(
         needed = needed.filter("is_member OR size(layers) > 0")
         lines = materialize(way_lines(needed, elements.nodes, srid))
         areas = relation_areas(relations, lines)
-        features += [_way_features(lines, rules), _per_layer(areas, "relation", F.struct("geom", "reason"))]
+        features += [
+            _way_features(lines, rules),
+            _per_layer(areas, "relation", F.struct("geom", "reason")),
+        ]
     elif "line" in kinds:
         lines = way_lines(ways.filter("size(layers) > 0"), elements.nodes, srid)
         features.append(_way_features(lines, rules))
@@ -138,12 +141,16 @@ def _with_layers(
     table: DataFrame, element_type: str, rules: Sequence[LayerRule], only: DataFrame | None
 ) -> DataFrame:
     """Add ``layers``, the names of the layers that want each element."""
-    tests = (f"IF({r.condition}, '{r.name}', NULL)" for r in rules if element_type in r.element_types)
+    tests = (
+        f"IF({r.condition}, '{r.name}', NULL)" for r in rules if element_type in r.element_types
+    )
     layers = F.expr(f"array_compact(array({', '.join([*tests, 'string(NULL)'])}))")
     if only is None:
         return table.withColumn("layers", layers)
     listed = table.join(only.filter(F.col("element_type") == element_type), "id", "left")
-    return listed.withColumn("layers", F.when(F.isnotnull("element_type"), layers)).drop("element_type")
+    return listed.withColumn(
+        "layers", F.when(F.isnotnull("element_type"), layers)
+    ).drop("element_type")
 
 
 def _way_features(lines: DataFrame, rules: Sequence[LayerRule]) -> DataFrame:

@@ -87,7 +87,9 @@ def start_tracking(
 
 def stored_elements(store: Store) -> Elements:
     """The elements that exist now. ``source`` tells whether the feed brought their content."""
-    return Elements(*(table.filter("NOT deleted").drop("deleted") for table in _with_deleted(store)))
+    return Elements(
+        *(table.filter("NOT deleted").drop("deleted") for table in _with_deleted(store))
+    )
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
@@ -115,11 +117,15 @@ def refresh_layers(
     touched, n_touched = _touched_elements(elements, winners, n_winners)
     touched = broadcast_if_small(touched, n_touched)
     derived = materialize(derive_features(elements, srid, only=touched))
-    features, last_fids = _with_status_and_fid(derived.filter("reason IS NULL"), touched, store, rules)
+    features, last_fids = _with_status_and_fid(
+        derived.filter("reason IS NULL"), touched, store, rules
+    )
 
     blocks = None
     if store.commit_of(MEMBERS) is not None:
-        buildings = keyed_by_osm_id(as_layer(features.filter("status != 'removed'"), RULES["building"], srid))
+        buildings = keyed_by_osm_id(
+            as_layer(features.filter("status != 'removed'"), RULES["building"], srid)
+        )
         areas = touched.filter("element_type != 'node'").select(_osm_id().alias("fid"))
         blocks = update_blocks(store, buildings, areas)
     if n_winners > 0:
@@ -163,7 +169,9 @@ def _after(before: Elements, winners: DataFrame, n_winners: int) -> Elements:
     return Elements(*map(edited, ELEMENT_TYPES, before))
 
 
-def _touched_elements(elements: Elements, winners: DataFrame, n_winners: int) -> tuple[DataFrame, int]:
+def _touched_elements(
+    elements: Elements, winners: DataFrame, n_winners: int
+) -> tuple[DataFrame, int]:
     """The edited elements, then the ways with such a node, then the relations with such a way."""
     touched, n_touched = winners.select(_ELEMENT_KEY), n_winners
     for part_type, whole_type, wholes, parts in (
@@ -201,7 +209,7 @@ def _with_status_and_fid(
     )
     compared = previous.join(rebuilt, ["layer", "osm_id"], "full").selectExpr(
         "*",
-        "CASE WHEN fid IS NULL THEN 'added' WHEN id IS NULL THEN 'removed' ELSE 'updated' END AS status",
+        "IF(fid IS NULL, 'added', IF(id IS NULL, 'removed', 'updated')) AS status",
         "IF(fid IS NULL, layer, '') AS added_to",
     )
     last_fid = F.create_map(*(F.lit(part) for item in last_fids.items() for part in item))
@@ -220,4 +228,6 @@ def _merge_layer(
 def _merge_rejects(derived: DataFrame, touched: DataFrame, store: Store) -> None:
     rejects = rejects_of(derived)
     earlier = store.read(REJECTED_ELEMENTS).join(touched, _ELEMENT_KEY, "left_semi")
-    store.merge(REJECTED_ELEMENTS, rejects, REJECT_KEY, earlier.join(rejects, REJECT_KEY, "left_anti"))
+    store.merge(
+        REJECTED_ELEMENTS, rejects, REJECT_KEY, earlier.join(rejects, REJECT_KEY, "left_anti")
+    )

@@ -21,7 +21,14 @@ from cartomill.plans.osm_import import import_layers
 from cartomill.sources.store import Store
 from cartomill.sources.tables import read_elements, read_features, read_usable
 
-MOVE_COLUMNS = ("fid", "n_roads", "n_roads > 0 AS moved", "x", "y", "hypot(x - x0, y - y0) AS shift")
+MOVE_COLUMNS = (
+    "fid",
+    "n_roads",
+    "n_roads > 0 AS moved",
+    "x",
+    "y",
+    "hypot(x - x0, y - y0) AS shift",
+)
 
 
 def symbol_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +67,13 @@ def guidepost_conflict_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def guidepost_displacement_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every possible move of each colliding guidepost, numbered from the shortest."""
     vectors = _guidepost_job(spark, data_dir).store_vectors()
-    return vectors.select("g_fid", "choice", "x0", "y0", "qx", "qy", "distance", "azimuth", "x1", "y1")
+    return vectors.select(
+        "g_fid", "choice", "x0", "y0", "qx", "qy", "distance", "azimuth", "x1", "y1"
+    )
 
 
 def guidepost_displace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move each colliding guidepost through the nearest edge of the road symbols; store each step."""
+    """Move colliding guideposts through the nearest edge of the road symbols; store each step."""
     return _guidepost_job(spark, data_dir).store_all().selectExpr(*MOVE_COLUMNS)
 
 
@@ -82,7 +91,7 @@ def guidepost_displace_until_clear(
 
 
 def guidepost_residual_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each guidepost's collisions with roads and other guideposts, before and after displacement."""
+    """Each guidepost's collisions with roads and other guideposts, before and after its move."""
     job = _guidepost_job(spark, data_dir)
 
     def audit(points: DataFrame, when: str) -> DataFrame:
@@ -153,7 +162,15 @@ def osm_power_line_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         displace.displace_power_lines(lines, roads, store)
         .lines.join(sources, "fid")
-        .select("way_id", "power", *measured("n_points"), "n_moved", "source_length", *measured("length"), "geom")
+        .select(
+            "way_id",
+            "power",
+            *measured("n_points"),
+            "n_moved",
+            "source_length",
+            *measured("length"),
+            "geom",
+        )
     )
 
 

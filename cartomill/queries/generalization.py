@@ -44,7 +44,8 @@ def forest_scale_series(
     """Generalize the forests for several map scales; one row per factor and cluster."""
     series = generalize.build_land_cover_series(*_admitted(spark, data_dir, "forest"), factors)
     return union_all(
-        _per_cluster(areas).selectExpr(f"{factor} AS factor", "*") for factor, areas in series.items()
+        _per_cluster(areas).selectExpr(f"{factor} AS factor", "*")
+        for factor, areas in series.items()
     )
 
 
@@ -62,8 +63,12 @@ def forest_dissolve_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the forests of each name, for labelling, and count their members and polygons."""
     (forests,) = read_usable(spark, data_dir, "forest")
     polygons = generalize.build_named_areas(forests, Store.scratch(spark), "map/named_forest")
-    members = forests.groupBy("name").agg(F.min("fid").alias("first_fid"), F.count("*").alias("n_members"))
-    united = polygons.groupBy("name").agg(F.count("*").alias("n_parts"), F.sum(geo.area("geom")).alias("area"))
+    members = forests.groupBy("name").agg(
+        F.min("fid").alias("first_fid"), F.count("*").alias("n_members")
+    )
+    united = polygons.groupBy("name").agg(
+        F.count("*").alias("n_parts"), F.sum(geo.area("geom")).alias("area")
+    )
     return members.join(united, "name")
 
 
@@ -101,7 +106,8 @@ def building_review_sample(
     blocks = merge_blocks(*read_usable(spark, data_dir, "building"))
     sample = generalize.sample_for_review(blocks, Store.scratch(spark), size, seed)
     return sample.groupBy("outcome", "n_blocks").agg(
-        F.expr("int(count(*)) AS n_sampled"), F.sort_array(F.collect_list("block_id")).alias("block_ids")
+        F.expr("int(count(*)) AS n_sampled"),
+        F.sort_array(F.collect_list("block_id")).alias("block_ids"),
     )
 
 
@@ -119,7 +125,9 @@ def map_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "geom",
     )
     blocks = store.read(MAP_BLOCKS).select("block_id", "n_buildings", "source_area")
-    return forests.union(_with_outcome(blocks, store.read(MAP_BUILDINGS)).selectExpr("'building'", "*"))
+    return forests.union(
+        _with_outcome(blocks, store.read(MAP_BUILDINGS)).selectExpr("'building'", "*")
+    )
 
 
 def map_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +141,9 @@ def map_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     reused = [store.commit_of(name) == commit for name, commit in at_stop.items()]
     tables = spark.createDataFrame(pa.table({"name": list(at_stop), "reused": reused}))
     keys = union_all(store.read(name).selectExpr(f"'{name}' AS name", *FID) for name in at_stop)
-    inputs = union_all(store.read(source).select(F.lit(name).alias("name")) for name, source in SOURCES.items())
+    inputs = union_all(
+        store.read(source).select(F.lit(name).alias("name")) for name, source in SOURCES.items()
+    )
     bad_keys = key_violations(keys, keys.columns)
     return (
         tables.join(inputs.groupBy("name").agg(F.count("*").alias("n_inputs")), "name", "left")

@@ -57,12 +57,22 @@ def osm_way_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter("geom IS NOT NULL")
         .transform(line_bearings)
         .withColumnRenamed("id", "way_id")
-        .select("way_id", *measured("n_points"), "n_missing", *measured("length"), "x0", "y0", "x1", "y1", "geom")
+        .select(
+            "way_id",
+            *measured("n_points"),
+            "n_missing",
+            *measured("length"),
+            "x0",
+            "y0",
+            "x1",
+            "y1",
+            "geom",
+        )
     )
 
 
 def osm_way_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projected area of every closed way whose outline is complete and does not cross itself."""
+    """The projected area of every closed way that is complete and does not cross itself."""
     nodes, ways, _ = read_elements(spark, data_dir)
     return (
         assembly.way_lines(ways.select("id", "refs").filter(assembly.is_closed()), nodes, MAP_SRID)
@@ -83,7 +93,9 @@ def osm_relation_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, ways, relations = read_elements(spark, data_dir)
     relations = assembly.multipolygons(relations).select("id", "members")
     members = relations.select(F.explode(assembly.member_ways()).alias("id"))
-    outlines = assembly.way_lines(ways.select("id", "refs").join(members, "id", "left_semi"), nodes, MAP_SRID)
+    outlines = assembly.way_lines(
+        ways.select("id", "refs").join(members, "id", "left_semi"), nodes, MAP_SRID
+    )
     areas = materialize(assembly.relation_areas(relations, outlines))
     Store.scratch(spark).replace(
         quarantine_of("relations"), areas.filter("reason IS NOT NULL").select("id", "reason")

@@ -27,7 +27,11 @@ def building_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_water_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a forest and a water feature touch or claim the same ground."""
     return overlay.overlaps(*read_usable(spark, data_dir, "forest", "water")).selectExpr(
-        "left_fid AS forest_fid", "right_fid AS water_fid", "area", "right_share AS water_share", "geom"
+        "left_fid AS forest_fid",
+        "right_fid AS water_fid",
+        "area",
+        "right_share AS water_share",
+        "geom",
     )
 
 
@@ -48,10 +52,14 @@ def building_forest_edge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_building_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each imported address with the imported buildings it lies in, and whether the numbers agree."""
+    """Each imported address with the buildings it lies in, and whether the house numbers agree."""
     store = Store.scratch(spark)
-    import_layers(read_elements(spark, data_dir), store, rules=[RULES["address"], RULES["building"]])
-    buildings = store.read("building").selectExpr("struct(area_id, house_number) AS building", "geom")
+    import_layers(
+        read_elements(spark, data_dir), store, rules=[RULES["address"], RULES["building"]]
+    )
+    buildings = store.read("building").selectExpr(
+        "struct(area_id, house_number) AS building", "geom"
+    )
     return overlay.holding_areas(store.read("address"), buildings, "building").selectExpr(
         "node_id",
         "n_areas AS n_buildings",

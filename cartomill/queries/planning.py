@@ -48,7 +48,7 @@ def generalization_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_recipe_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered shape looks like a building or a forest, learned from labelled ones."""
+    """Whether each text shape looks like a building or a forest, learned from labelled ones."""
     shapes = accepted_shapes(check_ewkt(tables.read_features(spark, data_dir, "shape_texts")))
     return SHAPE_KIND.train(shapes, Store.scratch(spark)).selectExpr(
         "shape_id", "kind", "split", "predicted", "probabilities['building'] AS p_building"

@@ -48,7 +48,7 @@ def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_guarded_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each layer cleaned, offer the raw table in its place, and report what is stored then."""
+    """Store each layer cleaned, offer the raw table in its place, and report what it holds then."""
     store = Store.scratch(spark)
 
     def offer(name: str) -> DataFrame:
@@ -90,7 +90,11 @@ def layer_window_read(
         store.replace(name, *tables.read_usable(spark, data_dir, name), FID)
         index_chunks(store, name)
         return read_window(store, name, window).select(
-            F.lit(name).alias("layer"), "fid", "name", window.covers().alias("inside"), *measured("area")
+            F.lit(name).alias("layer"),
+            "fid",
+            "name",
+            window.covers().alias("inside"),
+            *measured("area"),
         )
 
     return union_all(for_each(spark, store_and_read, AREA_LAYERS))
@@ -106,4 +110,6 @@ def map_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the area layers as text in sheets of 10 km, and measure each piece as read back."""
     areas = usable(tables.read_layers(spark, data_dir, AREA_LAYERS))
     exported = export_sheets(areas.select("layer", "fid", "name", "geom"), Store.scratch(spark))
-    return load_ewkt(exported).select("layer", "fid", "sheet_x", "sheet_y", "name", *measured("area"))
+    return load_ewkt(exported).select(
+        "layer", "fid", "sheet_x", "sheet_y", "name", *measured("area")
+    )

@@ -25,7 +25,9 @@ from cartomill.session import prepare, ship_package
 from cartomill.sources import osm_pbf, osm_xml
 from cartomill.sources.tables import MEMBERS, POSITION, REFS, TAGS
 
-ELEMENT_SCHEMA = f"element_type string, id bigint, version int, {POSITION}, {REFS}, {MEMBERS}, {TAGS}"
+ELEMENT_SCHEMA = (
+    f"element_type string, id bigint, version int, {POSITION}, {REFS}, {MEMBERS}, {TAGS}"
+)
 
 _SPLIT_SCHEMA = "path string, size bigint, start bigint, end bigint"
 _ROWS_PER_BATCH = 10_000
@@ -46,7 +48,8 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     files = spark.createDataFrame(pa.table({"path": pa.array(paths.inputFiles(), pa.string())}))
     split_bytes = settings.EXTRACT_SPLIT_BYTES.of(files)
     splits, found = materialize_with(
-        _expand(files, partial(_splits, split_bytes), _SPLIT_SCHEMA), size=F.expr("sum(end - start)")
+        _expand(files, partial(_splits, split_bytes), _SPLIT_SCHEMA),
+        size=F.expr("sum(end - start)"),
     )
     n_tasks = max(spark.sparkContext.defaultParallelism, (found["size"] or 0) // split_bytes)
 
@@ -64,12 +67,13 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     failures = rows.filter("reason IS NOT NULL").select("path", "reason")
     elements = rows.join(broadcast_if_small(failures, found["failed"]), "path", "left_anti")
     return Extracts(
-        elements.drop("reason", "in_doubt"), failures.groupBy("path").agg(F.min("reason").alias("reason"))
+        elements.drop("reason", "in_doubt"),
+        failures.groupBy("path").agg(F.min("reason").alias("reason")),
     )
 
 
 def save_extracts(files: DataFrame, folder: str) -> None:
-    """Save each row's ``content`` as the file ``name`` in a folder. The executors do the writing."""
+    """Save each row's ``content`` as the file ``name`` in a folder, from the executors."""
     spark = files.sparkSession
     ship_package(spark)
     Files(spark).make_folder(folder)

@@ -68,7 +68,10 @@ def _blocks(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, bytes,
 
 def _unpack(content: bytes) -> _Message:
     blob = _Message(content)
-    for field, inflate in (BLOB_RAW, bytes), (BLOB_ZLIB, zlib.decompress), (BLOB_LZMA, lzma.decompress):
+    for field, inflate in (BLOB_RAW, bytes), (BLOB_ZLIB, zlib.decompress), (
+        BLOB_LZMA,
+        lzma.decompress,
+    ):
         if blob.all(field):
             return _Message(inflate(blob.last(field)))
     raise ValueError("unsupported compression")
@@ -172,7 +175,9 @@ class _Block:
                 "version": _signed(version),
                 "lon": lon,
                 "lat": lat,
-                "tags": {self._texts[k]: self._texts[next(tags, None)] for k in takewhile(bool, tags)},
+                "tags": {
+                    self._texts[k]: self._texts[next(tags, None)] for k in takewhile(bool, tags)
+                },
             }
 
     def _degrees(self, nodes: _Message, axis: int) -> list[float]:

@@ -150,7 +150,9 @@ class Store:
         labels = {**current.labels, **(labels or {})}
         if written.get["n"] == 0 and labels == current.labels:
             return
-        commit = replace(current, version=version, changes=[*current.changes, folder], labels=labels)
+        commit = replace(
+            current, version=version, changes=[*current.changes, folder], labels=labels
+        )
         if len(commit.changes) < settings.MAX_CHANGE_SETS.of(upserts):
             self._commit(name, commit)
         else:

@@ -27,7 +27,9 @@ def keyed(rows, *key):
 class Dataset:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
-        self.rows, self.shapes, self.clusters = map(cache, (self._rows, self._shapes, self._clusters))
+        self.rows, self.shapes, self.clusters = map(
+            cache, (self._rows, self._shapes, self._clusters)
+        )
         self.run = cache(self._run)
 
     def result(self, query, *key):

@@ -106,7 +106,9 @@ def _read(data):
     kind = number()
     if kind > POLYGON:
         return kind - 3, [part for _ in range(number()) for part in _read(data)[1]]
-    paths = [path(1 if kind == POINT else number()) for _ in range(number() if kind == POLYGON else 1)]
+    paths = [
+        path(1 if kind == POINT else number()) for _ in range(number() if kind == POLYGON else 1)
+    ]
     paths = [points for points in paths if len(points) and not np.isnan(points).any()]
     return kind, [paths] if paths else []
 
@@ -132,7 +134,9 @@ def rectangle(x, y, width, height):
 
 
 def square(x, y, half):
-    return polygon([(x - half, y - half), (x + half, y - half), (x + half, y + half), (x - half, y + half)])
+    return polygon(
+        [(x - half, y - half), (x + half, y - half), (x + half, y + half), (x - half, y + half)]
+    )
 
 
 def together(*shapes):
@@ -291,7 +295,9 @@ def smallest_rectangle(shape):
     for (x0, y0), (x1, y1) in pairwise(hull.points):
         angle = math.atan2(x1 - x0, y1 - y0)
         turn = np.array([[math.cos(angle), math.sin(angle)], [-math.sin(angle), math.cos(angle)]])
-        candidates.append((math.degrees(angle) % 360, *np.ptp((hull.segments[:, :2] - (x0, y0)) @ turn, 0)))
+        candidates.append(
+            (math.degrees(angle) % 360, *np.ptp((hull.segments[:, :2] - (x0, y0)) @ turn, 0))
+        )
     smallest = min(width * height for _, width, height in candidates)
     return min(c for c in candidates if c[1] * c[2] <= smallest * (1 + 1e-9))
 
@@ -326,14 +332,19 @@ def visvalingam(path, min_area, min_points):
 def edit_rings(shape, edit):
     """Apply ``edit(ring, is_shell)``. Rings under four points go, and a shell takes its holes."""
     edited = ([edit(ring, index == 0) for index, ring in enumerate(rings)] for rings in shape.parts)
-    return Shape(POLYGON, [[r for r in rings if len(r) > 3] for rings in edited if len(rings[0]) > 3])
+    return Shape(
+        POLYGON, [[r for r in rings if len(r) > 3] for rings in edited if len(rings[0]) > 3]
+    )
 
 
 def offset_on_pixels(shapes, steps, size):
     """Round offsets on a raster: the pixel centres, and which of them the result covers."""
     xmin, ymin, xmax, ymax = together(*shapes).box
     pad = sum(map(abs, steps))
-    grid = np.stack(np.meshgrid(*(np.arange(a - pad, b + pad, size) for a, b in ((xmin, xmax), (ymin, ymax)))), -1)
+    grid = np.stack(
+        np.meshgrid(*(np.arange(a - pad, b + pad, size) for a, b in ((xmin, xmax), (ymin, ymax)))),
+        -1,
+    )
     covered = np.array([np.any([inside(row, shape) for shape in shapes], 0) for row in grid])
     dy, dx = (np.fft.fftfreq(n, 1 / n) * size for n in covered.shape)
     for step in steps:

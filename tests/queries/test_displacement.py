@@ -37,7 +37,7 @@ def main_roads(data):
 
 
 def assert_one_move(start, end, roads, road_half, signs):
-    """The move, less its clearance, leads to the edge of the road symbols in an allowed direction."""
+    """The move, less its clearance, leads to a road symbol's edge in an allowed direction."""
     if not roads:
         assert start == end
         return
@@ -93,7 +93,9 @@ def test_vectors_agree_with_themselves(data, posts, conflicts):
     result = data.result(displacement.guidepost_displacement_vectors, "g_fid", "choice")
     assert {post for post, _ in result} == {post for post, roads in conflicts.items() if roads}
     for (post, choice), row in result.items():
-        heading = np.array([math.sin(math.radians(row.azimuth)), math.cos(math.radians(row.azimuth))])
+        heading = np.array(
+            [math.sin(math.radians(row.azimuth)), math.cos(math.radians(row.azimuth))]
+        )
         assert (row.x0, row.y0) == posts[post] and 0 <= row.azimuth < 360
         assert (row.qx, row.qy) == approx(posts[post] + row.distance * heading, abs=1e-4)
         assert (row.x1, row.y1) == approx(posts[post] + (row.distance + 30) * heading, abs=1e-4)
@@ -123,13 +125,18 @@ def test_streamed_guideposts_move_like_stored_ones(data):
 
 def test_residual_conflicts(data, posts):
     result = data.result(displacement.guidepost_residual_conflicts, "fid")
-    assert final_positions(result) == final_positions(data.result(displacement.guidepost_displace, "fid"))
+    assert final_positions(result) == final_positions(
+        data.result(displacement.guidepost_displace, "fid")
+    )
     for when, positions in (("before", posts), ("after", final_positions(result))):
         roads = planar.partners(squares(positions), data.shapes("highway"), 20)
         centres = np.array(list(positions.values()))
         for fid, row in result.items():
             others = (np.abs(centres - positions[fid]).max(1) <= 50).sum() - 1
-            assert (vars(row)[f"roads_{when}"], vars(row)[f"posts_{when}"]) == (len(roads[fid]), others)
+            assert (vars(row)[f"roads_{when}"], vars(row)[f"posts_{when}"]) == (
+                len(roads[fid]),
+                others,
+            )
 
 
 def test_repeated_displacement_stops_when_clear(data, posts, conflicts):
@@ -149,7 +156,10 @@ def test_conflict_rates_are_exact(data, posts):
     assert len(result) == 9
     for (symbol_half, road_half), row in result.items():
         near = planar.partners(squares(posts, symbol_half), data.shapes("highway"), road_half)
-        assert (row.n_guideposts, row.share) == (len(posts), sum(map(bool, near.values())) / len(posts))
+        assert (row.n_guideposts, row.share) == (
+            len(posts),
+            sum(map(bool, near.values())) / len(posts),
+        )
 
 
 def test_jointly_placed_symbols_touch_nothing(data, posts):
@@ -190,7 +200,10 @@ def test_imported_power_lines_are_displaced_alike(data):
     roads = {way: road.shape for way, road in traffic if road.tags.get("highway") in GIVING_WAY}
     assert_displaced_lines(result, data.world.shapes("power_lines"), roads)
     for way, line in data.world.layer("power_lines").items():
-        assert (result[way].power, result[way].source_length) == (line.tags["power"], approx(line.length))
+        assert (result[way].power, result[way].source_length) == (
+            line.tags["power"],
+            approx(line.length),
+        )
 
 
 def test_outward_moves_take_vertices_away_from_a_straight_road(data, main_roads):
@@ -218,7 +231,9 @@ def samples_along(line):
 
 
 def test_stretches_leave_the_roads_and_keep_their_shape(data, main_roads):
-    result, lines = data.result(displacement.power_line_stretch_displace, "fid"), data.shapes("power_line")
+    result, lines = data.result(
+        displacement.power_line_stretch_displace, "fid"
+    ), data.shapes("power_line")
     moved = {fid: Shape.read(row.geom) for fid, row in result.items()}
     assert moved.keys() == lines.keys()
 
@@ -236,8 +251,11 @@ def test_stretches_leave_the_roads_and_keep_their_shape(data, main_roads):
     assert sum(row.crowded_after for row in result.values()) == approx(after, rel=0.1)
     for fid, line in lines.items():
         assert result[fid].moved or moved[fid].points == line.points
-        assert planar.outline_distances(moved[fid].points, line).max() <= result[fid].max_shift + 1e-6
-        assert (moved[fid].points[0] == moved[fid].points[-1]) == (line.points[0] == line.points[-1])
+        farthest = planar.outline_distances(moved[fid].points, line).max()
+        assert farthest <= result[fid].max_shift + 1e-6
+        assert (moved[fid].points[0] == moved[fid].points[-1]) == (
+            line.points[0] == line.points[-1]
+        )
     assert sum(row.length for row in result.values()) == approx(
         sum(line.outline_length for line in lines.values()), rel=0.03
     )

@@ -8,7 +8,9 @@ from tests.planar import Shape
 
 
 def test_building_contacts(data):
-    result, buildings = data.result(neighbours.building_contacts, "fid_a", "fid_b"), data.shapes("building")
+    result, buildings = data.result(
+        neighbours.building_contacts, "fid_a", "fid_b"
+    ), data.shapes("building")
     assert result.keys() == {(a, b) for a, b in planar.pairs_within(buildings, buildings) if a < b}
     for (first, second), row in result.items():
         pair = [buildings[first], buildings[second]]
@@ -91,7 +93,9 @@ def test_forest_clusters(data):
 
 
 def test_density_clusters(data):
-    result, buildings = data.result(neighbours.building_density_clusters, "fid"), data.shapes("building")
+    result, buildings = data.result(
+        neighbours.building_density_clusters, "fid"
+    ), data.shapes("building")
     near = planar.partners(buildings, buildings, 15)
     cores = {fid for fid, others in near.items() if len(others) >= 5}
     groups = planar.components(cores, ((a, b) for a in cores for b in near[a] if b in cores))

@@ -52,7 +52,9 @@ def test_convex_hulls_have_only_true_corners(data):
 def test_oriented_envelopes_are_smallest_and_cover_the_shape(data):
     for _, shape, row in per_area(data, shapes.oriented_envelopes):
         envelope = Shape.read(row.geom)
-        assert [row.short_side, row.long_side] == approx(sorted(planar.smallest_rectangle(shape)[1:]))
+        assert [row.short_side, row.long_side] == approx(
+            sorted(planar.smallest_rectangle(shape)[1:])
+        )
         assert (row.area, row.x, row.y) == approx((envelope.area, *envelope.centroid), abs=1e-4)
         assert planar.distances(shape.points, envelope).max() < 1e-6
 
@@ -138,7 +140,9 @@ def test_simplifying_by_distance(data):
 
 def test_simplifying_by_area(data):
     def thinned(shape, area):
-        return planar.edit_rings(shape, lambda r, shell: planar.visvalingam(r, area, 4 if shell else 2))
+        return planar.edit_rings(
+            shape, lambda r, shell: planar.visvalingam(r, area, 4 if shell else 2)
+        )
 
     for name, shape, row in per_area(data, shapes.areas_simplify_by_area):
         expected = thinned(shape, 9 if name == "building" else 25)

@@ -52,7 +52,9 @@ def test_duplicates_have_the_same_corners_and_area(data):
     groups = defaultdict(list)
     for (name, fid), shape in data.stacked(*AREA_LAYERS).items():
         rings = ([vertex for vertex, _ in groupby(ring)][1:] for ring in shape.paths)
-        corners = {r[i - 1] for r in rings for i in range(len(r)) if planar.side(r[i - 2], r[i - 1], r[i])}
+        corners = {
+            r[i - 1] for r in rings for i in range(len(r)) if planar.side(r[i - 2], r[i - 1], r[i])
+        }
         groups[name, frozenset(corners), f"{shape.area:.3f}"].append(fid)
     result = data.result(storage.duplicate_shapes, "layer", "fid")
     assert {key: (row.kept_fid, row.n_copies) for key, row in result.items()} == {

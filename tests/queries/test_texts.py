@@ -19,7 +19,9 @@ def delivered(data):
 def accepted(data):
     verdicts = data.result(texts.geometry_type_check, "shape_id")
     loaded = data.result(texts.ewkt_load, "shape_id")
-    return {key: Shape.read(row.geom) for key, row in loaded.items() if verdicts[key].verdict == "ok"}
+    return {
+        key: Shape.read(row.geom) for key, row in loaded.items() if verdicts[key].verdict == "ok"
+    }
 
 
 def test_loading_keeps_coordinates_and_explains_failures(data, delivered):
@@ -68,7 +70,9 @@ def variants_of(data, query):
 
 def assert_exact_variants(variants, shape, distance, area):
     by_distance = planar.edit_rings(shape, lambda ring, _: planar.douglas_peucker(ring, distance))
-    by_area = planar.edit_rings(shape, lambda r, shell: planar.visvalingam(r, area, 4 if shell else 2))
+    by_area = planar.edit_rings(
+        shape, lambda r, shell: planar.visvalingam(r, area, 4 if shell else 2)
+    )
     expected = [shape.parts, by_distance.parts, by_area.parts]
     assert [variants[name].parts for name in ("original", "dp", "vw")] == expected
 

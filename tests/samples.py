@@ -23,8 +23,13 @@ TIGHT_LIMITS = {
 def awkward_shapes(seed):
     """A dense town, a pile, copies, contacts on cell edges, and shapes that span many cells."""
     pick = random.Random(seed).uniform
-    shapes = [rectangle(pick(-3000, 3000), pick(-3000, 3000), pick(1, 400), pick(1, 400)) for _ in range(40)]
-    shapes += [rectangle(pick(1100, 1300), pick(1100, 1300), pick(2, 14), pick(2, 14)) for _ in range(150)]
+    shapes = [
+        rectangle(pick(-3000, 3000), pick(-3000, 3000), pick(1, 400), pick(1, 400))
+        for _ in range(40)
+    ]
+    shapes += [
+        rectangle(pick(1100, 1300), pick(1100, 1300), pick(2, 14), pick(2, 14)) for _ in range(150)
+    ]
     shapes += [rectangle(pick(-2100, -2000), pick(2000, 2100), 90, 90) for _ in range(30)]
     shapes += [rectangle(-700, -700, 30, 30)] * 60
     shapes += [rectangle(x, y, 16, 16) for x in (4080, 4096) for y in (-16, 0)]
@@ -32,6 +37,9 @@ def awkward_shapes(seed):
     shapes += [line(*((-3000 + 90 * i, 5120 + pick(-99, 99)) for i in range(70))) for _ in range(2)]
     shapes += [point(pick(1100, 1300), pick(1100, 1300)) for _ in range(10)] + [point(4096, 0)]
     shapes += [polygon(corners(-9000, -9000, 5000, 5000), corners(-8000, -8000, 3000, 3000))]
-    shapes += [rectangle(-7000, -7000, 9, 9), together(rectangle(0, 0, 5, 5), rectangle(9e5, 9e5, 5, 5))]
+    shapes += [
+        rectangle(-7000, -7000, 9, 9),
+        together(rectangle(0, 0, 5, 5), rectangle(9e5, 9e5, 5, 5)),
+    ]
     random.Random(seed).shuffle(shapes)
     return dict(enumerate(shapes, -20))

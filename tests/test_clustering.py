@@ -42,7 +42,9 @@ def test_clusters_match_brute_force(layer, configure, gap, limits):
 
 
 def test_clusters_stay_within_their_group(table):
-    rows = [(fid, name, rectangle(fid, 0, 2, 2)) for fid, name in enumerate(["a", None, "a", None, "b"])]
+    rows = [
+        (fid, name, rectangle(fid, 0, 2, 2)) for fid, name in enumerate(["a", None, "a", None, "b"])
+    ]
     clustered = cluster(table("fid bigint, name string, geom binary", rows), within=["name"])
     assert [row.cluster_id for row in sorted(clustered.collect())] == [0, 1, 0, 1, 4]
 
@@ -56,7 +58,12 @@ def test_walls_and_corners_merge_but_gaps_and_courtyards_do_not(layer):
     shapes |= {4: rectangle(15 + 1e-9, 5, 5, 5), 6: rectangle(110, 10, 2, 2)}
     shapes |= {5: polygon(corners(100, 0, 30, 30), corners(105, 5, 20, 20))}
     blocks = merge_adjacent(layer(shapes)).collect()
-    assert {row.cluster_id: len(Shape.read(row.geom).parts) for row in blocks} == {1: 2, 4: 1, 5: 1, 6: 1}
+    assert {row.cluster_id: len(Shape.read(row.geom).parts) for row in blocks} == {
+        1: 2,
+        4: 1,
+        5: 1,
+        6: 1,
+    }
 
 
 def test_a_large_group_is_united_in_levels(table, configure):
@@ -67,7 +74,9 @@ def test_a_large_group_is_united_in_levels(table, configure):
         "lone": [rectangle(0, 0, 2, 2)],
     }
     rows = [(name, 1, shape) for name, shapes in groups.items() for shape in shapes]
-    united = dissolve(table("name string, n bigint, geom binary", rows), ["name"], {"n": F.sum}).collect()
+    united = dissolve(
+        table("name string, n bigint, geom binary", rows), ["name"], {"n": F.sum}
+    ).collect()
     assert len(united) == 3
     assert {row.name: (row.n, Shape.read(row.geom).area) for row in united} == {
         name: (len(shapes), approx(planar.covered_area(shapes))) for name, shapes in groups.items()
@@ -90,7 +99,9 @@ def test_a_border_shape_does_not_join_two_dense_groups(layer):
 def test_numbers_have_no_gaps(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(0, 1000, 1, 7).selectExpr("id", "string(id % 3) AS lane")
-    assert sorted(row.fid for row in number_rows(rows.filter("id >= 300")).collect()) == [*range(1, 701)]
+    assert sorted(
+        row.fid for row in number_rows(rows.filter("id >= 300")).collect()
+    ) == [*range(1, 701)]
     ordered = number_rows(rows.repartition(5), order_by=["id"], series="lane").collect()
     assert len(ordered) == 1000 and all(row.fid == row.id // 3 + 1 for row in ordered)
     assert number_rows(rows.limit(0)).collect() == []

@@ -19,7 +19,9 @@ ROAD = line((-2000, 0), (2000, 0))
 
 @pytest.fixture
 def points(table):
-    return lambda spots: table("fid bigint, x double, y double", [(i, *p) for i, p in enumerate(spots)])
+    return lambda spots: table(
+        "fid bigint, x double, y double", [(i, *p) for i, p in enumerate(spots)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -34,7 +36,9 @@ def points(table):
 def test_offsets_beside_a_straight_road(layer, points, rule, moves):
     roads = steps.index_roads(layer({1: ROAD.moved(EAST, NORTH)}), rule.conflict_distance)
     moved = steps.displace(points((EAST, NORTH + offset) for offset in moves), roads, rule)
-    assert [(r.x, r.y) for r in sorted(moved.collect())] == [(EAST, NORTH + y) for y in moves.values()]
+    assert [(r.x, r.y) for r in sorted(moved.collect())] == [
+        (EAST, NORTH + y) for y in moves.values()
+    ]
 
 
 def test_the_hole_in_a_roundabout_is_ignored(layer, points):
@@ -93,11 +97,15 @@ def test_stretches_move_aside_and_true_crossings_stay(layer):
         "closed": line((0, 300), (0, 15), (300, 15), (0, 300)),
         "far": line((0, 90), (9, 90), (9, 90)),
     }
-    rows = sorted(displace_stretches(layer(dict(enumerate(lines.values()))), layer({1: ROAD})).collect())
+    rows = sorted(
+        displace_stretches(layer(dict(enumerate(lines.values()))), layer({1: ROAD})).collect()
+    )
     moved = dict(zip(lines, (Shape.read(row.geom) for row in rows), strict=True))
     for name in ("beside", "weaving", "past the end", "closed"):
         assert not planar.within(moved[name], ROAD, 20), name
     assert moved["beside"].points == [(0, 24), (600, 24)]
     assert moved["far"].points == lines["far"].points
     assert moved["closed"].points[0] == moved["closed"].points[-1]
-    assert planar.intersects(moved["crossing"], ROAD) and planar.intersects(moved["over the end"], ROAD)
+    assert planar.intersects(moved["crossing"], ROAD) and planar.intersects(
+        moved["over the end"], ROAD
+    )

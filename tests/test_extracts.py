@@ -65,7 +65,8 @@ def message(*fields):
 
 
 def block(kind, content, packed=True):
-    blob = message((2, len(content)), (3, zlib.compress(content))) if packed else message((1, content))
+    fields = [(2, len(content)), (3, zlib.compress(content))] if packed else [(1, content)]
+    blob = message(*fields)
     header = message((1, kind), (3, len(blob)))
     return len(header).to_bytes(4, "big") + header + blob
 
@@ -93,7 +94,9 @@ MEMBERS = ((8, varints(4, 0)), (9, deltas(5, 2)), (10, varints(1, 0)))
 BLOCKS = [
     block(b"OSMHeader", message((4, b"OsmSchema-V0.6"), (4, b"DenseNodes"))),
     data_block((2, DENSE_NODES)),
-    data_block((1, message((1, zigzag(6)), *PBF_TAGS, version(7), (8, zigzag(54_000_000)), (9, 0)))),
+    data_block(
+        (1, message((1, zigzag(6)), *PBF_TAGS, version(7), (8, zigzag(54_000_000)), (9, 0)))
+    ),
     data_block((3, message((1, 5), *PBF_TAGS, version(3), (8, deltas(2**40, 5, 5)))), packed=False),
     data_block((4, message((1, 5), version(4), *MEMBERS)), (4, message((1, 6), version(1)))),
 ]
@@ -119,7 +122,9 @@ DAMAGED = {
 
 
 @pytest.mark.parametrize("split_bytes", [60, 1 << 20])
-def test_whole_files_give_all_elements_and_damaged_ones_none(spark, tmp_path, configure, split_bytes):
+def test_whole_files_give_all_elements_and_damaged_ones_none(
+    spark, tmp_path, configure, split_bytes
+):
     configure({settings.EXTRACT_SPLIT_BYTES: split_bytes})
     for name, content in (WHOLE | DAMAGED).items():
         (tmp_path / name).write_bytes(content)

@@ -26,24 +26,42 @@ def generalized(areas, recipe):
 
 
 def test_gaps_close_and_strips_and_small_holes_go(layer):
-    shapes = {1: rectangle(0, 0, 100, 100), 2: rectangle(115, 0, 100, 100), 3: rectangle(240, 0, 100, 100)}
+    shapes = {
+        1: rectangle(0, 0, 100, 100),
+        2: rectangle(115, 0, 100, 100),
+        3: rectangle(240, 0, 100, 100),
+    }
     shapes[4] = rectangle(0, 200, 200, 15)
-    shapes[5] = polygon(corners(0, 300, 200, 200), corners(30, 330, 18, 18), corners(100, 400, 50, 50))
+    shapes[5] = polygon(
+        corners(0, 300, 200, 200), corners(30, 330, 18, 18), corners(100, 400, 50, 50)
+    )
     shapes |= {6: rectangle(0, 600, 99, 99), 7: rectangle(119, 600, 99, 99)}
-    result = generalized(layer({fid: s.moved(EAST, NORTH) for fid, s in shapes.items()}), LAND_COVER)
+    result = generalized(
+        layer({fid: s.moved(EAST, NORTH) for fid, s in shapes.items()}), LAND_COVER
+    )
     assert result.pop(6).area > 2 * 90 * 90
-    assert {key: (len(s.parts), s.n_holes) for key, s in result.items()} == {1: (1, 0), 3: (1, 0), 4: (0, 0), 5: (1, 1)}
+    assert {key: (len(s.parts), s.n_holes) for key, s in result.items()} == {
+        1: (1, 0),
+        3: (1, 0),
+        4: (0, 0),
+        5: (1, 1),
+    }
 
 
 def test_area_is_tested_before_holes_are_filled(layer):
-    frames = {fid: polygon(corners(x, 0, side, side), corners(x + 30, 30, 40, 40)) for fid, x, side in ((1, 0, 100), (2, 500, 110))}
+    frames = {
+        fid: polygon(corners(x, 0, side, side), corners(x + 30, 30, 40, 40))
+        for fid, x, side in ((1, 0, 100), (2, 500, 110))
+    }
     result = generalized(layer(frames), replace(BUILT_UP, min_area=9000, min_ring_area=1600))
     assert {key: shape.area for key, shape in result.items()} == {1: 0, 2: 110 * 110}
 
 
 @pytest.mark.parametrize("recipe", [replace(LAND_COVER, tolerance=0), BUILT_UP])
 def test_tiles_give_the_same_outline_as_the_whole(layer, configure, recipe):
-    wood = [rectangle(70 * x, 70 * y, 60, 60) for x in range(6) for y in range(6) if (x * y) % 5 != 1]
+    wood = [
+        rectangle(70 * x, 70 * y, 60, 60) for x in range(6) for y in range(6) if (x * y) % 5 != 1
+    ]
     wood += [rectangle(410, 0, 300, 12), rectangle(710, 0, 900, 40), rectangle(0, 900, 50, 50)]
     areas = layer({fid: shape.moved(EAST, NORTH, 20) for fid, shape in enumerate(wood)})
     whole = generalized(areas, recipe)
@@ -58,7 +76,20 @@ def test_tiles_give_the_same_outline_as_the_whole(layer, configure, recipe):
 
 NOTCHED = polygon([(0, 0), (30, 0), (30, 20), (17, 20), (17, 12), (13, 12), (13, 20), (0, 20)])
 WITH_CORRIDOR = polygon(
-    [(0, 0), (10, 0), (10, 4), (20, 4), (20, 0), (30, 0), (30, 10), (20, 10), (20, 6), (10, 6), (10, 10), (0, 10)]
+    [
+        (0, 0),
+        (10, 0),
+        (10, 4),
+        (20, 4),
+        (20, 0),
+        (30, 0),
+        (30, 10),
+        (20, 10),
+        (20, 6),
+        (10, 6),
+        (10, 10),
+        (0, 10),
+    ]
 )
 
 
@@ -76,12 +107,15 @@ def test_block_outcomes(layer, angle):
         cases += [(rectangle(0, 0, 20, 5), "restored", 100), (rectangle(0, 0, 10, 5), "dropped", 0)]
         cases += [(rectangle(0, 0, 10, 6), "square", 64)]
     blocks = layer({fid: case[0].moved(EAST, NORTH, angle) for fid, case in enumerate(cases)})
-    found = [(row.outcome, Shape.read(row.geom).area) for row in sorted(simplify_blocks(blocks).collect())]
+    found = [
+        (row.outcome, Shape.read(row.geom).area)
+        for row in sorted(simplify_blocks(blocks).collect())
+    ]
     assert found == [(outcome, approx(area)) for _, outcome, area in cases]
 
 
 def test_the_review_sample_depends_on_the_seed_alone(layer, store):
-    blocks = layer({fid: rectangle(0, 0, 9, 9) for fid in range(60)}).withColumnRenamed("fid", "block_id")
+    blocks = layer({fid: rectangle(0, 0, 9, 9) for fid in range(60)}).toDF("block_id", "geom")
 
     def draw(rows, seed):
         return {row.block_id for row in sample_for_review(rows, store, 5, seed).collect()}
@@ -90,7 +124,9 @@ def test_the_review_sample_depends_on_the_seed_alone(layer, store):
 
 
 def test_the_budget_counts_only_inner_vertices(layer):
-    bumps = {fid: line((0, 0), (50, height), (100, 0)) for fid, height in enumerate((0.2, 1.0, 1.1, 9))}
+    bumps = {
+        fid: line((0, 0), (50, height), (100, 0)) for fid, height in enumerate((0.2, 1.0, 1.1, 9))
+    }
     assert tolerance_for_budget(layer(bumps)) == 1.0
     assert tolerance_for_budget(layer(bumps | {9: bumps[3]})) == 1.5
     assert tolerance_for_budget(layer({1: line((0, 0), (9, 9))})) == 0.5
@@ -99,9 +135,13 @@ def test_the_budget_counts_only_inner_vertices(layer):
 def test_taking_apart_and_assembling_is_a_round_trip(layer):
     loop = line((0, 0), (5, 5), (5, 5), (9, 0), (0, 0))
     vertices = parts.explode_vertices(layer({1: loop, 2: line(), 3: None})).repartition(3)
-    assert [tuple(row) for row in parts.assemble_lines(vertices, ["fid"]).collect()] == [(1, loop.wkb())]
+    assert [
+        tuple(row) for row in parts.assemble_lines(vertices, ["fid"]).collect()
+    ] == [(1, loop.wkb())]
 
-    island = planar.together(polygon(corners(0, 0, 9, 9), corners(2, 2, 5, 5)), rectangle(4, 4, 1, 1))
+    island = planar.together(
+        polygon(corners(0, 0, 9, 9), corners(2, 2, 5, 5)), rectangle(4, 4, 1, 1)
+    )
     rings = parts.explode_rings(drop_empty(layer({1: island, 2: polygon(), 3: None})))
     (area,) = parts.assemble_areas(rings, ["fid"]).collect()
     assert Shape.read(area.geom).area == island.area
@@ -109,4 +149,6 @@ def test_taking_apart_and_assembling_is_a_round_trip(layer):
 
 def test_area_bounds_are_strict_unless_inclusive(layer):
     areas = layer({size: rectangle(0, 0, size, 1) for size in (50, 75, 100)})
-    assert [parts.filter_area(areas, 50, 100, inclusive).count() for inclusive in (False, True)] == [1, 3]
+    assert [
+        parts.filter_area(areas, 50, 100, inclusive).count() for inclusive in (False, True)
+    ] == [1, 3]

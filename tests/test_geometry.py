@@ -74,7 +74,9 @@ def test_offset_styles(apply):
 
 
 def test_a_tight_roundabout_has_no_hole(apply):
-    loops = [line(*polygon(circle(r, n)).points) for r in (9, 15.3, 19, 30) for n in (8, 12, 16, 24)]
+    loops = [
+        line(*polygon(circle(r, n)).points) for r in (9, 15.3, 19, 30) for n in (8, 12, 16, 24)
+    ]
     loops = [loop.moved(EAST, NORTH, 17) for loop in loops]
     assert apply(geo.n_holes(geo.offset("geom", [20])), *loops) == [0] * 12 + [1] * 4
 
@@ -93,15 +95,21 @@ def test_closed_lines_of_any_course_get_a_full_footprint(apply):
 @pytest.mark.parametrize("style", ["round", "mitre"])
 def test_shapes_narrower_than_the_offset_vanish(apply, style):
     towers = [polygon(circle(r, n)) for r in (2.2, 2.6, 2.95) for n in range(5, 30)]
-    sheds = [rectangle(0, 0, side, 5.95).moved(0, 0, a) for side in (5, 5.95) for a in range(0, 90, 5)]
+    sheds = [
+        rectangle(0, 0, side, 5.95).moved(0, 0, a) for side in (5, 5.95) for a in range(0, 90, 5)
+    ]
     small = [shape.moved(EAST, NORTH) for shape in towers + sheds]
     assert set(apply(geo.offset("geom", [-3], style), *small)) == {None}
 
 
 def test_smallest_rectangle_ties_take_the_smallest_azimuth(apply):
     reversed_ring = polygon(TILTED.points[:0:-1])
-    frames = apply(geo.smallest_rectangle("geom"), TILTED, reversed_ring, rectangle(EAST, NORTH, 9, 4))
-    assert [(f.azimuth, f.along * f.across) for f in frames] == [approx((53.130102, 50))] * 2 + [(0, 36)]
+    frames = apply(
+        geo.smallest_rectangle("geom"), TILTED, reversed_ring, rectangle(EAST, NORTH, 9, 4)
+    )
+    assert [(f.azimuth, f.along * f.across) for f in frames] == [
+        approx((53.130102, 50))
+    ] * 2 + [(0, 36)]
 
 
 def test_largest_circle_in_long_thin_shapes(apply):
@@ -139,7 +147,9 @@ def test_simplifiers_break_ties_like_the_textbook(apply, paths):
 
 def test_equal_ground_has_one_canonical_form(apply):
     retraced = polygon([(9, 9), (9, 4), (9, 0), (9, 0), (-0.0, 0), (0, 9)])
-    first, second, other = apply(geo.canonical("geom"), rectangle(0, 0, 9, 9), retraced, rectangle(0, 0, 9, 8))
+    first, second, other = apply(
+        geo.canonical("geom"), rectangle(0, 0, 9, 9), retraced, rectangle(0, 0, 9, 8)
+    )
     assert first == second != other
 
 
@@ -157,7 +167,9 @@ def test_a_long_diagonal_takes_only_the_cells_along_it(apply):
 def test_the_curve_visits_neighbours_in_turn(apply):
     spots = [(x + 0.5, y + 0.5) for x in range(16) for y in range(16)]
     places = apply(cells.curve_position("geom"), *(point(*spot) for spot in spots))
-    assert line(*(spot for _, spot in sorted(zip(places, spots, strict=True)))).outline_length == 255
+    assert line(
+        *(spot for _, spot in sorted(zip(places, spots, strict=True)))
+    ).outline_length == 255
 
 
 def test_bearings(table):
@@ -170,7 +182,9 @@ def test_bearings(table):
 
 def test_projection_into_any_zone(table):
     places = table("lon double, lat double", [(15, 51), (44.8, 41.7), (18.4, -33.9)])
-    north, east, south = (project_to_utm(places, s).select("x", "y").collect() for s in (32633, 32638, 32734))
+    north, east, south = (
+        project_to_utm(places, s).select("x", "y").collect() for s in (32633, 32638, 32734)
+    )
     assert tuple(north[0]) == approx((500_000, 5_649_824.888), abs=1e-3)
     assert tuple(east[1]) == approx(utm(44.8, 41.7, 45), abs=1e-6)
     assert (south[2].x, south[2].y - 1e7) == approx(utm(18.4, -33.9, 21), abs=1e-6)

@@ -29,7 +29,9 @@ def test_held_out_labels_change_the_report_but_no_prediction(table, store):
     assert honest == misled and (accuracy, lower) == (1.0, 0.5)
 
     delivery = table(SCHEMA, [(1, None, wood(7).moved(4e5, 5e6, 30)), (2, None, house(7))])
-    assert [row.predicted for row in SHAPE_KIND.classify(delivery, store).collect()] == ["forest", "building"]
+    assert [
+        row.predicted for row in SHAPE_KIND.classify(delivery, store).collect()
+    ] == ["forest", "building"]
 
 
 def test_without_labels_all_classes_are_equally_likely(table, store):

@@ -23,7 +23,9 @@ def plan_of(capsys, configure):
 def test_a_spatial_join_is_an_equi_join(spark, data, plan_of):
     plan = plan_of(neighbours.building_contacts(spark, data.folder))
     assert "SortMergeJoin [_cell" in plan
-    assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
+    assert not any(
+        word in plan for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition")
+    )
 
 
 def test_costly_functions_run_once_per_row(spark, data, layer, store, plan_of):

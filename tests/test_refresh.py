@@ -38,12 +38,20 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, table, store, tmp_path
         refresh.refresh_layers(feed, StoppingStore(spark, store.folder, "building", 2), BUILDINGS)
     changed = refresh.refresh_layers(feed, store, BUILDINGS).features.collect()
 
-    assert {r.osm_id: r.status for r in changed} == {2: "removed", 7: "removed", 9: "added", 20: "added", -8: "updated"}
+    assert {r.osm_id: r.status for r in changed} == {
+        2: "removed",
+        7: "removed",
+        9: "added",
+        20: "added",
+        -8: "updated",
+    }
     for row in store.read("building").collect():
         assert row.fid == fids[row.area_id] if row.area_id in fids else row.fid > len(fids)
     blocks = {row.block_id: row.n_buildings for row in store.read(BLOCKS).collect()}
     assert blocks == {-8: 1, 1: 1, 3: 1, 4: 3, 6: 1, 20: 1}
-    assert [(r.id, r.reason) for r in store.read(REJECTED_ELEMENTS).collect()] == [(7, "missing_node")]
+    assert [
+        (r.id, r.reason) for r in store.read(REJECTED_ELEMENTS).collect()
+    ] == [(7, "missing_node")]
 
     commits = [store.commit_of(name) for name in ("building", BLOCKS, "elements/node")]
     assert refresh.refresh_layers(feed, store, BUILDINGS).features.collect() == []

@@ -17,7 +17,9 @@ from tests.samples import TIGHT_LIMITS, awkward_shapes
 def test_each_pair_within_the_distance_comes_once(layer, configure, distance, limits):
     configure(limits)
     left, right = awkward_shapes(1), awkward_shapes(2)
-    pairs = spatial_join(layer(left), layer(right).toDF("other", "shape"), ("geom", "shape"), distance)
+    pairs = spatial_join(
+        layer(left), layer(right).toDF("other", "shape"), ("geom", "shape"), distance
+    )
     found = sorted(map(tuple, pairs.select("fid", "other").collect()))
     assert found == sorted(planar.pairs_within(left, right, distance))
 
@@ -43,7 +45,12 @@ def test_layers_of_different_srids_are_refused(layer, operator):
 
 def test_an_outline_holds_a_point_but_a_courtyard_does_not(layer):
     house = polygon(corners(0, 0, 30, 30), corners(10, 10, 10, 10))
-    houses = layer({7: house, 5: house, 9: rectangle(30, 0, 9, 9)}).withColumnRenamed("fid", "house")
+    houses = layer({7: house, 5: house, 9: rectangle(30, 0, 9, 9)}).toDF("house", "geom")
     doors = layer({1: point(30, 5), 2: point(15, 15), 3: point(10, 15), 4: point(30, 5)})
     found = overlay.holding_areas(doors, houses, "house").collect()
-    assert {r.fid: (r.n_areas, r.house) for r in found} == {1: (3, 5), 2: (0, None), 3: (2, 5), 4: (3, 5)}
+    assert {r.fid: (r.n_areas, r.house) for r in found} == {
+        1: (3, 5),
+        2: (0, None),
+        3: (2, 5),
+        4: (3, 5),
+    }

@@ -56,7 +56,14 @@ def test_only_its_own_superseded_folders_are_removed(spark, store, table):
 
 def test_merges_insert_update_delete_and_compact(store, table, configure):
     configure({settings.MAX_CHANGE_SETS: 4})
-    steps = [({1: "a", 2: "b"}, []), ({2: "c", 3: "d"}, [1]), ({1: "e"}, [3, 9]), ({}, [2]), ({}, []), ({4: None}, [])]
+    steps = [
+        ({1: "a", 2: "b"}, []),
+        ({2: "c", 3: "d"}, [1]),
+        ({1: "e"}, [3, 9]),
+        ({}, [2]),
+        ({}, []),
+        ({4: None}, []),
+    ]
     expected = {}
     for upserts, deletes in steps:
         store.merge("notes", table(SCHEMA, upserts.items()), FID, table("fid bigint", zip(deletes)))
@@ -103,7 +110,10 @@ def test_a_second_export_replaces_the_first(store, layer):
     for shape in (rectangle(500, 500, 9, 9), rectangle(-5, 90, 10, 10)):
         areas = layer({1: shape}).selectExpr("*", "'forest' AS layer", "'' AS name")
         exported = export_sheets(areas, store, size=100)
-    assert sorted((row.sheet_x, row.sheet_y, row.name) for row in exported.collect()) == [(-1, 0, ""), (0, 0, "")]
+    assert sorted((row.sheet_x, row.sheet_y, row.name) for row in exported.collect()) == [
+        (-1, 0, ""),
+        (0, 0, ""),
+    ]
     assert all("/layer=forest/sheet_x=" in path for path in exported.inputFiles())
     assert exported.first().ewkt.startswith("SRID=32633;MULTIPOLYGON")
 

@@ -27,15 +27,35 @@ def members(*ways):
 def write_elements(table, folder, ways, relations=None, node_tags=None):
     """Write the lattice, and ways and relations given as ``id: (content, tags)``, in version 2."""
     nodes = {node: (*position(node), (node_tags or {}).get(node, {})) for node in range(100, 200)}
-    for name, elements in (("osm_nodes", nodes), ("osm_ways", ways), ("osm_relations", relations or {})):
+    for name, elements in (
+        ("osm_nodes", nodes),
+        ("osm_ways", ways),
+        ("osm_relations", relations or {}),
+    ):
         rows = [(key, *content, 2, START, None) for key, content in elements.items()]
-        table(TABLES[name].schema, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet", "append")
+        table(TABLES[name].schema, rows).coalesce(1).write.parquet(
+            f"{folder}/{name}.parquet", "append"
+        )
     return str(folder)
 
 
 def edit(element_type, key, version, tags=None, *, minute=0, uid=1, **content):
     """A row of the feed: a delete unless it has tags."""
     at = START + timedelta(minutes=minute)
-    lon, lat = content.get("at", position(key)) if element_type == "node" and tags is not None else (None, None)
+    has_position = element_type == "node" and tags is not None
+    lon, lat = content.get("at", position(key)) if has_position else (None, None)
     action = "delete" if tags is None else "modify"
-    return (key, element_type, action, at, version, at, uid, lon, lat, content.get("refs"), content.get("members"), tags)
+    return (
+        key,
+        element_type,
+        action,
+        at,
+        version,
+        at,
+        uid,
+        lon,
+        lat,
+        content.get("refs"),
+        content.get("members"),
+        tags,
+    )
