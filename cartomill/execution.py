@@ -116,6 +116,11 @@ def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(keys) if n_rows <= settings.BROADCAST_ROWS.of(keys) else keys
 
 
+def key_table(keys: DataFrame) -> DataFrame:
+    """Materialize and count narrow rows, so that joins with them can broadcast them if small."""
+    return broadcast_if_small(*materialize_counted(keys))
+
+
 def once(value: Column) -> Column:
     """Compute a costly value once per row.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize, materialize_counted
+from cartomill.execution import key_table, materialize
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
@@ -87,7 +87,7 @@ def _cluster_on(
 def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
     """Add totals over its group to each row. Unlike a window, this copes with giant groups."""
     per_group = rows.groupBy(group).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(broadcast_if_small(*materialize_counted(per_group)), group)
+    return rows.join(key_table(per_group), group)
 
 
 def density_clusters(layer: DataFrame, gap: float, min_members: int) -> DataFrame:

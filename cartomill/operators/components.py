@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize, materialize_counted
+from cartomill.execution import broadcast_if_small, key_table, materialize, materialize_counted
 from cartomill.functions import cells
 
 
@@ -66,7 +66,5 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _named_by_smallest_node(labels: DataFrame) -> DataFrame:
-    names = materialize_counted(labels.groupBy("component").agg(F.min("node").alias("name")))
-    return labels.join(broadcast_if_small(*names), "component").select(
-        "node", F.col("name").alias("component")
-    )
+    names = key_table(labels.groupBy("component").agg(F.min("node").alias("name")))
+    return labels.join(names, "component").selectExpr("node", "name AS component")

@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import (
-    broadcast_if_small,
-    count_rows,
-    materialize,
-    materialize_counted,
-    once,
-    union_all,
-)
+from cartomill.execution import count_rows, key_table, materialize, once, union_all
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
@@ -42,7 +35,7 @@ def dissolve(layer: DataFrame, by: Sequence[str], totals: Totals | None = None)
         large = layer.groupBy("_group").count().filter(f"count > {fan_in}")
         if count_rows(large) == 0:
             return union_all([*finished, dissolve_small(layer, by, totals)])
-        large = broadcast_if_small(*materialize_counted(large))
+        large = key_table(large)
         finished.append(dissolve_small(layer.join(large, "_group", "left_anti"), by, totals))
         runs = number_rows(
             layer.join(large, "_group", "left_semi"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize, materialize_counted
+from cartomill.execution import key_table, materialize
 from cartomill.functions import cells
 from cartomill.operators.cluster import cluster
 from cartomill.operators.dissolve import dissolve
@@ -58,14 +58,12 @@ def _members_of_affected_blocks(
     shapes = newcomers.selectExpr("geom AS newcomer").distinct()
     touched = spatial_join(shapes, near, ("newcomer", "geom")).select("block_id")
     left = members.join(changed, "fid", "left_semi").select("block_id")
-    affected = materialize_counted(touched.union(left).distinct())
-    return members.join(broadcast_if_small(*affected), "block_id", "left_semi")
+    affected = key_table(touched.union(left).distinct())
+    return members.join(affected, "block_id", "left_semi")
 
 
 def _in_cells_of(layer: DataFrame, others: DataFrame) -> DataFrame:
     """A layer's rows, once for each grid cell that they share with any of the others."""
     cell = F.explode(cells.covering("geom", settings.JOIN_CELL_SIZE.of(layer))).alias("cell")
-    occupied = materialize_counted(others.select(cell).distinct())
-    return layer.select("*", cell).join(
-        broadcast_if_small(*occupied), "cell", "left_semi"
-    ).drop("cell")
+    occupied = key_table(others.select(cell).distinct())
+    return layer.select("*", cell).join(occupied, "cell", "left_semi").drop("cell")

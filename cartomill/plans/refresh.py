@@ -1,4 +1,4 @@
-"""Keeping stored elements, layers and blocks up to date with a feed of edits."""
+"""Keeping the imported layers and their blocks up to date with a feed of edits."""
 
 from __future__ import annotations
 
@@ -6,42 +6,22 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import (
-    broadcast_if_small,
-    for_each,
-    materialize,
-    materialize_counted,
-    side_by_side,
-    union_all,
-)
+from cartomill.execution import broadcast_if_small, key_table, materialize, side_by_side
 from cartomill.layer import srid_of
-from cartomill.operators.elements import (
-    ELEMENT_TYPES,
-    Elements,
-    latest_versions,
-    member_ways,
-    of_type,
-)
+from cartomill.operators.elements import ELEMENT_TYPES, Elements, member_ways, of_type
 from cartomill.operators.numbering import number_rows
+from cartomill.plans import element_tables, osm_import
 from cartomill.plans.blocks import MEMBERS, update_blocks
-from cartomill.plans.layer_rules import ALL_RULES, RULES, LayerRule
-from cartomill.plans.osm_import import (
-    REJECT_KEY,
-    REJECTED_ELEMENTS,
-    as_layer,
-    derive_features,
-    import_layers,
-    keyed_by_osm_id,
-    rejects_of,
-    stored_features,
-)
+from cartomill.plans.element_tables import ELEMENT_KEY
+from cartomill.plans.layer_rules import ALL_RULES, LayerRule
+from cartomill.plans.osm_import import REJECT_KEY, REJECTED_ELEMENTS
 from cartomill.sources.store import FID, Store
 from cartomill.sources.tables import MAP_SRID
 
-_ELEMENT_KEY = ["element_type", "id"]
+_OSM_ID = "IF(element_type = 'relation', -id, id)"
 
 
 class Refresh(NamedTuple):
@@ -55,21 +35,6 @@ class Refresh(NamedTuple):
     blocks: DataFrame | None
 
 
-def element_table(element_type: str) -> str:
-    return f"elements/{element_type}"
-
-
-def store_elements(elements: Elements, store: Store) -> None:
-    """Replace the three element tables that edits are merged into."""
-
-    def store_type(element_type: str) -> None:
-        rows = elements[ELEMENT_TYPES.index(element_type)]
-        marked = rows.selectExpr("*", "'stored' AS source", "false AS deleted")
-        store.replace(element_table(element_type), marked, ["id"])
-
-    for_each(store.spark, store_type, ELEMENT_TYPES)
-
-
 def start_tracking(
     elements: Elements,
     store: Store,
@@ -78,29 +43,14 @@ def start_tracking(
     with_blocks: bool = False,
 ) -> None:
     """Store all that ``refresh_layers`` keeps current: elements, layers and, if wanted, blocks."""
-    store_elements(elements, store)
-    import_layers(stored_elements(store), store, srid, rules)
+    side_by_side(
+        store.spark,
+        partial(element_tables.store_elements, elements, store),
+        partial(osm_import.import_layers, elements, store, srid, rules),
+    )
     if with_blocks:
         earlier = store.read(MEMBERS).select("fid") if store.commit_of(MEMBERS) else None
-        update_blocks(store, keyed_by_osm_id(store.read("building")), earlier)
-
-
-def stored_elements(store: Store) -> Elements:
-    """The elements that exist now. ``source`` tells whether the feed brought their content."""
-    return Elements(
-        *(table.filter("NOT deleted").drop("deleted") for table in _with_deleted(store))
-    )
-
-
-def merge_changes(changes: DataFrame, store: Store) -> None:
-    """Merge edits into the element tables. The highest version wins, and the stored one on a tie.
-
-    A deleted element leaves its version behind, so that an older edit that arrives later cannot
-    revive it. Merging the same edits again changes nothing.
-    """
-    winners, n_winners = _winning_changes(changes, store)
-    if n_winners > 0:
-        _merge_winners(winners, store)
+        update_blocks(store, osm_import.keyed_by_osm_id(store.read("building")), earlier)
 
 
 def refresh_layers(
@@ -109,125 +59,116 @@ def refresh_layers(
     """Merge edits, and rebuild just the features whose element, member ways or nodes they touch.
 
     Features keep their fid, and the fid of a removed one is not used again. The element tables are
-    committed last, so a refresh that was stopped finds the same edits still to do.
+    committed last, so a refresh that was stopped finds the same edits still to do. For a feed of
+    ordinary size, the stored tables are scanned but not shuffled.
     """
     srid = srid_of(store.read(rules[0].name))
-    winners, n_winners = _winning_changes(changes, store)
-    elements = _after(stored_elements(store), winners, n_winners)
-    touched, n_touched = _touched_elements(elements, winners, n_winners)
-    touched = broadcast_if_small(touched, n_touched)
-    derived = materialize(derive_features(elements, srid, only=touched))
-    features, last_fids = _with_status_and_fid(
-        derived.filter("reason IS NULL"), touched, store, rules
+    winners, n_winners = element_tables.winning_changes(changes, store)
+    elements = _after(element_tables.stored_elements(store), winners, n_winners)
+    touched = _with_users(broadcast_if_small(winners.select(ELEMENT_KEY), n_winners), elements)
+    derived = materialize(
+        osm_import.derive_features(_needed_for(touched, elements), srid, rules, only=touched)
     )
-
-    blocks = None
-    if store.commit_of(MEMBERS) is not None:
-        buildings = keyed_by_osm_id(
-            as_layer(features.filter("status != 'removed'"), RULES["building"], srid)
-        )
-        areas = touched.filter("element_type != 'node'").select(_osm_id().alias("fid"))
-        blocks = update_blocks(store, buildings, areas)
-    if n_winners > 0:
-        layers = (partial(_merge_layer, features, rule, store, srid, last_fids) for rule in rules)
-        side_by_side(store.spark, partial(_merge_rejects, derived, touched, store), *layers)
-        _merge_winners(winners, store)
-    return Refresh(features.select("layer", "osm_id", "status"), blocks)
-
-
-def _with_deleted(store: Store) -> list[DataFrame]:
-    return [store.read(element_table(element_type)) for element_type in ELEMENT_TYPES]
-
-
-def _winning_changes(changes: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    newest, n_newest = materialize_counted(latest_versions(changes, _ELEMENT_KEY))
-    known = union_all(
-        table.selectExpr(f"'{element_type}' AS element_type", "id", "version AS known")
-        for element_type, table in zip(ELEMENT_TYPES, _with_deleted(store), strict=True)
-    ).join(broadcast_if_small(newest.select(_ELEMENT_KEY), n_newest), _ELEMENT_KEY, "left_semi")
-    return materialize_counted(
-        newest.join(known, _ELEMENT_KEY, "left")
-        .filter("known IS NULL OR version > known")
-        .selectExpr("*", "'feed' AS source", "action = 'delete' AS deleted")
+    last_fids = _last_fids(store, rules)
+    features = _with_status_and_fid(derived, _stored_before(touched, store, rules), last_fids)
+
+    def merge_layer(rule: LayerRule) -> None:
+        upserts = osm_import.as_layer(features.filter("status != 'removed'"), rule, srid)
+        deletes = features.filter(f"layer = '{rule.name}' AND status = 'removed'")
+        store.merge(rule.name, upserts, FID, deletes, labels={"last_fid": last_fids[rule.name]})
+
+    blocks, *_ = side_by_side(
+        store.spark,
+        partial(_merge_blocks, derived, touched, store),
+        partial(_merge_rejects, derived, touched, store),
+        *(partial(merge_layer, rule) for rule in rules if n_winners > 0),
     )
-
-
-def _merge_winners(winners: DataFrame, store: Store) -> None:
-    def merge_type(element_type: str) -> None:
-        rows = of_type(winners, element_type, "source", "deleted")
-        store.merge(element_table(element_type), rows, ["id"])
-
-    for_each(store.spark, merge_type, ELEMENT_TYPES)
+    element_tables.merge_winners(winners, store)
+    return Refresh(features.select("layer", "osm_id", "status"), blocks)
 
 
 def _after(before: Elements, winners: DataFrame, n_winners: int) -> Elements:
     def edited(element_type: str, table: DataFrame) -> DataFrame:
-        replaced = broadcast_if_small(of_type(winners, element_type).select("id"), n_winners)
+        replaced = broadcast_if_small(_ids(winners, element_type), n_winners)
         unchanged = table.drop("source").join(replaced, "id", "left_anti")
         return unchanged.unionByName(of_type(winners.filter("NOT deleted"), element_type))
 
     return Elements(*map(edited, ELEMENT_TYPES, before))
 
 
-def _touched_elements(
-    elements: Elements, winners: DataFrame, n_winners: int
-) -> tuple[DataFrame, int]:
-    """The edited elements, then the ways with such a node, then the relations with such a way."""
-    touched, n_touched = winners.select(_ELEMENT_KEY), n_winners
-    for part_type, whole_type, wholes, parts in (
+def _with_users(keys: DataFrame, elements: Elements) -> DataFrame:
+    """The listed elements, the ways with such a node, and the relations with any such way."""
+    for part_type, user_type, users, parts in (
         ("node", "way", elements.ways, F.col("refs")),
         ("way", "relation", elements.relations, member_ways()),
     ):
-        edited = touched.filter(F.col("element_type") == part_type).selectExpr("id AS part")
-        users = (
-            wholes.select("id", F.explode(parts).alias("part"))
-            .join(broadcast_if_small(edited, n_touched), "part", "left_semi")
-            .selectExpr(f"'{whole_type}' AS element_type", "id")
+        uses = users.select(F.col("id").alias("user_id"), F.explode(parts).alias("id"))
+        found = uses.join(_ids(keys, part_type), "id", "left_semi").select(
+            F.lit(user_type), "user_id"
         )
-        touched, n_touched = materialize_counted(touched.union(users).distinct())
-    return touched, n_touched
+        keys = key_table(keys.union(found).distinct())
+    return keys
 
 
-def _osm_id():
-    return F.expr("IF(element_type = 'relation', -id, id)")
+def _needed_for(keys: DataFrame, elements: Elements) -> Elements:
+    """The listed elements, with the ways and nodes that they are made of."""
 
+    def listed_or_used(element_type: str, users: DataFrame, parts: Column) -> DataFrame:
+        return key_table(_ids(keys, element_type).union(users.select(F.explode(parts))).distinct())
+
+    relations = elements.relations.join(_ids(keys, "relation"), "id", "left_semi")
+    ways = elements.ways.join(listed_or_used("way", relations, member_ways()), "id", "left_semi")
+    nodes = elements.nodes.join(listed_or_used("node", ways, F.col("refs")), "id", "left_semi")
+    return Elements(nodes, ways, relations)
 
-def _with_status_and_fid(
-    rebuilt: DataFrame, touched: DataFrame, store: Store, rules: Sequence[LayerRule]
-) -> tuple[DataFrame, dict[str, int]]:
-    """Compare the rebuilt features with the stored ones. Also gives each layer's last used fid."""
-    stored = stored_features(store, rules).select("layer", "osm_id", "fid")
-    last_fids = {rule.name: store.label(rule.name, "last_fid", 0) for rule in rules}
-    for layer, fid in stored.groupBy("layer").max("fid").collect():
-        last_fids[layer] = max(last_fids[layer], fid)
 
+def _ids(keys: DataFrame, element_type: str) -> DataFrame:
+    return keys.filter(F.col("element_type") == element_type).select("id")
+
+
+def _last_fids(store: Store, rules: Sequence[LayerRule]) -> dict[str, int]:
+    """The highest fid that each layer has or once had."""
+    present = dict(osm_import.stored_features(store, rules).groupBy("layer").max("fid").collect())
+    names = (rule.name for rule in rules)
+    return {name: max(present.get(name, 0), store.label(name, "last_fid", 0)) for name in names}
+
+
+def _stored_before(keys: DataFrame, store: Store, rules: Sequence[LayerRule]) -> DataFrame:
+    """The stored ``layer, osm_id, fid`` of the listed elements. Nodes and ways can share ids."""
     from_node = F.col("layer").isin([rule.name for rule in rules if rule.kind == "point"])
-    previous = stored.withColumn("from_node", from_node).join(
-        touched.select(_osm_id().alias("osm_id"), F.expr("element_type = 'node' AS from_node")),
-        ["osm_id", "from_node"],
-        "left_semi",
+    listed = keys.selectExpr(f"{_OSM_ID} AS osm_id", "element_type = 'node' AS from_node")
+    return (
+        osm_import.stored_features(store, rules)
+        .withColumn("from_node", from_node)
+        .join(listed, listed.columns, "left_semi")
+        .select("layer", "osm_id", "fid")
     )
-    compared = previous.join(rebuilt, ["layer", "osm_id"], "full").selectExpr(
+
+
+def _with_status_and_fid(
+    derived: DataFrame, before: DataFrame, last_fids: dict[str, int]
+) -> DataFrame:
+    after = derived.filter("reason IS NULL")
+    compared = before.join(after, ["layer", "osm_id"], "full").selectExpr(
         "*",
         "IF(fid IS NULL, 'added', IF(id IS NULL, 'removed', 'updated')) AS status",
         "IF(fid IS NULL, layer, '') AS added_to",
     )
     last_fid = F.create_map(*(F.lit(part) for item in last_fids.items() for part in item))
     fid = F.coalesce("fid", last_fid[F.col("layer")] + F.col("serial"))
-    return number_rows(compared, "serial", series="added_to").withColumn("fid", fid), last_fids
+    return number_rows(compared, "serial", series="added_to").withColumn("fid", fid)
 
 
-def _merge_layer(
-    features: DataFrame, rule: LayerRule, store: Store, srid: int, last_fids: dict[str, int]
-) -> None:
-    upserts = as_layer(features.filter("status != 'removed'"), rule, srid)
-    deletes = features.filter(f"layer = '{rule.name}' AND status = 'removed'")
-    store.merge(rule.name, upserts, FID, deletes, labels={"last_fid": last_fids[rule.name]})
+def _merge_blocks(derived: DataFrame, touched: DataFrame, store: Store) -> DataFrame | None:
+    if store.commit_of(MEMBERS) is None:
+        return None
+    buildings = derived.filter("layer = 'building' AND reason IS NULL")
+    replaced = touched.filter("element_type != 'node'").selectExpr(f"{_OSM_ID} AS fid")
+    return update_blocks(store, buildings.selectExpr("osm_id AS fid", "geom"), replaced)
 
 
 def _merge_rejects(derived: DataFrame, touched: DataFrame, store: Store) -> None:
-    rejects = rejects_of(derived)
-    earlier = store.read(REJECTED_ELEMENTS).join(touched, _ELEMENT_KEY, "left_semi")
-    store.merge(
-        REJECTED_ELEMENTS, rejects, REJECT_KEY, earlier.join(rejects, REJECT_KEY, "left_anti")
-    )
+    rejects = osm_import.rejects_of(derived)
+    earlier = store.read(REJECTED_ELEMENTS).join(touched, ELEMENT_KEY, "left_semi")
+    mended = earlier.join(rejects, REJECT_KEY, "left_anti")
+    store.merge(REJECTED_ELEMENTS, rejects, REJECT_KEY, mended)

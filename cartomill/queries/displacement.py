@@ -155,9 +155,7 @@ def power_line_stretch_displace(spark: SparkSession, data_dir: str) -> DataFrame
 def osm_power_line_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import roads and power lines from raw elements, and displace the lines."""
     store = Store.scratch(spark)
-    rules = [RULES["power_lines"], RULES["traffic"]]
-    import_layers(read_elements(spark, data_dir), store, rules=rules)
-    lines, roads = (store.read(rule.name) for rule in rules)
+    lines, roads = _imported(store, data_dir, "power_lines", "traffic")
     sources = lines.select("fid", "way_id", "power", geo.length("geom").alias("source_length"))
     return (
         displace.displace_power_lines(lines, roads, store)
@@ -174,6 +172,21 @@ def osm_power_line_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def osm_power_tower_displace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Displace the imported power lines, and let each tower follow the vertex that it stands on."""
+    store = Store.scratch(spark)
+    lines, roads, towers = _imported(store, data_dir, "power_lines", "traffic", "power_towers")
+    vertices = displace.displace_power_lines(lines, roads, store).vertices
+    return displace.move_towers(towers, vertices, store).selectExpr(
+        "node_id", "power", "x", "y", "hypot(x - x0, y - y0) AS shift"
+    )
+
+
+def _imported(store: Store, data_dir: str, *names: str) -> list[DataFrame]:
+    import_layers(read_elements(store.spark, data_dir), store, rules=[RULES[n] for n in names])
+    return [store.read(name) for name in names]
+
+
 def _layers(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [usable(read_features(spark, data_dir, name)) for name in names]
 

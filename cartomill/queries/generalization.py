@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import union_all
+from cartomill.execution import materialize, union_all
 from cartomill.functions import geometry as geo
-from cartomill.operators.buildings import merge_blocks
+from cartomill.operators.buildings import merge_blocks, simplify_blocks
 from cartomill.operators.land_cover import GeneralizedAreas
 from cartomill.operators.measures import measured
+from cartomill.operators.overlay import overlaps
 from cartomill.operators.validation import key_violations
 from cartomill.plans import generalize
 from cartomill.plans.drill import Stopped, StoppingStore
@@ -99,6 +100,16 @@ def building_scale_series(
     )
 
 
+def building_symbol_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of blocks that were apart but meet once generalized, with the area that they share."""
+    blocks = simplify_blocks(merge_blocks(*read_usable(spark, data_dir, "building")))
+    # Dropping corners can make a ring cross itself; an offset of 0 makes such a shape valid again.
+    valid = geo.offset("geom", [0]).alias("geom")
+    symbols = materialize(blocks.select(F.col("block_id").alias("fid"), valid))
+    pairs = overlaps(symbols, symbols).filter("left_fid < right_fid")
+    return pairs.selectExpr("left_fid AS block_a", "right_fid AS block_b", "area")
+
+
 def building_review_sample(
     spark: SparkSession, data_dir: str, seed: int = 0, size: int = 25
 ) -> DataFrame:

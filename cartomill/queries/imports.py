@@ -13,9 +13,11 @@ from cartomill.operators.measures import line_bearings, measured
 from cartomill.plans import osm_import
 from cartomill.plans.intake import quarantine_of
 from cartomill.plans.layer_rules import RULES
-from cartomill.sources.extracts import save_extracts
+from cartomill.sources.extracts import read_extracts, save_extracts
 from cartomill.sources.store import Store
-from cartomill.sources.tables import MAP_SRID, read_elements, read_table
+from cartomill.sources.tables import MAP_SRID, read_elements, read_features
+
+_FILE_ID = "bigint(substring_index(substring_index(path, '/', -1), '.', 1)) AS file_id"
 
 
 def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all undamaged PBF and XML extracts as one data set into the eight layers."""
     store = Store.scratch(spark)
-    osm_import.import_extracts(_as_folder(read_table(spark, data_dir, "osm_files")), store)
+    osm_import.import_extracts(_as_folder(read_features(spark, data_dir, "osm_files")), store)
     features = osm_import.stored_features(store)
     return features.select("layer", "osm_id", "version", *measured("length", "area"))
 
@@ -44,6 +46,13 @@ def osm_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "xml")
 
 
+def osm_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracts that an import would set aside and why, so that they can be fetched again."""
+    files = read_features(spark, data_dir, "osm_files")
+    damaged = read_extracts(spark, _as_folder(files)).damaged.selectExpr(_FILE_ID, "reason")
+    return files.join(damaged, "file_id").select("file_id", "file_name", "file_format", "reason")
+
+
 def osm_node_projection(spark: SparkSession, data_dir: str, srid: int = MAP_SRID) -> DataFrame:
     """Every node's position in the metres of one UTM zone."""
     return project_to_utm(read_elements(spark, data_dir).nodes, srid).select("id", "x", "y")
@@ -169,9 +178,9 @@ def _as_folder(files: DataFrame) -> str:
 
 
 def _scan(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    files = read_table(spark, data_dir, "osm_files").filter(F.col("file_format") == file_format)
+    files = read_features(spark, data_dir, "osm_files").filter(F.col("file_format") == file_format)
     return osm_import.scan_extracts(_as_folder(files), Store.scratch(spark)).selectExpr(
-        "bigint(substring_index(substring_index(path, '/', -1), '.', 1)) AS file_id",
+        _FILE_ID,
         "element_type",
         "id",
         "version",

@@ -41,7 +41,7 @@ UNTILED_CLUSTER_BYTES = Setting("spark.cartomill.untiledClusterBytes", 2 << 20)
 TILE_SIZE = Setting("spark.cartomill.tileSize", 2048)
 
 # Counted tables of keys are broadcast up to this many rows.
-BROADCAST_ROWS = Setting("spark.cartomill.broadcastRows", 250_000, minimum=0)
+BROADCAST_ROWS = Setting("spark.cartomill.broadcastRows", 500_000, minimum=0)
 
 # Extract files are read in ranges of about this many bytes.
 EXTRACT_SPLIT_BYTES = Setting("spark.cartomill.extractSplitBytes", 8 << 20)

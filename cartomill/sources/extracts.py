@@ -6,9 +6,10 @@ contributes nothing, not even its readable start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, pairwise
+from types import ModuleType
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ ELEMENT_SCHEMA = (
     f"element_type string, id bigint, version int, {POSITION}, {REFS}, {MEMBERS}, {TAGS}"
 )
 
-_SPLIT_SCHEMA = "path string, size bigint, start bigint, end bigint"
+_SPLIT_SCHEMA = "path string, size bigint, damage string, start bigint, end bigint"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -60,6 +61,7 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
 
     rows, found = decode(splits)
     if found["in_doubt"] > 0:
+        # An XML range can fail just because it was cut inside a comment: read such files whole.
         whole = rows.filter("in_doubt > 0").selectExpr("path", "in_doubt AS size").distinct()
         reread, _ = decode(whole.selectExpr("*", "0L AS start", "size AS end"))
         rows = rows.join(broadcast_if_small(whole, found["in_doubt"]), "path", "left_anti")
@@ -81,7 +83,7 @@ def save_extracts(files: DataFrame, folder: str) -> None:
     run_through(_expand(files.select("name", "content"), save, "name string"))
 
 
-def _expand(table: DataFrame, rows_for, schema: str) -> DataFrame:
+def _expand(table: DataFrame, rows_for: Callable, schema: str) -> DataFrame:
     """Replace each row by the Arrow batches of ``rows_for(row, schema)``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -94,15 +96,16 @@ def _expand(table: DataFrame, rows_for, schema: str) -> DataFrame:
 
 
 def _splits(split_bytes: int, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A file's byte ranges; a single one with its ``damage`` if that shows already."""
     system, path = _locate(file["path"])
     with system.open_input_file(path) as content:
-        size = content.size()
+        size, offsets, damage = content.size(), [0], None
         try:
             offsets = _format_of(path).split_offsets(content, size, split_bytes)
-        except ValueError:
-            # Decoding meets the same damage and reports it.
-            offsets = [0]
-    ranges = [{"size": size, "start": a, "end": b} | file for a, b in pairwise([*offsets, size])]
+        except ValueError as error:
+            damage = str(error)
+    file |= {"size": size, "damage": damage if size else "empty file"}
+    ranges = [file | {"start": start, "end": end} for start, end in pairwise([*offsets, size])]
     yield pa.RecordBatch.from_pylist(ranges, schema)
 
 
@@ -114,8 +117,8 @@ def _elements(split: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     system, path = _locate(split["path"])
     size, start, end = split["size"], split["start"], split["end"]
     try:
-        if size == 0:
-            raise ValueError("empty file")
+        if split.get("damage"):
+            raise ValueError(split["damage"])
         with system.open_input_file(path) as content:
             elements = _format_of(path).read_split(content, size, start, end)
             while rows := [row | split for row in islice(elements, _ROWS_PER_BATCH)]:
@@ -135,7 +138,7 @@ def _save(folder: str, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist([file], schema)
 
 
-def _format_of(path: str):
+def _format_of(path: str) -> ModuleType:
     return osm_pbf if path.lower().endswith(".pbf") else osm_xml
 
 

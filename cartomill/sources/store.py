@@ -141,18 +141,13 @@ class Store:
             return
         upserts = spatial_layout(upserts) if is_layer(upserts) else upserts
         _require_same_table(name, current, upserts, key)
-        changes = upserts.withColumn("_present", F.lit(True))
-        if deletes is not None:
-            changes = changes.unionByName(deletes.select(*key), allowMissingColumns=True)
         version = current.version + 1
-        changes, written = observed(changes.withColumn("_version", F.lit(version)), n=F.count("*"))
-        folder = self._write(name, "changes", changes, key)
+        changes, written = observed(_change_set(upserts, deletes, key, version), n=F.count("*"))
+        folders = [*current.changes, self._write(name, "changes", changes, key)]
         labels = {**current.labels, **(labels or {})}
         if written.get["n"] == 0 and labels == current.labels:
             return
-        commit = replace(
-            current, version=version, changes=[*current.changes, folder], labels=labels
-        )
+        commit = replace(current, version=version, changes=folders, labels=labels)
         if len(commit.changes) < settings.MAX_CHANGE_SETS.of(upserts):
             self._commit(name, commit)
         else:
@@ -210,6 +205,16 @@ class Store:
         return f"{self.folder}/{name}/_commits/{version:010d}.json"
 
 
+def _change_set(
+    upserts: DataFrame, deletes: DataFrame | None, key: Sequence[str], version: int
+) -> DataFrame:
+    """Whole rows that are ``_present``, and the bare keys of those that are no longer."""
+    changes = upserts.withColumn("_present", F.lit(True))
+    if deletes is not None:
+        changes = changes.unionByName(deletes.select(*key), allowMissingColumns=True)
+    return changes.withColumn("_version", F.lit(version))
+
+
 def _require_same_table(name: str, commit: Commit, rows: DataFrame, key: Sequence[str]) -> None:
     def columns(schema: StructType) -> dict:
         return {c.name: (c.dataType.simpleString(), c.metadata.get("srid")) for c in schema}

@@ -13,10 +13,16 @@ from tests.planar import Shape
 
 @pytest.fixture(scope="session")
 def spark():
+    # The tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
+    os.environ.setdefault(
+        "JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    )
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -206,6 +206,18 @@ def test_imported_power_lines_are_displaced_alike(data):
         )
 
 
+def test_towers_stay_on_their_lines(data):
+    result, moves = data.result(displacement.osm_power_tower_displace, "node_id"), {}
+    lines, towers = data.world.shapes("power_lines"), data.world.shapes("power_towers")
+    for row in data.run(displacement.osm_power_line_displace):
+        moves.update(zip(lines[row.way_id].points, Shape.read(row.geom).points, strict=True))
+    assert result.keys() == towers.keys()
+    for node, row in result.items():
+        (start,) = towers[node].points
+        end = moves.get(start, start)
+        assert (row.x, row.y, row.shift) == approx((*end, math.dist(start, end)), abs=1e-5)
+
+
 def test_outward_moves_take_vertices_away_from_a_straight_road(data, main_roads):
     result = data.result(displacement.power_vertices_displace_outward, "lid", "pid")
     vertices = {

@@ -120,6 +120,15 @@ def test_xml_scan_matches_a_whole_document_parser(data):
     assert {key: (row.tags, row.refs or []) for key, row in result.items()} == expected
 
 
+def test_every_file_is_either_scanned_or_damaged(data):
+    rows = data.run(imports.osm_pbf_scan) + data.run(imports.osm_xml_scan)
+    files = {file.file_id: file for file in data.rows("osm_files")}
+    damaged = data.result(imports.osm_damaged_files, "file_id")
+    assert damaged.keys() == files.keys() - {row.file_id for row in rows}
+    for key, row in damaged.items():
+        assert (row.reason == "empty file") == (not files[key].content)
+
+
 def test_files_of_both_formats_import_as_one_data_set(data):
     elements = {name: {} for name in TYPES}
     for row in data.run(imports.osm_pbf_scan) + data.run(imports.osm_xml_scan):

@@ -5,6 +5,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 from pytest import approx
 
+from cartomill import srid_of, with_geometry
 from cartomill.functions import bearings, cells
 from cartomill.functions import geometry as geo
 from cartomill.functions.projection import project_to_utm
@@ -172,6 +173,13 @@ def test_the_curve_visits_neighbours_in_turn(apply):
     ).outline_length == 255
 
 
+def test_a_layer_turns_about_each_features_own_centre(layer):
+    house = layer({1: rectangle(EAST, NORTH, 8, 2)})
+    turned = with_geometry(house, geo.rotate("geom", 90, about=geo.centroid("geom")))
+    assert Shape.read(turned.first().geom).box == (EAST + 3, NORTH - 3, EAST + 5, NORTH + 5)
+    assert srid_of(turned) == 32633
+
+
 def test_bearings(table):
     moves = table("dx double, dy double", [(0, 2), (2, 0), (0, -2), (-2, 0), (-1e-20, 2), (0, 0)])
     heading = bearings.azimuth(F.col("dx"), F.col("dy"))

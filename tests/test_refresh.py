@@ -3,6 +3,7 @@ import pytest
 from cartomill.plans import refresh
 from cartomill.plans.blocks import BLOCKS
 from cartomill.plans.drill import Stopped, StoppingStore
+from cartomill.plans.element_tables import merge_changes, store_elements, stored_elements
 from cartomill.plans.layer_rules import RULES
 from cartomill.plans.osm_import import REJECTED_ELEMENTS
 from cartomill.sources.tables import TABLES, read_elements
@@ -13,11 +14,11 @@ BUILDINGS = [RULES["building"]]
 
 
 def test_a_late_older_edit_revives_nothing(spark, table, store, tmp_path):
-    refresh.store_elements(read_elements(spark, write_elements(table, tmp_path, {})), store)
+    store_elements(read_elements(spark, write_elements(table, tmp_path, {})), store)
     first = [edit("node", 100, 4), edit("node", 999, 1), edit("node", 101, 2, {"tie": "lost"})]
-    refresh.merge_changes(table(FEED, first), store)
-    refresh.merge_changes(table(FEED, [edit("node", 100, 3, {}), edit("node", 999, 2, {})]), store)
-    nodes = {row.id: row.source for row in refresh.stored_elements(store).nodes.collect()}
+    merge_changes(table(FEED, first), store)
+    merge_changes(table(FEED, [edit("node", 100, 3, {}), edit("node", 999, 2, {})]), store)
+    nodes = {row.id: row.source for row in stored_elements(store).nodes.collect()}
     assert (nodes.get(100), nodes[101], nodes[999]) == (None, "stored", "feed")
 
 

@@ -63,12 +63,14 @@ def test_merges_insert_update_delete_and_compact(store, table, configure):
         ({}, [2]),
         ({}, []),
         ({4: None}, []),
+        ({2: "f"}, [4]),
     ]
     expected = {}
     for upserts, deletes in steps:
         store.merge("notes", table(SCHEMA, upserts.items()), FID, table("fid bigint", zip(deletes)))
         expected = {fid: note for fid, note in (expected | upserts).items() if fid not in deletes}
         assert content(store) == sorted(expected.items())
+    # The empty merge makes no commit, and the fourth change set rewrites the table.
     commit = store.commit_of("notes")
     assert (commit.version, len(commit.changes)) == (6, 1)
 
