@@ -6,6 +6,7 @@ from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,12 @@ from cartomill.sources.ewkt import AREA_TYPES
 from cartomill.sources.store import Store
 from cartomill.sources.tables import DISPLACEMENT_SRID, MAP_SRID
 from cartomill.streaming import edits, features
-from cartomill.streaming.runner import CATCH_UP, read_arrivals
+from cartomill.streaming.runner import CATCH_UP, Trigger, read_arrivals
 
 Job = Callable[[Namespace, Store], None]
+Recipe = TypeVar("Recipe")
 
-_JOBS: dict[str, tuple[Job, dict]] = {}
+_JOBS: dict[str, tuple[Job, object, dict]] = {}
 
 # A stream ends once it has caught up, unless it is told to look again, like --every "1 minute".
 _STREAM_OPTIONS = {"every": "", "files_per_batch": 100}
@@ -41,14 +43,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"cartomill {options.job}").getOrCreate()
     with temporary_steps(spark):
-        _JOBS[options.job][0](options, Store(spark, options.target))
+        options.run(options, Store(spark, options.target))
 
 
-def _job(name: str, **defaults) -> Callable[[Job], Job]:
-    """Offer a job under a name, with one option per default value."""
+def _job(name: str, recipe: object = None, **defaults) -> Callable[[Job], Job]:
+    """Offer a job under a name, with one option per default value and per field of its recipe."""
 
     def register(run: Job) -> Job:
-        _JOBS[name] = (run, defaults)
+        _JOBS[name] = (run, recipe, defaults)
         return run
 
     return register
@@ -73,28 +75,28 @@ def _build_map(options: Namespace, store: Store) -> None:
     map_build.build_map(options.source, store, options.srid, *recipes)
 
 
-@_job("land-cover", layer="forest", srid=MAP_SRID, **asdict(LAND_COVER))
+@_job("land-cover", LAND_COVER, layer="forest", srid=MAP_SRID)
 def _land_cover(options: Namespace, store: Store) -> None:
     """Generalize the forest or the water layer."""
     areas = _admitted(options, store, options.layer)
     generalize.build_land_cover(areas, store, f"map/{options.layer}", _chosen(LAND_COVER, options))
 
 
-@_job("buildings", srid=MAP_SRID, **asdict(HOUSES))
+@_job("buildings", HOUSES, srid=MAP_SRID)
 def _buildings(options: Namespace, store: Store) -> None:
     """Merge buildings into blocks and simplify them."""
     blocks = generalize.build_blocks(_admitted(options, store, "building"), store)
     generalize.build_buildings(blocks, store, recipe=_chosen(HOUSES, options))
 
 
-@_job("built-up", srid=MAP_SRID, **asdict(BUILT_UP))
+@_job("built-up", BUILT_UP, srid=MAP_SRID)
 def _built_up(options: Namespace, store: Store) -> None:
     """Derive built-up areas from buildings."""
     buildings = _admitted(options, store, "building")
     generalize.build_built_up_areas(buildings, store, _chosen(BUILT_UP, options))
 
 
-@_job("guideposts", srid=DISPLACEMENT_SRID, max_moves=1, **asdict(GUIDEPOSTS))
+@_job("guideposts", GUIDEPOSTS, srid=DISPLACEMENT_SRID, max_moves=1)
 def _guideposts(options: Namespace, store: Store) -> None:
     """Displace guideposts from roads, once or repeatedly."""
     guideposts, roads = (_admitted(options, store, name) for name in ("guidepost", "highway"))
@@ -105,7 +107,7 @@ def _guideposts(options: Namespace, store: Store) -> None:
         job.store_cleared(options.max_moves)
 
 
-@_job("power-lines", srid=DISPLACEMENT_SRID, classes=displace.MAIN_ROADS, **asdict(LINE_VERTICES))
+@_job("power-lines", LINE_VERTICES, srid=DISPLACEMENT_SRID, classes=displace.MAIN_ROADS)
 def _power_lines(options: Namespace, store: Store) -> None:
     """Displace the vertices of power lines from roads."""
     lines, roads = (_admitted(options, store, name) for name in ("power_line", "highway"))
@@ -148,21 +150,22 @@ def _follow_addresses(options: Namespace, store: Store) -> None:
     edits.follow_addresses(changes, nodes, store, options.srid, trigger).awaitTermination()
 
 
-@_job("follow-tiles", srid=MAP_SRID, tile_size=1000, **_STREAM_OPTIONS)
+@_job("follow-tiles", srid=MAP_SRID, tile_size=1000, disorder="", **_STREAM_OPTIONS)
 def _follow_tiles(options: Namespace, store: Store) -> None:
     """Count edits per day and map tile while their files arrive."""
     changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
     nodes = tables.read_table(store.spark, options.source, "osm_nodes")
     edits.follow_dirty_tiles(
-        changes, nodes, store, options.srid, options.tile_size, trigger
+        changes, nodes, store, options.srid, options.tile_size, trigger, options.disorder
     ).awaitTermination()
 
 
-@_job("follow-sessions", **_STREAM_OPTIONS)
+@_job("follow-sessions", disorder="", **_STREAM_OPTIONS)
 def _follow_sessions(options: Namespace, store: Store) -> None:
     """Group edits into work sessions while their files arrive."""
-    changes = _arrivals(options, store, "osm_changes")
-    edits.follow_sessions(changes, store, trigger=_trigger(options)).awaitTermination()
+    changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
+    stream = edits.follow_sessions(changes, store, trigger=trigger, disorder=options.disorder)
+    stream.awaitTermination()
 
 
 @_job("follow-buildings", **_STREAM_OPTIONS)
@@ -172,7 +175,7 @@ def _follow_buildings(options: Namespace, store: Store) -> None:
     features.follow_buildings(buildings, store, _trigger(options)).awaitTermination()
 
 
-@_job("follow-guideposts", **_STREAM_OPTIONS, **asdict(GUIDEPOSTS))
+@_job("follow-guideposts", GUIDEPOSTS, **_STREAM_OPTIONS)
 def _follow_guideposts(options: Namespace, store: Store) -> None:
     """Displace guideposts while their files arrive."""
     roads = usable(tables.read_features(store.spark, options.source, "highway"))
@@ -197,22 +200,29 @@ def _arrivals(options: Namespace, store: Store, name: str) -> DataFrame:
     return read_arrivals(store.spark, inbox, name, options.files_per_batch)
 
 
-def _trigger(options: Namespace):
+def _trigger(options: Namespace) -> Trigger:
     return {"processingTime": options.every} if options.every else CATCH_UP
 
 
-def _chosen(defaults, options: Namespace):
+def _chosen(defaults: Recipe, options: Namespace) -> Recipe:
     return replace(defaults, **{name: getattr(options, name) for name in asdict(defaults)})
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartomill", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, (run, defaults) in _JOBS.items():
-        job = jobs.add_parser(name, help=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
+    for name, (run, recipe, defaults) in _JOBS.items():
+        job = jobs.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=recipe and recipe.__doc__,
+            formatter_class=ArgumentDefaultsHelpFormatter,
+        )
+        job.set_defaults(run=run)
         job.add_argument("source", help="folder of the input")
         job.add_argument("target", help="folder of the tables to write")
-        for option, default in defaults.items():
+        for option, default in (defaults | (asdict(recipe) if recipe else {})).items():
             is_list = isinstance(default, tuple)
             job.add_argument(
                 f"--{option.replace('_', '-')}",

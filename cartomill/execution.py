@@ -50,8 +50,9 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the application's folder."""
-    files = Files(spark)
-    return files.qualified(files.new_folder(application_folder(spark), purpose).path)
+    files, folder = Files(spark), f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    files.make_folder(folder)
+    return files.qualified(folder)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +15,7 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
@@ -28,6 +29,7 @@ class Files:
         return self._path(self.qualified(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -37,10 +39,12 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         system, location = self._locate(folder)
         system.mkdirs(location)
 
     def read(self, path: str) -> bytes:
+        """A file's whole content."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -62,12 +66,6 @@ class Files:
         system.delete(draft, False)
         return False
 
-    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
-        """Make a folder under a fresh name."""
-        folder = OwnFolder(self, parent, prefix)
-        self.make_folder(folder.path)
-        return folder
-
 
 class OwnFolder:
     """A freshly named folder of this run: the only kind of folder that the library ever removes."""
@@ -78,5 +76,6 @@ class OwnFolder:
         self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
+        """Remove the folder with all that this run has put into it."""
         system, location = self._files._locate(self.path)
         system.delete(location, True)

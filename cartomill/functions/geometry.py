@@ -199,6 +199,11 @@ def canonical(shape: Shape) -> Column:
     return call("canonical", shape)
 
 
+def digest(shape: Shape) -> Column:
+    """A short stand-in for a shape's bytes, to group and join copies by."""
+    return F.unhex(F.sha2(shape, 256))
+
+
 def offset(
     shape: Shape, steps: Sequence[Column | float], corners: Corners = "round", ends: Ends = "round"
 ) -> Column:

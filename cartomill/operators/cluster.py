@@ -40,7 +40,7 @@ def cluster(
         return _cluster_on(grid, layer, gap, key, label, within)
 
     # Piles are mostly copies of one shape, and one of them can stand in for all.
-    copies = layer.withColumn("_copy", F.struct(*within, shape_digest().alias("digest")))
+    copies = layer.withColumn("_copy", F.struct(*within, geo.digest("geom").alias("digest")))
     stand_ins = materialize(
         copies.groupBy("_copy", *within).agg(F.min(key).alias(key), F.first("geom").alias("geom"))
     )
@@ -48,11 +48,6 @@ def cluster(
     return copies.join(labels.select("_copy", label), "_copy").select(*layer.columns, label)
 
 
-def shape_digest(shape: Column | str = "geom") -> Column:
-    """A short stand-in for a shape's bytes, to group and join copies by."""
-    return F.unhex(F.sha2(shape, 256))
-
-
 def _cluster_on(
     grid: Grid, layer: DataFrame, gap: float, key: str, label: str, within: Sequence[str]
 ) -> DataFrame:
@@ -97,7 +92,7 @@ def density_clusters(layer: DataFrame, gap: float, min_members: int) -> DataFram
     at least ``min_members`` of them, otherwise ``border`` if one of them is core, else ``noise``.
     Clusters are named by their smallest core fid; a border shape joins the smallest within reach.
     """
-    copies = materialize(layer.select("fid", "geom", shape_digest().alias("digest")))
+    copies = materialize(layer.select("fid", "geom", geo.digest("geom").alias("digest")))
     shapes = materialize(
         copies.groupBy("digest").agg(
             F.min("fid").alias("shape"), F.count("*").alias("weight"), F.first("geom").alias("geom")

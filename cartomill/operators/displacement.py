@@ -19,11 +19,9 @@ from cartomill.layer import common_srid, keeps_srid, srid_of, with_srid
 from cartomill.operators.cluster import cluster
 from cartomill.operators.dissolve import dissolve
 from cartomill.operators.numbering import number_rows
-from cartomill.operators.parts import assemble_lines
+from cartomill.operators.parts import POSITION, assemble_lines, with_position
 from cartomill.operators.spatial_join import SpatialIndex, spatial_join
 
-POSITION = ["x", "y"]
-
 # Distances and coordinates that agree to a micrometre are equal: the rest is rounding.
 _EQUAL = 1e-6
 
@@ -73,16 +71,6 @@ GUIDEPOSTS = DisplacementRule()
 LINE_VERTICES = DisplacementRule(0.0, 10.0, road_half=10.0, search=50.0, direction="away")
 
 
-def with_position(points: DataFrame) -> DataFrame:
-    """Replace a point layer's ``geom`` by ``x`` and ``y``."""
-    return points.select("*", F.inline(F.array(geo.first_vertex("geom")))).drop("geom")
-
-
-def as_point_layer(positions: DataFrame, srid: int | None) -> DataFrame:
-    """Add ``geom`` for the columns ``x`` and ``y``."""
-    return with_srid(positions.withColumn("geom", geo.point("x", "y")), srid)
-
-
 def index_roads(roads: DataFrame, distance: float, srid: int | None = None) -> SpatialIndex:
     """Index usable roads as ``road, first_road, n_roads``: each shape once, with its count.
 
@@ -108,6 +96,22 @@ def conflict_pieces(colliding: DataFrame, rule: DisplacementRule) -> DataFrame:
     return colliding.withColumn("geom", once(piece)).drop("road", "square")
 
 
+@keeps_srid
+def pairwise_conflicts(
+    points: DataFrame, roads: DataFrame, rule: DisplacementRule = GUIDEPOSTS
+) -> DataFrame:
+    """Each colliding point and ``road_fid`` with its piece; ``covered`` if the point is in it."""
+    squares = with_position(points).withColumn("square", rule.square())
+    colliding = spatial_join(
+        with_srid(squares, srid_of(points), "square"),
+        roads.selectExpr("fid AS road_fid", "geom AS road"),
+        ("square", "road"),
+        rule.conflict_distance,
+    )
+    covered = geo.is_within(geo.point(*POSITION), "road", rule.road_half)
+    return conflict_pieces(colliding.withColumn("covered", covered), rule)
+
+
 def conflict_areas(
     positions: DataFrame, roads: SpatialIndex, rule: DisplacementRule, n_rows: int | None = None
 ) -> DataFrame:

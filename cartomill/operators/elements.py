@@ -56,7 +56,6 @@ def way_lines(ways: DataFrame, nodes: DataFrame, srid: int) -> DataFrame:
 
     The line leaves out absent nodes and then repeated positions; it is null with under two points.
     """
-    positions = project_to_utm(nodes, srid).select(_join_key("node"), "x", "y")
     carried = [column for column in ways.columns if column not in ("id", "refs")]
     distinct_points = F.expr("filter(points, (point, i) -> NOT point <=> get(points, i - 1))")
     lines = (
@@ -67,7 +66,8 @@ def way_lines(ways: DataFrame, nodes: DataFrame, srid: int) -> DataFrame:
         )
         # Only a way's first row carries its other columns through the join.
         .withColumn("way", F.expr("IF(place > 0, NULL, way)"))
-        .join(positions, "node", "left")
+        .join(nodes.select(_join_key("node"), "lon", "lat"), "node", "left")
+        .transform(project_to_utm, srid)
         .groupBy("id")
         .agg(
             F.first("way", ignorenulls=True).alias("way"),

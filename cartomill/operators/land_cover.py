@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
@@ -115,7 +115,7 @@ def _smooth_by_tile(grown: DataFrame, recipe: AreaRecipe) -> DataFrame:
     halo = 1.1 * corner_reach * sum(map(abs, recipe.steps)) + 1
     tile = F.col("tile")
 
-    def cut(shape, margin: float):
+    def cut(shape: geo.Shape, margin: float) -> Column:
         return geo.polygonal(geo.intersection(shape, cells.outline(tile, margin)))
 
     tiles = F.explode(cells.covering("geom", settings.TILE_SIZE.of(grown), halo))

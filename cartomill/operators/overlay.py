@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize, once
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, keeps_srid, srid_of
-from cartomill.operators.displacement import POSITION, with_position
 from cartomill.operators.measures import centroids
-from cartomill.operators.parts import explode_parts
+from cartomill.operators.parts import POSITION, explode_parts, with_position
 from cartomill.operators.spatial_join import spatial_join
 
 # Distances that differ by less than this many metres are a tie.

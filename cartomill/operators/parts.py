@@ -9,7 +9,19 @@ from pyspark.sql import functions as F
 
 from cartomill.execution import once
 from cartomill.functions import geometry as geo
-from cartomill.layer import keeps_srid
+from cartomill.layer import keeps_srid, with_srid
+
+POSITION = ["x", "y"]
+
+
+def with_position(points: DataFrame) -> DataFrame:
+    """Replace a point layer's ``geom`` by ``x`` and ``y``."""
+    return points.select("*", F.inline(F.array(geo.first_vertex("geom")))).drop("geom")
+
+
+def as_point_layer(positions: DataFrame, srid: int | None) -> DataFrame:
+    """Add ``geom`` for the columns ``x`` and ``y``."""
+    return with_srid(positions.withColumn("geom", geo.point("x", "y")), srid)
 
 
 @keeps_srid

@@ -18,13 +18,8 @@ from cartomill.operators.buildings import (
     merge_blocks,
     simplify_blocks,
 )
-from cartomill.operators.displacement import (
-    POSITION,
-    DisplacementRule,
-    collisions,
-    index_roads,
-    with_position,
-)
+from cartomill.operators.displacement import DisplacementRule, collisions, index_roads
+from cartomill.operators.parts import POSITION, with_position
 
 
 def tag_profile(elements: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize, materialize_with, once
+from cartomill.execution import broadcast_if_small, key_table, materialize, materialize_with, once
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, srid_of
@@ -79,11 +79,9 @@ class SpatialIndex:
         placed = self.grid.place(_with_box(probes, geom, "probe"), geom=geom)
         entries, key = self.entries, ["_cell", "_slice"]
 
-        capacity = settings.CELL_CAPACITY.of(probes)
-        if n_probes is None or n_probes > capacity:
-            lanes = F.ceil(F.count("*") / capacity).alias("_lanes")
+        if n_probes is None or n_probes > settings.CELL_CAPACITY.of(probes):
             probed, found = materialize_with(
-                self.grid.place(probes, geom=geom).groupBy("_cell").agg(lanes),
+                _lanes_needed(self.grid.place(probes, geom=geom), "_cell"),
                 cells=F.count("*"),
                 crowded=F.expr("count_if(_lanes > 1)"),
             )
@@ -91,7 +89,7 @@ class SpatialIndex:
                 entries = entries.join(F.broadcast(probed), "_cell", "left_semi")
             if found["crowded"] > 0:
                 crowded = broadcast_if_small(probed.filter("_lanes > 1"), found["crowded"])
-                placed, entries = _in_lanes(placed, entries, crowded)
+                placed, entries = _in_lanes(placed, entries, "_cell", crowded)
                 key.append("_lane")
 
         tests = [f"{column} = _entry{column}" for column in key] + [
@@ -113,17 +111,21 @@ def _with_box(layer: DataFrame, geom: str, side: str) -> DataFrame:
     return layer.select("*", F.inline(F.array(geo.bbox(geom))).alias(*edges))
 
 
+def _lanes_needed(rows: DataFrame, key: str) -> DataFrame:
+    """For each key, over how many ``_lanes`` its rows must be spread to fit the cell capacity."""
+    capacity = settings.CELL_CAPACITY.of(rows)
+    return rows.groupBy(key).agg(F.ceil(F.count("*") / capacity).alias("_lanes"))
+
+
 def _in_lanes(
-    probes: DataFrame, entries: DataFrame, crowded: DataFrame
+    salted: DataFrame, repeated: DataFrame, key: str, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each probe of a crowded cell one lane, and repeat the cell's entries for every lane."""
-    lanes = F.expr("coalesce(_lanes, 1L)")
-    own, every = F.pmod(F.xxhash64(*probes.columns), lanes), F.explode(
-        F.sequence(F.lit(0), lanes - 1)
-    )
+    """For the crowded keys, give each row of one side a ``_lane``, and the other side's all."""
+    own = F.pmod(F.xxhash64(*salted.columns), F.expr("coalesce(_lanes, 1)"))
+    every = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return (
-        probes.join(crowded, "_cell", "left").withColumn("_lane", own).drop("_lanes"),
-        entries.join(crowded, "_cell", "left").withColumn("_lane", every).drop("_lanes"),
+        salted.join(crowded, key, "left").withColumn("_lane", own).drop("_lanes"),
+        repeated.join(crowded, key, "left").withColumn("_lane", every).drop("_lanes"),
     )
 
 
@@ -135,5 +137,17 @@ def spatial_join(
     ``on`` names the left and the right geometry column; no column name may occur on both sides.
     Both sides are read more than once. Layers with different SRIDs are refused.
     """
-    common_srid(srid_of(left, on[0]), srid_of(right, on[1]))
-    return SpatialIndex.build(right, on[1], distance).join(left, on[0])
+    left_geom, right_geom = on
+    common_srid(srid_of(left, left_geom), srid_of(right, right_geom))
+    index = SpatialIndex.build(right, right_geom, distance)
+    if not index.grid.has_piles:
+        return index.join(left, left_geom)
+
+    # Piles are mostly copies: test one of them, and hand only its matches on to the others.
+    shapes = materialize(right.select(right_geom).distinct())
+    shape = geo.digest(right_geom).alias("_shape")
+    matches = SpatialIndex.build(shapes, right_geom, distance).join(left, left_geom)
+    matches = materialize(matches.select(*left.columns, shape))
+    crowded = key_table(_lanes_needed(matches, "_shape").filter("_lanes > 1"))
+    matches, copies = _in_lanes(matches, right.select("*", shape), "_shape", crowded)
+    return matches.join(copies.hint("merge"), ["_shape", "_lane"]).drop("_shape", "_lane")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize, once
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, srid_of
-from cartomill.operators.cluster import shape_digest, with_group_totals
+from cartomill.operators.cluster import with_group_totals
 
 
 def with_defects(layer: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def duplicate_areas(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     ``kept_fid`` is the smallest fid among the ``n_copies`` equal ones. Shapes are grouped by a
     digest of their canonical form, so no two are ever compared.
     """
-    ground = F.struct(*within, shape_digest(geo.canonical("geom")).alias("digest"))
+    ground = F.struct(*within, geo.digest(geo.canonical("geom")).alias("digest"))
     digests = materialize(layer.select(*within, "fid", ground.alias("ground")))
     return (
         with_group_totals(digests, "ground", kept_fid=F.min("fid"), n_copies=F.count("*"))

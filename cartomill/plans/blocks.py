@@ -13,16 +13,18 @@ from cartomill.operators.dissolve import dissolve
 from cartomill.operators.spatial_join import spatial_join
 from cartomill.sources.store import FID, Store
 
-BLOCKS = "blocks/block"
-MEMBERS = "blocks/member"
-
 _BLOCK_KEY = ("block_id",)
 
 
+def members_of(name: str) -> str:
+    """The table that holds the buildings of the blocks in the table ``name``."""
+    return f"{name}/members"
+
+
 def update_blocks(
-    store: Store, buildings: DataFrame, removed: DataFrame | None = None
+    store: Store, name: str, buildings: DataFrame, removed: DataFrame | None = None
 ) -> DataFrame:
-    """Apply new or changed usable ``buildings``, and the fids in ``removed``, to the stored blocks.
+    """Apply new or changed usable ``buildings``, and the fids in ``removed``, to a block table.
 
     Only the blocks that lose a member or that a newcomer touches are formed again; they may grow,
     join, split or vanish. Returns them as ``block_id, n_before, n_after``.
@@ -32,10 +34,12 @@ def update_blocks(
     """
     buildings = buildings.select("fid", "geom")
     changed = buildings.select("fid") if removed is None else buildings.select("fid").union(removed)
-    if store.commit_of(MEMBERS) is None:
+    if store.commit_of(members_of(name)) is None:
         before = buildings.selectExpr("fid", "geom", "fid AS block_id").filter("false")
     else:
-        before = materialize(_members_of_affected_blocks(store.read(MEMBERS), buildings, changed))
+        before = materialize(
+            _members_of_affected_blocks(store.read(members_of(name)), buildings, changed)
+        )
 
     regrouped = before.join(changed, "fid", "left_anti").drop("block_id").unionByName(buildings)
     members = materialize(cluster(regrouped, label="block_id"))
@@ -43,8 +47,8 @@ def update_blocks(
     blocks = materialize(dissolve(counted, _BLOCK_KEY, {"n_buildings": F.sum}))
 
     sizes = before.groupBy("block_id").agg(F.count("*").alias("n_before"))
-    store.merge(BLOCKS, blocks, _BLOCK_KEY, sizes.join(blocks, "block_id", "left_anti"))
-    store.merge(MEMBERS, members, FID, before.join(members, "fid", "left_anti"))
+    store.merge(name, blocks, _BLOCK_KEY, sizes.join(blocks, "block_id", "left_anti"))
+    store.merge(members_of(name), members, FID, before.join(members, "fid", "left_anti"))
     after = blocks.selectExpr("block_id", "n_buildings AS n_after")
     return sizes.join(after, "block_id", "full").fillna(0)
 

@@ -14,6 +14,7 @@ from cartomill.sources.store import FID, Store
 from cartomill.sources.tables import MAP_SRID
 
 SHAPES = "shapes"
+UNCHECKED_SHAPES = "unchecked_shapes"
 SHAPE_KEY = ("shape_id",)
 
 
@@ -39,7 +40,8 @@ def load_texts(texts: DataFrame, store: Store) -> list[DataFrame]:
     """Store the readable shape texts as shapes with their SRID. Returns them and the quarantine."""
     loaded = materialize(ewkt.load_ewkt(texts))
     readable = loaded.filter("status = 'ok'").drop("ewkt", "status")
-    return _store_both(store, readable, loaded.filter("status != 'ok'").drop("geom", "srid"))
+    unreadable = loaded.filter("status != 'ok'").drop("geom", "srid")
+    return _store_both(store, UNCHECKED_SHAPES, readable, unreadable)
 
 
 def check_texts(
@@ -47,14 +49,15 @@ def check_texts(
 ) -> list[DataFrame]:
     """Store the valid shapes of these types and this SRID. Returns the layer and the quarantine."""
     checked = materialize(ewkt.check_ewkt(texts, types, srid))
-    return _store_both(
-        store, ewkt.accepted_shapes(checked, types, srid), ewkt.refused_shapes(checked)
-    )
+    accepted = ewkt.accepted_shapes(checked, types, srid)
+    return _store_both(store, SHAPES, accepted, ewkt.refused_shapes(checked))
 
 
-def _store_both(store: Store, accepted: DataFrame, refused: DataFrame) -> list[DataFrame]:
+def _store_both(
+    store: Store, name: str, accepted: DataFrame, refused: DataFrame
+) -> list[DataFrame]:
     return side_by_side(
         store.spark,
-        partial(store.replace, SHAPES, accepted, SHAPE_KEY),
-        partial(store.replace, quarantine_of(SHAPES), refused, SHAPE_KEY),
+        partial(store.replace, name, accepted, SHAPE_KEY),
+        partial(store.replace, quarantine_of(name), refused, SHAPE_KEY),
     )

@@ -28,6 +28,7 @@ class LayerRule:
 
     @property
     def element_types(self) -> tuple[str, ...]:
+        """The types of element that can enter the layer."""
         return _SOURCES[self.kind]
 
     @property
@@ -37,6 +38,7 @@ class LayerRule:
 
     @property
     def geometry_type(self) -> str:
+        """The type of every shape in the layer."""
         return _GEOMETRY_TYPES[self.kind]
 
     @property

@@ -14,13 +14,16 @@ from cartomill.layer import srid_of
 from cartomill.operators.elements import ELEMENT_TYPES, Elements, member_ways, of_type
 from cartomill.operators.numbering import number_rows
 from cartomill.plans import element_tables, osm_import
-from cartomill.plans.blocks import MEMBERS, update_blocks
+from cartomill.plans.blocks import members_of, update_blocks
 from cartomill.plans.element_tables import ELEMENT_KEY
 from cartomill.plans.layer_rules import ALL_RULES, LayerRule
 from cartomill.plans.osm_import import REJECT_KEY, REJECTED_ELEMENTS
 from cartomill.sources.store import FID, Store
 from cartomill.sources.tables import MAP_SRID
 
+TRACKED_BLOCKS = "map/tracked_block"
+
+_MEMBERS = members_of(TRACKED_BLOCKS)
 _OSM_ID = "IF(element_type = 'relation', -id, id)"
 
 
@@ -49,8 +52,9 @@ def start_tracking(
         partial(osm_import.import_layers, elements, store, srid, rules),
     )
     if with_blocks:
-        earlier = store.read(MEMBERS).select("fid") if store.commit_of(MEMBERS) else None
-        update_blocks(store, osm_import.keyed_by_osm_id(store.read("building")), earlier)
+        earlier = store.read(_MEMBERS).select("fid") if store.commit_of(_MEMBERS) else None
+        buildings = osm_import.keyed_by_osm_id(store.read("building"))
+        update_blocks(store, TRACKED_BLOCKS, buildings, earlier)
 
 
 def refresh_layers(
@@ -160,11 +164,12 @@ def _with_status_and_fid(
 
 
 def _merge_blocks(derived: DataFrame, touched: DataFrame, store: Store) -> DataFrame | None:
-    if store.commit_of(MEMBERS) is None:
+    if store.commit_of(_MEMBERS) is None:
         return None
-    buildings = derived.filter("layer = 'building' AND reason IS NULL")
+    assembled = derived.filter("layer = 'building' AND reason IS NULL")
+    buildings = assembled.selectExpr("osm_id AS fid", "geom")
     replaced = touched.filter("element_type != 'node'").selectExpr(f"{_OSM_ID} AS fid")
-    return update_blocks(store, buildings.selectExpr("osm_id AS fid", "geom"), replaced)
+    return update_blocks(store, TRACKED_BLOCKS, buildings, replaced)
 
 
 def _merge_rejects(derived: DataFrame, touched: DataFrame, store: Store) -> None:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cartomill.execution import side_by_side
 from cartomill.functions import geometry as geo
 from cartomill.operators import displacement as steps
-from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES, POSITION, DisplacementRule
+from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES, DisplacementRule
 from cartomill.operators.measures import measured
-from cartomill.operators.spatial_join import SpatialIndex
+from cartomill.operators.parts import POSITION
 from cartomill.operators.validation import usable
 from cartomill.plans import displace
 from cartomill.plans.displace import OUTWARD, GuidepostDisplacement
@@ -44,18 +44,9 @@ def symbol_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guidepost_road_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each colliding guidepost and road, with the piece of the road's symbol around them."""
-    guideposts, roads = read_usable(spark, data_dir, "guidepost", "highway")
-    rule = GUIDEPOSTS
-    index = SpatialIndex.build(
-        roads.selectExpr("fid AS road_fid", "geom AS road"), "road", rule.conflict_distance
-    )
-    points = steps.with_position(guideposts.withColumnRenamed("fid", "g_fid"))
-    pairs = steps.collisions(points, index, rule).withColumn(
-        "covered", geo.is_within(geo.point(*POSITION), "road", rule.road_half)
-    )
-    return steps.conflict_pieces(pairs, rule).select(
-        "g_fid", "road_fid", "covered", *measured("area"), "geom"
-    )
+    pairs = steps.pairwise_conflicts(*read_usable(spark, data_dir, "guidepost", "highway"))
+    g_fid = F.col("fid").alias("g_fid")
+    return pairs.select(g_fid, "road_fid", "covered", *measured("area"), "geom")
 
 
 def guidepost_conflict_areas(spark: SparkSession, data_dir: str) -> DataFrame:

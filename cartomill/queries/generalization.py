@@ -14,7 +14,7 @@ from cartomill.functions import geometry as geo
 from cartomill.operators.buildings import merge_blocks, simplify_blocks
 from cartomill.operators.land_cover import GeneralizedAreas
 from cartomill.operators.measures import measured
-from cartomill.operators.overlay import overlaps
+from cartomill.operators.spatial_join import spatial_join
 from cartomill.operators.validation import key_violations
 from cartomill.plans import generalize
 from cartomill.plans.drill import Stopped, StoppingStore
@@ -100,14 +100,16 @@ def building_scale_series(
     )
 
 
-def building_symbol_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of blocks that were apart but meet once generalized, with the area that they share."""
+def building_narrow_gaps(spark: SparkSession, data_dir: str, narrow: float = 6.0) -> DataFrame:
+    """Pairs of generalized blocks that are too close to be told apart on the map, and their gap."""
     blocks = simplify_blocks(merge_blocks(*read_usable(spark, data_dir, "building")))
-    # Dropping corners can make a ring cross itself; an offset of 0 makes such a shape valid again.
-    valid = geo.offset("geom", [0]).alias("geom")
-    symbols = materialize(blocks.select(F.col("block_id").alias("fid"), valid))
-    pairs = overlaps(symbols, symbols).filter("left_fid < right_fid")
-    return pairs.selectExpr("left_fid AS block_a", "right_fid AS block_b", "area")
+    symbols = materialize(blocks.select("block_id", "geom"))
+    pairs = spatial_join(
+        symbols.toDF("block_a", "a"), symbols.toDF("block_b", "b"), ("a", "b"), narrow
+    )
+    return pairs.filter("block_a < block_b").select(
+        "block_a", "block_b", geo.distance("a", "b").alias("gap")
+    )
 
 
 def building_review_sample(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize, once, scratch_folder
 from cartomill.functions.projection import project_to_utm
 from cartomill.operators import elements as assembly
-from cartomill.operators.displacement import with_position
 from cartomill.operators.measures import line_bearings, measured
+from cartomill.operators.parts import with_position
 from cartomill.plans import osm_import
 from cartomill.plans.intake import quarantine_of
 from cartomill.plans.layer_rules import RULES

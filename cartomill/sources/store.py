@@ -16,6 +16,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ class Store:
             return None
         return Commit(**json.loads(self._files.read(self._commit_path(name, version))))
 
-    def label(self, name: str, label: str, default=None):
+    def label(self, name: str, label: str, default: Any = None) -> Any:
         """A label of a table's current state."""
         commit = self.commit_of(name)
         return commit.labels.get(label, default) if commit else default

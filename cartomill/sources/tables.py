@@ -30,7 +30,7 @@ _AREA = "fid bigint, area_id bigint, name string"
 
 @dataclass(frozen=True)
 class RawTable:
-    """A table's schema, its first column being the key, and whether whole rows can be repeated."""
+    """A table's schema, the SRID of its shapes, and whether whole rows can be repeated."""
 
     schema: str
     srid: int | None = None
@@ -38,6 +38,7 @@ class RawTable:
 
     @property
     def key(self) -> str:
+        """The column that names a feature or element: the first."""
         return self.schema.split()[0]
 
 

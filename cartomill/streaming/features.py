@@ -9,16 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartomill.execution import materialize, side_by_side
 from cartomill.layer import srid_of
-from cartomill.operators import displacement as steps
-from cartomill.operators.displacement import GUIDEPOSTS, DisplacementRule
+from cartomill.operators.displacement import GUIDEPOSTS, DisplacementRule, displace, index_roads
+from cartomill.operators.parts import as_point_layer, with_position
 from cartomill.operators.validation import usable
-from cartomill.plans.blocks import BLOCKS, update_blocks
-from cartomill.plans.displace import DISPLACED_GUIDEPOSTS
+from cartomill.plans.blocks import update_blocks
 from cartomill.plans.intake import SHAPE_KEY, SHAPES, quarantine_of
 from cartomill.sources import ewkt
 from cartomill.sources.store import FID, Store
 from cartomill.streaming.runner import CATCH_UP, Trigger, follow
 
+BLOCKS = "live/block"
+DISPLACED_GUIDEPOSTS = "live/guidepost"
+
 
 def follow_buildings(
     buildings: DataFrame, store: Store, trigger: Trigger = CATCH_UP
@@ -26,7 +28,7 @@ def follow_buildings(
     """Keep the stored blocks current; a newcomer can join several of them into one."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        update_blocks(store, batch.distinct())
+        update_blocks(store, BLOCKS, batch.distinct())
 
     return follow(usable(buildings.select("fid", "geom")), store, BLOCKS, apply, trigger)
 
@@ -40,13 +42,13 @@ def follow_guideposts(
 ) -> StreamingQuery:
     """Displace guideposts as they arrive, against usable roads that are indexed once."""
     srid = srid_of(guideposts)
-    index = steps.index_roads(roads, rule.conflict_distance, srid).stored()
+    index = index_roads(roads, rule.conflict_distance, srid).stored()
 
     def apply(points: DataFrame, _: int) -> None:
-        moved = steps.displace(points.distinct(), index, rule)
-        store.merge(DISPLACED_GUIDEPOSTS, steps.as_point_layer(moved, srid), FID)
+        moved = displace(points.distinct(), index, rule)
+        store.merge(DISPLACED_GUIDEPOSTS, as_point_layer(moved, srid), FID)
 
-    points = steps.with_position(usable(guideposts.select("fid", "geom")))
+    points = with_position(usable(guideposts.select("fid", "geom")))
     return follow(points, store, DISPLACED_GUIDEPOSTS, apply, trigger)
 
 

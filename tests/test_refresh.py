@@ -1,7 +1,6 @@
 import pytest
 
 from cartomill.plans import refresh
-from cartomill.plans.blocks import BLOCKS
 from cartomill.plans.drill import Stopped, StoppingStore
 from cartomill.plans.element_tables import merge_changes, store_elements, stored_elements
 from cartomill.plans.layer_rules import RULES
@@ -10,6 +9,7 @@ from cartomill.sources.tables import TABLES, read_elements
 from tests.village import HOUSE, edit, members, ring, write_elements
 
 FEED = TABLES["osm_changes"].schema
+BLOCKS = refresh.TRACKED_BLOCKS
 BUILDINGS = [RULES["building"]]
 
 

@@ -39,7 +39,7 @@ def write_elements(table, folder, ways, relations=None, node_tags=None):
     return str(folder)
 
 
-def edit(element_type, key, version, tags=None, *, minute=0, uid=1, **content):
+def edit(element_type, key, version, tags=None, *, minute=0, delay=0, uid=1, **content):
     """A row of the feed: a delete unless it has tags."""
     at = START + timedelta(minutes=minute)
     has_position = element_type == "node" and tags is not None
@@ -49,7 +49,7 @@ def edit(element_type, key, version, tags=None, *, minute=0, uid=1, **content):
         key,
         element_type,
         action,
-        at,
+        at + timedelta(minutes=delay),
         version,
         at,
         uid,
