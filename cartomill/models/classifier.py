@@ -97,9 +97,8 @@ class ShapeClassifier:
                 index.alias("label", metadata=nominal),
             )
         )
-        return RandomForestClassifier(
-            numTrees=self.n_trees, maxDepth=self.max_depth, seed=1
-        ).fit(rows)
+        forest = RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.max_depth, seed=1)
+        return forest.fit(rows)
 
     def _predict(self, model: RandomForestClassificationModel | None, rows: DataFrame) -> DataFrame:
         classes = F.lit(list(self.classes))

@@ -71,14 +71,11 @@ def shortest_ways_out(features: DataFrame, areas: DataFrame) -> DataFrame:
     centres = centroids(features).select("fid", geo.point("x", "y").alias("geom"))
     polygons = explode_parts(areas.select("fid", "geom"))
     centre = geo.first_vertex("left")
+    nearest = geo.nearest_on_outline("right", centre.x, centre.y, _TIE)[0]
     return (
         _pairs(materialize(centres), materialize(polygons))
         .groupBy("left_fid", "right_fid")
-        .agg(
-            F.min_by(
-                geo.nearest_on_outline("right", centre.x, centre.y, _TIE)[0], "part"
-            ).alias("foot")
-        )
+        .agg(F.min_by(nearest, "part").alias("foot"))
         .select("left_fid", "right_fid", "foot.distance", "foot.x", "foot.y")
     )
 

@@ -26,9 +26,12 @@ def thin(layer: DataFrame, simplified: Column) -> DataFrame:
 def variants(layer: DataFrame, recipes: Mapping[str, Column]) -> DataFrame:
     """One row per feature and named ``variant``, with ``source_area`` and ``source_points``."""
     shapes = F.map_from_arrays(F.lit(list(recipes)), F.array(*recipes.values()))
-    return layer.withColumns(
-        {"source_area": geo.area("geom"), "source_points": geo.n_points("geom")}
-    ).select(F.expr("* EXCEPT (geom)"), F.explode(shapes).alias("variant", "geom"))
+    return layer.select(
+        F.expr("* EXCEPT (geom)"),
+        geo.area("geom").alias("source_area"),
+        geo.n_points("geom").alias("source_points"),
+        F.explode(shapes).alias("variant", "geom"),
+    )
 
 
 def land_cover_variants(distance: float = 5.0, area: float = 25.0) -> dict[str, Column]:

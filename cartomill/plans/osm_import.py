@@ -148,9 +148,9 @@ def _with_layers(
     if only is None:
         return table.withColumn("layers", layers)
     listed = table.join(only.filter(F.col("element_type") == element_type), "id", "left")
-    return listed.withColumn(
-        "layers", F.when(F.isnotnull("element_type"), layers)
-    ).drop("element_type")
+    return listed.select(
+        *table.columns, F.when(F.isnotnull("element_type"), layers).alias("layers")
+    )
 
 
 def _way_features(lines: DataFrame, rules: Sequence[LayerRule]) -> DataFrame:

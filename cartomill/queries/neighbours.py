@@ -105,6 +105,6 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     (roads,) = read_usable(spark, data_dir, "highway")
     members = cluster(roads.select("fid", "geom"), label="component_id")
     lengths = materialize(members.select("fid", "component_id", geo.length("geom").alias("length")))
-    return with_group_totals(
-        lengths, "component_id", n_roads=F.count("*"), total_length=F.sum("length")
-    ).select("fid", "component_id", "n_roads", "total_length")
+    totals = {"n_roads": F.count("*"), "total_length": F.sum("length")}
+    components = with_group_totals(lengths, "component_id", **totals)
+    return components.select("fid", "component_id", *totals)

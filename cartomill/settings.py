@@ -1,4 +1,4 @@
-"""Session settings that bound the work of one task. They change plans, never results."""
+"""Session settings that bound the work of one task. No limit ever drops a row."""
 
 from __future__ import annotations
 
