@@ -122,6 +122,23 @@ def key_table(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(*materialize_counted(keys))
 
 
+def rare_keys(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``key_table`` and with their count, for keys of which there are usually few or none.
+
+    Up to the broadcast limit they are fetched directly, which spares writing a table.
+    """
+    limit = settings.BROADCAST_ROWS.of(keys)
+    fetched = keys.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit:
+        return materialize_counted(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(fetched, keys.schema)), fetched.num_rows
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of each row's content, for salts that stay the same when a task is retried."""
+    return F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
+
+
 def once(value: Column) -> Column:
     """Compute a costly value once per row.
 

@@ -53,19 +53,14 @@ def _cluster_on(
 ) -> DataFrame:
     # A row is at home in the cell of its first vertex. In a pile, each two slices meet once.
     at_home = cells.holds(F.col("_cell"), F.col("_start.x"), F.col("_start.y"))
+    nodes = cells.link_shapes(f"member.{key}", "member.geom", gap).alias("node")
     linked = materialize(
         grid.place(layer.withColumn("_start", geo.first_vertex("geom")), gap / 2)
-        .select("*", own_slice(key).alias("_own"), every_slice().alias("_other"))
+        .select("*", own_slice(layer).alias("_own"), every_slice().alias("_other"))
         .withColumn("_home", at_home & F.expr("_own = _other"))
         .groupBy("_cell", F.least("_own", "_other"), F.greatest("_own", "_other"), *within)
         .agg(F.collect_list(F.struct(*layer.columns, "_home")).alias("member"))
-        .select(
-            F.inline(
-                F.arrays_zip(
-                    "member", cells.link_shapes(f"member.{key}", "member.geom", gap).alias("node")
-                )
-            )
-        )
+        .select(F.inline(F.arrays_zip("member", nodes)))
         .selectExpr("node", f"member.{key} AS key", "IF(member._home, member, NULL) AS resident")
     )
     residents = linked.filter("resident._home")

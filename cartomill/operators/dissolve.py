@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import count_rows, key_table, materialize, once, union_all
+from cartomill.execution import materialize, once, rare_keys, row_hash, union_all
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
@@ -32,15 +32,14 @@ def dissolve(layer: DataFrame, by: Sequence[str], totals: Totals | None = None)
     finished = []
     while True:
         layer = layer.withColumn("_group", F.struct(*by))
-        large = layer.groupBy("_group").count().filter(f"count > {fan_in}")
-        if count_rows(large) == 0:
+        large, n_large = rare_keys(layer.groupBy("_group").count().filter(f"count > {fan_in}"))
+        if n_large == 0:
             return union_all([*finished, dissolve_small(layer, by, totals)])
-        large = key_table(large)
         finished.append(dissolve_small(layer.join(large, "_group", "left_anti"), by, totals))
         runs = number_rows(
             layer.join(large, "_group", "left_semi"),
             "_rank",
-            order_by=[*by, cells.curve_position("geom"), F.xxhash64(*layer.columns)],
+            order_by=[*by, cells.curve_position("geom"), row_hash(layer)],
         ).withColumn("_run", F.expr(f"_rank DIV {fan_in}"))
         layer = materialize(dissolve_small(runs, [*by, "_run"], totals))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, count_rows, materialize_with
+from cartomill.execution import count_rows, materialize, rare_keys, row_hash
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 
@@ -33,37 +33,26 @@ class Grid:
     def fit(cls, layer: DataFrame, size: int, reach: float = 0.0, geom: str = "geom") -> Grid:
         """Fit a grid to a layer whose shapes claim all cells within ``reach``.
 
-        Reads the geometry again for each level, so the layer should be stored or cheap to compute.
+        Reads the geometry once, or twice if a cell is split; further levels see only such cells.
         """
-        capacity = settings.CELL_CAPACITY.of(layer)
-        extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) + {2 * reach}D"
-        shapes = layer.select(geom, geo.bbox(geom).alias("box"))
-        grid = cls(size)
+        extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) + {2 * reach}D AS extent"
+        shapes = layer.withColumn("box", geo.bbox(geom)).selectExpr(geom, extent)
+        placed = cls(size).place(shapes, reach, geom)
+        levels, has_piles = [], False
         while True:
-            loads = (
-                grid.place(shapes, reach, geom)
-                .filter(f"_cell.size = {size}")
-                .groupBy("_cell")
-                .agg(F.expr("count(*) AS load"), F.expr(f"avg(least({extent}, {size})) AS extent"))
-                .filter(f"load > {capacity}")
-            )
-            if count_rows(loads) == 0:
-                return grid
-            can_split = f"{size % SPLIT} = 0 AND extent <= {size // SPLIT}"
-            crowded, found = materialize_with(
-                loads.selectExpr(
-                    "_cell",
-                    f"{can_split} AS _split",
-                    f"IF({can_split}, NULL, ceil(load / {capacity})) AS _pile",
-                ),
-                cells=F.count("*"),
-                piles=F.count("_pile"),
-            )
-            levels = (*grid.crowded, broadcast_if_small(crowded, found["cells"]))
-            grid = cls(grid.size, levels, grid.has_piles or found["piles"] > 0)
-            if found["cells"] == found["piles"]:
-                return grid
-            size //= SPLIT
+            level_size = size // SPLIT ** len(levels)
+            crowded, n_crowded = rare_keys(_crowded_cells(placed, level_size))
+            if n_crowded == 0:
+                break
+            levels.append(crowded)
+            n_split = count_rows(crowded.filter("_split"))
+            has_piles |= n_split < n_crowded
+            if n_split == 0:
+                break
+            smaller = cells.covering(geom, level_size // SPLIT, reach, inside=F.col("_cell"))
+            to_split = placed.join(crowded.filter("_split"), "_cell", "left_semi")
+            placed = materialize(to_split.withColumn("_cell", F.explode(smaller)))
+        return cls(size, tuple(levels), has_piles)
 
     def place(self, layer: DataFrame, reach: float = 0.0, geom: str = "geom") -> DataFrame:
         """One row per shape and ``_cell`` within reach, with the cell's number of ``_slices``."""
@@ -87,9 +76,25 @@ class Grid:
         return placed
 
 
-def own_slice(*identity: str) -> Column:
-    """The one slice of its cell that a placed row belongs to."""
-    return F.pmod(F.xxhash64(*identity), "_slices")
+def _crowded_cells(placed: DataFrame, size: int) -> DataFrame:
+    """The cells over capacity: whether to ``_split`` each, or else its slices as a ``_pile``."""
+    capacity = settings.CELL_CAPACITY.of(placed)
+    can_split = f"{size % SPLIT} = 0 AND extent <= {size // SPLIT}"
+    return (
+        placed.groupBy("_cell")
+        .agg(F.expr("count(*) AS load"), F.expr(f"avg(least(extent, {size})) AS extent"))
+        .filter(f"load > {capacity}")
+        .selectExpr(
+            "_cell",
+            f"{can_split} AS _split",
+            f"IF({can_split}, NULL, ceil(load / {capacity})) AS _pile",
+        )
+    )
+
+
+def own_slice(layer: DataFrame) -> Column:
+    """The one slice of its cell that a placed row of the layer belongs to."""
+    return F.pmod(row_hash(layer), "_slices")
 
 
 def every_slice() -> Column:

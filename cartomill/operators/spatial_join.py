@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, key_table, materialize, materialize_with, once
+from cartomill.execution import (
+    broadcast_if_small,
+    key_table,
+    materialize,
+    materialize_with,
+    once,
+    row_hash,
+)
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, srid_of
@@ -38,7 +45,7 @@ class SpatialIndex:
         grid = Grid.fit(layer, settings.JOIN_CELL_SIZE.of(layer), distance, geom)
         entries = (
             grid.place(_with_box(layer, geom, "entry"), distance, geom)
-            .withColumn("_slice", own_slice(*layer.columns))
+            .withColumn("_slice", own_slice(layer))
             .drop("_slices")
         )
         return cls(entries, grid, distance, geom, tuple(layer.columns))
@@ -121,7 +128,7 @@ def _in_lanes(
     salted: DataFrame, repeated: DataFrame, key: str, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """For the crowded keys, give each row of one side a ``_lane``, and the other side's all."""
-    own = F.pmod(F.xxhash64(*salted.columns), F.expr("coalesce(_lanes, 1)"))
+    own = F.pmod(row_hash(salted), F.expr("coalesce(_lanes, 1)"))
     every = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return (
         salted.join(crowded, key, "left").withColumn("_lane", own).drop("_lanes"),

@@ -66,8 +66,9 @@ def test_walls_and_corners_merge_but_gaps_and_courtyards_do_not(layer):
     }
 
 
-def test_a_large_group_is_united_in_levels(table, configure):
-    configure(TIGHT_LIMITS)
+@pytest.mark.parametrize("limits", [{settings.UNION_FAN_IN: 8}, TIGHT_LIMITS])
+def test_a_large_group_is_united_in_levels(table, configure, limits):
+    configure(limits)
     groups = {
         "terrace": [rectangle(8 * i, i % 3, 10, 10) for i in range(90)],
         None: [rectangle(0, 0, 3, 3)] * 20,

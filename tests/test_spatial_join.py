@@ -12,7 +12,13 @@ from tests.samples import TIGHT_LIMITS, awkward_shapes
 
 @pytest.mark.parametrize(
     ("distance", "limits"),
-    [(0, {}), (16, {settings.JOIN_CELL_SIZE: 100}), (0, TIGHT_LIMITS), (16, TIGHT_LIMITS)],
+    [
+        (0, {}),
+        (16, {settings.JOIN_CELL_SIZE: 100}),
+        (4, {settings.CELL_CAPACITY: 12}),
+        (0, TIGHT_LIMITS),
+        (16, TIGHT_LIMITS),
+    ],
 )
 def test_each_pair_within_the_distance_comes_once(layer, configure, distance, limits):
     configure(limits)
@@ -33,8 +39,9 @@ def test_no_join_key_is_crowded(layer, configure):
 
 def test_null_and_empty_shapes_meet_nothing(layer):
     shapes = layer({1: None, 2: polygon(), 3: point(1, 1)})
-    pairs = spatial_join(shapes, shapes.toDF("other", "shape"), ("geom", "shape"), 5)
-    assert [(row.fid, row.other) for row in pairs.collect()] == [(3, 3)]
+    tagged = shapes.selectExpr("map('fid', fid) AS tags", "geom AS shape")
+    pairs = spatial_join(shapes, tagged, ("geom", "shape"), 5)
+    assert [(row.fid, row.tags) for row in pairs.collect()] == [(3, {"fid": 3})]
 
 
 @pytest.mark.parametrize("operator", [overlay.overlaps, overlay.shortest_ways_out])
