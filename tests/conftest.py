@@ -1,16 +1,26 @@
 import os
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartomill import Store, prepare, settings, with_srid
+from cartomill.sources.tables import TABLES
 from tests.dataset import Dataset
+from tests.odd_rows import ODD_ROWS
 from tests.planar import Shape
 
 
+def as_arrow(schema, rows):
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    values = ([v.wkb() if isinstance(v, Shape) else v for v in row] for row in rows)
+    return pa.Table.from_pylist([dict(zip(fields.names, r, strict=True)) for r in values], fields)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # The tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
@@ -32,8 +42,14 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data(spark):
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data(spark, tmp_path_factory):
+    """The sample tables together with the odd rows that the tests make up."""
+    sample, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("tables")
+    for name, rows in ODD_ROWS.items():
+        odd = as_arrow(TABLES[name].schema, rows)
+        given = pq.read_table(sample / f"{name}.parquet").select(odd.column_names).cast(odd.schema)
+        pq.write_table(pa.concat_tables([given, odd]), folder / f"{name}.parquet")
+    return Dataset(spark, str(folder))
 
 
 @pytest.fixture
@@ -44,14 +60,7 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def table(spark):
     """Make a DataFrame from tuples, in which shapes stand for their WKB."""
-
-    def make(schema, rows):
-        fields = to_arrow_schema(StructType.fromDDL(schema))
-        values = ([v.wkb() if isinstance(v, Shape) else v for v in row] for row in rows)
-        records = [dict(zip(fields.names, row, strict=True)) for row in values]
-        return spark.createDataFrame(pa.Table.from_pylist(records, fields))
-
-    return make
+    return lambda schema, rows: spark.createDataFrame(as_arrow(schema, rows))
 
 
 @pytest.fixture(scope="session")

@@ -276,6 +276,14 @@ def covered_area(shapes, times=1):
     return total
 
 
+def is_sound(area):
+    """Whether no rings cross, and shells less holes are just what the rings enclose."""
+    meetings = meeting_segments(area.segments, area.segments)
+    if any(not {a, b} & {c, d} and cross_properly(a, b, c, d) for _, _, a, b, c, d in meetings):
+        return False
+    return area.area > 0 and math.isclose(area.area, covered_area([area]), rel_tol=1e-6)
+
+
 def clockwise_hull(shape):
     def half(points):
         chain = []

@@ -135,7 +135,8 @@ def test_simplifying_by_distance(data):
         expected = thinned(shape, 3 if name == "building" else 5)
         assert Shape.read(row.geom).parts == expected.parts
         assert (row.points_before, row.points_after) == (len(shape.points), len(expected.points))
-        assert (row.is_valid is None) == (row.geom is None) == (not expected.parts)
+        assert (row.geom is None) == (not expected.parts)
+        assert row.is_valid == (planar.is_sound(expected) if expected.parts else None)
 
 
 def test_simplifying_by_area(data):

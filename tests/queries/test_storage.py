@@ -19,8 +19,7 @@ def test_the_quarantine_names_null_empty_and_broken_shapes(data):
             if not shape.points:
                 assert reason == ("null" if row.geom is None else "empty")
             elif shape.kind == planar.POLYGON:
-                is_sound = shape.area == approx(planar.covered_area([shape])) and shape.area > 0
-                assert reason == (None if is_sound else "invalid")
+                assert reason == (None if planar.is_sound(shape) else "invalid")
             else:
                 is_sound = shape.kind == planar.POINT or len(set(shape.points)) > 1
                 assert reason == (None if is_sound else "invalid")

@@ -54,7 +54,7 @@ def test_verdicts_come_in_order(data):
             "wrong_srid": row.srid != 32633,
             "wrong_type": shape.kind != planar.POLYGON,
             "empty": not shape.points,
-            "invalid": shape.points and shape.area != approx(planar.covered_area([shape])),
+            "invalid": shape.points and not planar.is_sound(shape),
         }
         assert result[key].verdict == next((name for name in faults if faults[name]), "ok")
 

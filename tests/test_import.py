@@ -8,38 +8,12 @@ from cartomill.plans.map_build import SOURCES, build_map
 from cartomill.plans.osm_import import derive_features
 from cartomill.sources.tables import read_elements
 from tests.planar import Shape
-from tests.village import HOUSE, WOOD, members, ring, write_elements
-
-WAYS = {
-    1: (ring(100, 9), {}),
-    2: (ring(122, 5)[:3], {}),
-    3: (ring(122, 5)[:1:-1], {}),
-    4: (ring(144), {"building": "no", "landuse": "forest", "power": "substation"}),
-    5: (ring(155), {"landuse": "Forest"}),
-    6: (ring(154), {}),
-    10: ([100, 110, 111], HOUSE),
-    11: ([100, 110, 999, 101, 100], HOUSE | {"highway": ""}),
-    12: ([100, 100, 100, 100], HOUSE | {"railway": "rail"}),
-    13: ([100, 111, 110, 101, 100], HOUSE),
-    14: ([100, 110, 111, 110, 100], HOUSE),
-    15: ([111, 110, 100, 101, 111, 121, 122, 112, 111], HOUSE),
-    16: ([], {"waterway": "ditch"}),
-}
-RELATIONS = {
-    1: (members(3, 4, 1, 2, 1) + [("node", 999, "label")], WOOD),
-    2: (members(4, 5), WOOD),
-    3: (members(4, 6), WOOD),
-    4: (members(1, 2), WOOD),
-    5: (members(11, 999), WOOD),
-    6: (members(11), WOOD),
-    7: ([], WOOD),
-    8: (members(1), {"type": "boundary", "natural": "wood"}),
-}
+from tests.village import HOUSE, ODD_RELATIONS, ODD_WAYS, ring, write_elements
 
 
 @pytest.fixture(scope="module")
 def features(spark, table, tmp_path_factory):
-    folder = write_elements(table, tmp_path_factory.mktemp("village"), WAYS, RELATIONS)
+    folder = write_elements(table, tmp_path_factory.mktemp("village"), ODD_WAYS, ODD_RELATIONS)
     return derive_features(read_elements(spark, folder)).collect()
 
 

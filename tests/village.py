@@ -24,6 +24,34 @@ def members(*ways):
     return [("way", way, "") for way in ways]
 
 
+# Outlines that are split, reversed, nested, touching, open, crossing or incomplete.
+ODD_WAYS = {
+    1: (ring(100, 9), {}),
+    2: (ring(122, 5)[:3], {}),
+    3: (ring(122, 5)[:1:-1], {}),
+    4: (ring(144), {"building": "no", "landuse": "forest", "power": "substation"}),
+    5: (ring(155), {"landuse": "Forest"}),
+    6: (ring(154), {}),
+    10: ([100, 110, 111], HOUSE),
+    11: ([100, 110, 999, 101, 100], HOUSE | {"highway": ""}),
+    12: ([100, 100, 100, 100], HOUSE | {"railway": "rail"}),
+    13: ([100, 111, 110, 101, 100], HOUSE),
+    14: ([100, 110, 111, 110, 100], HOUSE),
+    15: ([111, 110, 100, 101, 111, 121, 122, 112, 111], HOUSE),
+    16: ([], {"waterway": "ditch"}),
+}
+ODD_RELATIONS = {
+    1: (members(3, 4, 1, 2, 1) + [("node", 999, "label")], WOOD),
+    2: (members(4, 5), WOOD),
+    3: (members(4, 6), WOOD),
+    4: (members(1, 2), WOOD),
+    5: (members(11, 999), WOOD),
+    6: (members(11), WOOD),
+    7: ([], WOOD),
+    8: (members(1), {"type": "boundary", "natural": "wood"}),
+}
+
+
 def write_elements(table, folder, ways, relations=None, node_tags=None):
     """Write the lattice, and ways and relations given as ``id: (content, tags)``, in version 2."""
     nodes = {node: (*position(node), (node_tags or {}).get(node, {})) for node in range(100, 200)}
