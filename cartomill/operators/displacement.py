@@ -155,6 +155,7 @@ def displacement_vectors(areas: DataFrame, rule: DisplacementRule) -> DataFrame:
         shift = on_ring(f"{rule.clearance}D * foot.normal_{axis}", stretched)
         return f"rint(({axis} + {shift}) * 1e6) / 1e6"
 
+    # Structs compare field by field: a polygon's moves by their end, the polygons by distance.
     move = (
         f"struct({end('x')} AS x1, {end('y')} AS y1, "
         f"{on_ring('0D', 'rint(foot.distance * 1e9) / 1e9')} AS distance, "
@@ -194,9 +195,8 @@ def displace(
 
 def rebuild_lines(vertices: DataFrame, srid: int | None) -> DataFrame:
     """The lines ``fid, n_moved, geom`` through the displaced rows of ``explode_vertices``."""
-    return with_srid(
-        assemble_lines(vertices, ["fid"], n_moved=F.expr("int(count_if(n_roads > 0))")), srid
-    )
+    n_moved = F.expr("int(count_if(n_roads > 0))")
+    return with_srid(assemble_lines(vertices, ["fid"], n_moved=n_moved), srid)
 
 
 def displace_until_clear(

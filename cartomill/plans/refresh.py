@@ -63,8 +63,8 @@ def refresh_layers(
     """Merge edits, and rebuild just the features whose element, member ways or nodes they touch.
 
     Features keep their fid, and the fid of a removed one is not used again. The element tables are
-    committed last, so a refresh that was stopped finds the same edits still to do. For a feed of
-    ordinary size, the stored tables are scanned but not shuffled.
+    committed last, so a stopped refresh is finished by running it again with the same edits. For a
+    feed of ordinary size, the stored tables are scanned but not shuffled.
     """
     srid = srid_of(store.read(rules[0].name))
     winners, n_winners = element_tables.winning_changes(changes, store)
