@@ -123,9 +123,9 @@ def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
 
 
 def _with_noise(limit: float, n_bins: int, n_draws: Column) -> Column:
-    """Widen a limit by twice the divergence that so few draws from the reference itself show."""
+    """Widen a limit by the divergence that so few draws from the reference itself would show."""
     expected = (n_bins - 1) / (8 * math.log(2) * F.greatest(n_draws, F.lit(1)))
-    return F.sqrt(limit**2 + 2 * expected)
+    return F.sqrt(limit**2 + expected)
 
 
 def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
