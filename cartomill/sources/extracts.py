@@ -7,20 +7,20 @@ contributes nothing, not even its readable start.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import islice, pairwise
-from types import ModuleType
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartomill import settings
-from cartomill.execution import broadcast_if_small, materialize_with, run_through
+from cartomill.execution import broadcast_if_small, key_table, materialize_with, run_through
 from cartomill.files import Files
 from cartomill.session import prepare, ship_package
 from cartomill.sources import osm_pbf, osm_xml
@@ -30,8 +30,7 @@ ELEMENT_SCHEMA = (
     f"element_type string, id bigint, version int, {POSITION}, {REFS}, {MEMBERS}, {TAGS}"
 )
 
-_SPLIT_SCHEMA = "path string, size bigint, damage string, start bigint, end bigint"
-_ROWS_PER_BATCH = 10_000
+_SPLIT_SCHEMA = "path string, size bigint, is_pbf boolean, damage string, start bigint, end bigint"
 
 
 class Extracts(NamedTuple):
@@ -41,39 +40,75 @@ class Extracts(NamedTuple):
     damaged: DataFrame
 
 
-def read_extracts(spark: SparkSession, folder: str) -> Extracts:
-    """Read every file of a folder: as PBF if its name ends in ``.pbf``, otherwise as XML."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``size`` and time ``modified`` of every file under a folder, whatever its name.
+
+    Each folder is listed by a task, level by level.
+    """
     ship_package(prepare(spark))
-    # The listing has the empty files too, which a scan would pass over.
-    paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = spark.createDataFrame(pa.table({"path": pa.array(paths.inputFiles(), pa.string())}))
+    folders = spark.range(1, numPartitions=1).select(F.lit(Files(spark).uri(folder)).alias("path"))
+    is_folder, levels = F.col("size").isNull(), []
+    while True:
+        entries, found = materialize_with(
+            _expand(folders, _entries, "path string, size bigint, modified bigint"),
+            n_folders=F.count_if(is_folder),
+        )
+        levels.append(entries.where(~is_folder))
+        if found["n_folders"] == 0:
+            return reduce(DataFrame.union, levels)
+        folders = entries.where(is_folder).repartition(spark.sparkContext.defaultParallelism, "path")
+
+
+def read_extracts(spark: SparkSession, folder: str) -> Extracts:
+    """Read every file under a folder as PBF or as XML, whichever its first bytes show it to be."""
+    files, n_cores = list_files(spark, folder), spark.sparkContext.defaultParallelism
     split_bytes = settings.EXTRACT_SPLIT_BYTES.of(files)
     splits, found = materialize_with(
-        _expand(files, partial(_splits, split_bytes), _SPLIT_SCHEMA),
-        size=F.expr("sum(end - start)"),
+        _expand(files.repartition(n_cores, "path"), partial(_splits, split_bytes), _SPLIT_SCHEMA),
+        size=F.sum(F.col("end") - F.col("start")),
+    )
+    n_tasks = max(n_cores, (found["size"] or 0) // split_bytes)
+    rows, found = materialize_with(
+        _expand(
+            splits.repartition(n_tasks, "path", "start"),
+            partial(_elements, split_bytes),
+            f"path string, start bigint, reached bigint, reason string, {ELEMENT_SCHEMA}",
+        ),
+        failed=F.count("reason"),
+        overran=F.count("reached"),
     )
-    n_tasks = max(spark.sparkContext.defaultParallelism, (found["size"] or 0) // split_bytes)
-
-    def decode(ranges: DataFrame) -> tuple[DataFrame, dict]:
-        schema = f"path string, reason string, in_doubt bigint, {ELEMENT_SCHEMA}"
-        decoded = _expand(ranges.repartition(n_tasks, "path", "start"), _elements, schema)
-        return materialize_with(decoded, failed=F.count("reason"), in_doubt=F.count("in_doubt"))
-
-    rows, found = decode(splits)
-    if found["in_doubt"] > 0:
-        # An XML range can fail just because it was cut inside a comment: read such files whole.
-        whole = rows.filter("in_doubt > 0").selectExpr("path", "in_doubt AS size").distinct()
-        reread, _ = decode(whole.selectExpr("*", "0L AS start", "size AS end"))
-        rows = rows.join(broadcast_if_small(whole, found["in_doubt"]), "path", "left_anti")
-        rows = rows.unionByName(reread)
-    failures = rows.filter("reason IS NOT NULL").select("path", "reason")
+    if found["overran"] > 0:
+        rows = rows.join(key_table(_false_starts(splits, rows)), ["path", "start"], "left_anti")
+
+    failures = rows.where(F.col("reason").isNotNull()).select("path", "reason")
     elements = rows.join(broadcast_if_small(failures, found["failed"]), "path", "left_anti")
     return Extracts(
-        elements.drop("reason", "in_doubt"),
+        elements.where(F.col("reached").isNull()).drop("start", "reached", "reason"),
         failures.groupBy("path").agg(F.min("reason").alias("reason")),
     )
 
 
+def _false_starts(splits: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ranges that the range before them has read past. What they found counts for nothing."""
+
+    def follow(real: Column, overrun: Column) -> Column:
+        skipped = overrun["start"] < F.try_element_at(real, F.lit(-1))["reached"]
+        return F.when(skipped, real).otherwise(F.array_append(real, overrun))
+
+    overruns = (
+        rows.where(F.col("reached").isNotNull())
+        .groupBy("path")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "reached"))).alias("claimed"))
+        .select("path", F.aggregate("claimed", F.slice("claimed", 1, 0), follow).alias("real"))
+    )
+    start = F.col("start")
+    return (
+        splits.join(overruns, "path")
+        .where(F.exists("real", lambda run: (run["start"] < start) & (start < run["reached"])))
+        .select("path", "start")
+    )
+
+
 def save_extracts(files: DataFrame, folder: str) -> None:
     """Save each row's ``content`` as the file ``name`` in a folder, from the executors."""
     spark = files.sparkSession
@@ -95,38 +130,58 @@ def _expand(table: DataFrame, rows_for: Callable, schema: str) -> DataFrame:
     return table.mapInArrow(expand, schema)
 
 
+def _entries(folder: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """What lies directly in a folder. Folders have no size."""
+    system, path = _locate(folder["path"])
+    entries = [
+        {
+            "path": f"{folder['path'].rstrip('/')}/{quote(entry.base_name)}",
+            "size": entry.size if entry.is_file else None,
+            "modified": entry.mtime_ns,
+        }
+        for entry in system.get_file_info(FileSelector(path))
+    ]
+    yield pa.RecordBatch.from_pylist(entries, schema)
+
+
 def _splits(split_bytes: int, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """A file's byte ranges; a single one with its ``damage`` if that shows already."""
     system, path = _locate(file["path"])
     with system.open_input_file(path) as content:
         size, offsets, damage = content.size(), [0], None
+        # A PBF file begins with the length of a header, which is under 64 KiB, in four bytes.
+        is_pbf = content.read(2) == bytes(2)
         try:
-            offsets = _format_of(path).split_offsets(content, size, split_bytes)
+            offsets = (osm_pbf if is_pbf else osm_xml).split_offsets(content, size, split_bytes)
         except ValueError as error:
             damage = str(error)
-    file |= {"size": size, "damage": damage if size else "empty file"}
+    file |= {"size": size, "is_pbf": is_pbf, "damage": damage if size else "empty file"}
     ranges = [file | {"start": start, "end": end} for start, end in pairwise([*offsets, size])]
     yield pa.RecordBatch.from_pylist(ranges, schema)
 
 
-def _elements(split: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _elements(split_bytes: int, split: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """A range's elements, and a last row with a ``reason`` if it is damaged.
 
     Errors of the storage itself are not damage: they fail the task, which Spark retries.
     """
     system, path = _locate(split["path"])
-    size, start, end = split["size"], split["start"], split["end"]
+    bounds = split["size"], split["start"], split["end"]
     try:
-        if split.get("damage"):
+        if split["damage"]:
             raise ValueError(split["damage"])
         with system.open_input_file(path) as content:
-            elements = _format_of(path).read_split(content, size, start, end)
-            while rows := [row | split for row in islice(elements, _ROWS_PER_BATCH)]:
-                yield pa.RecordBatch.from_pylist(rows, schema)
+            if split["is_pbf"]:
+                batches = osm_pbf.read_split(content, *bounds)
+            else:
+                batches = osm_xml.read_split(content, *bounds, split_bytes, schema)
+            for batch in batches:
+                columns = {field.name: pa.nulls(len(batch), field.type) for field in schema}
+                columns |= zip(batch.column_names, batch.columns, strict=True)
+                columns |= {name: pa.repeat(split[name], len(batch)) for name in ("path", "start")}
+                yield pa.record_batch(columns).cast(schema)
     except (ValueError, OverflowError) as damage:
-        was_cut_by_guess = _format_of(path) is osm_xml and end < size
-        failure = {"reason": str(damage), "in_doubt": size if was_cut_by_guess else None}
-        yield pa.RecordBatch.from_pylist([failure | split], schema)
+        yield pa.RecordBatch.from_pylist([{"reason": str(damage), **split}], schema)
 
 
 def _save(folder: str, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -138,9 +193,5 @@ def _save(folder: str, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist([file], schema)
 
 
-def _format_of(path: str) -> ModuleType:
-    return osm_pbf if path.lower().endswith(".pbf") else osm_xml
-
-
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -1,4 +1,4 @@
-"""Splitting an OSM PBF file into runs of blocks, and decoding one run into element rows."""
+"""Splitting an OSM PBF file into runs of blocks, and decoding one run into Arrow columns."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import lzma
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, takewhile
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+
 SUPPORTED_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
 MEMBER_TYPES = ("node", "way", "relation")
 MAX_HEADER_BYTES = 64 << 10
@@ -35,7 +37,7 @@ def split_offsets(file: BinaryIO, size: int, split_bytes: int) -> list[int]:
     return starts
 
 
-def read_split(file: BinaryIO, size: int, start: int, end: int) -> Iterator[dict]:
+def read_split(file: BinaryIO, size: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
     """The elements of the blocks between two offsets. Raises ``ValueError`` if they are damaged."""
     try:
         for block_start, kind, n_bytes in _blocks(file, start, min(end, size)):
@@ -68,10 +70,8 @@ def _blocks(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, bytes,
 
 def _unpack(content: bytes) -> _Message:
     blob = _Message(content)
-    for field, inflate in (BLOB_RAW, bytes), (BLOB_ZLIB, zlib.decompress), (
-        BLOB_LZMA,
-        lzma.decompress,
-    ):
+    codecs = {BLOB_RAW: bytes, BLOB_ZLIB: zlib.decompress, BLOB_LZMA: lzma.decompress}
+    for field, inflate in codecs.items():
         if blob.all(field):
             return _Message(inflate(blob.last(field)))
     raise ValueError("unsupported compression")
@@ -105,18 +105,11 @@ class _Message:
     def last(self, field: int) -> bytes:
         return self.all(field)[-1] if self.all(field) else b""
 
-    def numbers(self, field: int) -> list[int]:
-        data, at, numbers = b"".join(self.all(field)), 0, []
-        while at < len(data):
-            number, at = _varint(data, at)
-            numbers.append(number)
-        return numbers
-
     def number(self, field: int, default: int = 0) -> int:
-        return _signed(self.numbers(field)[-1]) if self.last(field) else default
-
-    def running_sums(self, field: int) -> list[int]:
-        return list(accumulate((number >> 1) ^ -(number & 1) for number in self.numbers(field)))
+        if not self.last(field):
+            return default
+        number, _ = _varint(self.last(field), 0)
+        return number - (1 << 64) if number >> 63 else number
 
 
 def _varint(data: bytes, start: int) -> tuple[int, int]:
@@ -128,8 +121,69 @@ def _varint(data: bytes, start: int) -> tuple[int, int]:
     raise ValueError("corrupt number")
 
 
-def _signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
+class _Messages:
+    """Many messages of one type, read side by side: each step takes one field from all of them."""
+
+    def __init__(self, messages: list[bytes]):
+        self._content, self._count = b"".join(messages), len(messages)
+        self._data = np.frombuffer(self._content + bytes(1), np.uint8)
+        bounds = np.cumsum([0, *map(len, messages)])
+        owners, at, steps = np.arange(len(messages)), bounds[:-1], [np.empty((4, 0), np.int64)]
+        while (unread := at < bounds[owners + 1]).any():
+            owners = owners[unread]
+            tags, at = _varints(self._data, at[unread])
+            values, after = _varints(self._data, at)
+            sized = tags & 7 == 2
+            starts = np.where(sized, after, at)
+            at = np.choose(tags & 7, [after, at + 8, after + values, -1, -1, at + 4, -1, -1])
+            if ((at < starts) | (at > bounds[owners + 1])).any():
+                raise ValueError("corrupt message")
+            steps.append([tags >> 3, owners, starts, at])
+        fields = np.hstack(steps)
+        self._fields = fields[:, np.argsort(fields[1], kind="stable")]
+
+    def nested(self, field: int) -> _Messages:
+        """The message that each holds in a field; an empty one where it has none."""
+        inner = [b""] * self._count
+        for owner, start, end in self._fields[1:, self._fields[0] == field].T.tolist():
+            inner[owner] = self._content[start:end]
+        return _Messages(inner)
+
+    def numbers(self, field: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each message's numbers in a field begin and end, and all those numbers."""
+        owners, starts, ends = self._fields[1:, self._fields[0] == field]
+        if (self._data[ends - 1] >= 0x80).any():
+            raise ValueError("corrupt number")
+        sizes = ends - starts
+        packed = self._data[np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
+        firsts = np.append(0, np.flatnonzero(packed < 0x80) + 1)[:-1]
+        bounds = np.searchsorted(np.repeat(owners, sizes)[firsts], np.arange(self._count + 1))
+        return bounds, _varints(packed, firsts)[0]
+
+    def number(self, field: int) -> np.ndarray:
+        """Each message's last number in a field, or 0."""
+        bounds, numbers = self.numbers(field)
+        return np.append(0, numbers)[bounds[1:]] * (np.diff(bounds) > 0)
+
+    def running_sums(self, field: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``numbers``, for signed differences that start afresh in each message."""
+        bounds, numbers = self.numbers(field)
+        sums = np.cumsum((numbers.view(np.uint64) >> 1).view(np.int64) ^ -(numbers & 1))
+        return bounds, sums - np.repeat(np.append(0, sums)[bounds[:-1]], np.diff(bounds))
+
+
+def _varints(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers at many offsets, and the offsets behind them."""
+    numbers, ends = (data[starts] & 0x7F).astype(np.int64), starts + 1
+    longer = np.flatnonzero(data[starts] >= 0x80)
+    for shift in range(7, 77, 7):
+        if not len(longer):
+            return numbers, ends
+        more = data[ends[longer]]
+        numbers[longer] |= (more & 0x7F).astype(np.int64) << shift
+        ends[longer] += 1
+        longer = longer[more >= 0x80]
+    raise ValueError("corrupt number")
 
 
 class _Block:
@@ -137,56 +191,63 @@ class _Block:
 
     def __init__(self, block: _Message):
         self._block = block
-        self._texts = [text.decode() for text in _Message(block.last(BLOCK_STRINGS)).all(STRING)]
-        self._granularity = block.number(GRANULARITY, 100)
-        self._offsets = {LON: block.number(LON_OFFSET), LAT: block.number(LAT_OFFSET)}
-
-    def elements(self) -> Iterator[dict]:
-        for group in map(_Message, self._block.all(BLOCK_GROUPS)):
-            for nodes in map(_Message, group.all(DENSE_NODES)):
-                yield from self._dense_nodes(nodes)
-            for node in map(_Message, group.all(PLAIN_NODES)):
-                position = {"lon": self._degrees(node, LON)[0], "lat": self._degrees(node, LAT)[0]}
-                yield self._element("node", node) | {"id": node.running_sums(ID)[0]} | position
-            for way in map(_Message, group.all(WAYS)):
-                yield self._element("way", way) | {"refs": way.running_sums(WAY_REFS)}
-            for relation in map(_Message, group.all(RELATIONS)):
-                yield self._element("relation", relation) | {"members": self._members(relation)}
-
-    def _element(self, element_type: str, element: _Message) -> dict:
-        tags = zip(element.numbers(KEYS), element.numbers(VALUES), strict=True)
+        texts = _Message(block.last(BLOCK_STRINGS)).all(STRING)
+        self._texts = pa.array(texts, pa.binary()).cast(pa.string())
+
+    def elements(self) -> Iterator[pa.RecordBatch]:
+        groups = [_Message(group) for group in self._block.all(BLOCK_GROUPS)]
+        for field, element_type, decode in (
+            (DENSE_NODES, "node", self._dense_nodes),
+            (PLAIN_NODES, "node", self._plain_nodes),
+            (WAYS, "way", self._ways),
+            (RELATIONS, "relation", self._relations),
+        ):
+            if messages := [message for group in groups for message in group.all(field)]:
+                batch = pa.record_batch(decode(_Messages(messages)))
+                yield batch.append_column("element_type", pa.repeat(element_type, len(batch)))
+
+    def _dense_nodes(self, runs: _Messages) -> dict:
+        n_nodes = np.diff(runs.numbers(ID)[0])
+        versions, n_tags = np.zeros((2, n_nodes.sum()), np.int64)
+        bounds, known = runs.nested(DENSE_INFO).numbers(VERSION)
+        versions[np.repeat(np.diff(bounds) > 0, n_nodes)] = known
+
+        # Keys and values alternate, and a zero in the place of a key ends a node's tags.
+        bounds, words = runs.numbers(DENSE_TAGS)
+        zeros = np.flatnonzero(words == 0)
+        stops = zeros[np.diff(zeros, prepend=-1) % 2 == 1]
+        n_tags[np.repeat(np.diff(bounds) > 0, n_nodes)] = np.diff(stops, prepend=-1) // 2
+        tags = self._tags(np.append(0, n_tags.cumsum()), *np.delete(words, stops).reshape(-1, 2).T)
+        return {**self._positions(runs), "version": versions, "tags": tags}
+
+    def _plain_nodes(self, nodes: _Messages) -> dict:
+        return self._common(nodes) | self._positions(nodes)
+
+    def _ways(self, ways: _Messages) -> dict:
+        return self._common(ways) | {"refs": pa.ListArray.from_arrays(*ways.running_sums(WAY_REFS))}
+
+    def _relations(self, relations: _Messages) -> dict:
+        bounds, refs = relations.running_sums(MEMBER_IDS)
+        kinds = pa.array(MEMBER_TYPES).take(relations.numbers(MEMBER_KINDS)[1])
+        roles = self._texts.take(relations.numbers(MEMBER_ROLES)[1])
+        members = pa.StructArray.from_arrays([kinds, refs, roles], ["type", "ref", "role"])
+        return self._common(relations) | {"members": pa.ListArray.from_arrays(bounds, members)}
+
+    def _common(self, elements: _Messages) -> dict:
         return {
-            "element_type": element_type,
-            "id": element.number(ID),
-            "version": _Message(element.last(INFO)).number(VERSION),
-            "tags": {self._texts[key]: self._texts[value] for key, value in tags},
+            "id": elements.number(ID),
+            "version": elements.nested(INFO).number(VERSION),
+            "tags": self._tags(*elements.numbers(KEYS), elements.numbers(VALUES)[1]),
+        }
+
+    def _positions(self, nodes: _Messages) -> dict:
+        granularity = self._block.number(GRANULARITY, 100)
+        return {"id": nodes.running_sums(ID)[1]} | {
+            name: (self._block.number(offset) + granularity * nodes.running_sums(axis)[1]) / 10**9
+            for name, axis, offset in (("lon", LON, LON_OFFSET), ("lat", LAT, LAT_OFFSET))
         }
 
-    def _dense_nodes(self, nodes: _Message) -> Iterator[dict]:
-        ids = nodes.running_sums(ID)
-        versions = _Message(nodes.last(DENSE_INFO)).numbers(VERSION) or [0] * len(ids)
-        positions = zip(self._degrees(nodes, LON), self._degrees(nodes, LAT), strict=True)
-        # Keys and values alternate, and a zero ends each node's tags.
-        tags = iter(nodes.numbers(DENSE_TAGS))
-        for node_id, version, (lon, lat) in zip(ids, versions, positions, strict=True):
-            yield {
-                "element_type": "node",
-                "id": node_id,
-                "version": _signed(version),
-                "lon": lon,
-                "lat": lat,
-                "tags": {
-                    self._texts[k]: self._texts[next(tags, None)] for k in takewhile(bool, tags)
-                },
-            }
-
-    def _degrees(self, nodes: _Message, axis: int) -> list[float]:
-        offset = self._offsets[axis]
-        return [(offset + self._granularity * steps) / 10**9 for steps in nodes.running_sums(axis)]
-
-    def _members(self, relation: _Message) -> list[tuple[str, int, str]]:
-        kinds, roles = relation.numbers(MEMBER_KINDS), relation.numbers(MEMBER_ROLES)
-        return [
-            (MEMBER_TYPES[kind], ref, self._texts[role])
-            for kind, ref, role in zip(kinds, relation.running_sums(MEMBER_IDS), roles, strict=True)
-        ]
+    def _tags(self, bounds: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.MapArray:
+        if not bounds[-1] == len(keys) == len(values):
+            raise ValueError("corrupt tags")
+        return pa.MapArray.from_arrays(bounds, self._texts.take(keys), self._texts.take(values))

@@ -1,75 +1,128 @@
-"""Splitting an OSM XML file between elements, and decoding one range into element rows."""
+"""Splitting an OSM XML file between elements, and decoding one range into element rows.
+
+A file is cut at what looks like an element's start tag, which may also stand in a comment or deep
+in another element. So a range only ends at a cut that its own parser finds to be real, and reads on
+past any other. Each range is parsed after the file's own prolog and root tag, so that entities and
+encodings mean the same everywhere.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, ParseError, XMLPullParser
+from xml.parsers import expat
+
+import pyarrow as pa
 
 _ELEMENT_START = re.compile(rb"<(?:node|way|relation)\s")
+_START_TAG = re.compile(rb"""<(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>""")
 _CHUNK_BYTES = 1 << 16
+_ROWS_PER_BATCH = 10_000
+
+
+class _Reached(Exception):
+    """Stops a parser at the offset that it was to read up to."""
 
 
 def split_offsets(file: BinaryIO, size: int, split_bytes: int) -> list[int]:
-    """Where ranges of about ``split_bytes`` start: at what looks like an element's start tag.
+    """Where ranges of about ``split_bytes`` start."""
+    return [0, *_cuts(file, size, split_bytes, len(_head(file)))] if size > split_bytes else [0]
+
 
-    Attribute values cannot hold ``<``. A look-alike in a comment makes the range before it
-    ill-formed, and the reader then takes the file in one piece.
+def read_split(
+    file: BinaryIO, size: int, start: int, end: int, split_bytes: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The elements of a range. Raises ``ValueError`` if they are not well-formed.
+
+    If ``end`` is no real cut, a last row tells the offset that was ``reached`` instead.
     """
-    starts = [0]
-    for offset in range(split_bytes, size, split_bytes):
-        if offset > starts[-1]:
-            file.seek(offset)
-            if found := _ELEMENT_START.search(file.read(_CHUNK_BYTES)):
-                starts.append(offset + found.start())
-    return starts
+    head = _head(file) if start else b""
+    parser, later_cuts = expat.ParserCreate(), _cuts(file, size, split_bytes, end)
+    rows, element, depth, reached = [], None, 0, end
 
+    def open_tag(tag: str, attributes: dict) -> None:
+        nonlocal element, depth, reached
+        depth += 1
+        if depth == 1 and tag != "osm":
+            raise ValueError("not an OSM document")
+        if depth == 2:
+            offset = start + parser.CurrentByteIndex - len(head)
+            while reached < offset:
+                reached = next(later_cuts, size)
+            if reached == offset:
+                raise _Reached
+            element = _element(tag, attributes)
+        elif depth == 3 and element:
+            _add_child(element, tag, attributes)
 
-def read_split(file: BinaryIO, size: int, start: int, end: int) -> Iterator[dict]:
-    """The elements between two offsets. Raises ``ValueError`` if they are not well-formed."""
-    parser, open_tags = XMLPullParser(("start", "end")), []
+    def close_tag(_: str) -> None:
+        nonlocal depth
+        depth -= 1
+        if depth == 1 and element:
+            rows.append(element)
+
+    parser.StartElementHandler, parser.EndElementHandler = open_tag, close_tag
     try:
-        for chunk in _as_document(file, size, start, end):
-            if chunk is None:
-                parser.close()
-            else:
-                parser.feed(chunk)
-            for event, element in parser.read_events():
-                if event == "start":
-                    open_tags.append(element)
-                    if open_tags[0].tag != "osm":
-                        raise ValueError("not an OSM document")
-                elif open_tags.pop() is element and len(open_tags) == 1:
-                    if element.tag in ("node", "way", "relation"):
-                        yield _row(element)
-                    open_tags[0].clear()
-    except (ParseError, LookupError) as error:
+        with suppress(_Reached):
+            parser.Parse(head)
+            for offset in range(start, size, _CHUNK_BYTES):
+                file.seek(offset)
+                parser.Parse(file.read(_CHUNK_BYTES))
+                if len(rows) >= _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows.clear()
+            parser.Parse(b"", True)
+    except expat.ExpatError as error:
+        raise ValueError(f"not well-formed: {expat.ErrorString(error.code)}") from error
+    except LookupError as error:
         raise ValueError(f"not well-formed: {error}") from error
+    yield pa.RecordBatch.from_pylist(rows + [{"reached": reached}] * (reached > end), schema)
+
+
+def _head(file: BinaryIO) -> bytes:
+    """The file up to the end of its root's start tag."""
+    parser, read, starts = expat.ParserCreate(), bytearray(), []
+    parser.StartElementHandler = lambda *_: starts.append(parser.CurrentByteIndex)
+    file.seek(0)
+    try:
+        while not starts:
+            read += (chunk := file.read(_CHUNK_BYTES))
+            parser.Parse(chunk, not chunk)
+    except (expat.ExpatError, LookupError) as error:
+        raise ValueError(f"not well-formed: {error}") from error
+    # In UTF-16 neither pattern matches, so such a file is a single range.
+    root = _START_TAG.match(read, starts[0])
+    return bytes(read[: root.end() if root else None])
+
+
+def _cuts(file: BinaryIO, size: int, split_bytes: int, after: int) -> Iterator[int]:
+    """The first apparent start tag behind each further multiple of ``split_bytes``."""
+    for offset in range(after - after % split_bytes, size, split_bytes):
+        if offset > after:
+            file.seek(offset)
+            if found := _ELEMENT_START.search(file.read(_CHUNK_BYTES)):
+                after = offset + found.start()
+                yield after
+
+
+def _element(tag: str, attributes: dict) -> dict | None:
+    if tag == "node":
+        content = {"lon": float(attributes["lon"]), "lat": float(attributes["lat"])}
+    elif tag in ("way", "relation"):
+        content = {"refs" if tag == "way" else "members": []}
+    else:
+        return None
+    version = int(attributes.get("version", 0))
+    return {"element_type": tag, "id": int(attributes["id"]), "version": version, "tags": {}, **content}
 
 
-def _as_document(file: BinaryIO, size: int, start: int, end: int) -> Iterator[bytes | None]:
-    """A range's chunks, with the root tags that it lacks, and then None."""
-    if start > 0:
-        yield b"<osm>"
-    file.seek(start)
-    for offset in range(start, end, _CHUNK_BYTES):
-        yield file.read(min(_CHUNK_BYTES, end - offset))
-    if end < size:
-        yield b"</osm>"
-    yield None
-
-
-def _row(element: Element) -> dict:
-    row = {
-        "element_type": element.tag,
-        "id": int(element.attrib["id"]),
-        "version": int(element.get("version", 0)),
-        "tags": {tag.attrib["k"]: tag.attrib["v"] for tag in element.findall("tag")},
-    }
-    if element.tag == "node":
-        return row | {"lon": float(element.attrib["lon"]), "lat": float(element.attrib["lat"])}
-    if element.tag == "way":
-        return row | {"refs": [int(node.attrib["ref"]) for node in element.findall("nd")]}
-    members = (member.attrib for member in element.findall("member"))
-    return row | {"members": [(m["type"], int(m["ref"]), m.get("role", "")) for m in members]}
+def _add_child(element: dict, tag: str, attributes: dict) -> None:
+    if tag == "tag":
+        element["tags"][attributes["k"]] = attributes["v"]
+    elif tag == "nd" and "refs" in element:
+        element["refs"].append(int(attributes["ref"]))
+    elif tag == "member" and "members" in element:
+        role = attributes.get("role", "")
+        element["members"].append((attributes["type"], int(attributes["ref"]), role))

@@ -4,10 +4,11 @@ import io
 import zlib
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from cartomill import settings
-from cartomill.sources import osm_pbf
+from cartomill.sources import osm_pbf, osm_xml
 from cartomill.sources.extracts import read_extracts
 
 TEXTS = ["", "name", " Müller & 007 ", "note", "outer", ""]
@@ -106,6 +107,18 @@ WHOLE = {
     "a 1%.osm.pbf": PBF,
     "b.osm": XML,
     "c.osm": XML.replace(b" <way", b"<!--" + b" <node id='9'/>" * 30 + b"--><way"),
+    "_north.xml": XML,
+    ".misnamed.xml": PBF,
+    "declared.osm": XML.replace(
+        b"<osm ", b'<!DOCTYPE osm [<!ENTITY side "outer">]><osm xmlns:x="urn:x" note=">" '
+    ).replace(b'role="outer"', b'role="&side;" x:checked="no"'),
+    "latin.osm": XML.decode().replace("UTF-8", "ISO-8859-1").encode("latin-1"),
+    "wide.osm": XML.decode().replace("UTF-8", "UTF-16").encode("utf-16"),
+    "nested.osm": XML.replace(
+        b" <way",
+        b"<note>%b<![CDATA[%b]]></note><way"
+        % (b'<node id="8" lon="1" lat="1"/>' * 9, b'<node id="9" lon="1" lat="1"/><!-- ' * 9),
+    ),
 }
 DAMAGED = {
     "empty.osm.pbf": b"",
@@ -126,8 +139,9 @@ def test_whole_files_give_all_elements_and_damaged_ones_none(
     spark, tmp_path, configure, split_bytes
 ):
     configure({settings.EXTRACT_SPLIT_BYTES: split_bytes})
+    (tmp_path / "more").mkdir()
     for name, content in (WHOLE | DAMAGED).items():
-        (tmp_path / name).write_bytes(content)
+        (tmp_path / ("more" if name.startswith("c") else "") / name).write_bytes(content)
     elements, damaged = (table.collect() for table in read_extracts(spark, str(tmp_path)))
 
     assert sorted(row.path.rsplit("/", 1)[1] for row in damaged if row.reason) == sorted(DAMAGED)
@@ -136,6 +150,20 @@ def test_whole_files_give_all_elements_and_damaged_ones_none(
         assert sorted(row[1:] for row in elements if row.path == path) == ELEMENTS
 
 
+@pytest.mark.parametrize("name", ["c.osm", "declared.osm", "nested.osm"])
+def test_real_ranges_hold_each_element_once_at_every_split_size(name):
+    file, size = io.BytesIO(WHOLE[name]), len(WHOLE[name])
+    schema = pa.schema({"element_type": pa.string(), "id": pa.int64(), "reached": pa.int64()})
+    for split_bytes in range(1, size):
+        found, reached = [], 0
+        for start, end in pairwise([*osm_xml.split_offsets(file, size, split_bytes), size]):
+            if start >= reached:
+                (batch,) = osm_xml.read_split(file, size, start, end, split_bytes, schema)
+                found += [(row["element_type"], row["id"]) for row in batch.to_pylist() if row["id"]]
+                reached = max(batch["reached"].drop_null().to_pylist(), default=end)
+        assert sorted(found) == [element[:2] for element in ELEMENTS]
+
+
 def test_an_empty_folder_has_no_elements(spark, tmp_path):
     assert [table.count() for table in read_extracts(spark, str(tmp_path))] == [0, 0]
 
