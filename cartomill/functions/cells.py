@@ -23,6 +23,29 @@ def covering(shape: Shape, size: int, reach: float = 0.0, inside: Column | None
     return call("covering_cells", shape, reach, F.lit(size).cast("bigint"), parent)
 
 
+def tiles(area: Shape, size: int, margin: float = 0.0) -> Column:
+    """An area cut to each cell that is grown by ``margin``, as structs ``cell, piece``."""
+    return call("tiles", area, margin, F.lit(size).cast("bigint"))
+
+
+def local_parts(shape: Shape, size: int, reach: float, max_copied_bytes: int) -> Column:
+    """The ``covering`` cells as structs ``cell, part``, where null stands for the whole shape.
+
+    If copies in all cells would take more than ``max_copied_bytes``, only the cell of the first
+    vertex gets the whole. The others get the original segments within reach, so that contact stays
+    exact, and the ground that lies more than a hundredth of a millimetre inside them.
+    """
+    return call("local_parts", shape, reach, F.lit(size).cast("bigint"), max_copied_bytes)
+
+
+def count_near(cell: Column | str, probes: str, targets: str, weights: str, gap: float) -> Column:
+    """For each probe, the weight of the targets at most ``gap`` away that count in this cell.
+
+    If all shapes enter the cells within half the gap of their box, each pair counts in just one.
+    """
+    return call("count_near", cell, probes, targets, weights, gap)
+
+
 def outline(cell: Column, margin: float = 0.0) -> Column:
     """A cell's square, grown by ``margin``."""
     size = cell["size"].cast("double")

@@ -64,6 +64,11 @@ def segment(x0: Column | str, y0: Column | str, x1: Column | str, y1: Column | s
     return line(F.arrays_zip(F.array(x0, x1), F.array(y0, y1)))
 
 
+def multi_line(lines: Column | str) -> Column:
+    """An array of single lines as one MultiLineString, in order and without joining any."""
+    return call("multi_line", lines)
+
+
 def collect(shapes: Column | str) -> Column:
     """All polygons in an array of shapes as one MultiPolygon, without uniting them."""
     return call("collect", shapes)
@@ -199,6 +204,15 @@ def canonical(shape: Shape) -> Column:
     return call("canonical", shape)
 
 
+def steady(shape: Shape) -> Column:
+    """An area in a form that does not show how it was computed, to be simplified repeatably.
+
+    Each ring gets a fixed start and direction, loses the vertices that lie on straight lines, and
+    is rounded to a quarter of a millimetre.
+    """
+    return call("steady", shape)
+
+
 def digest(shape: Shape) -> Column:
     """A short stand-in for a shape's bytes, to group and join copies by."""
     return F.unhex(F.sha2(shape, 256))

@@ -33,6 +33,7 @@ _FUNCTIONS = {
     "point": ("Build$Point", "binary"),
     "box": ("Build$Box", "binary"),
     "line": ("Build$Line", "binary"),
+    "multi_line": ("Build$MultiLine", "binary"),
     "collect": ("Build$Collect", "binary"),
     "enclose": ("Build$Enclose", "struct<geom:binary,reason:string>"),
     "parts": ("Build$Parts", "array<binary>"),
@@ -60,6 +61,7 @@ _FUNCTIONS = {
     "simplify_by_area": ("Simplify$ByArea", "binary"),
     "sieve": ("Simplify$Sieve", "binary"),
     "canonical": ("Simplify$Canonical", "binary"),
+    "steady": ("Simplify$Steady", "binary"),
     "offset": ("Reshape$Offset", "binary"),
     "footprint_within": ("Reshape$FootprintWithin", "binary"),
     "union": ("Reshape$Union", "binary"),
@@ -72,6 +74,9 @@ _FUNCTIONS = {
     "contact": ("Relate$Contact", "string"),
     "nearest_on_outline": ("Relate$NearestOnOutline", f"array<{_FOOT}>"),
     "covering_cells": ("Cells$Covering", f"array<{CELL_TYPE}>"),
+    "tiles": ("Cells$Tiles", f"array<struct<cell:{CELL_TYPE},piece:binary>>"),
+    "local_parts": ("Cells$LocalParts", f"array<struct<cell:{CELL_TYPE},part:binary>>"),
+    "count_near": ("Cells$CountNear", "array<bigint>"),
     "meet_in_cell": ("Cells$MeetIn", "boolean"),
     "curve_position": ("Cells$CurvePosition", "bigint"),
     "link_shapes": ("Cells$LinkShapes", "array<bigint>"),

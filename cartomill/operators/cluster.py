@@ -55,7 +55,7 @@ def _cluster_on(
     at_home = cells.holds(F.col("_cell"), F.col("_start.x"), F.col("_start.y"))
     nodes = cells.link_shapes(f"member.{key}", "member.geom", gap).alias("node")
     linked = materialize(
-        grid.place(layer.withColumn("_start", geo.first_vertex("geom")), gap / 2)
+        grid.place_parts(layer.withColumn("_start", geo.first_vertex("geom")), gap / 2)
         .select("*", own_slice(layer).alias("_own"), every_slice().alias("_other"))
         .withColumn("_home", at_home & F.expr("_own = _other"))
         .groupBy("_cell", F.least("_own", "_other"), F.greatest("_own", "_other"), *within)
@@ -80,6 +80,34 @@ def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFram
     return rows.join(key_table(per_group), group)
 
 
+def count_neighbours(shapes: DataFrame, key: Sequence[str], gap: float) -> DataFrame:
+    """For each ``key``, ``n_neighbours``: the ``weight`` of all shapes within ``gap``, its own too.
+
+    No pairs are formed. Each cell counts through a tree, in which a pile is added up at once.
+    """
+    box = geo.bbox("geom")
+    boxed = shapes.withColumn("_box", geo.box(box["xmin"], box["ymin"], box["xmax"], box["ymax"]))
+    grid = Grid.fit(boxed, settings.CLUSTER_CELL_SIZE.of(shapes), gap / 2, "_box")
+    slices = (
+        grid.place(boxed, gap / 2, "_box")
+        .groupBy("_cell", "_slices", own_slice(shapes).alias("_own"))
+        .agg(F.collect_list(F.struct(*key, "geom", "weight")).alias("members"))
+        .select("_cell", "_own", every_slice(), "members")
+    )
+    meetings = slices.toDF("_cell", "first", "second", "probe")
+    if grid.has_piles:
+        targets = slices.toDF("_cell", "second", "first", "target").hint("merge")
+        meetings = meetings.join(targets, ["_cell", "first", "second"])
+    else:
+        meetings = meetings.withColumn("target", F.col("probe"))
+    counts = cells.count_near("_cell", "probe.geom", "target.geom", "target.weight", gap)
+    return (
+        meetings.select(F.inline(F.arrays_zip("probe", counts.alias("near"))))
+        .groupBy(*(F.col("probe")[name].alias(name) for name in key))
+        .agg(F.sum("near").alias("n_neighbours"))
+    )
+
+
 def density_clusters(layer: DataFrame, gap: float, min_members: int) -> DataFrame:
     """DBSCAN over shapes: ``fid, n_neighbours, role, cluster_id``.
 
@@ -93,18 +121,12 @@ def density_clusters(layer: DataFrame, gap: float, min_members: int) -> DataFram
             F.min("fid").alias("shape"), F.count("*").alias("weight"), F.first("geom").alias("geom")
         )
     )
-    index = SpatialIndex.build(
-        shapes.selectExpr("shape AS neighbour", "weight", "geom AS nearby"), "nearby", gap
-    )
-    counts = (
-        index.join(shapes.select("shape", "geom"), "geom")
-        .groupBy("shape")
-        .agg(F.sum("weight").alias("n_neighbours"))
-    )
-    counted = materialize(shapes.join(counts, "shape"))
+    counted = materialize(shapes.join(count_neighbours(shapes, ["shape"], gap), "shape"))
     is_core = F.col("n_neighbours") >= min_members
 
     cores = cluster(counted.filter(is_core).select("shape", "geom"), gap, key="shape").drop("geom")
+    # Only shapes with few neighbours are joined, so this yields few pairs.
+    index = SpatialIndex.build(shapes.select("shape", "geom").toDF("neighbour", "nearby"), "nearby", gap)
     borders = (
         index.join(counted.filter(~is_core).select("shape", "geom"), "geom")
         .join(cores.withColumnRenamed("shape", "neighbour"), "neighbour")

@@ -25,22 +25,28 @@ def dissolve(layer: DataFrame, by: Sequence[str], totals: Totals | None = None)
     ``totals`` maps further columns to an aggregate that can be applied to its own results, such as
     ``F.sum`` or ``F.min``.
 
-    A group too large for one task is sorted along a space-filling curve and united in runs of
+    A group of too many shapes or bytes is sorted along a space-filling curve and united in runs of
     neighbours, whose inner borders vanish, until few enough pieces are left.
     """
-    fan_in = settings.UNION_FAN_IN.of(layer)
+    fitting = F.floor(settings.UNION_BYTES.of(layer) / F.avg(F.length("geom")))
+    run_length = F.greatest(F.least(fitting, F.lit(settings.UNION_FAN_IN.of(layer))), F.lit(2))
     finished = []
     while True:
         layer = layer.withColumn("_group", F.struct(*by))
-        large, n_large = rare_keys(layer.groupBy("_group").count().filter(f"count > {fan_in}"))
+        large, n_large = rare_keys(
+            layer.groupBy("_group")
+            .agg(F.count("*").alias("n_shapes"), run_length.alias("_run_length"))
+            .where(F.col("n_shapes") > F.col("_run_length"))
+            .drop("n_shapes")
+        )
         if n_large == 0:
             return union_all([*finished, dissolve_small(layer, by, totals)])
         finished.append(dissolve_small(layer.join(large, "_group", "left_anti"), by, totals))
         runs = number_rows(
-            layer.join(large, "_group", "left_semi"),
+            layer.join(large, "_group"),
             "_rank",
             order_by=[*by, cells.curve_position("geom"), row_hash(layer)],
-        ).withColumn("_run", F.expr(f"_rank DIV {fan_in}"))
+        ).withColumn("_run", F.floor(F.col("_rank") / F.col("_run_length")))
         layer = materialize(dissolve_small(runs, [*by, "_run"], totals))
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import count_rows, materialize, rare_keys, row_hash
+from cartomill.execution import materialize, observed, rare_keys, row_hash, run_through
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 
 # A crowded cell is split into this many parts along each axis.
 SPLIT = 4
 
+# Towards a cell's load, a shape counts once for every so many bytes that it has in the cell.
+BYTES_PER_SHAPE = 16 << 10
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -23,11 +26,13 @@ class Grid:
     Splitting does not help with a *pile*: shapes that are as large as the smaller cells and would
     all enter each of them. Such a cell is instead divided into ``_slices`` arbitrary shares of its
     rows. Only crowded cells are listed, one table per level, so the grid stays small.
+    ``has_bulky`` tells whether any shape ``is_bulky``.
     """
 
     size: int
     crowded: tuple[DataFrame, ...] = ()
     has_piles: bool = False
+    has_bulky: bool = False
 
     @classmethod
     def fit(cls, layer: DataFrame, size: int, reach: float = 0.0, geom: str = "geom") -> Grid:
@@ -35,33 +40,45 @@ class Grid:
 
         Reads the geometry once, or twice if a cell is split; further levels see only such cells.
         """
-        extent = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) + {2 * reach}D AS extent"
-        shapes = layer.withColumn("box", geo.bbox(geom)).selectExpr(geom, extent)
-        placed = cls(size).place(shapes, reach, geom)
-        levels, has_piles = [], False
+        shapes = layer.select(geom, _extent(geom, reach).alias("extent"))
+        placed = cls(size).place(shapes.withColumn("bulky", is_bulky(layer, geom, size)), reach, geom)
+        levels, has_piles, has_bulky = [], False, False
         while True:
             level_size = size // SPLIT ** len(levels)
-            crowded, n_crowded = rare_keys(_crowded_cells(placed, level_size))
-            if n_crowded == 0:
+            notable, n_notable = rare_keys(_notable_cells(placed, geom, level_size))
+            if n_notable == 0:
+                break
+            crowded = notable.where(F.col("_split") | F.isnotnull("_pile")).drop("bulky")
+            notable, found = observed(
+                notable, split=F.count_if("_split"), piles=F.count("_pile"), bulky=F.max("bulky")
+            )
+            run_through(notable)
+            has_piles |= found.get["piles"] > 0
+            has_bulky |= found.get["bulky"]
+            if found.get["split"] + found.get["piles"] == 0:
                 break
             levels.append(crowded)
-            n_split = count_rows(crowded.filter("_split"))
-            has_piles |= n_split < n_crowded
-            if n_split == 0:
+            if found.get["split"] == 0:
                 break
             smaller = cells.covering(geom, level_size // SPLIT, reach, inside=F.col("_cell"))
             to_split = placed.join(crowded.filter("_split"), "_cell", "left_semi")
             placed = materialize(to_split.withColumn("_cell", F.explode(smaller)))
-        return cls(size, tuple(levels), has_piles)
+        return cls(size, tuple(levels), has_piles, has_bulky)
 
     def place(self, layer: DataFrame, reach: float = 0.0, geom: str = "geom") -> DataFrame:
         """One row per shape and ``_cell`` within reach, with the cell's number of ``_slices``."""
-        size = self.size
-        placed = layer.select(
-            "*",
-            F.explode(cells.covering(geom, size, reach)).alias("_cell"),
-            F.expr("1L").alias("_slices"),
-        )
+        cell = F.explode(cells.covering(geom, self.size, reach)).alias("_cell")
+        return self._refine(layer.select("*", cell), reach, geom)
+
+    def place_parts(self, layer: DataFrame, reach: float = 0.0) -> DataFrame:
+        """Like ``place``, but a bulky shape is whole only in the cell of its first vertex."""
+        parts = cells.local_parts("geom", self.size, reach, settings.COPIED_BYTES.of(layer))
+        placed = layer.select("*", F.inline(parts).alias("_cell", "_part"))
+        placed = placed.withColumn("geom", F.coalesce("_part", "geom")).drop("_part")
+        return self._refine(placed, reach, "geom")
+
+    def _refine(self, placed: DataFrame, reach: float, geom: str) -> DataFrame:
+        size, placed = self.size, placed.withColumn("_slices", F.lit(1).cast("long"))
         for crowded in self.crowded:
             size //= SPLIT
             smaller = cells.covering(geom, size, reach, inside=F.col("_cell"))
@@ -76,18 +93,36 @@ class Grid:
         return placed
 
 
-def _crowded_cells(placed: DataFrame, size: int) -> DataFrame:
-    """The cells over capacity: whether to ``_split`` each, or else its slices as a ``_pile``."""
-    capacity = settings.CELL_CAPACITY.of(placed)
-    can_split = f"{size % SPLIT} = 0 AND extent <= {size // SPLIT}"
+def is_bulky(layer: DataFrame, geom: str, size: int) -> Column:
+    """Whether a shape is too heavy to be copied into all the cells of its box."""
+    limit, n_bytes = settings.COPIED_BYTES.of(layer), F.length(geom)
+    # The first test spares decoding shapes that are hardly heavier than a reference to them.
+    return (n_bytes > limit // 1024) & (n_bytes * (_extent(geom, 0.0) / size + 1) ** 2 > limit)
+
+
+def _extent(geom: str, reach: float) -> Column:
+    box = geo.bbox(geom)
+    return F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"]) + 2 * reach
+
+
+def _notable_cells(placed: DataFrame, geom: str, size: int) -> DataFrame:
+    """The cells to ``_split``, those to slice as a ``_pile``, and those with a ``bulky`` shape."""
+    capacity, load = settings.CELL_CAPACITY.of(placed), F.col("load")
+    bytes_here = F.length(geom) / (F.col("extent") / size + 1)
+    split = (load > capacity) & (F.col("extent") <= size // SPLIT) & F.lit(size % SPLIT == 0)
     return (
         placed.groupBy("_cell")
-        .agg(F.expr("count(*) AS load"), F.expr(f"avg(least(extent, {size})) AS extent"))
-        .filter(f"load > {capacity}")
-        .selectExpr(
+        .agg(
+            F.sum(F.ceil(bytes_here / BYTES_PER_SHAPE)).alias("load"),
+            F.avg(F.least("extent", F.lit(size))).alias("extent"),
+            F.max("bulky").alias("bulky"),
+        )
+        .where((load > capacity) | F.col("bulky"))
+        .select(
             "_cell",
-            f"{can_split} AS _split",
-            f"IF({can_split}, NULL, ceil(load / {capacity})) AS _pile",
+            split.alias("_split"),
+            F.when((load > capacity) & ~split, F.ceil(load / capacity)).alias("_pile"),
+            "bulky",
         )
     )
 
@@ -99,4 +134,4 @@ def own_slice(layer: DataFrame) -> Column:
 
 def every_slice() -> Column:
     """Repeat a placed row for each slice of its cell."""
-    return F.expr("explode(sequence(0L, _slices - 1))")
+    return F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))

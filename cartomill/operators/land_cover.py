@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
@@ -91,7 +91,7 @@ def generalize_areas(layer: DataFrame, recipe: AreaRecipe = LAND_COVER) -> Gener
 
     outline = geo.sieve("geom", recipe.min_ring_area)
     if recipe.tolerance > 0:
-        outline = geo.simplify_by_distance(outline, recipe.tolerance)
+        outline = geo.simplify_by_distance(geo.steady(outline), recipe.tolerance)
     polygons = (
         filter_area(explode_parts(smoothed), recipe.min_area)
         .select("cluster_id", once(outline).alias("geom"))
@@ -113,18 +113,12 @@ def _smooth_by_tile(grown: DataFrame, recipe: AreaRecipe) -> DataFrame:
     """
     corner_reach = geo.MITRE_LIMIT if recipe.corners == "mitre" else 1.0
     halo = 1.1 * corner_reach * sum(map(abs, recipe.steps)) + 1
-    tile = F.col("tile")
-
-    def cut(shape: geo.Shape, margin: float) -> Column:
-        return geo.polygonal(geo.intersection(shape, cells.outline(tile, margin)))
-
-    tiles = F.explode(cells.covering("geom", settings.TILE_SIZE.of(grown), halo))
-    surroundings = materialize(
-        grown.withColumn("tile", tiles).withColumn("geom", cut("geom", halo))
-    )
+    tiles = cells.tiles("geom", settings.TILE_SIZE.of(grown), halo)
+    surroundings = materialize(grown.select("cluster_id", F.inline(tiles).alias("tile", "geom")))
+    smoothed = geo.offset("geom", recipe.steps, recipe.corners)
+    own_share = geo.intersection(smoothed, cells.outline(F.col("tile"), _TILE_OVERLAP))
     pieces = dissolve(surroundings, ["cluster_id", "tile"]).select(
-        "cluster_id",
-        cut(geo.offset("geom", recipe.steps, recipe.corners), _TILE_OVERLAP).alias("geom"),
+        "cluster_id", geo.polygonal(own_share).alias("geom")
     )
     numbered = number_rows(explode_parts(pieces).drop("part"))
     return merge_adjacent(numbered, label="polygon", within=["cluster_id"]).drop("polygon")

@@ -19,11 +19,14 @@ from cartomill.execution import (
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, srid_of
-from cartomill.operators.grid import Grid, every_slice, own_slice
+from cartomill.operators.grid import Grid, every_slice, is_bulky, own_slice
 
 # Boxes may be this much farther apart than asked, in metres; the exact test has the last word.
 _BOX_SLACK = 1e-6
 
+# The bulky shapes of a layer are broadcast if together they take no more than this.
+_BROADCAST_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class SpatialIndex:
@@ -31,6 +34,7 @@ class SpatialIndex:
 
     Both sides of a join key are bounded by the cell capacity: the grid splits or slices cells
     that are crowded with indexed shapes, and a cell crowded with probes is salted into lanes.
+    Bulky shapes enter their cells as a box and a digest, and are fetched for the pairs found.
     """
 
     entries: DataFrame
@@ -38,17 +42,15 @@ class SpatialIndex:
     distance: float
     geom: str
     columns: tuple[str, ...]
+    bulky: DataFrame | None
 
     @classmethod
     def build(cls, layer: DataFrame, geom: str, distance: float = 0.0) -> SpatialIndex:
         """Index the column ``geom`` for finding shapes at most ``distance`` away."""
         grid = Grid.fit(layer, settings.JOIN_CELL_SIZE.of(layer), distance, geom)
-        entries = (
-            grid.place(_with_box(layer, geom, "entry"), distance, geom)
-            .withColumn("_slice", own_slice(layer))
-            .drop("_slices")
-        )
-        return cls(entries, grid, distance, geom, tuple(layer.columns))
+        placed, bulky = _place(grid, layer, geom, "entry", distance, grid.has_bulky)
+        entries = placed.withColumn("_slice", own_slice(layer)).drop("_slices")
+        return cls(entries, grid, distance, geom, tuple(layer.columns), bulky)
 
     def stored(self) -> SpatialIndex:
         """The same index with its entries materialized, for joining many times."""
@@ -83,15 +85,22 @@ class SpatialIndex:
         common_srid(srid_of(probes, geom), srid_of(self.entries, self.geom))
         if shared := set(probes.columns) & set(self.columns):
             raise ValueError(f"Both sides of the join have the columns {sorted(shared)}")
-        placed = self.grid.place(_with_box(probes, geom, "probe"), geom=geom)
+        placed, bulky = _place(self.grid, probes, geom, "probe")
         entries, key = self.entries, ["_cell", "_slice"]
 
         if n_probes is None or n_probes > settings.CELL_CAPACITY.of(probes):
+            marked = probes.select(geom, is_bulky(probes, geom, self.grid.size).alias("_bulky"))
             probed, found = materialize_with(
-                _lanes_needed(self.grid.place(probes, geom=geom), "_cell"),
+                _lanes_needed(
+                    self.grid.place(marked, geom=geom), "_cell", F.max("_bulky").alias("_bulky")
+                ),
                 cells=F.count("*"),
-                crowded=F.expr("count_if(_lanes > 1)"),
+                crowded=F.count_if(F.col("_lanes") > 1),
+                bulky=F.max("_bulky"),
             )
+            probed = probed.drop("_bulky")
+            if found["bulky"]:
+                placed, bulky = _place(self.grid, probes, geom, "probe", has_bulky=True)
             if found["cells"] <= settings.BROADCAST_ROWS.of(probes):
                 entries = entries.join(F.broadcast(probed), "_cell", "left_semi")
             if found["crowded"] > 0:
@@ -108,20 +117,54 @@ class SpatialIndex:
         placed = placed.withColumn("_slice", every_slice())
         # Size estimates overlook the rows that explode adds, so neither side may be broadcast.
         entries = entries.withColumnsRenamed({c: f"_entry{c}" for c in key}).hint("merge")
-        if first_match is None:
-            return placed.join(entries, may_meet)
-        return placed.join(entries, may_meet & first_match, "left_semi")
+        if first_match is not None and bulky is None and self.bulky is None:
+            return placed.join(entries, may_meet & first_match, "left_semi")
+        pairs = _fetch(placed.join(entries, may_meet), geom, "probe", bulky)
+        pairs = _fetch(pairs, self.geom, "entry", self.bulky)
+        return pairs if first_match is None else pairs.where(first_match)
 
 
-def _with_box(layer: DataFrame, geom: str, side: str) -> DataFrame:
+def _place(
+    grid: Grid, layer: DataFrame, geom: str, side: str, reach: float = 0.0, has_bulky: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """A layer's rows in their cells, with their boxes, and the bulky shapes left out of them."""
     edges = (f"_{side}_{edge}" for edge in ("xmin", "ymin", "xmax", "ymax"))
-    return layer.select("*", F.inline(F.array(geo.bbox(geom))).alias(*edges))
+    boxed = layer.select("*", F.inline(F.array(geo.bbox(geom))).alias(*edges))
+    if not has_bulky:
+        return grid.place(boxed, reach, geom), None
+
+    heavy, digest = is_bulky(layer, geom, grid.size), f"_{side}_digest"
+    bulky, found = materialize_with(
+        layer.where(heavy)
+        .select(geo.digest(geom).alias(digest), F.col(geom).alias("_whole"))
+        .dropDuplicates([digest]),
+        n_bytes=F.sum(F.length("_whole")),
+    )
+    placed = grid.place(boxed.withColumn(digest, once(F.when(heavy, geo.digest(geom)))), reach, geom)
+    light = F.when(F.isnull(digest), F.col(geom))
+    placed = placed.withColumn(geom, light).withMetadata(geom, layer.schema[geom].metadata)
+    return placed, F.broadcast(bulky) if found["n_bytes"] <= _BROADCAST_BYTES else bulky
+
+
+def _fetch(pairs: DataFrame, geom: str, side: str, bulky: DataFrame | None) -> DataFrame:
+    """Give pairs their bulky shapes back. The others join on a key that spreads them evenly."""
+    if bulky is None:
+        return pairs
+    digest = f"_{side}_digest"
+    spread = F.xxhash64("_cell", geom).cast("string").cast("binary")
+    return (
+        pairs.withColumn(digest, F.coalesce(digest, spread))
+        .join(bulky, digest, "left")
+        .withColumn(geom, F.coalesce(geom, "_whole"))
+        .withMetadata(geom, pairs.schema[geom].metadata)
+        .drop("_whole")
+    )
 
 
-def _lanes_needed(rows: DataFrame, key: str) -> DataFrame:
+def _lanes_needed(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """For each key, over how many ``_lanes`` its rows must be spread to fit the cell capacity."""
     capacity = settings.CELL_CAPACITY.of(rows)
-    return rows.groupBy(key).agg(F.ceil(F.count("*") / capacity).alias("_lanes"))
+    return rows.groupBy(key).agg(F.ceil(F.count("*") / capacity).alias("_lanes"), *totals)
 
 
 def _in_lanes(

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import once
 from cartomill.functions import cells
-from cartomill.functions import geometry as geo
 from cartomill.layer import srid_of
 from cartomill.sources.ewkt import as_ewkt
 from cartomill.sources.store import Store
@@ -23,17 +21,12 @@ def export_sheets(areas: DataFrame, store: Store, size: int = SHEET_SIZE) -> Dat
     ``areas`` holds usable shapes and a column ``layer``. Mere contact with a sheet gives no piece.
     """
     attributes = [column for column in areas.columns if column != "geom"]
-    piece = geo.polygonal(geo.intersection("geom", cells.outline(F.col("sheet"))))
-    pieces = (
-        areas.withColumn("sheet", F.explode(cells.covering("geom", size)))
-        .withColumn("piece", once(piece))
-        .filter("piece IS NOT NULL")
-        .select(
-            *attributes,
-            F.expr("int(sheet.x) AS sheet_x"),
-            F.expr("int(sheet.y) AS sheet_y"),
-            as_ewkt("piece", srid_of(areas)).alias("ewkt"),
-        )
+    cut = areas.select(*attributes, F.inline(cells.tiles("geom", size)).alias("sheet", "piece"))
+    pieces = cut.select(
+        *attributes,
+        F.col("sheet.x").cast("int").alias("sheet_x"),
+        F.col("sheet.y").cast("int").alias("sheet_y"),
+        as_ewkt("piece", srid_of(areas)).alias("ewkt"),
     )
     # Rebalancing gives each folder few files, and still splits a city's sheet among tasks.
     return store.export("sheets", pieces.hint("rebalance", *_FOLDERS), _FOLDERS)

@@ -30,7 +30,11 @@ CLUSTER_CELL_SIZE = Setting("spark.cartomill.clusterCellSize", 1024)
 # A cell with more shapes than this is split, or sliced if its shapes lie on top of each other.
 CELL_CAPACITY = Setting("spark.cartomill.cellCapacity", 2_500)
 
-# One task unites at most this many shapes; larger groups are united in several levels.
+# A shape whose copies in all its cells would take more bytes than this is not copied whole.
+COPIED_BYTES = Setting("spark.cartomill.copiedBytes", 1 << 20)
+
+# One task unites at most this many shapes or bytes; larger groups are united in several levels.
+UNION_BYTES = Setting("spark.cartomill.unionBytes", 32 << 20)
 UNION_FAN_IN = Setting("spark.cartomill.unionFanIn", 2_500, minimum=4)
 
 # A graph is contracted by joins until it has at most this many edges.
@@ -46,5 +50,5 @@ BROADCAST_ROWS = Setting("spark.cartomill.broadcastRows", 500_000, minimum=0)
 # Extract files are read in ranges of about this many bytes.
 EXTRACT_SPLIT_BYTES = Setting("spark.cartomill.extractSplitBytes", 8 << 20)
 
-# A stored table is rewritten whole once it has gathered this many change sets.
+# So many change sets of a stored table are folded into one, or into the table if they are large.
 MAX_CHANGE_SETS = Setting("spark.cartomill.maxChangeSets", 16)

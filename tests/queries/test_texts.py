@@ -64,6 +64,9 @@ def variants_of(data, query):
     for (key, name), row in data.result(query, "shape_id", "variant").items():
         variants[key][name] = shape = Shape.read(row.geom)
         assert (row.area, row.n_points) == approx((shape.area, len(shape.points)))
+    for (key, _), row in data.result(query, "shape_id", "variant").items():
+        source = variants[key]["original"]
+        assert (row.source_area, row.source_points) == approx((source.area, len(source.points)))
     assert {len(shapes) for shapes in variants.values()} == {9}
     return variants
 

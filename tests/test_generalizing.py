@@ -1,3 +1,4 @@
+import math
 from dataclasses import replace
 
 import pytest
@@ -7,9 +8,15 @@ from cartomill import settings
 from cartomill.operators import parts
 from cartomill.operators.buildings import simplify_blocks
 from cartomill.operators.land_cover import BUILT_UP, LAND_COVER, generalize_areas
-from cartomill.operators.simplify import tolerance_for_budget
+from cartomill.operators.simplify import (
+    building_variants,
+    land_cover_variants,
+    tolerance_for_budget,
+    variants,
+)
 from cartomill.operators.validation import drop_empty
 from cartomill.plans.generalize import sample_for_review
+from cartomill.sources.tables import read_usable
 from tests import planar
 from tests.planar import Shape, corners, line, polygon, rectangle
 from tests.samples import EAST, NORTH
@@ -74,6 +81,16 @@ def test_tiles_give_the_same_outline_as_the_whole(layer, configure, recipe):
         assert tiled[key].area == approx(shape.area, rel=1e-3)
 
 
+def test_tiles_do_not_change_the_simplified_forests(spark, data, configure):
+    (forests,) = read_usable(spark, data.folder, "forest")
+    whole = generalized(forests, LAND_COVER)
+    configure({settings.UNTILED_CLUSTER_BYTES: 1, settings.TILE_SIZE: 512})
+    tiled = generalized(forests, LAND_COVER)
+    assert {key: sorted(shape.paths) for key, shape in tiled.items()} == {
+        key: sorted(shape.paths) for key, shape in whole.items()
+    }
+
+
 NOTCHED = polygon([(0, 0), (30, 0), (30, 20), (17, 20), (17, 12), (13, 12), (13, 20), (0, 20)])
 WITH_CORRIDOR = polygon(
     [
@@ -93,6 +110,31 @@ WITH_CORRIDOR = polygon(
 )
 
 
+def test_offset_variants_have_their_hand_computed_areas(layer):
+    # A block of 60 by 40 m with a notch of 4 by 8 m in one side and a spur of 2 by 10 m on the other.
+    spur, notch = [(29, 0), (29, -10), (31, -10), (31, 0)], [(32, 40), (32, 32), (28, 32), (28, 40)]
+    block = layer({1: polygon([(0, 0), *spur, (60, 0), (60, 40), *notch, (0, 40)])})
+
+    def areas(recipes):
+        return {row.variant: Shape.read(row.geom).area for row in variants(block, recipes).collect()}
+
+    mitred = {"shrink": 54 * 34 - 10 * 8, "open": 2368, "open_grow": 66 * 46}
+    mitred |= {"original": 2388, "open_close": 2400, "recipe": 2400}
+    found = areas(building_variants())
+    assert {name: found[name] for name in mitred} == approx(mitred)
+
+    # Rounding takes a corner's tip. A disc of 5 m bulges into the spur, and sinks between the
+    # rounded lips of the notch, whose centres are 14 m apart.
+    corner = 25 - 25 * math.pi / 4
+    bulge = 25 * math.asin(1 / 5) - math.sqrt(24)
+    dent = 14 * 5 - 7 * math.sqrt(51)
+    rounded = areas(land_cover_variants())
+    assert rounded["open"] == approx(2368 - 6 * corner + bulge, abs=1.5)
+    assert rounded["open_close"] == approx(2400 - 4 * corner - dent, abs=2)
+    first = variants(block, land_cover_variants()).first()
+    assert (first.source_area, first.source_points) == (2388, 13)
+
+
 @pytest.mark.parametrize("angle", [0, 37])
 def test_block_outcomes(layer, angle):
     cases = [
