@@ -30,7 +30,8 @@ class Elements(NamedTuple):
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Elements:
         """The current elements in a table of all types and versions."""
-        return cls(*(latest_versions(of_type(rows, kind)) for kind in ELEMENT_TYPES))
+        nodes, ways, relations = (of_type(rows, kind) for kind in ELEMENT_TYPES)
+        return cls(latest_nodes(nodes), latest_versions(ways), latest_versions(relations))
 
 
 def of_type(rows: DataFrame, element_type: str, *extra: str) -> DataFrame:
@@ -43,7 +44,21 @@ def of_type(rows: DataFrame, element_type: str, *extra: str) -> DataFrame:
 def latest_versions(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Each element's highest version. Partial aggregation absorbs elements with many rows."""
     others = (column for column in rows.columns if column not in key)
-    return rows.groupBy(*key).agg(*(F.expr(f"max_by({c}, version) AS {c}") for c in others))
+    return rows.groupBy(*key).agg(*(F.max_by(name, "version").alias(name) for name in others))
+
+
+def latest_nodes(rows: DataFrame) -> DataFrame:
+    """Like ``latest_versions``, for nodes, of which most have no tags.
+
+    Versions and positions are settled by a narrow hash aggregate, and only tagged rows shuffle
+    their tags. Spark leaves that side out altogether where the tags are not read.
+    """
+    positions = latest_versions(rows.select("id", "version", "lon", "lat"))
+    tagged = latest_versions(rows.where(F.size("tags") > 0).select("id", "version", "tags"))
+    tags = F.when(F.col("tagged_version") == F.col("version"), F.col("tags"))
+    return positions.join(tagged.toDF("id", "tagged_version", "tags"), "id", "left").select(
+        *positions.columns, tags.otherwise(F.create_map()).alias("tags")
+    )
 
 
 def is_closed() -> Column:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize, once, side_by_side, union_all
+from cartomill.execution import for_each, materialize, once, side_by_side, union_all
 from cartomill.functions import geometry as geo
 from cartomill.functions.projection import project_to_utm
 from cartomill.operators.elements import (
@@ -53,9 +53,11 @@ def import_layers(
     side_by_side(store.spark, partial(store_rejects, features, store, labels), *layers)
 
 
-def import_extracts(folder: str, store: Store, srid: int = MAP_SRID) -> None:
+def import_extracts(
+    folder: str, store: Store, srid: int = MAP_SRID, labels: Mapping | None = None
+) -> None:
     """Import a folder of PBF and XML files as one data set."""
-    import_layers(Elements.from_rows(scan_extracts(folder, store)), store, srid)
+    import_layers(Elements.from_rows(scan_extracts(folder, store)), store, srid, labels=labels)
 
 
 def scan_extracts(folder: str, store: Store) -> DataFrame:
@@ -111,28 +113,32 @@ def derive_features(
 
     Tags are tested first, and all layers share one join of ways with nodes.
     """
-    nodes = _with_layers(elements.nodes, "node", rules, only).filter("size(layers) > 0")
+    kinds = {rule.kind for rule in rules}
+    nodes = elements.nodes
     ways = _with_layers(elements.ways, "way", rules, only)
     relations = _with_layers(multipolygons(elements.relations), "relation", rules, only)
-    relations = relations.filter("size(layers) > 0")
-    kinds = {rule.kind for rule in rules}
+    relations = relations.where(F.size("layers") > 0)
+    if {"point", "area"} <= kinds:
+        # Both are read twice below, and should be deduplicated only once.
+        nodes, relations = for_each(nodes.sparkSession, materialize, [nodes, relations])
 
     features = []
     if "point" in kinds:
-        points = project_to_utm(nodes, srid).withColumn("geom", geo.point("x", "y"))
+        points = _with_layers(nodes, "node", rules, only).where(F.size("layers") > 0)
+        points = project_to_utm(points, srid).withColumn("geom", geo.point("x", "y"))
         features.append(_per_layer(points, "node", _shape_or("no_position")))
     if "area" in kinds:
         members = relations.select(F.explode(member_ways()).alias("id")).distinct()
         needed = ways.join(members.withColumn("is_member", F.lit(True)), "id", "left")
         needed = needed.filter("is_member OR size(layers) > 0")
-        lines = materialize(way_lines(needed, elements.nodes, srid))
+        lines = materialize(way_lines(needed, nodes, srid))
         areas = relation_areas(relations, lines)
         features += [
             _way_features(lines, rules),
             _per_layer(areas, "relation", F.struct("geom", "reason")),
         ]
     elif "line" in kinds:
-        lines = way_lines(ways.filter("size(layers) > 0"), elements.nodes, srid)
+        lines = way_lines(ways.where(F.size("layers") > 0), nodes, srid)
         features.append(_way_features(lines, rules))
     return union_all(features)
 

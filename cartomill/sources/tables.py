@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartomill.execution import for_each, materialize, union_all
 from cartomill.files import Files
 from cartomill.layer import common_srid, srid_of, with_srid
-from cartomill.operators.elements import Elements, latest_versions
+from cartomill.operators.elements import Elements, latest_nodes, latest_versions
 from cartomill.operators.validation import usable
 from cartomill.session import prepare
 
@@ -113,8 +113,10 @@ def read_layers(spark: SparkSession, folder: str, names: tuple[str, ...]) -> Dat
 
 def read_elements(spark: SparkSession, folder: str) -> Elements:
     """The current version of every node, way and relation."""
-    tables = (read_table(spark, folder, name).drop("edited_at", "uid") for name in ELEMENT_TABLES)
-    return Elements(*map(latest_versions, tables))
+    nodes, ways, relations = (
+        read_table(spark, folder, name).drop("edited_at", "uid") for name in ELEMENT_TABLES
+    )
+    return Elements(latest_nodes(nodes), latest_versions(ways), latest_versions(relations))
 
 
 def table_fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:

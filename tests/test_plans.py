@@ -3,9 +3,10 @@
 import pytest
 
 from cartomill.operators.buildings import simplify_blocks
-from cartomill.operators.elements import latest_versions, way_lines
+from cartomill.operators.elements import latest_nodes, latest_versions, way_lines
 from cartomill.operators.layout import MapWindow, in_window
 from cartomill.queries import imports, neighbours, shapes
+from cartomill.sources.tables import read_elements
 from tests.planar import rectangle
 
 
@@ -44,6 +45,19 @@ def test_projecting_nodes_reads_no_tags(spark, data, plan_of):
     assert "ReadSchema: struct<id:bigint,lon:double,lat:double,version:int>" in plan
 
 
+def test_only_tagged_nodes_shuffle_their_tags(spark, data, plan_of):
+    plan = plan_of(read_elements(spark, data.folder).nodes).splitlines()
+    scans = [line for line in plan if "FileScan" in line]
+    assert ["tags:map" in line for line in scans] == [False, True]
+    assert "size(tags" in scans[1]
+
+
+def test_a_node_that_lost_its_tags_keeps_none(table):
+    versions = [(1, 1, 15.0, 51.0, {"addr:street": "Made-up Lane"}), (1, 2, 15.0, 52.0, {})]
+    nodes = table("id bigint, version int, lon double, lat double, tags map<string,string>", versions)
+    assert latest_nodes(nodes).collect() == versions[1:]
+
+
 def test_the_partition_of_a_node_in_every_way_is_split(spark, configure, plan_of):
     configure(
         {
