@@ -52,6 +52,13 @@ class Files:
         finally:
             stream.close()
 
+    def move(self, path: str, folder: str) -> None:
+        """Move a file or folder into another folder, keeping its name and all its content."""
+        system, location = self._locate(path)
+        self.make_folder(folder)
+        if not system.rename(location, self._path(self._path(folder), location.getName())):
+            raise OSError(f"Could not move {path} to {folder}")
+
     def publish(self, path: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all. False if the path is already taken."""
         system, location = self._locate(path)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
 from cartomill.execution import key_table, materialize
 from cartomill.functions import cells
+from cartomill.functions import geometry as geo
 from cartomill.operators.cluster import cluster
 from cartomill.operators.dissolve import dissolve
+from cartomill.operators.layout import MapWindow
 from cartomill.operators.spatial_join import spatial_join
 from cartomill.sources.store import FID, Store
 
 _BLOCK_KEY = ("block_id",)
 
+_REGION_SIZE = 20_000
+_MAX_WINDOWS = 64
+
 
 def members_of(name: str) -> str:
     """The table that holds the buildings of the blocks in the table ``name``."""
@@ -56,14 +64,31 @@ def update_blocks(
 def _members_of_affected_blocks(
     members: DataFrame, newcomers: DataFrame, changed: DataFrame
 ) -> DataFrame:
-    members = members.select("fid", "geom", "block_id")
+    """Shapes are read only near the batch; of distant members, just their ids and boxes."""
+    boxes = newcomers.select(geo.bbox("geom").alias("bbox"))
     # Contact is tested on the members, whose coordinates are exact, and not on their union.
-    near = materialize(_in_cells_of(members.drop("fid"), newcomers).distinct())
-    shapes = newcomers.selectExpr("geom AS newcomer").distinct()
-    touched = spatial_join(shapes, near, ("newcomer", "geom")).select("block_id")
-    left = members.join(changed, "fid", "left_semi").select("block_id")
-    affected = key_table(touched.union(left).distinct())
-    return members.join(affected, "block_id", "left_semi")
+    near = _in_cells_of(members.where(_near(boxes)).select("geom", "block_id"), newcomers)
+    shapes = newcomers.select(F.col("geom").alias("newcomer")).distinct()
+    touched = spatial_join(shapes, materialize(near.distinct()), ("newcomer", "geom"))
+    left = members.join(key_table(changed), "fid", "left_semi").select("block_id")
+    affected = key_table(touched.select("block_id").union(left).distinct())
+    in_affected = members.join(affected, "block_id", "left_semi")
+    return in_affected.where(_near(in_affected)).select("fid", "geom", "block_id")
+
+
+def _near(boxes: DataFrame) -> Column:
+    """A test of ``bbox`` that scans can skip by, and that all boxes meeting one of these pass.
+
+    It has one window per region of the map; for boxes in very many regions it passes everything.
+    """
+    windows = (
+        boxes.groupBy(*(F.floor(F.col(f"bbox.{edge}") / _REGION_SIZE) for edge in ("xmin", "ymin")))
+        .agg(F.min("bbox.xmin"), F.min("bbox.ymin"), F.max("bbox.xmax"), F.max("bbox.ymax"))
+        .take(_MAX_WINDOWS + 1)
+    )
+    if len(windows) > _MAX_WINDOWS:
+        return F.lit(True)
+    return reduce(or_, (MapWindow(*row[2:]).meets() for row in windows), F.lit(False))
 
 
 def _in_cells_of(layer: DataFrame, others: DataFrame) -> DataFrame:

@@ -118,10 +118,18 @@ class Store:
         return self._rows_of(name, self._commit(name, commit))
 
     def export(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
-        """Replace a table of JSON text lines, with one folder per value of the given columns."""
+        """Replace a table of JSON text lines, with one folder per value of the given columns.
+
+        Other tools read an export without its commits. So the export before it is archived under
+        ``_earlier/<name>``, where it stays whole, and the table's folder holds each row once.
+        """
+        earlier = self.commit_of(name)
         folder = self._write(name, "rows", rows, format="json", partitionBy=list(folders))
         commit = Commit(self._next_version(name), rows.schema.jsonValue(), [], folder, "json")
-        return self._rows_of(name, self._commit(name, commit))
+        self._commit(name, commit)
+        if earlier is not None:
+            self._files.move(f"{self.folder}/{name}/{earlier.rows}", f"{self.folder}/_earlier/{name}")
+        return self._rows_of(name, commit)
 
     def merge(
         self,
@@ -134,7 +142,8 @@ class Store:
     ) -> None:
         """Insert or update ``upserts`` and remove the keys in ``deletes``, which must be others.
 
-        Only the changes are written; untouched rows stay as stored. A missing table is created.
+        Only the changes are written; untouched rows stay as stored until the changes amount to a
+        quarter of them. A missing table is created.
         """
         current = self.commit_of(name)
         if current is None:
@@ -152,7 +161,7 @@ class Store:
         if len(commit.changes) < settings.MAX_CHANGE_SETS.of(upserts):
             self._commit(name, commit)
         else:
-            self.replace(name, self._rows_of(name, commit), key, labels=labels)
+            self._compact(name, commit)
 
     def remove_superseded(self) -> None:
         """Remove the folders that this store wrote and that no table uses any longer.
@@ -167,6 +176,19 @@ class Store:
                 folder.remove()
                 self._written.remove((name, folder))
 
+    def _compact(self, name: str, commit: Commit) -> None:
+        stored, *changed = (
+            self._files.size(f"{self.folder}/{name}/{folder}")
+            for folder in (commit.rows, *commit.changes)
+        )
+        if 4 * sum(changed) < stored:
+            latest = self._latest_changes(name, commit).orderBy(commit.key)
+            self._commit(name, replace(commit, changes=[self._write(name, "changes", latest)]))
+        else:
+            rows = self._rows_of(name, commit)
+            rows = rows if is_layer(rows) else rows.orderBy(commit.key)
+            self.replace(name, rows, commit.key, labels=commit.labels)
+
     def _write(
         self, name: str, kind: str, rows: DataFrame, key: Sequence[str] = (), **options
     ) -> str:
@@ -185,13 +207,20 @@ class Store:
         rows = self.spark.read.load(f"{table}/{commit.rows}", commit.file_format, schema)
         if not commit.changes:
             return rows
-        marked = StructType(list(schema)).add("_present", "boolean").add("_version", "integer")
-        changes = self.spark.read.schema(marked).parquet(*(f"{table}/{c}" for c in commit.changes))
-        newest = F.max("_version").over(Window.partitionBy(*commit.key))
-        latest = changes.withColumn("_newest", newest).filter("_present AND _version = _newest")
-        untouched = rows.join(changes, commit.key, "left_anti")
+        untouched = rows.join(self._changes(name, commit), commit.key, "left_anti")
+        latest = self._latest_changes(name, commit).where(F.col("_present"))
         return untouched.select(*schema.names).union(latest.select(*schema.names))
 
+    def _changes(self, name: str, commit: Commit) -> DataFrame:
+        marked = StructType.fromJson(commit.schema).add("_present", "boolean").add("_version", "integer")
+        folders = (f"{self.folder}/{name}/{folder}" for folder in commit.changes)
+        return self.spark.read.schema(marked).parquet(*folders)
+
+    def _latest_changes(self, name: str, commit: Commit) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*commit.key))
+        changes = self._changes(name, commit).withColumn("_newest", newest)
+        return changes.where(F.col("_version") == F.col("_newest")).drop("_newest")
+
     def _next_version(self, name: str) -> int:
         current = self.commit_of(name)
         return current.version + 1 if current else 1

@@ -75,6 +75,19 @@ def test_merges_insert_update_delete_and_compact(store, table, configure):
     assert (commit.version, len(commit.changes)) == (6, 1)
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(store, table, configure):
+    configure({settings.MAX_CHANGE_SETS: 2})
+    expected = {fid: str(fid**3) for fid in range(9000)}
+    store.replace("notes", table(SCHEMA, expected.items()), FID)
+    stored = store.commit_of("notes").rows
+    for fid in (1, 2, 3):
+        store.merge("notes", table(SCHEMA, [(0, str(fid))]), FID, table("fid bigint", [(fid,)]))
+        del expected[fid]
+    commit = store.commit_of("notes")
+    assert (commit.rows, len(commit.changes)) == (stored, 1)
+    assert content(store) == sorted((expected | {0: "3"}).items())
+
+
 def test_a_layer_keeps_its_srid_and_takes_no_other(store, layer):
     store.replace("posts", layer({1: point(0, 0)}, srid=32638), FID)
     store.merge("posts", layer({2: point(1, 1)}, srid=32638), FID)
@@ -111,7 +124,10 @@ def test_a_window_read_opens_only_nearby_chunks(store, layer):
 def test_a_second_export_replaces_the_first(store, layer):
     for shape in (rectangle(500, 500, 9, 9), rectangle(-5, 90, 10, 10)):
         areas = layer({1: shape}).selectExpr("*", "'forest' AS layer", "'' AS name")
-        exported = export_sheets(areas, store, size=100)
+        exported = export_sheets(areas, Store(store.spark, store.folder), size=100)
+    plain = store.spark.read.option("recursiveFileLookup", True)
+    assert plain.text(f"{store.folder}/sheets").count() == 2
+    assert plain.text(f"{store.folder}/_earlier/sheets").count() == 1
     assert sorted((row.sheet_x, row.sheet_y, row.name) for row in exported.collect()) == [
         (-1, 0, ""),
         (0, 0, ""),
