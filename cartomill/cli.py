@@ -11,13 +11,23 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cartomill.execution import temporary_steps
+from cartomill.files import Files
 from cartomill.functions.jvm import build_jar
 from cartomill.layer import with_srid
 from cartomill.operators.buildings import HOUSES
 from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES
 from cartomill.operators.land_cover import BUILT_UP, LAND_COVER
 from cartomill.operators.validation import usable
-from cartomill.plans import displace, generalize, intake, map_build, osm_import, refresh, sheets
+from cartomill.plans import (
+    displace,
+    generalize,
+    intake,
+    map_build,
+    osm_import,
+    refresh,
+    sheets,
+    traffic,
+)
 from cartomill.sources import tables
 from cartomill.sources.ewkt import AREA_TYPES
 from cartomill.sources.store import Store
@@ -70,9 +80,19 @@ def _import_files(options: Namespace, store: Store) -> None:
 
 @_job("build-map", srid=MAP_SRID, scale=1.0)
 def _build_map(options: Namespace, store: Store) -> None:
-    """Import, then generalize forests and buildings. Run it again to resume."""
+    """Import element tables or extract files, then generalize forests and buildings. Resumable."""
     recipes = LAND_COVER.scaled(options.scale), HOUSES.scaled(options.scale)
-    map_build.build_map(options.source, store, options.srid, *recipes)
+    if Files(store.spark).exists(tables.table_path(options.source, "osm_nodes")):
+        map_build.build_map(options.source, store, options.srid, *recipes)
+    else:
+        map_build.build_map_from_extracts(options.source, store, options.srid, *recipes)
+
+
+@_job("traffic", tolerance=traffic.TOLERANCE)
+def _traffic(options: Namespace, store: Store) -> None:
+    """Join and simplify the roads and railways that an import has stored in the source folder."""
+    lines = Store(store.spark, options.source).read("traffic")
+    traffic.build_traffic(lines, store, options.tolerance)
 
 
 @_job("land-cover", LAND_COVER, layer="forest", srid=MAP_SRID)
@@ -150,22 +170,21 @@ def _follow_addresses(options: Namespace, store: Store) -> None:
     edits.follow_addresses(changes, nodes, store, options.srid, trigger).awaitTermination()
 
 
-@_job("follow-tiles", srid=MAP_SRID, tile_size=1000, disorder="", **_STREAM_OPTIONS)
+@_job("follow-tiles", srid=MAP_SRID, tile_size=1000, **_STREAM_OPTIONS)
 def _follow_tiles(options: Namespace, store: Store) -> None:
     """Count edits per day and map tile while their files arrive."""
     changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
     nodes = tables.read_table(store.spark, options.source, "osm_nodes")
     edits.follow_dirty_tiles(
-        changes, nodes, store, options.srid, options.tile_size, trigger, options.disorder
+        changes, nodes, store, options.srid, options.tile_size, trigger
     ).awaitTermination()
 
 
-@_job("follow-sessions", disorder="", **_STREAM_OPTIONS)
+@_job("follow-sessions", **_STREAM_OPTIONS)
 def _follow_sessions(options: Namespace, store: Store) -> None:
     """Group edits into work sessions while their files arrive."""
     changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
-    stream = edits.follow_sessions(changes, store, trigger=trigger, disorder=options.disorder)
-    stream.awaitTermination()
+    edits.follow_sessions(changes, store, trigger=trigger).awaitTermination()
 
 
 @_job("follow-buildings", **_STREAM_OPTIONS)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.sql import functions as F
+
 from cartomill.operators.buildings import HOUSES, BuildingRecipe
 from cartomill.operators.land_cover import LAND_COVER, AreaRecipe
 from cartomill.plans.generalize import (
@@ -20,7 +22,13 @@ from cartomill.plans.generalize import (
     build_land_cover,
 )
 from cartomill.plans.layer_rules import ALL_RULES, RULES
-from cartomill.plans.osm_import import REJECTED_ELEMENTS, import_layers, keyed_by_osm_id
+from cartomill.plans.osm_import import (
+    REJECTED_ELEMENTS,
+    import_extracts,
+    import_layers,
+    keyed_by_osm_id,
+)
+from cartomill.sources.extracts import list_files
 from cartomill.sources.store import Store
 from cartomill.sources.tables import ELEMENT_TABLES, MAP_SRID, read_elements, table_fingerprint
 
@@ -41,6 +49,26 @@ def build_map(
     )
     if not all(store.is_current(name, labels) for name in (*RULES, REJECTED_ELEMENTS)):
         import_layers(read_elements(store.spark, element_folder), store, srid, labels=labels)
+    _generalize(store, forests, buildings)
+
+
+def build_map_from_extracts(
+    extract_folder: str,
+    store: Store,
+    srid: int = MAP_SRID,
+    forests: AreaRecipe = LAND_COVER,
+    buildings: BuildingRecipe = HOUSES,
+) -> None:
+    """Like ``build_map``, from PBF and XML files. They are read again only if one has changed."""
+    files = list_files(store.spark, extract_folder)
+    fingerprint = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    labels = _made_from(*fingerprint, srid, ALL_RULES)
+    if not all(store.is_current(name, labels) for name in (*RULES, REJECTED_ELEMENTS)):
+        import_extracts(extract_folder, store, srid, labels)
+    _generalize(store, forests, buildings)
+
+
+def _generalize(store: Store, forests: AreaRecipe, buildings: BuildingRecipe) -> None:
     _update(store, MAP_FOREST, build_land_cover, recipe=forests)
     _update(store, MAP_BLOCKS, build_blocks)
     _update(store, MAP_BUILDINGS, build_buildings, recipe=buildings)

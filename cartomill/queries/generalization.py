@@ -21,9 +21,12 @@ from cartomill.plans.drill import Stopped, StoppingStore
 from cartomill.plans.generalize import MAP_BLOCKS, MAP_BUILDINGS, MAP_FOREST
 from cartomill.plans.intake import admit
 from cartomill.plans.layer_rules import RULES
-from cartomill.plans.map_build import SOURCES, build_map
+from cartomill.plans.map_build import SOURCES, build_map, build_map_from_extracts
+from cartomill.plans.osm_import import import_layers
+from cartomill.plans.traffic import build_traffic
+from cartomill.queries.imports import saved_as_files
 from cartomill.sources.store import FID, Store
-from cartomill.sources.tables import read_features, read_usable
+from cartomill.sources.tables import read_elements, read_features, read_usable
 
 SCALE_FACTORS = (1, 2, 4)
 
@@ -128,6 +131,32 @@ def map_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the map from raw elements; one row per forest cluster and per building block."""
     store = Store.scratch(spark)
     build_map(data_dir, store)
+    return _map_groups(store)
+
+
+def osm_file_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the map straight from PBF and XML extracts; the rows are those of ``map_build``."""
+    store = Store.scratch(spark)
+    build_map_from_extracts(saved_as_files(read_features(spark, data_dir, "osm_files")), store)
+    return _map_groups(store)
+
+
+def traffic_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import roads and railways, join ways of one class into chains, and simplify those."""
+    store = Store.scratch(spark)
+    import_layers(read_elements(spark, data_dir), store, rules=[RULES["traffic"]])
+    return build_traffic(store.read("traffic"), store).select(
+        "chain_id",
+        "highway",
+        "railway",
+        "n_ways",
+        "source_length",
+        *measured("n_points", "length"),
+        "geom",
+    )
+
+
+def _map_groups(store: Store) -> DataFrame:
     forests = _per_cluster(generalize.stored_land_cover(store, MAP_FOREST)).selectExpr(
         "'forest' AS layer",
         "cluster_id AS group_id",

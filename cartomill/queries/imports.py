@@ -31,7 +31,7 @@ def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all undamaged PBF and XML extracts as one data set into the eight layers."""
     store = Store.scratch(spark)
-    osm_import.import_extracts(_as_folder(read_features(spark, data_dir, "osm_files")), store)
+    osm_import.import_extracts(saved_as_files(read_features(spark, data_dir, "osm_files")), store)
     features = osm_import.stored_features(store)
     return features.select("layer", "osm_id", "version", *measured("length", "area"))
 
@@ -49,7 +49,7 @@ def osm_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts that an import would set aside and why, so that they can be fetched again."""
     files = read_features(spark, data_dir, "osm_files")
-    damaged = read_extracts(spark, _as_folder(files)).damaged.selectExpr(_FILE_ID, "reason")
+    damaged = read_extracts(spark, saved_as_files(files)).damaged.selectExpr(_FILE_ID, "reason")
     return files.join(damaged, "file_id").select("file_id", "file_name", "file_format", "reason")
 
 
@@ -170,7 +170,7 @@ def _import_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return layer.select(*columns, *measured(*measures))
 
 
-def _as_folder(files: DataFrame) -> str:
+def saved_as_files(files: DataFrame) -> str:
     """Save the rows of the extract table as files, each named by its id and format."""
     folder = scratch_folder(files.sparkSession, "extracts")
     save_extracts(files.withColumn("name", F.concat_ws(".", "file_id", "file_format")), folder)
@@ -179,7 +179,7 @@ def _as_folder(files: DataFrame) -> str:
 
 def _scan(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     files = read_features(spark, data_dir, "osm_files").filter(F.col("file_format") == file_format)
-    return osm_import.scan_extracts(_as_folder(files), Store.scratch(spark)).selectExpr(
+    return osm_import.scan_extracts(saved_as_files(files), Store.scratch(spark)).selectExpr(
         _FILE_ID,
         "element_type",
         "id",

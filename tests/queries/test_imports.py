@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from cartomill.queries import imports
+from cartomill.queries import generalization, imports
+from tests import planar
 from tests.plain_import import TYPES, World, way_ids
 from tests.planar import Shape, covered_area
 
@@ -60,6 +61,7 @@ def test_single_layers_copy_their_tags_unchanged(data, query, key):
         points = feature.shape.points
         measures = {"area": feature.area, "length": feature.length, "n_points": len(points)}
         measures |= {"x": points[0][0], "y": points[0][1]}
+        measures |= shells_and_holes(feature.shape) if key == "area_id" else {}
         for column, value in vars(result[osm_id]).items():
             if column in measures:
                 assert value == approx(measures[column], abs=1e-3)
@@ -67,6 +69,23 @@ def test_single_layers_copy_their_tags_unchanged(data, query, key):
                 assert value == feature.tags.get(TAG_OF_COLUMN.get(column, column))
 
 
+def shells_and_holes(outline):
+    """Count rings by how deeply they are nested. Rings that touch can be read in several ways."""
+    groups = planar.components(set(outline.points), outline.paths).values()
+    if sum(map(len, groups)) != len(outline.paths):
+        return {}
+    rings = [
+        planar.Shape(planar.POLYGON, [[ends for ends in outline.paths if ends[0] in corners]])
+        for corners in map(set, groups)
+    ]
+    depths = [
+        sum(planar.inside(ring.points[:1], other)[0] for other in rings if other is not ring)
+        for ring in rings
+    ]
+    n_holes = sum(depth % 2 for depth in depths)
+    return {"n_parts": len(rings) - n_holes, "n_holes": n_holes}
+
+
 def test_nodes_are_projected_to_the_micrometre(data):
     result, positions = data.result(imports.osm_node_projection, "id"), data.world.positions
     assert result.keys() == positions.keys()
@@ -144,3 +163,10 @@ def test_files_of_both_formats_import_as_one_data_set(data):
     result = data.result(imports.osm_file_import, "layer", "osm_id")
     assert_same_features(result, world)
     assert all(row.version == world.features[key].element.version for key, row in result.items())
+
+    groups = data.result(generalization.osm_file_map_build, "layer", "group_id")
+    assert {key: row.n_members for key, row in groups.items()} == {
+        (name, first): len(members)
+        for name, gap in (("forest", 20), ("building", 0))
+        for first, members in planar.clusters(world.shapes(name), gap).items()
+    }
