@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize, materialize_counted, once, union_all
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, keeps_srid, srid_of, with_srid
-from cartomill.operators.cluster import cluster
+from cartomill.operators.cluster import cluster, count_neighbours
 from cartomill.operators.dissolve import dissolve
 from cartomill.operators.numbering import number_rows
-from cartomill.operators.parts import POSITION, assemble_lines, with_position
+from cartomill.operators.parts import (
+    POSITION,
+    assemble_lines,
+    explode_parts,
+    explode_vertices,
+    with_position,
+)
 from cartomill.operators.spatial_join import SpatialIndex, spatial_join
 
 # Distances and coordinates that agree to a micrometre are equal: the rest is rounding.
@@ -193,10 +199,22 @@ def displace(
     return apply_vectors(points, materialize(displacement_vectors(areas, rule)))
 
 
+def line_vertices(lines: DataFrame) -> DataFrame:
+    """The vertices ``part, pid, x, y`` of single and multi-part lines; ``multi`` tells which."""
+    marked = lines.withColumn("multi", geo.type_name("geom") == "MULTILINESTRING")
+    return explode_vertices(explode_parts(marked))
+
+
 def rebuild_lines(vertices: DataFrame, srid: int | None) -> DataFrame:
-    """The lines ``fid, n_moved, geom`` through the displaced rows of ``explode_vertices``."""
-    n_moved = F.expr("int(count_if(n_roads > 0))")
-    return with_srid(assemble_lines(vertices, ["fid"], n_moved=n_moved), srid)
+    """The lines ``fid, n_moved, geom`` through the displaced rows of ``line_vertices``."""
+    n_moved = F.count_if(F.col("n_roads") > 0)
+    parts = assemble_lines(vertices.repartition("fid"), ["fid", "multi", "part"], n_moved=n_moved)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "geom")))["geom"]
+    lines = parts.groupBy("fid").agg(
+        F.sum("n_moved").cast("int").alias("n_moved"),
+        F.when(F.max("multi"), geo.multi_line(in_order)).otherwise(in_order[0]).alias("geom"),
+    )
+    return with_srid(lines, srid)
 
 
 def displace_until_clear(
@@ -239,18 +257,17 @@ def displace_until_clear(
 
 def count_conflicts(points: DataFrame, roads: SpatialIndex, rule: DisplacementRule) -> DataFrame:
     """Add ``n_roads`` and ``n_others``: the roads and the other points that each collides with."""
-    sites = materialize(points.groupBy(POSITION).agg(F.count("*").alias("n_points")))
-    by_roads = collisions(sites, roads, rule).selectExpr(*POSITION, "n_roads", "0L AS n_points")
-    by_points = spatial_join(
-        sites.select(*POSITION, rule.square().alias("square")),
-        sites.select("n_points", rule.square().alias("other")),
-        ("square", "other"),
-        2 * rule.symbol_radius,
-    ).selectExpr(*POSITION, "0L AS n_roads", "n_points")
+    sites = materialize(points.groupBy(POSITION).agg(F.count("*").alias("weight")))
+    by_roads = collisions(sites, roads, rule).select(*POSITION, "n_roads")
+    symbols = sites.withColumn("geom", rule.square())
     counts = (
-        by_roads.union(by_points)
+        count_neighbours(symbols, POSITION, 2 * rule.symbol_radius)
+        .unionByName(by_roads, allowMissingColumns=True)
         .groupBy(POSITION)
-        .agg(F.expr("sum(n_roads) AS n_roads"), F.expr("sum(n_points) - 1 AS n_others"))
+        .agg(
+            F.zeroifnull(F.sum("n_roads")).alias("n_roads"),
+            (F.sum("n_neighbours") - 1).alias("n_others"),
+        )
     )
     return points.join(materialize(counts), POSITION)
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize
+from cartomill.execution import key_table, materialize, materialize_with, once
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid, srid_of
 from cartomill.operators.displacement import index_roads
+from cartomill.operators.dissolve import dissolve
 from cartomill.operators.parts import assemble_lines, explode_vertices
 from cartomill.operators.spatial_join import SpatialIndex
 from cartomill.session import ship_package
@@ -30,8 +32,14 @@ _SPAN = 3
 # A crossing is a true one if the sine of its angle is at least this; a flatter one is a graze.
 _STEEP = 0.5
 
-# What decides a sample's costs; copies of a line share these and are priced once.
-_SPOT = ["x", "y", "nx", "ny", "stretch"]
+# Moves are checked against the roads in pieces of at most this many segments.
+_PIECE_SEGMENTS = 16
+
+# A sample may move across a road only if the line touches it within this many samples.
+_VICINITY = 16
+
+# What decides a sample's costs; copies of a line share these, and their hash, and are priced once.
+_SPOT = ["behind", "here", "ahead", "stretch", "vicinity"]
 
 
 @dataclass(frozen=True)
@@ -39,8 +47,9 @@ class StretchRule:
     """Distances in metres.
 
     A line should keep more than ``clearance`` from roads, and aims for ``margin`` more. It is
-    sampled at least every ``spacing``, and each sample may move sideways by up to ``n_steps`` times
-    ``step``. A sample more than ``road_half`` from a road never changes to its other side.
+    sampled at least every ``spacing``. Samples first try to move sideways by up to ``n_steps``
+    times ``step``; that reach doubles for as long as a line needs more and moving could pay off.
+    A sample more than ``road_half`` from a road never changes to its other side.
     """
 
     clearance: float = 20.0
@@ -50,11 +59,6 @@ class StretchRule:
     step: float = 3.0
     n_steps: int = 13
 
-    @property
-    def offsets(self) -> list[float]:
-        """The possible sideways moves; positive ones go to the left."""
-        return [float(self.step * n) for n in range(-self.n_steps, self.n_steps + 1)]
-
 
 POWER_LINES = StretchRule()
 
@@ -63,95 +67,150 @@ POWER_LINES = StretchRule()
 def displace_stretches(
     lines: DataFrame, roads: DataFrame, rule: StretchRule = POWER_LINES
 ) -> DataFrame:
-    """Displace usable lines: ``fid, moved, max_shift, crowded_before, crowded_after, geom``.
+    """Displace usable lines: ``fid, moved, resolved, max_shift, crowded_before, crowded_after, geom``.
 
-    ``crowded_before`` and ``crowded_after`` are the metres of line within the clearance of a road,
-    interpolated between samples; true crossings always leave some. Every vertex is kept, a closed
-    line stays closed, and a line without conflict is returned unchanged.
+    ``crowded_before`` and ``crowded_after`` are the metres of line within the clearance of a road.
+    A line is ``resolved`` if it is that near only to roads that it truly crosses there. Every vertex
+    is kept, a closed line stays closed, and a line without conflict is returned unchanged.
 
     A spatial join prices every sideways offset of every sample. Each line then takes the cheapest
     smooth sequence of offsets, so a stretch beside a road moves as a whole and eases in and out.
+    A stretch stays where it was if its move would touch a new road, leave a road that it truly
+    crosses, or not reduce its crowding.
     """
     ship_package(lines.sparkSession)
-    samples = materialize(_samples(lines, rule))
-    index = index_roads(roads, rule.clearance + rule.margin + rule.offsets[-1], srid_of(lines))
-    sample = F.struct("pid", "n", "x", "y", "nx", "ny", "metres", "pinned", "costs", "gaps")
-    chosen = (
-        samples.join(materialize(_prices(samples, index, rule)), _SPOT, "left")
-        .groupBy("fid")
-        .agg(F.sort_array(F.collect_list(sample)).alias("sample"))
-        .withColumn("choice", _cheapest_offsets(F.col("sample"), rule))
-        .select("fid", F.inline(F.arrays_zip("sample", "choice")))
-        .select("fid", "sample.*", "choice")
-    )
-    return _moved_lines(chosen, rule)
+    pending, finished = materialize(_samples(lines, rule)), []
+    distances = [rule.step * n for n in range(1, rule.n_steps + 1)]
+    worthwhile = (_CONFLICT_COST + _DEPTH_COST * (rule.clearance + rule.margin)) / _MOVE_COST
+    while True:
+        offsets = [*(-distance for distance in reversed(distances)), 0.0, *distances]
+        index = index_roads(roads, rule.clearance + rule.margin + distances[-1], srid_of(lines))
+        chosen, found = materialize_with(
+            _choose_offsets(pending, index, offsets, rule), cramped=F.count_if("cramped")
+        )
+        if found["cramped"] == 0 or distances[-1] >= worthwhile:
+            break
+        finished.append(chosen.where(~F.col("cramped")))
+        pending = pending.join(key_table(chosen.where(F.col("cramped")).select("fid").distinct()), "fid")
+        distances += np.linspace(distances[-1], 2 * distances[-1], 7)[1:].tolist()
+
+    samples = materialize(_in_pieces(reduce(DataFrame.union, finished, chosen)))
+    verdicts = _judge_moves(samples, index_roads(roads, rule.clearance, srid_of(lines)), rule)
+    return _moved_lines(samples, materialize(verdicts), rule)
 
 
 def _samples(lines: DataFrame, rule: StretchRule) -> DataFrame:
-    """Each vertex (``n`` is 0) and points between, with a normal and the ``stretch`` around it."""
+    """Each vertex (``n`` is 0) and points between, with their normals and their surroundings."""
     by_vertex = Window.partitionBy("fid").orderBy("pid")
-    around = Window.partitionBy("fid").orderBy("pid", "n").rowsBetween(-_SPAN, _SPAN)
-    closed = F.expr("geo_first_vertex(geom) = try_element_at(geo_vertices(geom), -1)")
+    along = Window.partitionBy("fid").orderBy("pid", "n")
+    closed = geo.first_vertex("geom") == F.try_element_at(geo.vertices("geom"), F.lit(-1))
+    length, share = F.hypot("dx", "dy"), F.col("n") / F.col("pieces")
+    is_end = F.isnull("dx") | ((F.col("pid") == 1) & (F.col("n") == 0))
+    points = F.collect_list(F.struct("x", "y"))
+    chord = {f"d{a}": F.element_at("around", -1)[a] - F.col("around")[0][a] for a in "xy"}
+    normal_x = F.zeroifnull(F.try_divide(-F.col("dy"), length)).alias("nx")
+    normal_y = F.zeroifnull(F.try_divide("dx", length)).alias("ny")
     return (
         explode_vertices(lines.select("fid", closed.alias("closed"), "geom"))
         .withColumns({f"d{axis}": F.lead(axis).over(by_vertex) - F.col(axis) for axis in "xy"})
-        .withColumn("pieces", F.expr(f"greatest(1, ceil(hypot(dx, dy) / {rule.spacing}D))"))
-        .withColumn("n", F.expr("explode(sequence(0, pieces - 1))"))
-        .selectExpr(
+        .withColumn("pieces", F.greatest(F.lit(1), F.ceil(length / rule.spacing)))
+        .withColumn("n", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumns({axis: F.col(axis) + F.zeroifnull(f"d{axis}") * share for axis in "xy"})
+        .withColumn("metres", F.zeroifnull(length / F.col("pieces")))
+        .withColumn("pinned", F.col("closed") & is_end)
+        .withColumn("around", points.over(along.rowsBetween(-_SPAN, _SPAN)))
+        .withColumns(chord)
+        .withColumn("here", F.struct("x", "y", normal_x, normal_y))
+        .withColumn("behind", F.coalesce(F.lag("here").over(along), "here"))
+        .withColumn("ahead", F.coalesce(F.lead("here").over(along), "here"))
+        .withColumn("stretch", geo.line("around"))
+        .withColumn("vicinity", geo.line(points.over(along.rowsBetween(-_VICINITY, _VICINITY))))
+        .select("fid", "pid", "n", "metres", "pinned", *_SPOT, F.xxhash64(*_SPOT).alias("spot_id"))
+    )
+
+
+def _shifted(sample: str, offset: Column | float) -> Column:
+    """The ``x, y`` of a sample after a move to the left."""
+    at = F.col(sample)
+    return F.struct(*((at[axis] + offset * at[f"n{axis}"]).alias(axis) for axis in "xy"))
+
+
+def _choose_offsets(
+    samples: DataFrame, roads: SpatialIndex, offsets: list[float], rule: StretchRule
+) -> DataFrame:
+    """Add each sample's ``offset``, and its conflict cost there and in its place.
+
+    A line is ``cramped`` if it moves as far as it may, or keeps a conflict that lasts all the way
+    out to a side that is open.
+    """
+    sample = F.struct("pid", "n", "metres", "pinned", "here", "ahead", "costs")
+    costs, choice = F.col("costs"), F.col("choice")
+    outermost = F.array(costs[0], costs[len(offsets) - 1])
+    hemmed_in = (costs[choice] > 0) & F.exists(outermost, lambda cost: (cost > 0) & (cost < np.inf))
+    cramped = choice.isin(0, len(offsets) - 1) | (hemmed_in & (F.array_min(costs) > 0))
+    return (
+        samples.join(materialize(_prices(samples, roads, offsets, rule)), "spot_id", "left")
+        .groupBy("fid")
+        .agg(F.sort_array(F.collect_list(sample)).alias("sample"))
+        .withColumn("choice", _cheapest_offsets(F.col("sample"), np.array(offsets), rule))
+        .select("fid", F.inline(F.arrays_zip("sample", "choice")))
+        .select("fid", "sample.*", "choice")
+        .select(
             "fid",
             "pid",
             "n",
-            "IF(n = 0, x, x + dx * n / pieces) AS x",
-            "IF(n = 0, y, y + dy * n / pieces) AS y",
-            "coalesce(hypot(dx, dy) / pieces, 0D) AS metres",
-            "closed AND (dx IS NULL OR pid = 1 AND n = 0) AS pinned",
-        )
-        .withColumn("around", F.collect_list(F.struct("x", "y")).over(around))
-        .withColumns({f"d{a}": F.expr(f"element_at(around, -1).{a} - around[0].{a}") for a in "xy"})
-        .selectExpr(
-            "* EXCEPT (around, dx, dy)",
-            "coalesce(try_divide(-dy, hypot(dx, dy)), 0D) AS nx",
-            "coalesce(try_divide(dx, hypot(dx, dy)), 0D) AS ny",
-            "geo_line(around) AS stretch",
+            "here",
+            "ahead",
+            F.lit(offsets)[choice].alias("offset"),
+            costs[choice].alias("cost_moved"),
+            costs[len(offsets) // 2].alias("cost_unmoved"),
+            F.max(cramped.eqNullSafe(True)).over(Window.partitionBy("fid")).alias("cramped"),
         )
     )
 
 
-def _prices(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataFrame:
-    """For the spots near roads, each offset's ``costs`` and ``gaps`` to the nearest road."""
-    spots = samples.select(_SPOT).distinct().withColumn("spot", geo.point("x", "y"))
-    crosses = (
-        f"abs(foot.normal_x * ny - foot.normal_y * nx) >= {_STEEP} "
-        "AND geo_is_within(stretch, road, 0D)"
+def _prices(
+    samples: DataFrame, roads: SpatialIndex, offsets: list[float], rule: StretchRule
+) -> DataFrame:
+    """For the spots near roads, the conflict ``costs`` of all offsets; infinite if forbidden."""
+    spots = samples.select("spot_id", *_SPOT, geo.point("here.x", "here.y").alias("spot")).distinct()
+    foot, offset, gap, crosses = map(F.col, ("foot", "offset", "gap", "crosses"))
+    sine = F.abs(foot["normal_x"] * F.col("here.ny") - foot["normal_y"] * F.col("here.nx"))
+    old, new = (F.array(*(_shifted(name, by) for name in _SPOT[:3])) for by in (0.0, offset))
+    wanted = rule.clearance + rule.margin
+
+    # The hull holds every segment that this offset could make with the neighbours' smaller ones.
+    meets_road = geo.is_within(geo.hull(geo.line(F.concat(old, new))), "road")
+    jumps_road = geo.is_within(geo.line(F.array(old[1], new[1])), "road")
+    leaves_crossing = (gap > rule.spacing / 2) | ~geo.is_within(geo.line(new), "road")
+    is_forbidden = (
+        F.when((offset == 0) | (foot["distance"] > F.abs(offset) + rule.spacing), False)
+        .when(~F.col("touches"), meets_road)
+        .when(crosses & (foot["distance"] <= rule.spacing / 2), leaves_crossing)
+        .otherwise((foot["distance"] > rule.road_half) & jumps_road)
     )
-    jumps_road = F.expr(f"foot.distance > {rule.road_half}D AND foot.distance <= abs(offset)")
-    jumps_road &= geo.is_within(geo.segment("x", "y", "x1", "y1"), "road")
-    on_road = rule.spacing / 2
-    leaves_crossing = F.expr(f"crosses AND foot.distance <= {on_road}D AND gap > {on_road}D")
-    depth = f"({rule.clearance + rule.margin}D - gap)"
-    conflict = f"IF(crosses OR {depth} <= 0, 0, {_CONFLICT_COST}D + {_DEPTH_COST}D * {depth})"
-    is_forbidden = F.expr("offset != 0") & (jumps_road | leaves_crossing)
+    cost = (
+        F.when(is_forbidden, np.inf)
+        .when(~crosses & (gap < wanted), _CONFLICT_COST + _DEPTH_COST * (wanted - gap))
+        .otherwise(0.0)
+    )
+    new_gap = geo.distance(geo.point(new[1]["x"], new[1]["y"]), "road")
     return (
         roads.join(spots, "spot")
-        .withColumn("foot", geo.nearest_on_outline("road", "x", "y")[0])
-        .withColumn("crosses", F.expr(crosses))
-        .withColumn("offset", F.explode(F.lit(rule.offsets)))
-        .selectExpr("*", "x + offset * nx AS x1", "y + offset * ny AS y1")
-        .withColumn("gap", geo.distance(geo.point("x1", "y1"), "road"))
-        .groupBy(*_SPOT, "offset")
-        .agg(
-            F.max(F.when(is_forbidden, np.inf).otherwise(F.expr(conflict))).alias("cost"),
-            F.min("gap").alias("gap"),
-        )
-        .groupBy(_SPOT)
-        .agg(F.expr("sort_array(collect_list(struct(offset, cost, gap))) AS price"))
-        .selectExpr(*_SPOT, "price.cost AS costs", "price.gap AS gaps")
+        .withColumn("foot", once(geo.nearest_on_outline("road", "here.x", "here.y")[0]))
+        .withColumn("touches", once(geo.is_within("vicinity", "road")))
+        .withColumn("crosses", once((sine >= _STEEP) & geo.is_within("stretch", "road")))
+        .withColumn("offset", F.explode(F.lit(offsets)))
+        .withColumn("gap", F.when(foot["distance"] < F.abs(offset) + wanted, new_gap))
+        .groupBy("spot_id", "offset")
+        .agg(F.max(cost).alias("cost"))
+        .groupBy("spot_id")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "cost")))["cost"].alias("costs"))
     )
 
 
-def _cheapest_offsets(samples: Column, rule: StretchRule) -> Column:
+def _cheapest_offsets(samples: Column, offsets: np.ndarray, rule: StretchRule) -> Column:
     """For one line's samples, the index of the offset that each takes."""
-    offsets = np.array(rule.offsets)
     bends = _BEND_COST * np.subtract.outer(offsets, offsets) ** 2
 
     def choose(conflicts: list, metres: list, pinned: list) -> list[int]:
@@ -181,34 +240,98 @@ def _viterbi(costs: np.ndarray, bends: np.ndarray, stiffness: np.ndarray) -> lis
     return chosen[::-1]
 
 
-def _moved_lines(chosen: DataFrame, rule: StretchRule) -> DataFrame:
-    """Rebuild the lines from their moved vertices and the samples at which the move bends."""
+def _in_pieces(chosen: DataFrame) -> DataFrame:
+    """Number the segments after the samples by ``run``, which moves or rests, and by ``piece``."""
     along = Window.partitionBy("fid").orderBy("pid", "n")
-    bend = F.hypot(
-        *(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy"))
+    rests = F.col("offset") == 0
+    borders_move = (F.lag("offset").over(along) != 0) | (F.col("next_offset") != 0)
+    return (
+        chosen.withColumn("next_offset", F.coalesce(F.lead("offset").over(along), "offset"))
+        .withColumn("opens_run", rests & borders_move)
+        .withColumn("run", F.count_if("opens_run").over(along))
+        .withColumn("piece", F.floor(F.row_number().over(along) / _PIECE_SEGMENTS))
     )
 
-    def crowded_metres(choice: Column | int) -> Column:
-        gap = F.coalesce(F.col("gaps")[choice], F.lit(rule.clearance + rule.spacing))
-        low, high = (pick(gap, F.lead(gap).over(along)) for pick in (F.least, F.greatest))
-        share = F.when(high <= rule.clearance, 1).when(low >= rule.clearance, 0)
-        return F.col("metres") * share.otherwise((rule.clearance - low) / (high - low))
 
-    samples = (
-        chosen.withColumn("offset", F.lit(rule.offsets)[F.col("choice")])
-        .withColumns(
-            {"before": crowded_metres(rule.n_steps), "after": crowded_metres(F.col("choice"))}
+def _judge_moves(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataFrame:
+    """For the runs near roads, their crowded metres and whether their move is ``accepted``."""
+    key, after = ["fid", "run", "piece", "after"], F.col("after")
+    segment = F.array(
+        _shifted("here", F.col("offset") * after), _shifted("ahead", F.col("next_offset") * after)
+    )
+    pieces = materialize(
+        samples.withColumn("after", F.explode(F.lit([0, 1])))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("pid", "n", segment.alias("ends")))).alias("all"))
+        .select(*key, F.col("all.ends").alias("segments"), geo.line(F.flatten("all.ends")).alias("line"))
+    )
+
+    def is_true_crossing(ends: Column) -> Column:
+        meeting = geo.first_vertex(geo.intersection(geo.line(ends), "road"))
+        dx, dy = ends[1]["x"] - ends[0]["x"], ends[1]["y"] - ends[0]["y"]
+        return geo.is_within(geo.line(ends), "road") & F.exists(
+            geo.nearest_on_outline("road", meeting["x"], meeting["y"], 1e-6),
+            lambda foot: F.abs(foot["normal_x"] * dx + foot["normal_y"] * dy) > _STEEP * F.hypot(dx, dy),
+        )
+
+    box = geo.bbox("line")
+    surroundings = geo.box(box["xmin"] - 1, box["ymin"] - 1, box["xmax"] + 1, box["ymax"] + 1)
+    near = materialize(
+        roads.join(pieces, "line").select(
+            *key,
+            "first_road",
+            geo.is_within("line", "road").alias("touches"),
+            ((after == 0) & F.exists("segments", is_true_crossing)).alias("crossed"),
+            geo.footprint_within(F.array("road"), rule.clearance, surroundings).alias("geom"),
+        )
+    )
+    touched, touches = (F.count_if(F.col("touches") & (after == state)) > 0 for state in (0, 1))
+    harmful = (
+        near.groupBy("fid", "run", "first_road")
+        .agg(F.when(touches, ~touched).otherwise(F.count_if("crossed") > 0).alias("harmful"))
+        .groupBy("fid", "run")
+        .agg(F.max("harmful").alias("harmful"))
+    )
+    crowded = F.zeroifnull(geo.length(geo.intersection("line", "geom")))
+    return (
+        dissolve(near.select(*key, "geom"), key)
+        .join(pieces, key)
+        .withColumn("metres", once(crowded))
+        .groupBy("fid", "run")
+        .agg(
+            F.sum(F.col("metres") * (1 - after)).alias("before"),
+            F.sum(F.col("metres") * after).alias("after"),
         )
-        .selectExpr("*", "offset * nx AS dx", "offset * ny AS dy")
-        .withColumn("kept", (F.col("n") == 0) | (bend > 1e-3))
-        .withColumns({axis: F.expr(f"IF(kept, {axis} + d{axis}, NULL)") for axis in "xy"})
+        .join(harmful, ["fid", "run"])
+        .withColumn("accepted", ~F.col("harmful") & (after < F.col("before") - rule.margin))
     )
-    return assemble_lines(
-        samples,
+
+
+def _moved_lines(samples: DataFrame, verdicts: DataFrame, rule: StretchRule) -> DataFrame:
+    """Rebuild the lines from their moved vertices and the samples at which the move bends."""
+    along = Window.partitionBy("fid").orderBy("pid", "n")
+    accepted = F.col("accepted")
+    bend = F.hypot(
+        *(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy"))
+    )
+    moved = (
+        samples.join(verdicts, ["fid", "run"], "left")
+        .withColumn("offset", F.when(accepted, F.col("offset")).otherwise(0.0))
+        .withColumn("cost", F.when(accepted, F.col("cost_moved")).otherwise(F.col("cost_unmoved")))
+        .withColumns({f"d{axis}": F.col("offset") * F.col(f"here.n{axis}") for axis in "xy"})
+        .withColumn("kept", (F.col("n") == 0) | (bend > 1e-6))
+        .withColumns({a: F.when(F.col("kept"), F.col(f"here.{a}") + F.col(f"d{a}")) for a in "xy"})
+    )
+    lines = assemble_lines(
+        moved,
         ["fid"],
         order="struct(pid, n)",
-        moved=F.expr("max(hypot(dx, dy)) > 0"),
-        max_shift=F.expr("max(hypot(dx, dy))"),
-        crowded_before=F.sum("before"),
-        crowded_after=F.sum("after"),
+        moved=F.max(F.hypot("dx", "dy")) > 0,
+        resolved=F.count_if(F.col("cost") >= _CONFLICT_COST + _DEPTH_COST * rule.margin) == 0,
+        max_shift=F.max(F.hypot("dx", "dy")),
+    )
+    crowding = verdicts.groupBy("fid").agg(
+        F.sum("before").alias("crowded_before"),
+        F.sum(F.when(accepted, F.col("after")).otherwise(F.col("before"))).alias("crowded_after"),
     )
+    return lines.join(crowding, "fid", "left").fillna(0.0, crowding.columns[1:])

@@ -102,8 +102,8 @@ def guidepost_residual_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 def joint_symbol_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all guideposts clear of roads, power lines and each other, shortest moves first.
 
-    One row per guidepost with its old and new position and its ``status``: ``clear``, ``over_line``
-    where the lines leave no room within 225 m, or ``no_room`` even among the other guideposts.
+    One row per guidepost with its old and new position and its ``status``: ``clear``, or
+    ``over_line`` where clear ground would be more than 225 m farther away.
     """
     guideposts, roads, lines = _layers(spark, data_dir, "guidepost", "highway", "power_line")
     obstacles = [(roads, GUIDEPOSTS.road_half), (lines, LINE_VERTICES.symbol_radius)]
@@ -123,18 +123,20 @@ def power_vertices_displace_outward(spark: SparkSession, data_dir: str) -> DataF
     lines, roads = _layers(spark, data_dir, "power_line", "highway")
     rule = replace(LINE_VERTICES, direction="outward")
     vertices = displace.displace_power_lines(lines, roads, Store.scratch(spark), rule).vertices
-    return vertices.withColumnRenamed("fid", "lid")
+    return vertices.drop("multi", "part").withColumnRenamed("fid", "lid")
 
 
 def power_line_stretch_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move whole stretches of power lines more than 20 m from roads, keeping true crossings.
 
-    One row per line, with its largest shift and the metres too near a road before and after.
+    One row per line, with its largest shift, the metres too near a road before and after, and
+    whether it is ``resolved``: near no road but where it truly crosses one.
     """
     lines, roads = read_usable(spark, data_dir, "power_line", "highway")
     return displace.displace_power_line_stretches(lines, roads, Store.scratch(spark)).select(
         "fid",
         "moved",
+        "resolved",
         "max_shift",
         "crowded_before",
         "crowded_after",

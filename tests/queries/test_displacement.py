@@ -165,12 +165,16 @@ def test_conflict_rates_are_exact(data, posts):
 def test_jointly_placed_symbols_touch_nothing(data, posts):
     result = data.result(displacement.joint_symbol_placement, "fid")
     assert {fid: (row.x0, row.y0) for fid, row in result.items()} == posts
-    placed = squares({fid: (r.x, r.y) for fid, r in result.items() if r.status != "no_room"})
+    placed = squares(final_positions(result))
     clear = {fid: symbol for fid, symbol in placed.items() if result[fid].status == "clear"}
     assert all(a == b for a, b in planar.pairs_within(placed, placed))
     assert not any(planar.pairs_within(clear, data.shapes("highway"), 20))
     assert not any(planar.pairs_within(clear, data.shapes("power_line"), 10))
-    assert len(placed) > 0.9 * len(posts) and len(clear) > 0.8 * len(posts)
+    assert len(clear) > 0.8 * len(posts)
+    obstacles = ((squares(posts), 0), (data.shapes("highway"), 20), (data.shapes("power_line"), 10))
+    near = [planar.partners(squares(posts), *obstacle) for obstacle in obstacles]
+    free = [fid for fid in posts if sum(len(partners[fid]) for partners in near) == 1]
+    assert free and all(result[fid].shift == 0 for fid in free)
     assert np.median([row.shift for row in result.values()]) <= 60
 
 
@@ -242,25 +246,40 @@ def samples_along(line):
     return np.stack([np.interp(at, reached, axis) for axis in corners.T], 1), step
 
 
-def test_stretches_leave_the_roads_and_keep_their_shape(data, main_roads):
-    result, lines = data.result(
-        displacement.power_line_stretch_displace, "fid"
-    ), data.shapes("power_line")
+def crosses_steeply(line, road):
+    for ax, ay, bx, by in line.segments:
+        for cx, cy, dx, dy in road.segments:
+            area = abs((bx - ax) * (dy - cy) - (by - ay) * (dx - cx))
+            if area > 0.51 * math.hypot(bx - ax, by - ay) * math.hypot(dx - cx, dy - cy):
+                if planar.cross_properly((ax, ay), (bx, by), (cx, cy), (dx, dy)):
+                    return True
+    return False
+
+
+def test_stretches_leave_the_roads_and_keep_their_shape(data):
+    result = data.result(displacement.power_line_stretch_displace, "fid")
+    lines, roads = data.shapes("power_line"), data.shapes("highway")
     moved = {fid: Shape.read(row.geom) for fid, row in result.items()}
     assert moved.keys() == lines.keys()
 
     def crowded_metres(shapes):
-        total = 0.0
-        for fid, near in planar.partners(shapes, main_roads, 20).items():
+        metres = {}
+        for fid, near in planar.partners(shapes, roads, 20).items():
             samples, step = samples_along(shapes[fid])
-            close = [planar.outline_distances(samples, main_roads[road]) <= 20 for road in near]
-            total += step * np.any(close, 0).sum()
-        return total
+            close = [planar.outline_distances(samples, roads[road]) <= 20 for road in near]
+            metres[fid] = step * np.any(close, 0).sum()
+        return metres
 
     before, after = crowded_metres(lines), crowded_metres(moved)
-    assert after < 0.6 * before
-    assert sum(row.crowded_before for row in result.values()) == approx(before, rel=0.1)
-    assert sum(row.crowded_after for row in result.values()) == approx(after, rel=0.1)
+    assert sum(after.values()) < 0.6 * sum(before.values())
+    assert sum(row.crowded_before for row in result.values()) == approx(sum(before.values()), rel=0.1)
+    assert sum(row.crowded_after for row in result.values()) == approx(sum(after.values()), rel=0.1)
+    touched, touches = planar.partners(lines, roads), planar.partners(moved, roads)
+    for fid, row in result.items():
+        crossed = {road for road in touched[fid] if crosses_steeply(lines[fid], roads[road])}
+        assert crossed <= set(touches[fid]) <= set(touched[fid])
+        assert (row.crowded_after < row.crowded_before) == row.moved
+        assert after[fid] <= before[fid] + 4
     for fid, line in lines.items():
         assert result[fid].moved or moved[fid].points == line.points
         farthest = planar.outline_distances(moved[fid].points, line).max()

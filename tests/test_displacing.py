@@ -4,11 +4,12 @@ from dataclasses import replace
 import pytest
 from pytest import approx
 
+from cartomill.functions import geometry as geo
 from cartomill.layer import SridMismatch
 from cartomill.operators import displacement as steps
 from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES
-from cartomill.operators.placement import PlacementRule, Stage, place_symbols
-from cartomill.operators.stretches import displace_stretches
+from cartomill.operators.placement import PlacementRule, place_symbols
+from cartomill.operators.stretches import StretchRule, displace_stretches
 from cartomill.plans.displace import OUTWARD, displace_power_lines
 from tests import planar
 from tests.planar import Shape, line
@@ -57,6 +58,19 @@ def test_piles_of_roads_and_guideposts_are_counted_in_full(layer, points, config
     assert [(row.n_roads, row.n_others) for row in counts] == [(65, 30)] * 31 + [(65, 0)]
 
 
+def test_a_neighbours_piece_links_two_conflict_areas_of_one_guidepost(layer, points):
+    sides = {1: line((-500, 40), (500, 40)), 2: line((-500, -40), (500, -40))}
+    roads = steps.index_roads(layer(sides | {3: line((100, -40), (100, 40))}), 20)
+
+    def areas_at_the_origin(*others):
+        positions = points([(0, 0), *others]).drop("fid")
+        areas = steps.linked_conflict_areas(positions, roads, GUIDEPOSTS).collect()
+        return sorted((row.first_road, row.n_roads) for row in areas if row.x == 0)
+
+    assert areas_at_the_origin() == [(1, 1), (2, 1)]
+    assert areas_at_the_origin((100, 0)) == [(1, 2)]
+
+
 def test_a_guidepost_between_close_roads_never_gets_clear(layer, points):
     roads = steps.index_roads(layer({1: ROAD, 2: ROAD.moved(0, 85)}), 20)
     cleared = steps.displace_until_clear(points([(0, 5), (0, -5), (0, 500)]), roads, OUTWARD, 2)
@@ -77,16 +91,48 @@ def test_only_vertices_near_the_named_classes_move(table, layer, store):
         displace_power_lines(layer({}), layer({}, 32638).selectExpr("*", "'' AS highway"), store)
 
 
-def test_a_crowd_of_symbols_spreads_until_no_room_is_left(layer, points):
-    rule = PlacementRule(stages=(Stage((0, 30, 60)), Stage((0, 60, 120), avoids_lines=False)))
-    crowd = points([(1000, 900), (-1000, 40), *[(1, 1)] * 40])
-    rows = sorted(place_symbols(crowd, [steps.index_roads(layer({1: ROAD}), 20)], rule).collect())
-    assert [(row.status, row.shift) for row in rows[:2]] == [("clear", 0), ("clear", approx(30))]
-    assert len(rows) == 42 and {row.status for row in rows} == {"clear", "over_line", "no_room"}
-    placed = {row.fid: planar.square(row.x, row.y, 25) for row in rows if row.status != "no_room"}
+def test_the_parts_of_a_line_stay_apart_and_in_order(table, layer, store):
+    roads = table("fid bigint, highway string, geom binary", [(1, "residential", ROAD)])
+    texts = ["MULTILINESTRING((9 99, 0 14), (0 14, 0 70))", "MULTILINESTRING((5 14, 5 70))"]
+    lines = table("fid bigint, text string", enumerate(texts)).withColumn("geom", geo.from_text("text"))
+    moved = displace_power_lines(lines, roads, store).lines
+    assert sorted(moved.select("fid", "n_moved", geo.as_text("geom")).collect()) == [
+        (0, 2, "MULTILINESTRING ((9 99, 0 48), (0 48, 0 70))"),
+        (1, 1, "MULTILINESTRING ((5 48, 5 70))"),
+    ]
+
+
+def test_a_crowd_spreads_as_far_as_it_must_around_symbols_without_conflict(layer, points):
+    free = [(1000, 900), (60, 60), (110.2, 60)]
+    crowd, roads = points([*free, *[(1, 1)] * 200]), [steps.index_roads(layer({1: ROAD}), 20)]
+    rows = sorted(place_symbols(crowd, roads, PlacementRule(line_cost=1e4)).collect())
+    assert [(row.x, row.y) for row in rows[:3]] == free
+    assert len(rows) == 203 and all(row.status == "clear" and abs(row.y) > 45 for row in rows)
+    placed = {row.fid: planar.square(row.x, row.y, 25) for row in rows}
     assert all(a == b for a, b in planar.pairs_within(placed, placed))
 
 
+def test_movement_is_near_the_least_possible(layer, points):
+    # At best the first two step 5 and 25 m off the road, and the pairs part by 20 and 50 m.
+    spots = points([(-1000, 40), (-500, -20), (0, 500), (30, 500), (900, 900), (900, 900)])
+    rows = place_symbols(spots, [steps.index_roads(layer({1: ROAD}), 20)]).collect()
+    assert 100 <= sum(row.shift for row in rows) <= 120
+
+
+def test_a_symbol_stays_over_a_line_if_leaving_it_costs_more(layer, points):
+    roads, rule = [steps.index_roads(layer({1: ROAD}), 20)], PlacementRule(line_cost=30)
+    rows = sorted(place_symbols(points([(0, 0), (500, 30)]), roads, rule).collect())
+    assert [(row.status, row.shift > 0) for row in rows] == [("over_line", False), ("clear", True)]
+
+
+def test_a_line_moves_as_far_as_it_must_and_is_flagged_where_it_cannot(layer):
+    lines = layer({0: line((0, 12), (600, 12)), 1: line((0, -15), (600, -15))})
+    roads = layer({1: ROAD, 2: ROAD.moved(0, -30)})
+    free, trapped = sorted(displace_stretches(lines, roads, StretchRule(clearance=100)).collect())
+    assert free.resolved and free.max_shift > 88 and free.crowded_after == 0
+    assert not trapped.resolved and not trapped.moved and trapped.crowded_after == approx(600)
+
+
 def test_stretches_move_aside_and_true_crossings_stay(layer):
     lines = {
         "beside": line((0, 12), (600, 12)),
