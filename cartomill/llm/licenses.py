@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cartomill.llm.corpus import document_key
 
-# After A-Z are lower-cased: runs of digits, letters and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of digits, letters and anything beyond ASCII.
+LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
@@ -96,8 +96,9 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.max("similarity").alias("score"),
         )
     )
+    n_words = F.zeroifnull(F.regexp_count("text", F.lit(LICENSE_WORD)))
     return (
-        docs.select(document_key().alias("key"), F.size(_words("text")).alias("n_words"))
+        docs.select(document_key().alias("key"), n_words.alias("n_words"))
         .join(found, "key", "left")
         .select(
             "key.doc_id",
@@ -181,12 +182,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _words(column: str) -> Column:
-    text = F.coalesce(column, F.lit(""))
-    # lower() is much faster, but would also change letters beyond A-Z.
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0)
+    # The Kelvin sign is the one character beyond ASCII that lower-casing would turn into ASCII.
+    text = F.replace(F.coalesce(column, F.lit("")), F.lit("\N{KELVIN SIGN}"), F.lit("\ufffd"))
+    return F.regexp_extract_all(F.lower(text), F.lit(LICENSE_WORD), 0)
 
 
 def _rolling_grams(texts: DataFrame, gram_sizes: list[int]) -> DataFrame:
