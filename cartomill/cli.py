@@ -38,8 +38,6 @@ from cartomill.streaming.runner import CATCH_UP, Trigger, read_arrivals
 Job = Callable[[Namespace, Store], None]
 Recipe = TypeVar("Recipe")
 
-_JOBS: dict[str, tuple[Job, object, dict]] = {}
-
 # A stream ends once it has caught up, unless it is told to look again, like --every "1 minute".
 _STREAM_OPTIONS = {"every": "", "files_per_batch": 100}
 
@@ -56,29 +54,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(options, Store(spark, options.target))
 
 
-def _job(name: str, recipe: object = None, **defaults) -> Callable[[Job], Job]:
-    """Offer a job under a name, with one option per default value and per field of its recipe."""
-
-    def register(run: Job) -> Job:
-        _JOBS[name] = (run, recipe, defaults)
-        return run
-
-    return register
-
-
-@_job("import", srid=MAP_SRID)
 def _import(options: Namespace, store: Store) -> None:
     """Import the OSM element tables into the eight layers."""
     osm_import.import_layers(tables.read_elements(store.spark, options.source), store, options.srid)
 
 
-@_job("import-files", srid=MAP_SRID)
 def _import_files(options: Namespace, store: Store) -> None:
     """Import a folder of PBF and XML extracts into the eight layers."""
     osm_import.import_extracts(options.source, store, options.srid)
 
 
-@_job("build-map", srid=MAP_SRID, scale=1.0)
 def _build_map(options: Namespace, store: Store) -> None:
     """Import element tables or extract files, then generalize forests and buildings. Resumable."""
     recipes = LAND_COVER.scaled(options.scale), HOUSES.scaled(options.scale)
@@ -88,35 +73,30 @@ def _build_map(options: Namespace, store: Store) -> None:
         map_build.build_map_from_extracts(options.source, store, options.srid, *recipes)
 
 
-@_job("traffic", tolerance=traffic.TOLERANCE)
 def _traffic(options: Namespace, store: Store) -> None:
     """Join and simplify the roads and railways that an import has stored in the source folder."""
     lines = Store(store.spark, options.source).read("traffic")
     traffic.build_traffic(lines, store, options.tolerance)
 
 
-@_job("land-cover", LAND_COVER, layer="forest", srid=MAP_SRID)
 def _land_cover(options: Namespace, store: Store) -> None:
     """Generalize the forest or the water layer."""
     areas = _admitted(options, store, options.layer)
     generalize.build_land_cover(areas, store, f"map/{options.layer}", _chosen(LAND_COVER, options))
 
 
-@_job("buildings", HOUSES, srid=MAP_SRID)
 def _buildings(options: Namespace, store: Store) -> None:
     """Merge buildings into blocks and simplify them."""
     blocks = generalize.build_blocks(_admitted(options, store, "building"), store)
     generalize.build_buildings(blocks, store, recipe=_chosen(HOUSES, options))
 
 
-@_job("built-up", BUILT_UP, srid=MAP_SRID)
 def _built_up(options: Namespace, store: Store) -> None:
     """Derive built-up areas from buildings."""
     buildings = _admitted(options, store, "building")
     generalize.build_built_up_areas(buildings, store, _chosen(BUILT_UP, options))
 
 
-@_job("guideposts", GUIDEPOSTS, srid=DISPLACEMENT_SRID, max_moves=1)
 def _guideposts(options: Namespace, store: Store) -> None:
     """Displace guideposts from roads, once or repeatedly."""
     guideposts, roads = (_admitted(options, store, name) for name in ("guidepost", "highway"))
@@ -127,7 +107,6 @@ def _guideposts(options: Namespace, store: Store) -> None:
         job.store_cleared(options.max_moves)
 
 
-@_job("power-lines", LINE_VERTICES, srid=DISPLACEMENT_SRID, classes=displace.MAIN_ROADS)
 def _power_lines(options: Namespace, store: Store) -> None:
     """Displace the vertices of power lines from roads."""
     lines, roads = (_admitted(options, store, name) for name in ("power_line", "highway"))
@@ -135,34 +114,29 @@ def _power_lines(options: Namespace, store: Store) -> None:
     displace.displace_power_lines(lines, roads, store, rule, options.classes)
 
 
-@_job("check-texts", srid=MAP_SRID, types=AREA_TYPES)
 def _check_texts(options: Namespace, store: Store) -> None:
     """Split shape texts into a checked layer and a quarantine."""
     texts = tables.read_features(store.spark, options.source, "shape_texts")
     intake.check_texts(texts, store, options.types, options.srid)
 
 
-@_job("export-sheets", size=sheets.SHEET_SIZE)
 def _export_sheets(options: Namespace, store: Store) -> None:
     """Cut the area layers into map sheets and export them as text."""
     areas = tables.read_layers(store.spark, options.source, tables.AREA_LAYERS)
     sheets.export_sheets(usable(areas), store, options.size)
 
 
-@_job("track", srid=MAP_SRID)
 def _track(options: Namespace, store: Store) -> None:
     """Store elements, layers and blocks so that the job refresh can keep them current."""
     elements = tables.read_elements(store.spark, options.source)
     refresh.start_tracking(elements, store, options.srid, with_blocks=True)
 
 
-@_job("refresh")
 def _refresh(options: Namespace, store: Store) -> None:
     """Apply the edit feed to what the job track has stored."""
     refresh.refresh_layers(tables.read_table(store.spark, options.source, "osm_changes"), store)
 
 
-@_job("follow-addresses", srid=MAP_SRID, **_STREAM_OPTIONS)
 def _follow_addresses(options: Namespace, store: Store) -> None:
     """Keep the address layer current while files of edits arrive."""
     changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
@@ -170,7 +144,6 @@ def _follow_addresses(options: Namespace, store: Store) -> None:
     edits.follow_addresses(changes, nodes, store, options.srid, trigger).awaitTermination()
 
 
-@_job("follow-tiles", srid=MAP_SRID, tile_size=1000, **_STREAM_OPTIONS)
 def _follow_tiles(options: Namespace, store: Store) -> None:
     """Count edits per day and map tile while their files arrive."""
     changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
@@ -180,21 +153,18 @@ def _follow_tiles(options: Namespace, store: Store) -> None:
     ).awaitTermination()
 
 
-@_job("follow-sessions", **_STREAM_OPTIONS)
 def _follow_sessions(options: Namespace, store: Store) -> None:
     """Group edits into work sessions while their files arrive."""
     changes, trigger = _arrivals(options, store, "osm_changes"), _trigger(options)
     edits.follow_sessions(changes, store, trigger=trigger).awaitTermination()
 
 
-@_job("follow-buildings", **_STREAM_OPTIONS)
 def _follow_buildings(options: Namespace, store: Store) -> None:
     """Keep blocks current while files of buildings arrive."""
     buildings = _arrivals(options, store, "building")
     features.follow_buildings(buildings, store, _trigger(options)).awaitTermination()
 
 
-@_job("follow-guideposts", GUIDEPOSTS, **_STREAM_OPTIONS)
 def _follow_guideposts(options: Namespace, store: Store) -> None:
     """Displace guideposts while their files arrive."""
     roads = usable(tables.read_features(store.spark, options.source, "highway"))
@@ -202,13 +172,40 @@ def _follow_guideposts(options: Namespace, store: Store) -> None:
     features.follow_guideposts(guideposts, roads, store, rule, _trigger(options)).awaitTermination()
 
 
-@_job("follow-texts", **_STREAM_OPTIONS)
 def _follow_texts(options: Namespace, store: Store) -> None:
     """Check and store shape texts while their files arrive."""
     texts = _arrivals(options, store, "shape_texts")
     features.follow_texts(texts, store, _trigger(options)).awaitTermination()
 
 
+# Each job has one option per field of its recipe and per further default.
+_JOBS: dict[str, tuple[Job, object, dict]] = {
+    "import": (_import, None, {"srid": MAP_SRID}),
+    "import-files": (_import_files, None, {"srid": MAP_SRID}),
+    "build-map": (_build_map, None, {"srid": MAP_SRID, "scale": 1.0}),
+    "traffic": (_traffic, None, {"tolerance": traffic.TOLERANCE}),
+    "land-cover": (_land_cover, LAND_COVER, {"layer": 'forest', "srid": MAP_SRID}),
+    "buildings": (_buildings, HOUSES, {"srid": MAP_SRID}),
+    "built-up": (_built_up, BUILT_UP, {"srid": MAP_SRID}),
+    "guideposts": (_guideposts, GUIDEPOSTS, {"srid": DISPLACEMENT_SRID, "max_moves": 1}),
+    "power-lines": (
+        _power_lines,
+        LINE_VERTICES,
+        {"srid": DISPLACEMENT_SRID, "classes": displace.MAIN_ROADS},
+    ),
+    "check-texts": (_check_texts, None, {"srid": MAP_SRID, "types": AREA_TYPES}),
+    "export-sheets": (_export_sheets, None, {"size": sheets.SHEET_SIZE}),
+    "track": (_track, None, {"srid": MAP_SRID}),
+    "refresh": (_refresh, None, {}),
+    "follow-addresses": (_follow_addresses, None, {"srid": MAP_SRID, **_STREAM_OPTIONS}),
+    "follow-tiles": (_follow_tiles, None, {"srid": MAP_SRID, "tile_size": 1000, **_STREAM_OPTIONS}),
+    "follow-sessions": (_follow_sessions, None, _STREAM_OPTIONS),
+    "follow-buildings": (_follow_buildings, None, _STREAM_OPTIONS),
+    "follow-guideposts": (_follow_guideposts, GUIDEPOSTS, _STREAM_OPTIONS),
+    "follow-texts": (_follow_texts, None, _STREAM_OPTIONS),
+}
+
+
 def _admitted(options: Namespace, store: Store, name: str) -> DataFrame:
     layer = with_srid(tables.read_features(store.spark, options.source, name), options.srid)
     return intake.admit(layer, store, name)

@@ -43,26 +43,19 @@ def project_to_utm(positions: DataFrame, srid: int) -> DataFrame:
     if hemisphere not in (326, 327) or not 1 <= zone <= 60:
         raise ValueError(f"EPSG:{srid} is not a WGS 84 UTM zone")
     false_northing = SOUTHERN_FALSE_NORTHING if hemisphere == 327 else 0.0
-    sine, turn = "sin(radians(lat))", f"radians(lon - {6 * zone - 183})"
-    tangent = f"sinh(atanh({sine}) - {_ECCENTRICITY}D * atanh({_ECCENTRICITY}D * {sine}))"
+    sine, turn = F.sin(F.radians("lat")), F.radians(F.col("lon") - (6 * zone - 183))
+    tangent = F.sinh(F.atanh(sine) - _ECCENTRICITY * F.atanh(_ECCENTRICITY * sine))
     on_sphere = {
-        "_xi": F.expr(f"atan2(_tangent, cos({turn}))"),
-        "_eta": F.expr(f"atanh(sin({turn}) / sqrt(1 + _tangent * _tangent))"),
-    }
-    on_grid = {
-        "x": F.expr(f"{FALSE_EASTING}D + {_RADIUS}D * (_eta + ({_series('cos', 'sinh')}))"),
-        "y": F.expr(f"{false_northing}D + {_RADIUS}D * (_xi + ({_series('sin', 'cosh')}))"),
+        "_xi": F.atan2("_tangent", F.cos(turn)),
+        "_eta": F.atanh(F.sin(turn) / F.sqrt(1 + F.col("_tangent") * F.col("_tangent"))),
     }
+    xi, eta = F.col("_xi"), F.col("_eta")
+    terms = [(alpha, 2 * order * xi, 2 * order * eta) for order, alpha in enumerate(_ALPHAS, 1)]
+    east = eta + sum(alpha * F.cos(up) * F.sinh(across) for alpha, up, across in terms)
+    north = xi + sum(alpha * F.sin(up) * F.cosh(across) for alpha, up, across in terms)
     return (
-        positions.withColumn("_tangent", F.expr(tangent))
+        positions.withColumn("_tangent", tangent)
         .withColumns(on_sphere)
-        .withColumns(on_grid)
+        .withColumns({"x": FALSE_EASTING + _RADIUS * east, "y": false_northing + _RADIUS * north})
         .drop("_tangent", *on_sphere)
     )
-
-
-def _series(of_xi: str, of_eta: str) -> str:
-    return " + ".join(
-        f"{alpha}D * {of_xi}({2 * order} * _xi) * {of_eta}({2 * order} * _eta)"
-        for order, alpha in enumerate(_ALPHAS, 1)
-    )

@@ -54,12 +54,12 @@ class ShapeClassifier:
         )
         examples, found = materialize_with(
             self.describe(layer).select(self.key, self.label, split.alias("split"), "measures"),
-            train=F.expr("count_if(split = 'train')"),
+            train=F.count_if(F.col("split") == "train"),
         )
         model, folder = None, None
         if found["train"] > 0:
             folder = f"{self.table}/model-{uuid.uuid4().hex}"
-            fitted = self._fit(examples.filter("split = 'train'"), found["train"])
+            fitted = self._fit(examples.filter(F.col("split") == "train"), found["train"])
             fitted.save(f"{store.folder}/{folder}")
             # A freshly fitted model holds on to the session, which cannot be sent to executors.
             model = RandomForestClassificationModel.load(f"{store.folder}/{folder}")
@@ -67,7 +67,7 @@ class ShapeClassifier:
         classified = materialize(self._predict(model, examples))
         is_right = (F.col("predicted") == F.col(self.label)).cast("double")
         report = (
-            classified.filter("split = 'test'")
+            classified.filter(F.col("split") == "test")
             .select(F.col(self.label).alias("label"), is_right.alias("is_right"))
             .rollup("label")
             .agg(F.count("*").alias("n_test"), F.avg("is_right").alias("accuracy"))
@@ -110,6 +110,8 @@ class ShapeClassifier:
             scored = scored.withColumn("odds", vector_to_array("probability"))
         return scored.select(
             *(column for column in rows.columns if column != "measures"),
-            classes[F.expr("int(array_position(odds, array_max(odds))) - 1")].alias("predicted"),
+            classes[F.array_position("odds", F.array_max("odds")).cast("int") - 1].alias(
+                "predicted"
+            ),
             F.map_from_arrays(classes, "odds").alias("probabilities"),
         )

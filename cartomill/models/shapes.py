@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill.execution import once
+from cartomill.functions import geometry as geo
 from cartomill.models.classifier import ShapeClassifier
 
 ROAD_CLASSES = (
@@ -21,62 +22,78 @@ ROAD_CLASSES = (
 )
 
 
-def _mean(values: str, term: str) -> str:
-    return f"try_divide(aggregate({values}, 0D, (total, value) -> total + {term}), size({values}))"
+def _mean(values: Column) -> Column:
+    total = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return F.try_divide(total, F.size(values))
 
 
-_OUTLINE_MEASURES = (
-    "size(edges)",
-    "array_min(edges.length)",
-    "array_max(edges.length)",
-    _mean("edges.length", "value"),
-    "array_max(turns)",
-    _mean("turns", "value"),
-    _mean("turns", "IF(abs(value - 90) < 5, 1, 0)"),
-)
-_AREA_MEASURES = (
-    "geo_area(geom)",
-    "geo_perimeter(geom)",
-    "try_divide(geo_area(geom), pow(geo_perimeter(geom), 2))",
-    "try_divide(geo_area(geom), geo_area(geo_hull(geom)))",
-    "try_divide(geo_area(geom), frame.along * frame.across)",
-    "least(frame.along, frame.across)",
-)
-_LINE_MEASURES = (
-    "geo_length(geom)",
-    "try_divide(geo_length(geo_line(array(points[0], element_at(points, -1)))), geo_length(geom))",
-    "try_divide(least(frame.along, frame.across), geo_length(geom))",
-)
+def _outline_measures() -> list[Column]:
+    return [
+        F.size("edges"),
+        F.array_min("edges.length"),
+        F.array_max("edges.length"),
+        _mean(F.col("edges.length")),
+        F.array_max("turns"),
+        _mean(F.col("turns")),
+        _mean(F.transform("turns", lambda turn: (F.abs(turn - 90) < 5).cast("int"))),
+    ]
+
+
+def _area_measures() -> list[Column]:
+    area, perimeter = geo.area("geom"), geo.perimeter("geom")
+    return [
+        area,
+        perimeter,
+        F.try_divide(area, perimeter**2),
+        F.try_divide(area, geo.area(geo.hull("geom"))),
+        F.try_divide(area, F.col("frame.along") * F.col("frame.across")),
+        F.least("frame.along", "frame.across"),
+    ]
 
 
-def _with_measures(layer: DataFrame, outline: str, measures: tuple[str, ...]) -> DataFrame:
+def _line_measures() -> list[Column]:
+    length = geo.length("geom")
+    chord = geo.line(F.array(F.element_at("points", 1), F.element_at("points", -1)))
+    return [
+        length,
+        F.try_divide(geo.length(chord), length),
+        F.try_divide(F.least("frame.along", "frame.across"), length),
+    ]
+
+
+def _with_measures(layer: DataFrame, outline: Column, measures: list[Column]) -> DataFrame:
     """Add ``measures``, which may use the ``points``, ``edges`` and ``turns`` of an outline."""
-    edges = """filter(
-        zip_with(points, slice(points, 2, size(points)), (a, b) -> struct(
-            hypot(b.x - a.x, b.y - a.y) AS length,
-            degrees(atan2(b.x - a.x, b.y - a.y)) AS heading)),
-        edge -> edge.length > 0)"""
-    turns = """array_compact(zip_with(edges, slice(edges, 2, size(edges)),
-        (a, b) -> abs(pmod(b.heading - a.heading + 180, 360) - 180)))"""
+
+    def edge(start: Column, end: Column) -> Column:
+        dx, dy = end["x"] - start["x"], end["y"] - start["y"]
+        return F.struct(
+            F.hypot(dx, dy).alias("length"), F.degrees(F.atan2(dx, dy)).alias("heading")
+        )
+
+    def turn(before: Column, after: Column) -> Column:
+        return F.abs(F.pmod(after["heading"] - before["heading"] + 180, 360) - 180)
+
+    edges = F.zip_with("points", F.slice("points", 2, F.size("points")), edge)
+    turns = F.zip_with("edges", F.slice("edges", 2, F.size("edges")), turn)
     # Rounding removes the noise by which a measure would depend on where the shape lies.
-    values = ", ".join(f"rint(coalesce({measure}, 0) * 1e4) / 1e4" for measure in measures)
+    values = [F.rint(F.zeroifnull(value) * 1e4) / 1e4 for value in _outline_measures() + measures]
     return (
-        layer.withColumn("frame", once(F.expr("geo_smallest_rectangle(geom)")))
-        .withColumn("points", once(F.expr(f"geo_vertices({outline})")))
-        .withColumn("edges", F.expr(edges))
-        .withColumn("turns", F.expr(turns))
-        .selectExpr(*layer.columns, f"array({values}) AS measures")
+        layer.withColumn("frame", once(geo.smallest_rectangle("geom")))
+        .withColumn("points", once(geo.vertices(outline)))
+        .withColumn("edges", F.filter(edges, lambda edge: edge["length"] > 0))
+        .withColumn("turns", F.array_compact(turns))
+        .select(*layer.columns, F.array(*values).alias("measures"))
     )
 
 
 def describe_areas(layer: DataFrame) -> DataFrame:
     """Size, compactness and angularity of usable areas."""
-    return _with_measures(layer, "geo_rings(geom)[0]", _AREA_MEASURES + _OUTLINE_MEASURES)
+    return _with_measures(layer, geo.rings("geom")[0], _area_measures())
 
 
 def describe_lines(layer: DataFrame) -> DataFrame:
     """Length, straightness and vertex spacing of usable lines."""
-    return _with_measures(layer, "geom", _LINE_MEASURES + _OUTLINE_MEASURES)
+    return _with_measures(layer, F.col("geom"), _line_measures())
 
 
 # Whether a delivered shape needs the building recipe or the land-cover recipe.

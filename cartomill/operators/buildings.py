@@ -51,7 +51,7 @@ def merge_blocks(buildings: DataFrame, totals: Totals | None = None) -> DataFram
     ``dissolve``.
     """
     totals = totals or {}
-    members = buildings.selectExpr("fid", "geom", "1L AS n_buildings", *totals)
+    members = buildings.select("fid", "geom", F.lit(1).cast("long").alias("n_buildings"), *totals)
     return merge_adjacent(members, label="block_id", totals={"n_buildings": F.sum, **totals})
 
 
@@ -61,10 +61,11 @@ def simplify_blocks(blocks: DataFrame, recipe: BuildingRecipe = HOUSES) -> DataF
 
     The outcome is one of ``OUTCOMES``; a dropped block keeps its row, with a null shape.
     """
-    outcome = F.expr(
-        "CASE WHEN _smooth IS NOT NULL THEN 'simplified' "
-        f"WHEN block_area >= {recipe.restore_area}D THEN 'restored' "
-        f"WHEN block_area > {recipe.square_area}D THEN 'square' ELSE 'dropped' END"
+    outcome = (
+        F.when(F.col("_smooth").isNotNull(), "simplified")
+        .when(F.col("block_area") >= recipe.restore_area, "restored")
+        .when(F.col("block_area") > recipe.square_area, "square")
+        .otherwise("dropped")
     )
     side = F.lit(float(recipe.square_side))
     symbol = geo.rectangle(geo.centroid("geom"), side, side, geo.smallest_rectangle("geom").azimuth)

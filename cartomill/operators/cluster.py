@@ -57,16 +57,20 @@ def _cluster_on(
     linked = materialize(
         grid.place_parts(layer.withColumn("_start", geo.first_vertex("geom")), gap / 2)
         .select("*", own_slice(layer).alias("_own"), every_slice().alias("_other"))
-        .withColumn("_home", at_home & F.expr("_own = _other"))
+        .withColumn("_home", at_home & (F.col("_own") == F.col("_other")))
         .groupBy("_cell", F.least("_own", "_other"), F.greatest("_own", "_other"), *within)
         .agg(F.collect_list(F.struct(*layer.columns, "_home")).alias("member"))
         .select(F.inline(F.arrays_zip("member", nodes)))
-        .selectExpr("node", f"member.{key} AS key", "IF(member._home, member, NULL) AS resident")
+        .select(
+            "node",
+            F.col("member")[key].alias("key"),
+            F.when(F.col("member._home"), F.col("member")).alias("resident"),
+        )
     )
-    residents = linked.filter("resident._home")
-    visitors = linked.filter("resident._home IS NULL")
-    edges = visitors.selectExpr("key", "node AS src").join(
-        residents.selectExpr("key", "node AS dst"), "key"
+    residents = linked.filter(F.col("resident._home"))
+    visitors = linked.filter(F.col("resident._home").isNull())
+    edges = visitors.select("key", F.col("node").alias("src")).join(
+        residents.select("key", F.col("node").alias("dst")), "key"
     )
     return residents.join(connected_components(edges), "node", "left").select(
         *(F.col("resident")[column].alias(column) for column in layer.columns),
@@ -126,7 +130,9 @@ def density_clusters(layer: DataFrame, gap: float, min_members: int) -> DataFram
 
     cores = cluster(counted.filter(is_core).select("shape", "geom"), gap, key="shape").drop("geom")
     # Only shapes with few neighbours are joined, so this yields few pairs.
-    index = SpatialIndex.build(shapes.select("shape", "geom").toDF("neighbour", "nearby"), "nearby", gap)
+    index = SpatialIndex.build(
+        shapes.select("shape", "geom").toDF("neighbour", "nearby"), "nearby", gap
+    )
     borders = (
         index.join(counted.filter(~is_core).select("shape", "geom"), "geom")
         .join(cores.withColumnRenamed("shape", "neighbour"), "neighbour")

@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph is counted to be small is finished in a single step.
     """
     limit = settings.LOCAL_GRAPH_EDGES.of(edges)
-    edges, n_edges = materialize_counted(edges.filter("src != dst").select("src", "dst"))
+    edges, n_edges = materialize_counted(
+        edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
+    )
     contractions = []
     while n_edges > limit:
         contractions.append(materialize(_choose_leaders(edges, seed=len(contractions))))
@@ -59,7 +61,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("src", "a"), "src")
         .join(leaders.toDF("dst", "b"), "dst")
-        .filter("a != b")
+        .filter(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
         .distinct()
     )
@@ -67,4 +69,4 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _named_by_smallest_node(labels: DataFrame) -> DataFrame:
     names = key_table(labels.groupBy("component").agg(F.min("node").alias("name")))
-    return labels.join(names, "component").selectExpr("node", "name AS component")
+    return labels.join(names, "component").select("node", F.col("name").alias("component"))

@@ -8,12 +8,13 @@ are computed once, however many there are.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize, materialize_counted, once, union_all
+from cartomill.execution import materialize, materialize_counted, once
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, keeps_srid, srid_of, with_srid
 from cartomill.operators.cluster import cluster, count_neighbours
@@ -31,8 +32,7 @@ from cartomill.operators.spatial_join import SpatialIndex, spatial_join
 # Distances and coordinates that agree to a micrometre are equal: the rest is rounding.
 _EQUAL = 1e-6
 
-# For each direction: 1 to move through the nearest point of the conflict area, -1 to move from it.
-_SIGNS = {"towards": "1", "away": "-1", "outward": "IF(foot.inside, 1, -1)"}
+_DIRECTIONS = ("towards", "away", "outward")
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ class DisplacementRule:
     direction: Literal["towards", "away", "outward"] = "towards"
 
     def __post_init__(self) -> None:
-        if self.direction not in _SIGNS:
-            raise ValueError(f"direction must be one of {list(_SIGNS)}, not {self.direction!r}")
+        if self.direction not in _DIRECTIONS:
+            raise ValueError(f"direction must be one of {_DIRECTIONS}, not {self.direction!r}")
         if self.road_half <= 0 or self.search <= self.symbol_radius:
             raise ValueError("road_half must be positive, and search larger than symbol_radius")
 
@@ -110,7 +110,7 @@ def pairwise_conflicts(
     squares = with_position(points).withColumn("square", rule.square())
     colliding = spatial_join(
         with_srid(squares, srid_of(points), "square"),
-        roads.selectExpr("fid AS road_fid", "geom AS road"),
+        roads.select(F.col("fid").alias("road_fid"), F.col("geom").alias("road")),
         ("square", "road"),
         rule.conflict_distance,
     )
@@ -151,43 +151,47 @@ def displacement_vectors(areas: DataFrame, rule: DisplacementRule) -> DataFrame:
     where the move ends. From the ring itself it follows the outward normal. Ties take the smallest
     end; ``choice`` numbers a position's moves from the shortest.
     """
-    sign = _SIGNS[rule.direction]
 
-    def on_ring(value: str, otherwise: str) -> str:
-        return f"IF(foot.distance < {_EQUAL}D, {value}, {otherwise})"
-
-    def end(axis: str) -> str:
-        stretched = f"{sign} * (foot.{axis} - {axis}) * (1 + {rule.clearance}D / foot.distance)"
-        shift = on_ring(f"{rule.clearance}D * foot.normal_{axis}", stretched)
-        return f"rint(({axis} + {shift}) * 1e6) / 1e6"
+    def move_by(foot: Column) -> Column:
+        on_ring = foot["distance"] < _EQUAL
+        through = foot["inside"] if rule.direction == "outward" else F.lit(
+            rule.direction == "towards"
+        )
+        stretch = F.when(through, 1).otherwise(-1) * (1 + rule.clearance / foot["distance"])
+        end, nearest = [], []
+        for axis in POSITION:
+            own = F.col(axis)
+            shift = F.when(on_ring, rule.clearance * foot[f"normal_{axis}"])
+            shift = shift.otherwise((foot[axis] - own) * stretch)
+            end.append((F.rint((own + shift) * 1e6) / 1e6).alias(f"{axis}1"))
+            nearest.append(F.when(on_ring, own).otherwise(foot[axis]).alias(f"q{axis}"))
+        distance = F.when(on_ring, 0.0).otherwise(F.rint(foot["distance"] * 1e9) / 1e9)
+        return F.struct(*end, distance.alias("distance"), *nearest)
+
+    def best_move(polygon: Column) -> Column:
+        return F.array_min(F.transform(geo.nearest_on_outline(polygon, "x", "y", _EQUAL), move_by))
 
     # Structs compare field by field: a polygon's moves by their end, the polygons by distance.
-    move = (
-        f"struct({end('x')} AS x1, {end('y')} AS y1, "
-        f"{on_ring('0D', 'rint(foot.distance * 1e9) / 1e9')} AS distance, "
-        f"{on_ring('x', 'foot.x')} AS qx, {on_ring('y', 'foot.y')} AS qy)"
-    )
-    best = f"array_min(transform(geo_nearest_on_outline(polygon, x, y, {_EQUAL}D), foot -> {move}))"
-    moves = F.expr(
-        f"sort_array(transform(transform(geo_parts(geom), polygon -> {best}), "
-        "move -> struct(move.distance, move)))"
+    best = F.transform(geo.parts("geom"), best_move)
+    moves = F.sort_array(
+        F.transform(best, lambda move: F.struct(move["distance"], move.alias("move")))
     )
     others = [column for column in areas.columns if column != "geom"]
-    return areas.select(*others, F.posexplode(moves).alias("choice", "ranked")).selectExpr(
-        *others, "choice + 1 AS choice", "ranked.move.*"
+    return areas.select(*others, F.posexplode(moves).alias("choice", "ranked")).select(
+        *others, (F.col("choice") + 1).alias("choice"), "ranked.move.*"
     )
 
 
 def apply_vectors(points: DataFrame, vectors: DataFrame) -> DataFrame:
     """Make each point's shortest move. Adds ``n_roads``; the old position becomes ``x0, y0``."""
-    shortest = vectors.filter("choice = 1").select(*POSITION, "n_roads", "x1", "y1")
-    return points.join(shortest, POSITION, "left").selectExpr(
+    shortest = vectors.filter(F.col("choice") == 1).select(*POSITION, "n_roads", "x1", "y1")
+    return points.join(shortest, POSITION, "left").select(
         *(column for column in points.columns if column not in POSITION),
-        "coalesce(n_roads, 0L) AS n_roads",
-        "x AS x0",
-        "y AS y0",
-        "coalesce(x1, x) AS x",
-        "coalesce(y1, y) AS y",
+        F.zeroifnull("n_roads").alias("n_roads"),
+        F.col("x").alias("x0"),
+        F.col("y").alias("y0"),
+        F.coalesce("x1", "x").alias("x"),
+        F.coalesce("y1", "y").alias("y"),
     )
 
 
@@ -226,32 +230,35 @@ def displace_until_clear(
     only the positions that the previous one moved.
     """
     origin = ["x0", "y0"]
-    pending = points.selectExpr("x AS x0", "y AS y0", "x", "y").distinct()
+    pending = points.select(F.col("x").alias("x0"), F.col("y").alias("y0"), "x", "y").distinct()
     n_pending, trail = None, []
     while n_pending != 0 and len(trail) <= max_moves:
         vectors = displacement_vectors(conflict_areas(pending, roads, rule, n_pending), rule)
-        moves, n_pending = materialize_counted(vectors.filter("choice = 1"))
+        moves, n_pending = materialize_counted(vectors.filter(F.col("choice") == 1))
         trail.append(moves.withColumn("move", F.lit(len(trail) + 1)))
-        pending = moves.selectExpr(*origin, "x1 AS x", "y1 AS y")
+        pending = moves.select(*origin, F.col("x1").alias("x"), F.col("y1").alias("y"))
 
     # A move beyond the last allowed one is not made; it only shows that the conflict remains.
+    def reached(axis: str) -> Column:
+        return F.when(F.col("move") > max_moves, F.col(axis)).otherwise(F.col(f"{axis}1"))
+
     outcomes = (
-        union_all(trail)
+        reduce(DataFrame.unionByName, trail)
         .groupBy(*origin)
         .agg(
-            F.expr("min_by(n_roads, move) AS roads_before"),
-            F.expr("max(move) AS needed"),
-            *(F.expr(f"max_by(IF(move > {max_moves}, {a}, {a}1), move) AS {a}1") for a in POSITION),
+            F.min_by("n_roads", "move").alias("roads_before"),
+            F.max("move").alias("needed"),
+            *(F.max_by(reached(axis), "move").alias(f"{axis}1") for axis in POSITION),
         )
         .withColumnsRenamed(dict(zip(origin, POSITION, strict=True)))
     )
-    return points.join(materialize(outcomes), POSITION, "left").selectExpr(
+    return points.join(materialize(outcomes), POSITION, "left").select(
         *(column for column in points.columns if column not in POSITION),
-        "coalesce(roads_before, 0L) AS roads_before",
-        f"least(coalesce(needed, 0), {max_moves}) AS n_moves",
-        f"coalesce(needed, 0) <= {max_moves} AS resolved",
-        "coalesce(x1, x) AS x",
-        "coalesce(y1, y) AS y",
+        F.zeroifnull("roads_before").alias("roads_before"),
+        F.least(F.zeroifnull("needed"), F.lit(max_moves)).alias("n_moves"),
+        (F.zeroifnull("needed") <= max_moves).alias("resolved"),
+        F.coalesce("x1", "x").alias("x"),
+        F.coalesce("y1", "y").alias("y"),
     )
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import materialize, once, rare_keys, row_hash, union_all
+from cartomill.execution import materialize, once, rare_keys, row_hash
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
@@ -40,7 +41,7 @@ def dissolve(layer: DataFrame, by: Sequence[str], totals: Totals | None = None)
             .drop("n_shapes")
         )
         if n_large == 0:
-            return union_all([*finished, dissolve_small(layer, by, totals)])
+            return reduce(DataFrame.unionByName, [*finished, dissolve_small(layer, by, totals)])
         finished.append(dissolve_small(layer.join(large, "_group", "left_anti"), by, totals))
         runs = number_rows(
             layer.join(large, "_group"),

@@ -63,7 +63,8 @@ def latest_nodes(rows: DataFrame) -> DataFrame:
 
 def is_closed() -> Column:
     """Whether a way has at least four nodes and ends on its first."""
-    return F.expr("coalesce(size(refs) >= 4 AND get(refs, 0) = try_element_at(refs, -1), false)")
+    ends_meet = F.get("refs", 0) == F.try_element_at("refs", F.lit(-1))
+    return F.coalesce((F.size("refs") >= 4) & ends_meet, F.lit(False))
 
 
 def way_lines(ways: DataFrame, nodes: DataFrame, srid: int) -> DataFrame:
@@ -72,7 +73,7 @@ def way_lines(ways: DataFrame, nodes: DataFrame, srid: int) -> DataFrame:
     The line leaves out absent nodes and then repeated positions; it is null with under two points.
     """
     carried = [column for column in ways.columns if column not in ("id", "refs")]
-    distinct_points = F.expr("filter(points, (point, i) -> NOT point <=> get(points, i - 1))")
+    distinct_points = F.filter("points", lambda point, i: ~point.eqNullSafe(F.get("points", i - 1)))
     lines = (
         ways.select(
             "id",
@@ -80,13 +81,13 @@ def way_lines(ways: DataFrame, nodes: DataFrame, srid: int) -> DataFrame:
             F.posexplode_outer("refs").alias("place", "node"),
         )
         # Only a way's first row carries its other columns through the join.
-        .withColumn("way", F.expr("IF(place > 0, NULL, way)"))
+        .withColumn("way", F.when(F.col("place") > 0, None).otherwise(F.col("way")))
         .join(nodes.select(_join_key("node"), "lon", "lat"), "node", "left")
         .transform(project_to_utm, srid)
         .groupBy("id")
         .agg(
             F.first("way", ignorenulls=True).alias("way"),
-            F.expr("int(count(node) - count(x)) AS n_missing"),
+            (F.count("node") - F.count("x")).cast("int").alias("n_missing"),
             points_in_order("place").alias("points"),
         )
         .select("id", "way.*", "n_missing", once(geo.line(distinct_points)).alias("geom"))
@@ -105,17 +106,17 @@ def way_area() -> Column:
 
 def _no_shape(reason: str) -> Column:
     """The struct ``geom, reason`` of an element that cannot be given a shape."""
-    return F.expr(f"struct(binary(NULL) AS geom, '{reason}' AS reason)")
+    return F.struct(F.lit(None).cast("binary").alias("geom"), F.lit(reason).alias("reason"))
 
 
 def multipolygons(relations: DataFrame) -> DataFrame:
     """The relations that describe an area."""
-    return relations.filter("tags['type'] = 'multipolygon'")
+    return relations.filter(F.col("tags")["type"] == "multipolygon")
 
 
 def member_ways() -> Column:
     """The distinct ids of a relation's member ways."""
-    return F.expr("array_distinct(filter(members, member -> member.type = 'way').ref)")
+    return F.array_distinct(F.filter("members", lambda member: member["type"] == "way")["ref"])
 
 
 def relation_areas(relations: DataFrame, lines: DataFrame) -> DataFrame:
@@ -126,8 +127,8 @@ def relation_areas(relations: DataFrame, lines: DataFrame) -> DataFrame:
     """
     carried = [column for column in relations.columns if column != "members"]
     area = (
-        F.when(F.expr("n_found < n_ways"), _no_shape("missing_way"))
-        .when(F.expr("n_missing > 0"), _no_shape("missing_node"))
+        F.when(F.col("n_found") < F.col("n_ways"), _no_shape("missing_way"))
+        .when(F.col("n_missing") > 0, _no_shape("missing_node"))
         .otherwise(geo.enclose(F.sort_array("outlines")))
     )
     return (
@@ -136,12 +137,12 @@ def relation_areas(relations: DataFrame, lines: DataFrame) -> DataFrame:
             F.struct(*carried).alias("relation"),
             F.posexplode_outer(member_ways()).alias("place", "way"),
         )
-        .withColumn("relation", F.expr("IF(place > 0, NULL, relation)"))
+        .withColumn("relation", F.when(F.col("place") > 0, None).otherwise(F.col("relation")))
         .join(lines.select(_join_key("way"), "n_missing", "geom"), "way", "left")
         .groupBy("id")
         .agg(
             F.first("relation", ignorenulls=True).alias("relation"),
-            F.expr("int(count(way)) AS n_ways"),
+            F.count("way").cast("int").alias("n_ways"),
             F.count("n_missing").alias("n_found"),
             F.sum("n_missing").alias("n_missing"),
             F.collect_list("geom").alias("outlines"),

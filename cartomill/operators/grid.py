@@ -41,7 +41,9 @@ class Grid:
         Reads the geometry once, or twice if a cell is split; further levels see only such cells.
         """
         shapes = layer.select(geom, _extent(geom, reach).alias("extent"))
-        placed = cls(size).place(shapes.withColumn("bulky", is_bulky(layer, geom, size)), reach, geom)
+        placed = cls(size).place(
+            shapes.withColumn("bulky", is_bulky(layer, geom, size)), reach, geom
+        )
         levels, has_piles, has_bulky = [], False, False
         while True:
             level_size = size // SPLIT ** len(levels)
@@ -61,7 +63,7 @@ class Grid:
             if found.get["split"] == 0:
                 break
             smaller = cells.covering(geom, level_size // SPLIT, reach, inside=F.col("_cell"))
-            to_split = placed.join(crowded.filter("_split"), "_cell", "left_semi")
+            to_split = placed.join(crowded.filter(F.col("_split")), "_cell", "left_semi")
             placed = materialize(to_split.withColumn("_cell", F.explode(smaller)))
         return cls(size, tuple(levels), has_piles, has_bulky)
 

@@ -65,10 +65,8 @@ class GeneralizedAreas(NamedTuple):
 def generalize_areas(layer: DataFrame, recipe: AreaRecipe = LAND_COVER) -> GeneralizedAreas:
     """Generalize usable areas. Clusters are named by their smallest ``fid``; some leave nothing."""
     members = cluster(layer.select("fid", "geom"), 2 * recipe.grow)
-    is_large = F.expr(
-        f"n_bytes > {settings.UNTILED_CLUSTER_BYTES.of(layer)} "
-        f"OR n_members > {settings.UNION_FAN_IN.of(layer)}"
-    )
+    is_heavy = F.col("n_bytes") > settings.UNTILED_CLUSTER_BYTES.of(layer)
+    is_large = is_heavy | (F.col("n_members") > settings.UNION_FAN_IN.of(layer))
     clusters, found = materialize_with(
         members.groupBy("cluster_id").agg(
             F.count("*").alias("n_members"),
@@ -95,7 +93,7 @@ def generalize_areas(layer: DataFrame, recipe: AreaRecipe = LAND_COVER) -> Gener
     polygons = (
         filter_area(explode_parts(smoothed), recipe.min_area)
         .select("cluster_id", once(outline).alias("geom"))
-        .filter("geom IS NOT NULL")
+        .filter(F.col("geom").isNotNull())
     )
     return GeneralizedAreas(clusters.drop("n_bytes"), with_srid(polygons, srid_of(layer)))
 

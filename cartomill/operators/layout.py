@@ -22,17 +22,15 @@ class MapWindow(NamedTuple):
 
     def meets(self, box: str = "bbox") -> Column:
         """Whether a bounding box shares a point with the window. Parquet scans can skip by it."""
-        return F.expr(
-            f"{box}.xmin <= {self.xmax}D AND {box}.xmax >= {self.xmin}D AND "
-            f"{box}.ymin <= {self.ymax}D AND {box}.ymax >= {self.ymin}D"
-        )
+        bbox = F.col(box)
+        across = (bbox["xmin"] <= float(self.xmax)) & (bbox["xmax"] >= float(self.xmin))
+        return across & (bbox["ymin"] <= float(self.ymax)) & (bbox["ymax"] >= float(self.ymin))
 
     def covers(self, box: str = "bbox") -> Column:
         """Whether no part of a bounding box lies outside the window."""
-        return F.expr(
-            f"{box}.xmin >= {self.xmin}D AND {box}.xmax <= {self.xmax}D AND "
-            f"{box}.ymin >= {self.ymin}D AND {box}.ymax <= {self.ymax}D"
-        )
+        bbox = F.col(box)
+        across = (bbox["xmin"] >= float(self.xmin)) & (bbox["xmax"] <= float(self.xmax))
+        return across & (bbox["ymin"] >= float(self.ymin)) & (bbox["ymax"] <= float(self.ymax))
 
 
 def is_layer(rows: DataFrame) -> bool:
@@ -63,9 +61,9 @@ def with_chunk(stored: DataFrame) -> DataFrame:
 
 def chunk_extents(stored: DataFrame) -> DataFrame:
     """One row per ``chunk`` of a stored layer, with its ``n_rows`` and the ``bbox`` around them."""
-    extent = F.expr(
-        "struct(min(bbox.xmin) AS xmin, min(bbox.ymin) AS ymin, "
-        "max(bbox.xmax) AS xmax, max(bbox.ymax) AS ymax)"
+    extent = F.struct(
+        *(F.min(f"bbox.{edge}").alias(edge) for edge in ("xmin", "ymin")),
+        *(F.max(f"bbox.{edge}").alias(edge) for edge in ("xmax", "ymax")),
     )
     return with_chunk(stored).groupBy("chunk").agg(
         F.count("*").alias("n_rows"), extent.alias("bbox")

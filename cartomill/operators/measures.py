@@ -15,7 +15,7 @@ from cartomill.layer import keeps_srid
 
 def measured(*measures: str) -> list[Column]:
     """Columns named like functions of ``geometry``, such as ``area``; 0 where ``geom`` is null."""
-    return [F.expr(f"coalesce(geo_{measure}(geom), 0) AS {measure}") for measure in measures]
+    return [F.zeroifnull(getattr(geo, name)("geom")).alias(name) for name in measures]
 
 
 def measure(layer: DataFrame) -> DataFrame:
@@ -61,12 +61,12 @@ def oriented_envelopes(layer: DataFrame) -> DataFrame:
     return (
         layer.withColumn("_frame", once(geo.smallest_rectangle("geom")))
         .withColumn("geom", geo.rectangle(frame, frame.along, frame.across, frame.azimuth))
-        .selectExpr(
-            "* EXCEPT (_frame)",
-            "_frame.azimuth AS orientation",
-            "_frame.along * _frame.across AS area",
-            "greatest(_frame.along, _frame.across) AS long_side",
-            "least(_frame.along, _frame.across) AS short_side",
+        .select(
+            *layer.columns,
+            F.col("_frame.azimuth").alias("orientation"),
+            (F.col("_frame.along") * F.col("_frame.across")).alias("area"),
+            F.greatest("_frame.along", "_frame.across").alias("long_side"),
+            F.least("_frame.along", "_frame.across").alias("short_side"),
             "_frame.x",
             "_frame.y",
         )
@@ -86,13 +86,13 @@ def local_frames(layer: DataFrame) -> DataFrame:
 
 def line_bearings(lines: DataFrame) -> DataFrame:
     """Add both ends ``x0, y0, x1, y1``, their distance ``chord`` and its ``azimuth``."""
-    dx, dy = F.expr("x1 - x0"), F.expr("y1 - y0")
+    dx, dy = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
     return (
         lines.withColumn("_points", geo.vertices("geom"))
-        .selectExpr(
-            "* EXCEPT (_points)",
-            *(f"try_element_at(_points, 1).{axis} AS {axis}0" for axis in "xy"),
-            *(f"try_element_at(_points, -1).{axis} AS {axis}1" for axis in "xy"),
+        .select(
+            *lines.columns,
+            *(F.get("_points", 0)[axis].alias(f"{axis}0") for axis in "xy"),
+            *(F.try_element_at("_points", F.lit(-1))[axis].alias(f"{axis}1") for axis in "xy"),
         )
         .withColumns({"chord": F.hypot(dx, dy), "azimuth": bearings.azimuth(dx, dy)})
     )

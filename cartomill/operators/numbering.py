@@ -32,8 +32,10 @@ def number_rows(
     if order_by or series:
         rows = rows.sortWithinPartitions(in_series, *order_by)
     counted = materialize(
-        rows.selectExpr(
-            "*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _count"
+        rows.select(
+            "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias(
+                "_count"
+            )
         )
     )
     runs = counted.groupBy("_task", in_series).agg(F.min("_count"), F.count("*")).collect()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill.execution import materialize, once
@@ -19,7 +19,7 @@ _TIE = 1e-9
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs ``left_fid, left, right_fid, right`` that meet, with the right's columns."""
     return spatial_join(
-        left.selectExpr("fid AS left_fid", "geom AS left"),
+        left.select(F.col("fid").alias("left_fid"), F.col("geom").alias("left")),
         right.withColumnsRenamed({"fid": "right_fid", "geom": "right"}),
         ("left", "right"),
     )
@@ -29,9 +29,11 @@ def contacts(areas: DataFrame) -> DataFrame:
     """Each pair ``fid_a < fid_b`` of areas that share a point, and their kind of ``contact``."""
     return (
         _pairs(areas, areas.select("fid", "geom"))
-        .filter("left_fid < right_fid")
-        .selectExpr(
-            "left_fid AS fid_a", "right_fid AS fid_b", "geo_contact(left, right) AS contact"
+        .filter(F.col("left_fid") < F.col("right_fid"))
+        .select(
+            F.col("left_fid").alias("fid_a"), F.col("right_fid").alias("fid_b"), geo.contact(
+                "left", "right"
+            ).alias("contact")
         )
     )
 
@@ -57,8 +59,11 @@ def crossings(lines: DataFrame, roads: DataFrame, near: float) -> DataFrame:
     ``n_near_vertices`` counts the line's vertices at most ``near`` from the road. Where it is 0, a
     displacement that tests only vertices overlooks the pair.
     """
-    is_near = f"vertex -> geo_is_within(geo_point(vertex.x, vertex.y), right, {near}D)"
-    count = F.expr(f"size(filter(geo_vertices(left), {is_near}))")
+
+    def is_near(vertex: Column) -> Column:
+        return geo.is_within(geo.point(vertex["x"], vertex["y"]), "right", near)
+
+    count = F.size(F.filter(geo.vertices("left"), is_near))
     return _pairs(lines, roads).withColumn("n_near_vertices", count).drop("left", "right")
 
 

@@ -29,8 +29,8 @@ def explode_parts(layer: DataFrame) -> DataFrame:
     """One row per single point, line or polygon; ``part`` is its stored position, from 1."""
     return (
         _explode_geometry(layer, geo.parts("geom"), "part")
-        .filter("geom IS NOT NULL")
-        .withColumn("part", F.expr("part + 1"))
+        .filter(F.col("geom").isNotNull())
+        .withColumn("part", F.col("part") + 1)
     )
 
 
@@ -44,7 +44,7 @@ def explode_vertices(layer: DataFrame) -> DataFrame:
     """One row ``pid, x, y`` per stored vertex in place of ``geom``; ``pid`` counts from 1."""
     return (
         _explode_geometry(layer, geo.vertices("geom"), "pid")
-        .withColumns({"pid": F.expr("pid + 1"), "x": F.col("geom.x"), "y": F.col("geom.y")})
+        .withColumns({"pid": F.col("pid") + 1, "x": F.col("geom.x"), "y": F.col("geom.y")})
         .drop("geom")
     )
 
@@ -54,14 +54,15 @@ def _explode_geometry(layer: DataFrame, pieces: Column, position: str) -> DataFr
     return layer.select(*others, F.posexplode(pieces).alias(position, "geom"))
 
 
-def points_in_order(order: str) -> Column:
+def points_in_order(order: Column | str) -> Column:
     """Aggregate the ``x, y`` of one line's rows into an ordered array, leaving out nulls."""
-    point = f"IF(x IS NULL OR y IS NULL, NULL, struct({order}, struct(x, y) AS position))"
-    return F.expr(f"sort_array(collect_list({point})).position")
+    is_known = F.col("x").isNotNull() & F.col("y").isNotNull()
+    point = F.when(is_known, F.struct(order, F.struct("x", "y").alias("position")))
+    return F.sort_array(F.collect_list(point))["position"]
 
 
 def assemble_lines(
-    vertices: DataFrame, by: Sequence[str], order: str = "pid", **totals: Column
+    vertices: DataFrame, by: Sequence[str], order: Column | str = "pid", **totals: Column
 ) -> DataFrame:
     """One line per group through its ``x, y`` rows in ``order``, with any further aggregates."""
     aggregates = (total.alias(name) for name, total in totals.items())

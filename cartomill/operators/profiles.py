@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill.execution import materialize_with
@@ -29,16 +29,17 @@ def tag_profile(elements: DataFrame) -> DataFrame:
     leaves every figure exact.
     """
     key = ["element_type", "tag_key"]
+    commonest_first = F.when(F.col("per_value"), F.struct(-F.col("n"), "value"))
     return (
         elements.select("element_type", "uid", F.explode("tags").alias("tag_key", "value"))
         .groupingSets([[*key, "value"], [*key, "uid"]], *key, "value", "uid")
         .agg(F.count("*").alias("n"), (F.grouping("uid") == 1).alias("per_value"))
         .groupBy(key)
         .agg(
-            F.expr("sum(n) FILTER (WHERE per_value) AS n_elements"),
-            F.expr("count(value) AS n_values"),
-            F.expr("count(uid) AS n_accounts"),
-            F.expr("min_by(value, struct(-n, value)) FILTER (WHERE per_value) AS top_value"),
+            F.sum(F.when(F.col("per_value"), F.col("n"))).alias("n_elements"),
+            F.count("value").alias("n_values"),
+            F.count("uid").alias("n_accounts"),
+            F.min_by("value", commonest_first).alias("top_value"),
         )
     )
 
@@ -59,16 +60,22 @@ def conflict_rates(
     sizes = list(product(symbol_halves, road_halves))
     squares = {half: geo.square(F.col("x"), F.col("y"), half) for half in symbol_halves}
     collides = (F.max(geo.is_within(squares[s], "road", r)).alias(f"hit_{s}_{r}") for s, r in sizes)
-    rates = ", ".join(
-        f"struct({s} AS symbol_half, {r} AS road_half, {found['points']}L AS n_points, "
-        f"try_divide(zeroifnull(sum(IF(hit_{s}_{r}, weight, 0))), {found['points']}) AS share)"
-        for s, r in sizes
-    )
+
+    def rate(symbol_half: int, road_half: int) -> Column:
+        hits = F.sum(F.when(F.col(f"hit_{symbol_half}_{road_half}"), F.col("weight")))
+        n_points = F.lit(found["points"]).cast("long")
+        return F.struct(
+            F.lit(symbol_half).alias("symbol_half"),
+            F.lit(road_half).alias("road_half"),
+            n_points.alias("n_points"),
+            F.try_divide(F.zeroifnull(hits), n_points).alias("share"),
+        )
+
     return (
         collisions(sites, index, widest)
         .groupBy(*POSITION, "weight")
         .agg(*collides)
-        .agg(F.expr(f"array({rates}) AS rates"))
+        .agg(F.array(*(rate(*size) for size in sizes)).alias("rates"))
         .select(F.inline("rates"))
     )
 
@@ -84,10 +91,13 @@ def building_losses(
     blocks = merge_blocks(counted, {"points_before": F.sum}).withColumn("box", geo.bbox("geom"))
     return (
         simplify_blocks(blocks, recipe)
-        .groupBy(*(F.expr(f"int(floor(box.{a}min / {tile_size})) AS tile_{a}") for a in "xy"))
+        .groupBy(
+            F.floor(F.col("box.xmin") / tile_size).cast("int").alias("tile_x"),
+            F.floor(F.col("box.ymin") / tile_size).cast("int").alias("tile_y"),
+        )
         .agg(
             F.sum("n_buildings").alias("n_buildings"),
-            *(F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in OUTCOMES),
+            *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES),
             F.sum("points_before").alias("points_before"),
             F.sum("block_area").alias("area_before"),
             F.sum(F.zeroifnull(geo.n_points("geom"))).alias("points_after"),

@@ -27,7 +27,7 @@ def variants(layer: DataFrame, recipes: Mapping[str, Column]) -> DataFrame:
     """One row per feature and named ``variant``, with ``source_area`` and ``source_points``."""
     shapes = F.map_from_arrays(F.lit(list(recipes)), F.array(*recipes.values()))
     return layer.select(
-        F.expr("* EXCEPT (geom)"),
+        *(column for column in layer.columns if column != "geom"),
         geo.area("geom").alias("source_area"),
         geo.n_points("geom").alias("source_points"),
         F.explode(shapes).alias("variant", "geom"),
@@ -83,5 +83,6 @@ def tolerance_for_budget(lines: DataFrame, share: float = 0.5, step: float = 0.5
     multiples = lines.select(F.explode(geo.vanishing_tolerances("geom")).alias("tolerance")).select(
         F.ceil(F.col("tolerance") / step).alias("multiple")
     )
+    # The DataFrame API has no function for the discrete percentile.
     needed = F.expr(f"percentile_disc({1 - share}D) WITHIN GROUP (ORDER BY multiple)")
     return step * max(1, multiples.agg(needed).first()[0] or 0)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +67,7 @@ class SpatialIndex:
         return (
             self._join_boxes(probes, geom, n_probes)
             .withColumn("_meet", once(cells.meet_in("_cell", geom, self.geom, self.distance)))
-            .filter("_meet")
+            .filter(F.col("_meet"))
             .select(*probes.columns, *self.columns)
         )
 
@@ -104,16 +106,17 @@ class SpatialIndex:
             if found["cells"] <= settings.BROADCAST_ROWS.of(probes):
                 entries = entries.join(F.broadcast(probed), "_cell", "left_semi")
             if found["crowded"] > 0:
-                crowded = broadcast_if_small(probed.filter("_lanes > 1"), found["crowded"])
+                crowded = broadcast_if_small(probed.filter(F.col("_lanes") > 1), found["crowded"])
                 placed, entries = _in_lanes(placed, entries, "_cell", crowded)
                 key.append("_lane")
 
-        tests = [f"{column} = _entry{column}" for column in key] + [
-            f"_{one}_{axis}min - _{other}_{axis}max <= {self.distance + _BOX_SLACK}D"
+        reach = self.distance + _BOX_SLACK
+        tests = [F.col(column) == F.col(f"_entry{column}") for column in key] + [
+            F.col(f"_{one}_{axis}min") - F.col(f"_{other}_{axis}max") <= reach
             for axis in "xy"
             for one, other in (("probe", "entry"), ("entry", "probe"))
         ]
-        may_meet = F.expr(" AND ".join(tests))
+        may_meet = reduce(and_, tests)
         placed = placed.withColumn("_slice", every_slice())
         # Size estimates overlook the rows that explode adds, so neither side may be broadcast.
         entries = entries.withColumnsRenamed({c: f"_entry{c}" for c in key}).hint("merge")
@@ -140,7 +143,9 @@ def _place(
         .dropDuplicates([digest]),
         n_bytes=F.sum(F.length("_whole")),
     )
-    placed = grid.place(boxed.withColumn(digest, once(F.when(heavy, geo.digest(geom)))), reach, geom)
+    placed = grid.place(
+        boxed.withColumn(digest, once(F.when(heavy, geo.digest(geom)))), reach, geom
+    )
     light = F.when(F.isnull(digest), F.col(geom))
     placed = placed.withColumn(geom, light).withMetadata(geom, layer.schema[geom].metadata)
     return placed, F.broadcast(bulky) if found["n_bytes"] <= _BROADCAST_BYTES else bulky
@@ -171,8 +176,8 @@ def _in_lanes(
     salted: DataFrame, repeated: DataFrame, key: str, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """For the crowded keys, give each row of one side a ``_lane``, and the other side's all."""
-    own = F.pmod(row_hash(salted), F.expr("coalesce(_lanes, 1)"))
-    every = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    own = F.pmod(row_hash(salted), F.coalesce("_lanes", F.lit(1)))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1))
     return (
         salted.join(crowded, key, "left").withColumn("_lane", own).drop("_lanes"),
         repeated.join(crowded, key, "left").withColumn("_lane", every).drop("_lanes"),
@@ -198,6 +203,6 @@ def spatial_join(
     shape = geo.digest(right_geom).alias("_shape")
     matches = SpatialIndex.build(shapes, right_geom, distance).join(left, left_geom)
     matches = materialize(matches.select(*left.columns, shape))
-    crowded = key_table(_lanes_needed(matches, "_shape").filter("_lanes > 1"))
+    crowded = key_table(_lanes_needed(matches, "_shape").filter(F.col("_lanes") > 1))
     matches, copies = _in_lanes(matches, right.select("*", shape), "_shape", crowded)
     return matches.join(copies.hint("merge"), ["_shape", "_lane"]).drop("_shape", "_lane")

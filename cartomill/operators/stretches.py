@@ -67,11 +67,11 @@ POWER_LINES = StretchRule()
 def displace_stretches(
     lines: DataFrame, roads: DataFrame, rule: StretchRule = POWER_LINES
 ) -> DataFrame:
-    """Displace usable lines: ``fid, moved, resolved, max_shift, crowded_before, crowded_after, geom``.
+    """Displace usable lines. Returns their ``fid`` and ``geom``, ``moved`` and ``max_shift``.
 
     ``crowded_before`` and ``crowded_after`` are the metres of line within the clearance of a road.
-    A line is ``resolved`` if it is that near only to roads that it truly crosses there. Every vertex
-    is kept, a closed line stays closed, and a line without conflict is returned unchanged.
+    A line is ``resolved`` if it is that near only to roads that it truly crosses there. Every
+    vertex is kept, a closed line stays closed, and a line without conflict is returned unchanged.
 
     A spatial join prices every sideways offset of every sample. Each line then takes the cheapest
     smooth sequence of offsets, so a stretch beside a road moves as a whole and eases in and out.
@@ -91,7 +91,9 @@ def displace_stretches(
         if found["cramped"] == 0 or distances[-1] >= worthwhile:
             break
         finished.append(chosen.where(~F.col("cramped")))
-        pending = pending.join(key_table(chosen.where(F.col("cramped")).select("fid").distinct()), "fid")
+        pending = pending.join(
+            key_table(chosen.where(F.col("cramped")).select("fid").distinct()), "fid"
+        )
         distances += np.linspace(distances[-1], 2 * distances[-1], 7)[1:].tolist()
 
     samples = materialize(_in_pieces(reduce(DataFrame.union, finished, chosen)))
@@ -173,7 +175,9 @@ def _prices(
     samples: DataFrame, roads: SpatialIndex, offsets: list[float], rule: StretchRule
 ) -> DataFrame:
     """For the spots near roads, the conflict ``costs`` of all offsets; infinite if forbidden."""
-    spots = samples.select("spot_id", *_SPOT, geo.point("here.x", "here.y").alias("spot")).distinct()
+    spots = samples.select(
+        "spot_id", *_SPOT, geo.point("here.x", "here.y").alias("spot")
+    ).distinct()
     foot, offset, gap, crosses = map(F.col, ("foot", "offset", "gap", "crosses"))
     sine = F.abs(foot["normal_x"] * F.col("here.ny") - foot["normal_y"] * F.col("here.nx"))
     old, new = (F.array(*(_shifted(name, by) for name in _SPOT[:3])) for by in (0.0, offset))
@@ -263,7 +267,9 @@ def _judge_moves(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) ->
         samples.withColumn("after", F.explode(F.lit([0, 1])))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("pid", "n", segment.alias("ends")))).alias("all"))
-        .select(*key, F.col("all.ends").alias("segments"), geo.line(F.flatten("all.ends")).alias("line"))
+        .select(
+            *key, F.col("all.ends").alias("segments"), geo.line(F.flatten("all.ends")).alias("line")
+        )
     )
 
     def is_true_crossing(ends: Column) -> Column:
@@ -271,7 +277,9 @@ def _judge_moves(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) ->
         dx, dy = ends[1]["x"] - ends[0]["x"], ends[1]["y"] - ends[0]["y"]
         return geo.is_within(geo.line(ends), "road") & F.exists(
             geo.nearest_on_outline("road", meeting["x"], meeting["y"], 1e-6),
-            lambda foot: F.abs(foot["normal_x"] * dx + foot["normal_y"] * dy) > _STEEP * F.hypot(dx, dy),
+            lambda foot: F.abs(
+                foot["normal_x"] * dx + foot["normal_y"] * dy
+            ) > _STEEP * F.hypot(dx, dy),
         )
 
     box = geo.bbox("line")
@@ -325,7 +333,7 @@ def _moved_lines(samples: DataFrame, verdicts: DataFrame, rule: StretchRule) ->
     lines = assemble_lines(
         moved,
         ["fid"],
-        order="struct(pid, n)",
+        order=F.struct("pid", "n"),
         moved=F.max(F.hypot("dx", "dy")) > 0,
         resolved=F.count_if(F.col("cost") >= _CONFLICT_COST + _DEPTH_COST * rule.margin) == 0,
         max_shift=F.max(F.hypot("dx", "dy")),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ def with_defects(layer: DataFrame) -> DataFrame:
 
 def usable(layer: DataFrame) -> DataFrame:
     """The features whose shape is present, not empty and valid."""
-    return with_defects(layer).filter("reason IS NULL").drop("reason")
+    return with_defects(layer).filter(F.col("reason").isNull()).drop("reason")
 
 
 def split_usable(layer: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable features, and the others with their ``reason``. Each shape is checked once."""
     checked = materialize(with_defects(layer))
-    return checked.filter("reason IS NULL").drop("reason"), checked.filter("reason IS NOT NULL")
+    return checked.filter(F.col("reason").isNull()).drop("reason"), checked.filter(
+        F.col("reason").isNotNull()
+    )
 
 
 def drop_empty(layer: DataFrame) -> DataFrame:
@@ -49,8 +53,9 @@ def require_geometry(layer: DataFrame, types: Sequence[str], srid: int | None) -
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that are null or occur more than once, with their ``n_rows``."""
-    is_null = " OR ".join(f"`{column}` IS NULL" for column in key)
-    return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).filter(f"n_rows > 1 OR {is_null}")
+    is_null = reduce(or_, map(F.isnull, key))
+    counted = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
+    return counted.filter((F.col("n_rows") > 1) | is_null)
 
 
 def duplicate_areas(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -63,6 +68,6 @@ def duplicate_areas(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     digests = materialize(layer.select(*within, "fid", ground.alias("ground")))
     return (
         with_group_totals(digests, "ground", kept_fid=F.min("fid"), n_copies=F.count("*"))
-        .filter("fid > kept_fid")
+        .filter(F.col("fid") > F.col("kept_fid"))
         .drop("ground")
     )

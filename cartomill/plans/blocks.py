@@ -43,7 +43,9 @@ def update_blocks(
     buildings = buildings.select("fid", "geom")
     changed = buildings.select("fid") if removed is None else buildings.select("fid").union(removed)
     if store.commit_of(members_of(name)) is None:
-        before = buildings.selectExpr("fid", "geom", "fid AS block_id").filter("false")
+        before = buildings.select(
+            "fid", "geom", F.col("fid").alias("block_id")
+        ).filter(F.lit(False))
     else:
         before = materialize(
             _members_of_affected_blocks(store.read(members_of(name)), buildings, changed)
@@ -51,13 +53,13 @@ def update_blocks(
 
     regrouped = before.join(changed, "fid", "left_anti").drop("block_id").unionByName(buildings)
     members = materialize(cluster(regrouped, label="block_id"))
-    counted = members.withColumn("n_buildings", F.expr("1L"))
+    counted = members.withColumn("n_buildings", F.lit(1).cast("long"))
     blocks = materialize(dissolve(counted, _BLOCK_KEY, {"n_buildings": F.sum}))
 
     sizes = before.groupBy("block_id").agg(F.count("*").alias("n_before"))
     store.merge(name, blocks, _BLOCK_KEY, sizes.join(blocks, "block_id", "left_anti"))
     store.merge(members_of(name), members, FID, before.join(members, "fid", "left_anti"))
-    after = blocks.selectExpr("block_id", "n_buildings AS n_after")
+    after = blocks.select("block_id", F.col("n_buildings").alias("n_after"))
     return sizes.join(after, "block_id", "full").fillna(0)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartomill.execution import broadcast_if_small, for_each, materialize_counted, union_all
+from cartomill.execution import broadcast_if_small, for_each, materialize_counted
 from cartomill.operators.elements import ELEMENT_TYPES, Elements, latest_versions, of_type
 from cartomill.sources.store import Store
 
@@ -18,7 +21,9 @@ def store_elements(elements: Elements, store: Store) -> None:
     by_table = dict(zip(_TABLES.values(), elements, strict=True))
 
     def store_table(name: str) -> None:
-        marked = by_table[name].selectExpr("*", "'stored' AS source", "false AS deleted")
+        marked = by_table[name].select(
+            "*", F.lit("stored").alias("source"), F.lit(False).alias("deleted")
+        )
         store.replace(name, marked, ["id"])
 
     for_each(store.spark, store_table, by_table)
@@ -27,7 +32,7 @@ def store_elements(elements: Elements, store: Store) -> None:
 def stored_elements(store: Store) -> Elements:
     """The elements that exist now. ``source`` tells whether the feed brought their content."""
     tables = map(store.read, _TABLES.values())
-    return Elements(*(table.filter("NOT deleted").drop("deleted") for table in tables))
+    return Elements(*(table.filter(~F.col("deleted")).drop("deleted") for table in tables))
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
@@ -43,14 +48,19 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
 def winning_changes(changes: DataFrame, store: Store) -> tuple[DataFrame, int]:
     """Each element's newest edit, if it is newer than what is stored, and how many there are."""
     newest, n_newest = materialize_counted(latest_versions(changes, ELEMENT_KEY))
-    known = union_all(
-        store.read(name).selectExpr(f"'{element_type}' AS element_type", "id", "version AS known")
-        for element_type, name in _TABLES.items()
+    known = reduce(
+        DataFrame.unionByName,
+        (
+            store.read(name).select(
+                F.lit(element_type).alias("element_type"), "id", F.col("version").alias("known")
+            )
+            for element_type, name in _TABLES.items()
+        ),
     ).join(broadcast_if_small(newest.select(ELEMENT_KEY), n_newest), ELEMENT_KEY, "left_semi")
     return materialize_counted(
         newest.join(known, ELEMENT_KEY, "left")
-        .filter("known IS NULL OR version > known")
-        .selectExpr("*", "'feed' AS source", "action = 'delete' AS deleted")
+        .filter(F.col("known").isNull() | (F.col("version") > F.col("known")))
+        .select("*", F.lit("feed").alias("source"), (F.col("action") == "delete").alias("deleted"))
     )
 
 

@@ -104,7 +104,7 @@ def build_buildings(
     labels: Mapping | None = None,
 ) -> DataFrame:
     """Simplify blocks and replace the table of those that stay on the map, under their own fid."""
-    kept = materialize(simplify_blocks(blocks, recipe).filter("outcome != 'dropped'"))
+    kept = materialize(simplify_blocks(blocks, recipe).filter(F.col("outcome") != "dropped"))
     return store.replace(name, kept, FID, labels=labels)
 
 
@@ -125,7 +125,7 @@ def build_named_areas(areas: DataFrame, store: Store, name: str) -> DataFrame:
 
     Only areas that touch are ever brought together, so a common name makes no large row.
     """
-    named = areas.filter("name IS NOT NULL").select("fid", "name", "geom")
+    named = areas.filter(F.col("name").isNotNull()).select("fid", "name", "geom")
     polygons = explode_parts(merge_adjacent(named, within=["name"])).select("name", "geom")
     return store.replace(name, materialize(polygons))
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartomill.execution import materialize, side_by_side
 from cartomill.operators.validation import split_usable
@@ -39,8 +40,8 @@ def validate_layer(layer: DataFrame, store: Store, name: str) -> DataFrame:
 def load_texts(texts: DataFrame, store: Store) -> list[DataFrame]:
     """Store the readable shape texts as shapes with their SRID. Returns them and the quarantine."""
     loaded = materialize(ewkt.load_ewkt(texts))
-    readable = loaded.filter("status = 'ok'").drop("ewkt", "status")
-    unreadable = loaded.filter("status != 'ok'").drop("geom", "srid")
+    readable = loaded.filter(F.col("status") == "ok").drop("ewkt", "status")
+    unreadable = loaded.filter(F.col("status") != "ok").drop("geom", "srid")
     return _store_both(store, UNCHECKED_SHAPES, readable, unreadable)
 
 

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 ANY_VALUE = ()
 
 _SOURCES = {"point": ("node",), "line": ("way",), "area": ("way", "relation")}
@@ -42,28 +47,18 @@ class LayerRule:
         return _GEOMETRY_TYPES[self.kind]
 
     @property
-    def condition(self) -> str:
-        """The rule as a SQL condition on the column ``tags``."""
+    def condition(self) -> Column:
+        """Whether the column ``tags`` asks for the layer."""
         tests = (
-            f"{_tag(key)} IN ({', '.join(map(_text, values))})"
-            if values
-            else f"{_tag(key)} IS NOT NULL"
+            F.col("tags")[key].isin(*values) if values else F.col("tags")[key].isNotNull()
             for key, values in self.any_of.items()
         )
-        return f"coalesce({' OR '.join(tests)}, false)"
+        return F.coalesce(reduce(or_, tests), F.lit(False))
 
     @property
-    def columns(self) -> list[str]:
-        """The attributes as SQL expressions on the column ``tags``."""
-        return [f"{_tag(key)} AS `{column}`" for column, key in self.attributes.items()]
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _tag(key: str) -> str:
-    return f"tags[{_text(key)}]"
+    def columns(self) -> list[Column]:
+        """The attributes, taken from the column ``tags``."""
+        return [F.col("tags")[key].alias(column) for column, key in self.attributes.items()]
 
 
 def _same_name(*keys: str) -> dict[str, str]:

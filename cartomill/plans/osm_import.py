@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import for_each, materialize, once, side_by_side, union_all
+from cartomill.execution import for_each, materialize, once, side_by_side
 from cartomill.functions import geometry as geo
 from cartomill.functions.projection import project_to_utm
 from cartomill.operators.elements import (
@@ -41,7 +41,7 @@ def import_layers(
     """Replace one table per rule, and the quarantine of elements that cannot be assembled."""
     features = number_rows(
         derive_features(elements, srid, rules).withColumn(
-            "destination", F.expr("IF(reason IS NULL, layer, '')")
+            "destination", F.when(F.col("reason").isNull(), F.col("layer")).otherwise("")
         ),
         series="destination",
     )
@@ -74,29 +74,34 @@ def store_rejects(features: DataFrame, store: Store, labels: Mapping | None = No
 
 def rejects_of(features: DataFrame) -> DataFrame:
     """The key and ``reason`` of the rows of ``derive_features`` that have no shape."""
-    return features.filter("reason IS NOT NULL").select(*REJECT_KEY, "reason")
+    return features.filter(F.col("reason").isNotNull()).select(*REJECT_KEY, "reason")
 
 
 def as_layer(features: DataFrame, rule: LayerRule, srid: int) -> DataFrame:
     """One layer's rows and columns from rows of ``derive_features`` that have been given a fid."""
-    layer = features.filter(f"layer = '{rule.name}' AND reason IS NULL").selectExpr(
-        "fid", f"osm_id AS {rule.id_column}", "version", *rule.columns, "geom"
+    layer = features.filter((F.col("layer") == rule.name) & F.col("reason").isNull()).select(
+        "fid", F.col("osm_id").alias(rule.id_column), "version", *rule.columns, "geom"
     )
     return require_geometry(layer, [rule.geometry_type], srid)
 
 
 def keyed_by_osm_id(areas: DataFrame) -> DataFrame:
     """An imported area layer with its OSM id as ``fid``, so groups are named alike in every run."""
-    return areas.selectExpr("area_id AS fid", "geom")
+    return areas.select(F.col("area_id").alias("fid"), "geom")
 
 
 def stored_features(store: Store, rules: Sequence[LayerRule] = ALL_RULES) -> DataFrame:
     """The stored layers stacked as ``layer, osm_id, fid, version, geom``."""
-    return union_all(
-        store.read(rule.name).selectExpr(
-            f"'{rule.name}' AS layer", f"{rule.id_column} AS osm_id", "fid", "version", "geom"
-        )
-        for rule in rules
+    return reduce(
+        DataFrame.unionByName,
+        (
+            store.read(rule.name).select(
+                F.lit(rule.name).alias("layer"), F.col(rule.id_column).alias(
+                    "osm_id"
+                ), "fid", "version", "geom"
+            )
+            for rule in rules
+        ),
     )
 
 
@@ -130,7 +135,7 @@ def derive_features(
     if "area" in kinds:
         members = relations.select(F.explode(member_ways()).alias("id")).distinct()
         needed = ways.join(members.withColumn("is_member", F.lit(True)), "id", "left")
-        needed = needed.filter("is_member OR size(layers) > 0")
+        needed = needed.filter(F.col("is_member") | (F.size("layers") > 0))
         lines = materialize(way_lines(needed, nodes, srid))
         areas = relation_areas(relations, lines)
         features += [
@@ -140,17 +145,15 @@ def derive_features(
     elif "line" in kinds:
         lines = way_lines(ways.where(F.size("layers") > 0), nodes, srid)
         features.append(_way_features(lines, rules))
-    return union_all(features)
+    return reduce(DataFrame.unionByName, features)
 
 
 def _with_layers(
     table: DataFrame, element_type: str, rules: Sequence[LayerRule], only: DataFrame | None
 ) -> DataFrame:
     """Add ``layers``, the names of the layers that want each element."""
-    tests = (
-        f"IF({r.condition}, '{r.name}', NULL)" for r in rules if element_type in r.element_types
-    )
-    layers = F.expr(f"array_compact(array({', '.join([*tests, 'string(NULL)'])}))")
+    names = (F.when(r.condition, r.name) for r in rules if element_type in r.element_types)
+    layers = F.array_compact(F.array(*names, F.lit(None).cast("string")))
     if only is None:
         return table.withColumn("layers", layers)
     listed = table.join(only.filter(F.col("element_type") == element_type), "id", "left")
@@ -168,22 +171,22 @@ def _way_features(lines: DataFrame, rules: Sequence[LayerRule]) -> DataFrame:
 
 
 def _shape_or(reason: str) -> Column:
-    return F.expr(f"struct(geom, IF(geom IS NULL, '{reason}', NULL) AS reason)")
+    return F.struct("geom", F.when(F.col("geom").isNull(), reason).alias("reason"))
 
 
 def _per_layer(table: DataFrame, element_type: str, shape: Column) -> DataFrame:
-    sign = "-" if element_type == "relation" else ""
+    osm_id = -F.col("id") if element_type == "relation" else F.col("id")
     return (
         table.withColumn("layer", F.explode("layers"))
         .withColumn("shape", shape)
-        .selectExpr(
+        .select(
             "layer",
-            f"'{element_type}' AS element_type",
+            F.lit(element_type).alias("element_type"),
             "id",
-            f"{sign}id AS osm_id",
+            osm_id.alias("osm_id"),
             "version",
             "tags",
-            "shape.geom AS geom",
-            "shape.reason AS reason",
+            "shape.geom",
+            "shape.reason",
         )
     )

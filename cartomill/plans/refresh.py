@@ -24,7 +24,6 @@ from cartomill.sources.tables import MAP_SRID
 TRACKED_BLOCKS = "map/tracked_block"
 
 _MEMBERS = members_of(TRACKED_BLOCKS)
-_OSM_ID = "IF(element_type = 'relation', -id, id)"
 
 
 class Refresh(NamedTuple):
@@ -77,8 +76,8 @@ def refresh_layers(
     features = _with_status_and_fid(derived, _stored_before(touched, store, rules), last_fids)
 
     def merge_layer(rule: LayerRule) -> None:
-        upserts = osm_import.as_layer(features.filter("status != 'removed'"), rule, srid)
-        deletes = features.filter(f"layer = '{rule.name}' AND status = 'removed'")
+        upserts = osm_import.as_layer(features.filter(F.col("status") != "removed"), rule, srid)
+        deletes = features.filter((F.col("layer") == rule.name) & (F.col("status") == "removed"))
         store.merge(rule.name, upserts, FID, deletes, labels={"last_fid": last_fids[rule.name]})
 
     blocks, *_ = side_by_side(
@@ -95,7 +94,7 @@ def _after(before: Elements, winners: DataFrame, n_winners: int) -> Elements:
     def edited(element_type: str, table: DataFrame) -> DataFrame:
         replaced = broadcast_if_small(_ids(winners, element_type), n_winners)
         unchanged = table.drop("source").join(replaced, "id", "left_anti")
-        return unchanged.unionByName(of_type(winners.filter("NOT deleted"), element_type))
+        return unchanged.unionByName(of_type(winners.filter(~F.col("deleted")), element_type))
 
     return Elements(*map(edited, ELEMENT_TYPES, before))
 
@@ -126,6 +125,10 @@ def _needed_for(keys: DataFrame, elements: Elements) -> Elements:
     return Elements(nodes, ways, relations)
 
 
+def _osm_id() -> Column:
+    return F.when(F.col("element_type") == "relation", -F.col("id")).otherwise(F.col("id"))
+
+
 def _ids(keys: DataFrame, element_type: str) -> DataFrame:
     return keys.filter(F.col("element_type") == element_type).select("id")
 
@@ -140,7 +143,9 @@ def _last_fids(store: Store, rules: Sequence[LayerRule]) -> dict[str, int]:
 def _stored_before(keys: DataFrame, store: Store, rules: Sequence[LayerRule]) -> DataFrame:
     """The stored ``layer, osm_id, fid`` of the listed elements. Nodes and ways can share ids."""
     from_node = F.col("layer").isin([rule.name for rule in rules if rule.kind == "point"])
-    listed = keys.selectExpr(f"{_OSM_ID} AS osm_id", "element_type = 'node' AS from_node")
+    listed = keys.select(
+        _osm_id().alias("osm_id"), (F.col("element_type") == "node").alias("from_node")
+    )
     return (
         osm_import.stored_features(store, rules)
         .withColumn("from_node", from_node)
@@ -152,11 +157,13 @@ def _stored_before(keys: DataFrame, store: Store, rules: Sequence[LayerRule]) ->
 def _with_status_and_fid(
     derived: DataFrame, before: DataFrame, last_fids: dict[str, int]
 ) -> DataFrame:
-    after = derived.filter("reason IS NULL")
-    compared = before.join(after, ["layer", "osm_id"], "full").selectExpr(
+    after = derived.filter(F.col("reason").isNull())
+    compared = before.join(after, ["layer", "osm_id"], "full").select(
         "*",
-        "IF(fid IS NULL, 'added', IF(id IS NULL, 'removed', 'updated')) AS status",
-        "IF(fid IS NULL, layer, '') AS added_to",
+        F.when(F.col("fid").isNull(), "added")
+        .otherwise(F.when(F.col("id").isNull(), "removed").otherwise("updated"))
+        .alias("status"),
+        F.when(F.col("fid").isNull(), F.col("layer")).otherwise("").alias("added_to"),
     )
     last_fid = F.create_map(*(F.lit(part) for item in last_fids.items() for part in item))
     fid = F.coalesce("fid", last_fid[F.col("layer")] + F.col("serial"))
@@ -166,9 +173,9 @@ def _with_status_and_fid(
 def _merge_blocks(derived: DataFrame, touched: DataFrame, store: Store) -> DataFrame | None:
     if store.commit_of(_MEMBERS) is None:
         return None
-    assembled = derived.filter("layer = 'building' AND reason IS NULL")
-    buildings = assembled.selectExpr("osm_id AS fid", "geom")
-    replaced = touched.filter("element_type != 'node'").selectExpr(f"{_OSM_ID} AS fid")
+    assembled = derived.filter((F.col("layer") == "building") & F.col("reason").isNull())
+    buildings = assembled.select(F.col("osm_id").alias("fid"), "geom")
+    replaced = touched.filter(F.col("element_type") != "node").select(_osm_id().alias("fid"))
     return update_blocks(store, TRACKED_BLOCKS, buildings, replaced)
 
 

@@ -64,7 +64,9 @@ def build_traffic(lines: DataFrame, store: Store, tolerance: float = TOLERANCE)
         .withColumn("passed", F.count("junction").over(along))
         .withColumn("section", F.explode(F.sequence(before, after)))
         .groupBy("chain_id", "section")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "step", "point")))["point"].alias("points"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", "step", "point")))["point"].alias("points")
+        )
         .where(F.size("points") > 1)
         .withColumn("points", geo.vertices(geo.simplify_by_distance(geo.line("points"), tolerance)))
     )
@@ -85,7 +87,7 @@ def build_traffic(lines: DataFrame, store: Store, tolerance: float = TOLERANCE)
 
 
 def _chained_ways(lines: DataFrame, touching: DataFrame) -> DataFrame:
-    """Each way with its ``chain_id``, its ``rank`` along the chain, and whether it is ``reversed``."""
+    """Each way with its ``chain_id``, its ``rank`` in the chain, and if it is ``reversed``."""
     ways = lines.select("way_id", "highway", "railway", geo.length("geom").alias("length"))
     classes = ways.select("way_id", F.struct("highway", "railway"))
     joints = materialize(
@@ -98,7 +100,9 @@ def _chained_ways(lines: DataFrame, touching: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def walk(chains: pa.Array, joints: pa.Array) -> pa.Array:
-        return pa.array(map(_entrances, chains.to_pylist(), joints.to_pylist()), pa.list_(pa.int64()))
+        return pa.array(
+            map(_entrances, chains.to_pylist(), joints.to_pylist()), pa.list_(pa.int64())
+        )
 
     places = (
         joints.join(connected_components(joints).toDF("src", "chain_id"), "src")

@@ -21,14 +21,13 @@ from cartomill.plans.osm_import import import_layers
 from cartomill.sources.store import Store
 from cartomill.sources.tables import read_elements, read_features, read_usable
 
-MOVE_COLUMNS = (
-    "fid",
-    "n_roads",
-    "n_roads > 0 AS moved",
-    "x",
-    "y",
-    "hypot(x - x0, y - y0) AS shift",
-)
+
+def move_report(moved: DataFrame) -> DataFrame:
+    """Each displaced point's new position, the roads that it met and how far it went."""
+    shift = F.hypot(F.col("x") - F.col("x0"), F.col("y") - F.col("y0"))
+    return moved.select(
+        "fid", "n_roads", (F.col("n_roads") > 0).alias("moved"), "x", "y", shift.alias("shift")
+    )
 
 
 def symbol_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +64,12 @@ def guidepost_displacement_vectors(spark: SparkSession, data_dir: str) -> DataFr
 
 def guidepost_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move colliding guideposts through the nearest edge of the road symbols; store each step."""
-    return _guidepost_job(spark, data_dir).store_all().selectExpr(*MOVE_COLUMNS)
+    return _guidepost_job(spark, data_dir).store_all().transform(move_report)
 
 
 def guidepost_displace_outward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each colliding guidepost away from the road, on whichever side of its edge it starts."""
-    return _guidepost_job(spark, data_dir, OUTWARD).store_displaced().selectExpr(*MOVE_COLUMNS)
+    return _guidepost_job(spark, data_dir, OUTWARD).store_displaced().transform(move_report)
 
 
 def guidepost_displace_until_clear(
@@ -78,7 +77,9 @@ def guidepost_displace_until_clear(
 ) -> DataFrame:
     """Move guideposts outward again and again, and flag those that never get clear of all roads."""
     cleared = _guidepost_job(spark, data_dir, OUTWARD).store_cleared(max_moves)
-    return cleared.selectExpr("fid", "roads_before", "n_moves AS rounds", "resolved", "x", "y")
+    return cleared.select(
+        "fid", "roads_before", F.col("n_moves").alias("rounds"), "resolved", "x", "y"
+    )
 
 
 def guidepost_residual_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +171,10 @@ def osm_power_tower_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     lines, roads, towers = _imported(store, data_dir, "power_lines", "traffic", "power_towers")
     vertices = displace.displace_power_lines(lines, roads, store).vertices
-    return displace.move_towers(towers, vertices, store).selectExpr(
-        "node_id", "power", "x", "y", "hypot(x - x0, y - y0) AS shift"
+    return displace.move_towers(towers, vertices, store).select(
+        "node_id", "power", "x", "y", F.hypot(
+            F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
+        ).alias("shift")
     )
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize, union_all
+from cartomill.execution import materialize
 from cartomill.functions import geometry as geo
 from cartomill.operators.buildings import merge_blocks, simplify_blocks
 from cartomill.operators.land_cover import GeneralizedAreas
@@ -47,9 +48,12 @@ def forest_scale_series(
 ) -> DataFrame:
     """Generalize the forests for several map scales; one row per factor and cluster."""
     series = generalize.build_land_cover_series(*_admitted(spark, data_dir, "forest"), factors)
-    return union_all(
-        _per_cluster(areas).selectExpr(f"{factor} AS factor", "*")
-        for factor, areas in series.items()
+    return reduce(
+        DataFrame.unionByName,
+        (
+            _per_cluster(areas).select(F.lit(factor).alias("factor"), "*")
+            for factor, areas in series.items()
+        ),
     )
 
 
@@ -58,7 +62,7 @@ def built_up_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings, store = _admitted(spark, data_dir, "building")
     settlements, polygons = generalize.build_built_up_areas(buildings, store)
     written = polygons.groupBy("settlement_id").agg(
-        F.expr("int(count(*)) AS n_polygons"), F.sum(geo.area("geom")).alias("area")
+        F.count("*").cast("int").alias("n_polygons"), F.sum(geo.area("geom")).alias("area")
     )
     return settlements.join(written, "settlement_id", "left").fillna(0)
 
@@ -97,9 +101,12 @@ def building_scale_series(
     buildings, store = _admitted(spark, data_dir, "building")
     blocks = generalize.build_blocks(buildings, store)
     sizes = blocks.select("block_id", geo.area("geom").alias("block_area"))
-    return union_all(
-        _with_outcome(sizes, kept).selectExpr(f"{factor} AS factor", "*")
-        for factor, kept in generalize.build_building_series(blocks, store, factors).items()
+    return reduce(
+        DataFrame.unionByName,
+        (
+            _with_outcome(sizes, kept).select(F.lit(factor).alias("factor"), "*")
+            for factor, kept in generalize.build_building_series(blocks, store, factors).items()
+        ),
     )
 
 
@@ -110,7 +117,7 @@ def building_narrow_gaps(spark: SparkSession, data_dir: str, narrow: float = 6.0
     pairs = spatial_join(
         symbols.toDF("block_a", "a"), symbols.toDF("block_b", "b"), ("a", "b"), narrow
     )
-    return pairs.filter("block_a < block_b").select(
+    return pairs.filter(F.col("block_a") < F.col("block_b")).select(
         "block_a", "block_b", geo.distance("a", "b").alias("gap")
     )
 
@@ -122,7 +129,7 @@ def building_review_sample(
     blocks = merge_blocks(*read_usable(spark, data_dir, "building"))
     sample = generalize.sample_for_review(blocks, Store.scratch(spark), size, seed)
     return sample.groupBy("outcome", "n_blocks").agg(
-        F.expr("int(count(*)) AS n_sampled"),
+        F.count("*").cast("int").alias("n_sampled"),
         F.sort_array(F.collect_list("block_id")).alias("block_ids"),
     )
 
@@ -157,18 +164,18 @@ def traffic_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _map_groups(store: Store) -> DataFrame:
-    forests = _per_cluster(generalize.stored_land_cover(store, MAP_FOREST)).selectExpr(
-        "'forest' AS layer",
-        "cluster_id AS group_id",
+    forests = _per_cluster(generalize.stored_land_cover(store, MAP_FOREST)).select(
+        F.lit("forest").alias("layer"),
+        F.col("cluster_id").alias("group_id"),
         "n_members",
         "source_area",
-        "string(NULL) AS outcome",
+        F.lit(None).cast("string").alias("outcome"),
         "area",
         "geom",
     )
     blocks = store.read(MAP_BLOCKS).select("block_id", "n_buildings", "source_area")
     return forests.union(
-        _with_outcome(blocks, store.read(MAP_BUILDINGS)).selectExpr("'building'", "*")
+        _with_outcome(blocks, store.read(MAP_BUILDINGS)).select(F.lit("building"), "*")
     )
 
 
@@ -182,9 +189,15 @@ def map_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reused = [store.commit_of(name) == commit for name, commit in at_stop.items()]
     tables = spark.createDataFrame(pa.table({"name": list(at_stop), "reused": reused}))
-    keys = union_all(store.read(name).selectExpr(f"'{name}' AS name", *FID) for name in at_stop)
-    inputs = union_all(
-        store.read(source).select(F.lit(name).alias("name")) for name, source in SOURCES.items()
+    keys = reduce(
+        DataFrame.unionByName,
+        (store.read(name).select(F.lit(name).alias("name"), *FID) for name in at_stop),
+    )
+    inputs = reduce(
+        DataFrame.unionByName,
+        (
+            store.read(source).select(F.lit(name).alias("name")) for name, source in SOURCES.items()
+        ),
     )
     bad_keys = key_violations(keys, keys.columns)
     return (
@@ -193,7 +206,13 @@ def map_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(bad_keys.groupBy("name").agg(F.sum("n_rows").alias("n_bad_keys")), "name", "left")
         .fillna(0)
         .withColumn("n_inputs", F.when(F.col("name").isin(*SOURCES), F.col("n_inputs")))
-        .selectExpr("replace(name, '/', '_') AS table_name", "* EXCEPT (name)")
+        .select(
+            F.replace("name", F.lit("/"), F.lit("_")).alias("table_name"),
+            "reused",
+            "n_inputs",
+            "n_rows",
+            "n_bad_keys",
+        )
     )
 
 
@@ -214,7 +233,7 @@ def _per_cluster(areas: GeneralizedAreas) -> DataFrame:
 
 
 def _with_outcome(blocks: DataFrame, kept: DataFrame) -> DataFrame:
-    outcome = F.expr("coalesce(outcome, 'dropped') AS outcome")
+    outcome = F.coalesce("outcome", F.lit("dropped")).alias("outcome")
     return blocks.join(kept.select("block_id", "outcome", "geom"), "block_id", "left").select(
         *blocks.columns, outcome, *measured("area"), "geom"
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartomill.execution import materialize, once, scratch_folder
+from cartomill.functions import geometry as geo
 from cartomill.functions.projection import project_to_utm
 from cartomill.operators import elements as assembly
 from cartomill.operators.measures import line_bearings, measured
@@ -17,8 +18,6 @@ from cartomill.sources.extracts import read_extracts, save_extracts
 from cartomill.sources.store import Store
 from cartomill.sources.tables import MAP_SRID, read_elements, read_features
 
-_FILE_ID = "bigint(substring_index(substring_index(path, '/', -1), '.', 1)) AS file_id"
-
 
 def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the element tables into the eight layers, and measure every stored feature."""
@@ -49,7 +48,7 @@ def osm_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts that an import would set aside and why, so that they can be fetched again."""
     files = read_features(spark, data_dir, "osm_files")
-    damaged = read_extracts(spark, saved_as_files(files)).damaged.selectExpr(_FILE_ID, "reason")
+    damaged = read_extracts(spark, saved_as_files(files)).damaged.select(_file_id(), "reason")
     return files.join(damaged, "file_id").select("file_id", "file_name", "file_format", "reason")
 
 
@@ -63,7 +62,7 @@ def osm_way_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, ways, _ = read_elements(spark, data_dir)
     return (
         assembly.way_lines(ways.select("id", "refs"), nodes, MAP_SRID)
-        .filter("geom IS NOT NULL")
+        .filter(F.col("geom").isNotNull())
         .transform(line_bearings)
         .withColumnRenamed("id", "way_id")
         .select(
@@ -86,12 +85,12 @@ def osm_way_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         assembly.way_lines(ways.select("id", "refs").filter(assembly.is_closed()), nodes, MAP_SRID)
         .withColumn("shape", once(assembly.way_area()))
-        .filter("shape.reason IS NULL")
-        .selectExpr(
-            "id AS way_id",
-            "geo_n_points(geom) - 1 AS n_segments",
-            "geo_area(shape.geom) AS area",
-            "geo_length(geom) AS perimeter",
+        .filter(F.col("shape.reason").isNull())
+        .select(
+            F.col("id").alias("way_id"),
+            (geo.n_points("geom") - 1).alias("n_segments"),
+            geo.area("shape.geom").alias("area"),
+            geo.length("geom").alias("perimeter"),
             "shape.geom",
         )
     )
@@ -107,9 +106,9 @@ def osm_relation_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     areas = materialize(assembly.relation_areas(relations, outlines))
     Store.scratch(spark).replace(
-        quarantine_of("relations"), areas.filter("reason IS NOT NULL").select("id", "reason")
+        quarantine_of("relations"), areas.filter(F.col("reason").isNotNull()).select("id", "reason")
     )
-    return areas.filter("reason IS NULL").select(
+    return areas.filter(F.col("reason").isNull()).select(
         F.col("id").alias("relation_id"), "n_ways", *measured("n_parts", "n_holes", "area"), "geom"
     )
 
@@ -177,16 +176,21 @@ def saved_as_files(files: DataFrame) -> str:
     return folder
 
 
+def _file_id() -> Column:
+    return F.regexp_extract("path", r"([^/]+)\.\w+$", 1).cast("long").alias("file_id")
+
+
 def _scan(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     files = read_features(spark, data_dir, "osm_files").filter(F.col("file_format") == file_format)
-    return osm_import.scan_extracts(saved_as_files(files), Store.scratch(spark)).selectExpr(
-        _FILE_ID,
+    tags = F.transform(F.map_entries("tags"), lambda tag: F.concat_ws("=", tag.key, tag.value))
+    return osm_import.scan_extracts(saved_as_files(files), Store.scratch(spark)).select(
+        _file_id(),
         "element_type",
         "id",
         "version",
         "lon",
         "lat",
         "refs",
-        "transform(members, m -> concat_ws('/', m.type, m.ref, m.role)) AS members",
-        "sort_array(transform(map_entries(tags), tag -> concat(tag.key, '=', tag.value))) AS tags",
+        F.transform("members", lambda m: F.concat_ws("/", m.type, m.ref, m.role)).alias("members"),
+        F.sort_array(tags).alias("tags"),
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import for_each, materialize, union_all
+from cartomill.execution import for_each, materialize
 from cartomill.functions import geometry as geo
 from cartomill.operators import overlay
 from cartomill.operators.cluster import cluster, density_clusters, with_group_totals
@@ -26,11 +27,11 @@ def building_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_water_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a forest and a water feature touch or claim the same ground."""
-    return overlay.overlaps(*read_usable(spark, data_dir, "forest", "water")).selectExpr(
-        "left_fid AS forest_fid",
-        "right_fid AS water_fid",
+    return overlay.overlaps(*read_usable(spark, data_dir, "forest", "water")).select(
+        F.col("left_fid").alias("forest_fid"),
+        F.col("right_fid").alias("water_fid"),
         "area",
-        "right_share AS water_share",
+        F.col("right_share").alias("water_share"),
         "geom",
     )
 
@@ -38,8 +39,10 @@ def forest_water_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_line_road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads that each power line meets, and how many of its vertices are near them."""
     lines, roads = read_usable(spark, data_dir, "power_line", "highway")
-    return overlay.crossings(lines, roads, LINE_VERTICES.conflict_distance).selectExpr(
-        "left_fid AS line_fid", "right_fid AS road_fid", "highway", "n_near_vertices"
+    return overlay.crossings(lines, roads, LINE_VERTICES.conflict_distance).select(
+        F.col("left_fid").alias("line_fid"), F.col("right_fid").alias(
+            "road_fid"
+        ), "highway", "n_near_vertices"
     )
 
 
@@ -57,14 +60,14 @@ def address_building_match(spark: SparkSession, data_dir: str) -> DataFrame:
     import_layers(
         read_elements(spark, data_dir), store, rules=[RULES["address"], RULES["building"]]
     )
-    buildings = store.read("building").selectExpr(
-        "struct(area_id, house_number) AS building", "geom"
+    buildings = store.read("building").select(
+        F.struct("area_id", "house_number").alias("building"), "geom"
     )
-    return overlay.holding_areas(store.read("address"), buildings, "building").selectExpr(
+    return overlay.holding_areas(store.read("address"), buildings, "building").select(
         "node_id",
-        "n_areas AS n_buildings",
+        F.col("n_areas").alias("n_buildings"),
         "building.area_id",
-        "house_number = building.house_number AS same_number",
+        (F.col("house_number") == F.col("building.house_number")).alias("same_number"),
     )
 
 
@@ -86,9 +89,11 @@ def forest_clusters(
 
     def label(gap: int) -> DataFrame:
         members = cluster(forests.select("fid", "geom"), gap)
-        return members.selectExpr("fid", f"struct({gap} AS gap, cluster_id) AS cluster")
+        return members.select(
+            "fid", F.struct(F.lit(gap).alias("gap"), "cluster_id").alias("cluster")
+        )
 
-    labels = materialize(union_all(for_each(spark, label, gaps)))
+    labels = materialize(reduce(DataFrame.unionByName, for_each(spark, label, gaps)))
     return with_group_totals(labels, "cluster", cluster_size=F.count("*")).select(
         "cluster.gap", "fid", "cluster.cluster_id", "cluster_size"
     )

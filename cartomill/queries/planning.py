@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import union_all
 from cartomill.models.shapes import ROAD_CLASS, SHAPE_KIND
 from cartomill.operators import profiles
 from cartomill.operators.elements import ELEMENT_TYPES, latest_versions
@@ -26,11 +27,14 @@ def area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def osm_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each tag key is used, to decide which import rules and columns are worth having."""
-    elements = union_all(
-        latest_versions(tables.read_table(spark, data_dir, name)).select(
-            F.lit(element_type).alias("element_type"), "uid", "tags"
-        )
-        for element_type, name in zip(ELEMENT_TYPES, ELEMENT_TABLES, strict=True)
+    elements = reduce(
+        DataFrame.unionByName,
+        (
+            latest_versions(tables.read_table(spark, data_dir, name)).select(
+                F.lit(element_type).alias("element_type"), "uid", "tags"
+            )
+            for element_type, name in zip(ELEMENT_TYPES, ELEMENT_TABLES, strict=True)
+        ),
     )
     return profiles.tag_profile(elements)
 
@@ -50,8 +54,10 @@ def generalization_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shape_recipe_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text shape looks like a building or a forest, learned from labelled ones."""
     shapes = accepted_shapes(check_ewkt(tables.read_features(spark, data_dir, "shape_texts")))
-    return SHAPE_KIND.train(shapes, Store.scratch(spark)).selectExpr(
-        "shape_id", "kind", "split", "predicted", "probabilities['building'] AS p_building"
+    return SHAPE_KIND.train(shapes, Store.scratch(spark)).select(
+        "shape_id", "kind", "split", "predicted", F.col("probabilities")["building"].alias(
+            "p_building"
+        )
     )
 
 

@@ -44,12 +44,12 @@ def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convex_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's convex hull, and how well the area fills it."""
-    return measures.hulls(_areas(spark, data_dir)).selectExpr(
+    return measures.hulls(_areas(spark, data_dir)).select(
         "layer",
         "fid",
         "n_corners",
-        "geo_area(geom) AS hull_area",
-        "geo_perimeter(geom) AS hull_perimeter",
+        geo.area("geom").alias("hull_area"),
+        geo.perimeter("geom").alias("hull_perimeter"),
         "solidity",
         "geom",
     )
@@ -64,7 +64,7 @@ def oriented_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_orientations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction in which each building stands: that of its smallest enclosing rectangle."""
     envelopes = measures.oriented_envelopes(usable(read_features(spark, data_dir, "building")))
-    return envelopes.selectExpr("fid", "orientation", "area AS rectangle_area")
+    return envelopes.select("fid", "orientation", F.col("area").alias("rectangle_area"))
 
 
 def building_local_frames(spark: SparkSession, data_dir: str) -> DataFrame:

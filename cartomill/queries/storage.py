@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import for_each, union_all
+from cartomill.execution import for_each
 from cartomill.operators.layout import MapWindow, with_chunk
 from cartomill.operators.measures import measured
 from cartomill.operators.validation import duplicate_areas, key_violations, usable
@@ -27,11 +29,16 @@ def layer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, fids and source ids that are null or repeated in their table as stored."""
     keys = [(name, TABLES[name].key) for name in (*ELEMENT_TABLES, *ALL_LAYERS)]
     keys += [(name, "area_id") for name in AREA_LAYERS]
-    values = union_all(
-        tables.read_table(spark, data_dir, name).selectExpr(
-            f"'{name}' AS table_name", f"'{column}' AS key_column", f"{column} AS key_value"
-        )
-        for name, column in keys
+    values = reduce(
+        DataFrame.unionByName,
+        (
+            tables.read_table(spark, data_dir, name).select(
+                F.lit(name).alias("table_name"), F.lit(column).alias("key_column"), F.col(
+                    column
+                ).alias("key_value")
+            )
+            for name, column in keys
+        ),
     )
     return key_violations(values, values.columns)
 
@@ -44,7 +51,7 @@ def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine = validate_layer(tables.read_features(spark, data_dir, name), store, name)
         return quarantine.select(F.lit(name).alias("layer"), "fid", "reason")
 
-    return union_all(for_each(spark, validate, ALL_LAYERS))
+    return reduce(DataFrame.unionByName, for_each(spark, validate, ALL_LAYERS))
 
 
 def layer_guarded_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +65,17 @@ def layer_guarded_replace(spark: SparkSession, data_dir: str) -> DataFrame:
             store.replace(name, raw, FID)
         except KeyViolation as refusal:
             n_bad_keys = refusal.n_bad_keys
-        return store.read(name).selectExpr(
-            f"'{name}' AS layer",
-            f"{n_bad_keys == 0} AS accepted",
-            f"{n_bad_keys}L AS n_bad_keys",
-            "count(*) AS n_rows",
-            "count_if(geom IS NULL) AS n_null_geom",
+        return store.read(name).select(
+            F.lit(name).alias("layer"),
+            F.lit(n_bad_keys == 0).alias("accepted"),
+            F.lit(n_bad_keys).cast("long").alias("n_bad_keys"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("geom").isNull()).alias("n_null_geom"),
         )
 
     reports = for_each(spark, offer, ALL_LAYERS)
     store.remove_superseded()
-    return union_all(reports)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def building_spatial_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +104,7 @@ def layer_window_read(
             *measured("area"),
         )
 
-    return union_all(for_each(spark, store_and_read, AREA_LAYERS))
+    return reduce(DataFrame.unionByName, for_each(spark, store_and_read, AREA_LAYERS))
 
 
 def duplicate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartomill.functions import geometry as geo
 from cartomill.operators import simplify
 from cartomill.operators.measures import measured
 from cartomill.plans import intake
@@ -19,12 +20,12 @@ def ewkt_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every text. Readable ones give their SRID, type and shape; the rest only a status."""
     texts = read_features(spark, data_dir, "shape_texts")
     shapes, unreadable = intake.load_texts(texts, Store.scratch(spark))
-    return shapes.selectExpr(
+    return shapes.select(
         "shape_id",
-        "'ok' AS status",
+        F.lit("ok").alias("status"),
         "srid",
-        "geo_type_name(geom) AS geometry_type",
-        "geo_n_points(geom) AS n_points",
+        geo.type_name("geom").alias("geometry_type"),
+        geo.n_points("geom").alias("n_points"),
         "geom",
     ).unionByName(unreadable.select("shape_id", "status"), allowMissingColumns=True)
 
@@ -33,7 +34,7 @@ def geometry_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text is fit for an area layer of the map, and if not, the first reason why."""
     texts = read_features(spark, data_dir, "shape_texts")
     accepted, refused = intake.check_texts(texts, Store.scratch(spark))
-    verdicts = accepted.selectExpr("shape_id", "'ok' AS verdict")
+    verdicts = accepted.select("shape_id", F.lit("ok").alias("verdict"))
     return verdicts.union(refused.select("shape_id", "verdict"))
 
 

@@ -86,12 +86,14 @@ def accepted_shapes(
     checked: DataFrame, types: Sequence[str] = AREA_TYPES, srid: int = MAP_SRID
 ) -> DataFrame:
     """The rows that ``check_ewkt`` calls ``ok``, as a layer that records its types and SRID."""
-    return require_geometry(checked.filter("verdict = 'ok'").drop("ewkt", "verdict"), types, srid)
+    return require_geometry(
+        checked.filter(F.col("verdict") == "ok").drop("ewkt", "verdict"), types, srid
+    )
 
 
 def refused_shapes(checked: DataFrame) -> DataFrame:
     """The other rows of ``check_ewkt``, with their text and verdict."""
-    return checked.filter("verdict != 'ok'").drop("geom")
+    return checked.filter(F.col("verdict") != "ok").drop("geom")
 
 
 def as_ewkt(shape: Column | str, srid: int) -> Column:

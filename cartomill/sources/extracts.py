@@ -56,7 +56,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         levels.append(entries.where(~is_folder))
         if found["n_folders"] == 0:
             return reduce(DataFrame.union, levels)
-        folders = entries.where(is_folder).repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = entries.where(is_folder).repartition(
+            spark.sparkContext.defaultParallelism, "path"
+        )
 
 
 def read_extracts(spark: SparkSession, folder: str) -> Extracts:

@@ -115,7 +115,13 @@ def _element(tag: str, attributes: dict) -> dict | None:
     else:
         return None
     version = int(attributes.get("version", 0))
-    return {"element_type": tag, "id": int(attributes["id"]), "version": version, "tags": {}, **content}
+    return {
+        "element_type": tag,
+        "id": int(attributes["id"]),
+        "version": version,
+        "tags": {},
+        **content,
+    }
 
 
 def _add_child(element: dict, tag: str, attributes: dict) -> None:

@@ -128,7 +128,9 @@ class Store:
         commit = Commit(self._next_version(name), rows.schema.jsonValue(), [], folder, "json")
         self._commit(name, commit)
         if earlier is not None:
-            self._files.move(f"{self.folder}/{name}/{earlier.rows}", f"{self.folder}/_earlier/{name}")
+            self._files.move(
+                f"{self.folder}/{name}/{earlier.rows}", f"{self.folder}/_earlier/{name}"
+            )
         return self._rows_of(name, commit)
 
     def merge(
@@ -212,7 +214,9 @@ class Store:
         return untouched.select(*schema.names).union(latest.select(*schema.names))
 
     def _changes(self, name: str, commit: Commit) -> DataFrame:
-        marked = StructType.fromJson(commit.schema).add("_present", "boolean").add("_version", "integer")
+        marked = StructType.fromJson(commit.schema).add("_present", "boolean").add(
+            "_version", "integer"
+        )
         folders = (f"{self.folder}/{name}/{folder}" for folder in commit.changes)
         return self.spark.read.schema(marked).parquet(*folders)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import for_each, materialize, union_all
+from cartomill.execution import for_each, materialize
 from cartomill.files import Files
 from cartomill.layer import common_srid, srid_of, with_srid
 from cartomill.operators.elements import Elements, latest_nodes, latest_versions
@@ -106,8 +107,11 @@ def read_layers(spark: SparkSession, folder: str, names: tuple[str, ...]) -> Dat
     layers = {name: read_features(spark, folder, name) for name in names}
     common_srid(*map(srid_of, layers.values()))
     columns = [c for c in layers[names[0]].columns if all(c in t.columns for t in layers.values())]
-    return union_all(
-        layer.select(F.lit(name).alias("layer"), *columns) for name, layer in layers.items()
+    return reduce(
+        DataFrame.unionByName,
+        (
+            layer.select(F.lit(name).alias("layer"), *columns) for name, layer in layers.items()
+        ),
     )
 
 

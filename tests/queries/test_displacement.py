@@ -272,7 +272,9 @@ def test_stretches_leave_the_roads_and_keep_their_shape(data):
 
     before, after = crowded_metres(lines), crowded_metres(moved)
     assert sum(after.values()) < 0.6 * sum(before.values())
-    assert sum(row.crowded_before for row in result.values()) == approx(sum(before.values()), rel=0.1)
+    assert sum(row.crowded_before for row in result.values()) == approx(
+        sum(before.values()), rel=0.1
+    )
     assert sum(row.crowded_after for row in result.values()) == approx(sum(after.values()), rel=0.1)
     touched, touches = planar.partners(lines, roads), planar.partners(moved, roads)
     for fid, row in result.items():

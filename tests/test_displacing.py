@@ -94,7 +94,9 @@ def test_only_vertices_near_the_named_classes_move(table, layer, store):
 def test_the_parts_of_a_line_stay_apart_and_in_order(table, layer, store):
     roads = table("fid bigint, highway string, geom binary", [(1, "residential", ROAD)])
     texts = ["MULTILINESTRING((9 99, 0 14), (0 14, 0 70))", "MULTILINESTRING((5 14, 5 70))"]
-    lines = table("fid bigint, text string", enumerate(texts)).withColumn("geom", geo.from_text("text"))
+    lines = table("fid bigint, text string", enumerate(texts)).withColumn(
+        "geom", geo.from_text("text")
+    )
     moved = displace_power_lines(lines, roads, store).lines
     assert sorted(moved.select("fid", "n_moved", geo.as_text("geom")).collect()) == [
         (0, 2, "MULTILINESTRING ((9 99, 0 48), (0 48, 0 70))"),

@@ -159,7 +159,9 @@ def test_real_ranges_hold_each_element_once_at_every_split_size(name):
         for start, end in pairwise([*osm_xml.split_offsets(file, size, split_bytes), size]):
             if start >= reached:
                 (batch,) = osm_xml.read_split(file, size, start, end, split_bytes, schema)
-                found += [(row["element_type"], row["id"]) for row in batch.to_pylist() if row["id"]]
+                found += [
+                    (row["element_type"], row["id"]) for row in batch.to_pylist() if row["id"]
+                ]
                 reached = max(batch["reached"].drop_null().to_pylist(), default=end)
         assert sorted(found) == [element[:2] for element in ELEMENTS]
 

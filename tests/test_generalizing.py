@@ -111,12 +111,14 @@ WITH_CORRIDOR = polygon(
 
 
 def test_offset_variants_have_their_hand_computed_areas(layer):
-    # A block of 60 by 40 m with a notch of 4 by 8 m in one side and a spur of 2 by 10 m on the other.
+    # A block of 60 by 40 m with a notch of 4 by 8 m and, opposite it, a spur of 2 by 10 m.
     spur, notch = [(29, 0), (29, -10), (31, -10), (31, 0)], [(32, 40), (32, 32), (28, 32), (28, 40)]
     block = layer({1: polygon([(0, 0), *spur, (60, 0), (60, 40), *notch, (0, 40)])})
 
     def areas(recipes):
-        return {row.variant: Shape.read(row.geom).area for row in variants(block, recipes).collect()}
+        return {
+            row.variant: Shape.read(row.geom).area for row in variants(block, recipes).collect()
+        }
 
     mitred = {"shrink": 54 * 34 - 10 * 8, "open": 2368, "open_grow": 66 * 46}
     mitred |= {"original": 2388, "open_close": 2400, "recipe": 2400}

@@ -54,7 +54,9 @@ def test_only_tagged_nodes_shuffle_their_tags(spark, data, plan_of):
 
 def test_a_node_that_lost_its_tags_keeps_none(table):
     versions = [(1, 1, 15.0, 51.0, {"addr:street": "Made-up Lane"}), (1, 2, 15.0, 52.0, {})]
-    nodes = table("id bigint, version int, lon double, lat double, tags map<string,string>", versions)
+    nodes = table(
+        "id bigint, version int, lon double, lat double, tags map<string,string>", versions
+    )
     assert latest_nodes(nodes).collect() == versions[1:]
 
 

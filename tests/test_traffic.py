@@ -22,7 +22,9 @@ def chains(lines, classes, tolerance):
             continue
         ways, points = {first}, list(lines[first])
         for _ in ("forwards", "backwards"):
-            while degree[points[-1]] == 2 and (more := ending_at[points[-1], classes[first]] - ways):
+            while degree[points[-1]] == 2 and (
+                more := ending_at[points[-1], classes[first]] - ways
+            ):
                 following = lines[min(more)]
                 points += (following if following[0] == points[-1] else following[::-1])[1:]
                 ways |= more
