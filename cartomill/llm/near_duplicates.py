@@ -106,7 +106,8 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         sets = profiles.where(F.col("anchor").isNotNull() & F.col("key.doc_id").isNotNull())
         members = materialize(_seat_members(sets, similarity))
 
-        links = materialize(_link_cells(members, _typical_guests(members), sets, similarity))
+        guests = materialize(_typical_guests(members))
+        links = materialize(_link_cells(members, guests, sets, similarity))
         components = connected_components(links).toDF("id", "joined")
         members = members.join(components, F.col("component") == F.col("id"), "left")
         members = materialize(members.withColumn("component", F.coalesce("joined", "component")))
@@ -135,12 +136,12 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
     def all_signatures(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = pc.struct_field(rows["key"], "doc_id").fill_null(0).to_pylist()
+        labels = pc.struct_field(rows["key"], "text_hash").to_pylist()
         hashes, holders = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for doc_id, shingles in zip(ids, _shingle_sets(rows["text"], similarity), strict=True):
+        for label, shingles in zip(labels, _shingle_sets(rows["text"], similarity), strict=True):
             for signatures, _ in _signatures(shingles, similarity):
                 hashes.append(signatures.ravel())
-                holders.append(np.full(signatures.size, doc_id))
+                holders.append(np.full(signatures.size, label))
         return np.concatenate(hashes), np.concatenate(holders)
 
     def profile(rows: pa.Table, packed: pa.Table) -> pa.Table:
@@ -311,18 +312,22 @@ def _link_cells(
     host_seats = hosts.join(sittings, "cell", "left").select(
         "cell", F.explode(every_sitting).alias("sitting"), "member", "component"
     )
-    guest_seats = salted_join(guests, sittings, ["cell"], spread_by="member").select(
-        "cell", F.pmod(F.xxhash64("member"), F.col("n_sittings")), "member", "component"
-    )
-    seats = materialize(
-        host_seats.withColumn("guest", F.lit(0)).union(guest_seats.withColumn("guest", F.lit(1)))
+    own_sitting = F.pmod(F.xxhash64("member"), F.col("n_sittings"))
+    guest_seats = materialize(
+        salted_join(guests, sittings, ["cell"], spread_by="member").select(
+            "cell", own_sitting.alias("sitting"), "member", "component"
+        )
     )
 
     def link(sitting: pa.Table) -> pa.Table:
         return _spanning_links(sitting, similarity.percent)
 
+    # Only a guest can be wanted in very many cells.
+    sets = sets.select("member", "shingles")
     return (
-        salted_join(seats, sets.select("member", "shingles"), ["member"], spread_by="cell")
+        host_seats.join(sets, "member")
+        .withColumn("guest", F.lit(0))
+        .unionByName(salted_join(guest_seats, sets, ["member"], "cell").withColumn("guest", F.lit(1)))
         .groupBy("cell", "sitting")
         .applyInArrow(link, "src long, dst long")
     )

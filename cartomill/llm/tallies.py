@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from cartomill.llm.corpus import run_starts
 
-PACKED = "shard long, bucket long, keys array<int>, counts array<int>, firsts array<long>"
+PACKED = "shard long, bucket long, keys array<int>, counts array<int>, firsts array<int>"
 
 
 def tally_shared(
@@ -31,7 +31,8 @@ def tally_shared(
     """Rows to cogroup with ``shards`` by ``shard``, and to read there with ``Tally``.
 
     ``features`` gets the rows of one shard. It returns the unsigned 64-bit hash of every occurrence
-    of a feature, and a signed 64-bit label of whatever holds that occurrence.
+    of a feature, and a label of whatever holds that occurrence. Labels are cut to 32 bits, so an
+    entry takes the same space however large the corpus is.
     """
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -47,7 +48,7 @@ def tally_shared(
             bounds,
             keys=keys.astype(np.int32),
             counts=np.diff(starts, append=len(order)).astype(np.int32),
-            firsts=np.minimum.reduceat(holders[order], starts),
+            firsts=np.minimum.reduceat(holders.astype(np.int32)[order], starts),
         )
 
     return (
@@ -81,7 +82,7 @@ class Tally:
 def _add_up(packed: pa.Table) -> pa.Table:
     _, feature = np.unique(_flat(packed["keys"]), return_inverse=True)
     counts = np.bincount(feature, _flat(packed["counts"])).clip(max=np.iinfo(np.int32).max)
-    firsts = np.full(len(counts), np.iinfo(np.int64).max)
+    firsts = np.full(len(counts), np.iinfo(np.int32).max, np.int32)
     np.minimum.at(firsts, feature, _flat(packed["firsts"]))
 
     shared = np.flatnonzero(counts[feature] > 1)
