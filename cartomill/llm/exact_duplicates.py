@@ -82,7 +82,7 @@ def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 
 def name_texts(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Give each ``owner`` a ``level`` and a ``name`` that only owners of equal ``content`` share."""
+    """Give each ``owner`` a ``level`` and ``name`` that only owners of equal ``content`` share."""
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.lit(f"(?s).{{1,{block_chars}}}")
     blocks = (

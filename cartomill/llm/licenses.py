@@ -9,7 +9,6 @@ template.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,7 +22,7 @@ LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
-    """A wording to look for, of at least ``gram_words`` words. The defaults ask for it literally."""
+    """A wording to look for, of at least ``gram_words`` words. By default it must be literal."""
 
     label: str
     wording: str
@@ -161,7 +160,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    covered = F.flatten(F.transform("hits", lambda at: F.sequence(at, at + F.col("gram_words") - 1)))
+    covered = F.flatten(
+        F.transform("hits", lambda at: F.sequence(at, at + F.col("gram_words") - 1))
+    )
     spans = (
         diagonals.join(F.broadcast(catalogue.drop("words", "wording")), "template")
         .withColumn("opens_span", F.when(drift <= F.col("max_drift"), 0).otherwise(1))

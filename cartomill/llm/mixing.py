@@ -152,7 +152,7 @@ def _integrate() -> Column:
 
 
 def _time_of_demand(demand: Column) -> Column:
-    """The time at which the schedule's integral, a quadratic in each segment, reaches ``demand``."""
+    """When the schedule's integral, a quadratic in each segment, reaches ``demand``."""
     segment = F.get(F.filter("segments", lambda part: part["demand_after"] >= demand), 0)
     rest, weight = demand - segment["demand_before"], segment["weight"]
     weight_then = F.sqrt(F.greatest(weight * weight + 2 * segment["slope"] * rest, F.lit(0.0)))
@@ -160,13 +160,15 @@ def _time_of_demand(demand: Column) -> Column:
 
 
 def _capped_target(sources: DataFrame, share: float, max_epochs: int) -> Column:
-    """Share the words by weight, and reshare what capped sources cannot supply until none is over."""
+    """Share the words by weight, resharing what capped sources lack until none is over."""
     cap = (F.col("source_size") * max_epochs).cast("double")
     words_per_weight = 0.0
     while True:
         capped = F.col("weight") * words_per_weight > cap
         wanted = F.sum("source_size") * share - F.sum(F.when(capped, cap).otherwise(0.0))
-        raised = sources.agg(F.try_divide(wanted, F.sum(F.when(~capped, F.col("weight"))))).first()[0]
+        raised = sources.agg(
+            F.try_divide(wanted, F.sum(F.when(~capped, F.col("weight"))))
+        ).first()[0]
         if raised is None or raised <= words_per_weight:
             return F.least(cap, F.col("weight") * words_per_weight)
         words_per_weight = raised

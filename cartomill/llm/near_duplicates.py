@@ -327,14 +327,16 @@ def _link_cells(
     return (
         host_seats.join(sets, "member")
         .withColumn("guest", F.lit(0))
-        .unionByName(salted_join(guest_seats, sets, ["member"], "cell").withColumn("guest", F.lit(1)))
+        .unionByName(
+            salted_join(guest_seats, sets, ["member"], "cell").withColumn("guest", F.lit(1))
+        )
         .groupBy("cell", "sitting")
         .applyInArrow(link, "src long, dst long")
     )
 
 
 def _spanning_links(seats: pa.Table, percent: int) -> pa.Table:
-    """Compare each set exactly with the hosts before it, and keep the links that join components."""
+    """Compare each set exactly with the hosts before it, and keep links that join components."""
     seats = seats.sort_by("guest")
     n_hosts = len(seats) - pc.sum(seats["guest"]).as_py()
     components = seats["component"].to_numpy().copy()

@@ -200,7 +200,9 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     text = F.col("row.text")
     redacted = F.concat(
-        F.array_join(F.flatten(F.transform("cuts", up_to_tag)), ""), F.substr(text, F.col("tail") + 1)
+        F.array_join(F.flatten(F.transform("cuts", up_to_tag)), ""), F.substr(
+            text, F.col("tail") + 1
+        )
     )
     return (
         docs.select(document_key().alias("key"), F.struct("*").alias("row"))
@@ -212,12 +214,12 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """One row per proposed span: ``key``, ``kind_index``, ``start``, ``end``, ``base``, ``features``."""
-    tests = sorted({generator.needs for generator in GENERATORS})
+    """One row per proposed span, with its ``features`` and whether it is a ``base`` finding."""
+    text, tests = F.col("text"), sorted({generator.needs for generator in GENERATORS})
     proposals = F.array(
         *(
             F.when(
-                F.col("passed")[tests.index(generator.needs)],
+                F.col("passed")[tests.index(generator.needs)] & text.rlike(generator.pattern),
                 F.struct(
                     F.regexp_extract_all("text", F.lit(generator.pattern), 0).alias("values"),
                     F.split("text", generator.pattern).alias("gaps"),
@@ -239,11 +241,13 @@ def _candidates(docs: DataFrame) -> DataFrame:
     )
     # A match ends where all matches of its pattern up to it, and the gaps before them, end.
     so_far = Window.partitionBy("key", "generator").orderBy("turn")
-    kind_index = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])[F.col("generator")]
+    kind_index = F.lit(
+        [KINDS.index(generator.kind) for generator in GENERATORS]
+    )[F.col("generator")]
     is_strict = F.lit([generator.base for generator in GENERATORS])[F.col("generator")]
     return (
         docs.select(document_key().alias("key"), "text")
-        .withColumn("passed", once(F.array(*(F.col("text").rlike(test) for test in tests))))
+        .withColumn("passed", once(F.array(*(text.rlike(test) for test in tests))))
         .select("key", F.posexplode(proposals).alias("generator", "proposal"))
         .select("key", "generator", F.inline(with_context))
         .repartition("key")
@@ -328,8 +332,13 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame
         return pick(F.split(F.lit("|".join(options)), r"\|"), *purpose)
 
     shapes = [
-        F.struct(F.lit(shape).alias("shape"), F.lit(kind).alias("kind"), F.lit(telling).alias("telling"))
-        for telling, table in ((True, TELLING_SHAPES), (False, DOUBTFUL_SHAPES | {None: HARMLESS_SHAPES}))
+        F.struct(
+            F.lit(shape).alias("shape"), F.lit(kind).alias("kind"), F.lit(telling).alias("telling")
+        )
+        for telling, table in (
+            (True, TELLING_SHAPES),
+            (False, DOUBTFUL_SHAPES | {None: HARMLESS_SHAPES}),
+        )
         for kind, of_kind in table.items()
         for shape in of_kind
     ]
@@ -342,7 +351,9 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame
     characters = F.transform(
         F.split("shape", ""),
         lambda mark, i: F.coalesce(
-            *(F.when(mark == m, one_of(letters, "value", i)) for m, letters in alphabets.items()), mark
+            *(
+                F.when(mark == m, one_of(letters, "value", i)) for m, letters in alphabets.items()
+            ), mark
         ),
     )
 
@@ -365,7 +376,9 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame
     return (
         spark.range(n_examples)
         .select("id", F.inline(F.array(pick(F.array(*shapes), "shape"))))
-        .withColumn("context", one_of(["plain", "personal"] * 2 + ["impersonal", "unit"], "context"))
+        .withColumn(
+            "context", one_of(["plain", "personal"] * 2 + ["impersonal", "unit"], "context")
+        )
         .withColumn("before", before)
         .select(
             F.col("id").alias("doc_id"),
@@ -455,7 +468,9 @@ def _grow_tree(
     if best is None:
         return float(learning_rate * gradient / (curvature + l2))
     low = features[:, best[0]] <= best[1]
-    branches = (_grow_tree(features[s], gradients[s], curvatures[s], depth - 1) for s in (low, ~low))
+    branches = (
+        _grow_tree(features[s], gradients[s], curvatures[s], depth - 1) for s in (low, ~low)
+    )
     return Split(*best, *branches)
 
 

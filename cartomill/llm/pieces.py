@@ -16,7 +16,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from cartomill.llm.corpus import bounded_slices
@@ -52,12 +53,18 @@ def token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id`` and the piece ``ids`` of every row's whole text, without begin or end ids.
+def encode_texts(
+    docs: DataFrame,
+    model_path: str | None = None,
+    carry: Sequence[str] = ("doc_id",),
+    and_decode: bool = False,
+) -> DataFrame:
+    """The columns in ``carry`` and the piece ``ids`` of each whole text, without begin or end ids.
 
     ``model_path`` is a BPE model with byte fallback on the submitting machine, by default the one
-    in ``$TOKENIZER_DIR``. Null and empty texts have no ids. Rows stay in their order, and repeated
-    rows and null ids are encoded like any other row.
+    in ``$TOKENIZER_DIR``. ``and_decode`` adds what ``decode_ids`` would, in the same Python worker.
+    Null and empty texts have no ids. Rows stay in their order, and repeated rows and null ids are
+    encoded like any other row.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(_read_model(model_path))
@@ -65,13 +72,18 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _per_worker(Encoder, model.value)
         for batch in batches:
-            for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-                ids = encoder.encode(batch["text"][rows].to_pylist())
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
-
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
-        encode, "doc_id long, ids array<int>"
+            for rows in bounded_slices(pc.binary_length(batch["utf8"]).to_numpy(), BATCH_BYTES):
+                ids = encoder.encode(batch["utf8"][rows].to_pylist())
+                encoded = batch[rows].select(list(carry)).append_column("ids", ids)
+                if and_decode:
+                    decoded = _per_worker(Decoder, model.value).decode(ids)
+                    encoded = encoded.append_column("decoded", decoded)
+                yield encoded
+
+    schema = StructType([docs.schema[name] for name in carry]).add("ids", ArrayType(IntegerType()))
+    utf8 = F.coalesce("text", F.lit("")).cast("binary").alias("utf8")
+    return docs.select(*carry, utf8).mapInArrow(
+        encode, schema.add("decoded", "string") if and_decode else schema
     )
 
 
@@ -189,7 +201,7 @@ class Encoder:
         return self._merge(left + right) == [left, right]
 
     def _merge(self, text: str) -> list[str]:
-        """Plain merging of a few characters: the best-scoring pair first, and of equals the left."""
+        """Plain merging of a few characters: the best-scoring pair first, of equals the left."""
         parts = list(text)
         while len(parts) > 1:
             scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
@@ -225,7 +237,9 @@ class Decoder:
         ids = rows.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._bytes)), ids, self._unknown)
         bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
-        return pa.array([self._text(ids[start:end]) for start, end in pairwise(bounds)], pa.string())
+        return pa.array(
+            [self._text(ids[start:end]) for start, end in pairwise(bounds)], pa.string()
+        )
 
     def _text(self, ids: np.ndarray) -> str:
         is_control = self._is_control[ids]

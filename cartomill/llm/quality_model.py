@@ -73,7 +73,9 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Fit a model to the texts of ``docs`` and the ``quality`` (0 or 1) of ``labels``.
 
     Labels that are null, or whose ``doc_id`` is null or unknown, are ignored. Several labels of
@@ -109,7 +111,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
         .applyInArrow(train_shard, "feature long, weight double")
         .groupBy("feature")
         # Decimals add up to the same value in any order, so reruns give the same model.
-        .agg((F.sum(F.col("weight").cast("decimal(24,12)")) / n_shards).cast("double").alias("mean"))
+        .agg(
+            (F.sum(F.col("weight").cast("decimal(24,12)")) / n_shards).cast("double").alias("mean")
+        )
         .toArrow()
     )
     return QualityModel(training, weights["feature"].to_numpy(), weights["mean"].to_numpy())

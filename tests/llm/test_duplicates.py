@@ -55,7 +55,9 @@ def brute_force_groups(texts, width=5, percent=80):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     component = {doc_id: doc_id for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         low, high = sorted((component[a], component[b]))
         if low != high and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             component = {i: low if label == high else label for i, label in component.items()}
@@ -82,7 +84,9 @@ def test_no_link_is_lost_in_families_that_span_many_cells(documents, similarity)
         texts += [" ".join(whole), " ".join(whole[: size * 4 // 5 + 4 - size % 2])]
 
     result = near_duplicates.near_copy_groups(documents(texts), similarity).collect()
-    expected = brute_force_groups(dict(enumerate(texts)), similarity.shingle_words, similarity.percent)
+    expected = brute_force_groups(
+        dict(enumerate(texts)), similarity.shingle_words, similarity.percent
+    )
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in result} == expected
 
 

@@ -31,7 +31,9 @@ def test_phrases_are_the_longest_substrings_of_the_reference(reference, text):
         else:
             n_phrases, phrase = n_phrases + 1, byte if byte in reference else b""
 
-    [built] = language._build_automaton(pa.table({"lang": ["x"], "letters": [reference]})).to_pylist()
+    [built] = language._build_automaton(
+        pa.table({"lang": ["x"], "letters": [reference]})
+    ).to_pylist()
     automaton = language.Automaton("x", len(reference), np.frombuffer(built["table"], np.uint32))
     assert language.count_phrases([b"", text], [automaton])[1, 0] == n_phrases
 

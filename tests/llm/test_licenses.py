@@ -46,10 +46,18 @@ def test_an_edited_notice_is_one_span_and_a_scattered_one_is_none(documents):
     rng, notice = random.Random(1), licenses.NOTICE_WORDINGS["unlicense"].split()
     reworded = [*notice[:8], "really", "truly", *notice[8:17], *notice[18:]]
     scattered = [f"{' '.join(notice[i : i + 5])} {prose(rng, 20)}" for i in range(0, 25, 5)]
-    texts = [f"{prose(rng, 10)} {' '.join(reworded)} end", " ".join(scattered), " ".join(notice * 2)]
+    texts = [
+        f"{prose(rng, 10)} {' '.join(reworded)} end",
+        " ".join(scattered),
+        " ".join(notice * 2),
+    ]
     found = licenses.find_licenses(documents(texts)).select("doc_id", "start", "end", "similarity")
     n = len(notice)
-    assert sorted(found.collect()) == [(0, 10, 11 + n, (n - 1) / (n + 1)), (2, 0, n, 1), (2, n, 2 * n, 1)]
+    assert sorted(found.collect()) == [
+        (0, 10, 11 + n, (n - 1) / (n + 1)),
+        (2, 0, n, 1),
+        (2, n, 2 * n, 1),
+    ]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(documents):

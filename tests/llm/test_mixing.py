@@ -49,7 +49,9 @@ def test_positions_follow_the_integral_of_the_schedule(documents, table):
     positions = defaultdict(list)
     for row in mixing.plan_mix(docs, schedules).collect():
         positions[row.source] += row.positions
-    assert sorted(positions["rising"]) == pytest.approx([((i + 0.5) / 400) ** 0.5 for i in range(400)])
+    assert sorted(positions["rising"]) == pytest.approx(
+        [((i + 0.5) / 400) ** 0.5 for i in range(400)]
+    )
     assert sorted(positions["late"]) == pytest.approx(
         [0.5 + ((i + 0.5) / 200) ** 0.5 / 2 for i in range(200)]
     )

@@ -53,7 +53,19 @@ def test_report_has_all_base_spans_and_leaves_prose_alone(report, texts):
 
 def test_base_spans_of_values_run_together(documents, model):
     rng = random.Random(0)
-    parts = ["a@b.co", "_", "+", "1.2.3.4", "0255", "256", ".", "4111 1111 1111 1111", "-", " ", "@"]
+    parts = [
+        "a@b.co",
+        "_",
+        "+",
+        "1.2.3.4",
+        "0255",
+        "256",
+        ".",
+        "4111 1111 1111 1111",
+        "-",
+        " ",
+        "@",
+    ]
     parts += ["+1 (301) 555-0346", "\U0001f600", "é\n", "٣"]
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(300)]
     found = {

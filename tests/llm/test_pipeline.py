@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,9 +20,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, texts, quali
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     sound, distinct, dissimilar, mixed, encoded = kept
 
-    assert sum((doc_id in sound) != label for doc_id, label in quality.items()) <= len(quality) / 100
+    assert sum(
+        (doc_id in sound) != label for doc_id, label in quality.items()
+    ) <= len(quality) / 100
     contents = {doc_id: "".join(words(texts[doc_id])) for doc_id in sound}
-    assert sorted(contents[doc_id] for doc_id in distinct.elements()) == sorted(set(contents.values()))
+    assert sorted(
+        contents[doc_id] for doc_id in distinct.elements()
+    ) == sorted(set(contents.values()))
     groups = brute_force_groups({doc_id: texts[doc_id] for doc_id in distinct})
     assert dissimilar == Counter({component for _, component in groups.values()})
 
@@ -32,6 +37,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, texts, quali
     assert n_words(mixed) == pytest.approx(n_words(dissimilar), rel=0.05)
     assert encoded == mixed
     assert all(row.ids == LIBRARY.encode(texts[row.doc_id]) for row in docs.collect())
+    assert all(row.decoded == LIBRARY.decode(row.ids) for row in docs.collect())
+    files = sorted((tmp_path / "source_mix").glob("part-*"))
+    in_order = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert [row.doc_id for row in docs.orderBy("training_order").collect()] == in_order
 
 
 @pytest.mark.parametrize(

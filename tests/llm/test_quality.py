@@ -24,19 +24,25 @@ def test_classifier_finds_held_out_junk_and_keeps_prose(report, quality):
 
 def test_classifier_learns_word_order_in_several_shards_and_reruns_agree(spark, documents, table):
     rng = random.Random(0)
-    docs = documents([f"{prose(rng, 3)} {('b a', 'a b')[i % 2]} {prose(rng, 3)}" for i in range(400)])
+    docs = documents(
+        [f"{prose(rng, 3)} {('b a', 'a b')[i % 2]} {prose(rng, 3)}" for i in range(400)]
+    )
     labels = table(LABELS, [(i, i % 2) for i in range(300)] + [(None, 1), (301, None), (999, 0)])
     training = quality_model.Training(max_examples=240, examples_per_shard=80)
     first, again = (
         docs.select(quality_model.quality_score(spark, model)).collect()
-        for model in (quality_model.fit_quality(d, labels, training) for d in (docs, docs.union(docs)))
+        for model in (
+            quality_model.fit_quality(d, labels, training) for d in (docs, docs.union(docs))
+        )
     )
     assert first == again
     assert [round(score) for (score,) in first[300:]] == [0, 1] * 50
 
 
 def test_classifier_without_labels_or_documents(spark, documents, table):
-    score = quality_model.quality_score(spark, quality_model.fit_quality(documents([]), table(LABELS, [])))
+    score = quality_model.quality_score(
+        spark, quality_model.fit_quality(documents([]), table(LABELS, []))
+    )
     assert documents([(None, None), (1, "a"), (1, "a")]).select(score).collect() == [(0.5,)] * 3
     assert documents([]).select(score).collect() == []
 
@@ -70,7 +76,12 @@ def test_rules_measure_exactly_and_their_verdict_agrees_with_the_labels(report,
 def test_each_histogram_rejects_what_the_other_misses(documents, rows, quality):
     sound = [row["text"] for i, row in rows.items() if row["lang"] == "en" and quality.get(i)][:60]
     keywords, text = prose(random.Random(0), 400), max(sound, key=len)
-    odd = [(-1, keywords), (-2, text.replace(" th", " 99")), (-3, keywords, "rare"), (-4, keywords, None)]
+    odd = [
+        (-1, keywords),
+        (-2, text.replace(" th", " 99")),
+        (-3, keywords, "rare"),
+        (-4, keywords, None),
+    ]
     docs = documents([*sound, *odd, (None, text), (None, text)])
     result = quality_rules.apply_rules(docs).collect()
     by_id = {row.doc_id: row for row in result}
