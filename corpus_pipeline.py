@@ -43,8 +43,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``doc_id``, SentencePiece ``ids`` and ``n_tokens`` of every row."""
-    return pieces.encode_texts(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's ``doc_id``, SentencePiece ``ids``, ``n_tokens``, and the text ``decoded`` again.
+
+    A scan does not visit the sorted files in their order, so each row's place in them is kept as
+    ``training_order``, by which a loader can sort.
+    """
+    place = F.struct(
+        F.regexp_extract(
+            F.input_file_name(), r"/part-(\d+)[^/]*$", 1
+        ).try_cast("int").alias("file"),
+        F.input_file_block_start().alias("offset"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    placed = docs.select("doc_id", place.alias("training_order"), "text")
+    encoded = pieces.encode_texts(placed, carry=["doc_id", "training_order"], and_decode=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
