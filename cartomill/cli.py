@@ -49,7 +49,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         with Path(options.jar).open("xb") as jar:
             jar.write(build_jar())
         return
-    spark = SparkSession.builder.appName(f"cartomill {options.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"cartomill {options.job}")
+        # Recording the Python line of every column expression takes many calls to the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     with temporary_steps(spark):
         options.run(options, Store(spark, options.target))
 

@@ -55,6 +55,15 @@ def test_gaps_close_and_strips_and_small_holes_go(layer):
     }
 
 
+def test_built_up_areas_fill_the_gaps_between_houses_and_lose_narrow_wings(layer):
+    houses = [rectangle(25 * x, 22 * y, 10, 12) for x in range(3) for y in range(2)]
+    houses += [rectangle(0, 44, 10, 12), rectangle(25, 44, 10, 12), rectangle(75, 0, 10, 12)]
+    result = generalized(
+        layer({i: h.moved(EAST, NORTH, 25) for i, h in enumerate(houses)}), BUILT_UP
+    )
+    assert {key: shape.area for key, shape in result.items()} == approx({0: 60 * 34 + 35 * 22})
+
+
 def test_area_is_tested_before_holes_are_filled(layer):
     frames = {
         fid: polygon(corners(x, 0, side, side), corners(x + 30, 30, 40, 40))
