@@ -189,7 +189,7 @@ _JOBS: dict[str, tuple[Job, object, dict]] = {
     "import-files": (_import_files, None, {"srid": MAP_SRID}),
     "build-map": (_build_map, None, {"srid": MAP_SRID, "scale": 1.0}),
     "traffic": (_traffic, None, {"tolerance": traffic.TOLERANCE}),
-    "land-cover": (_land_cover, LAND_COVER, {"layer": 'forest', "srid": MAP_SRID}),
+    "land-cover": (_land_cover, LAND_COVER, {"layer": "forest", "srid": MAP_SRID}),
     "buildings": (_buildings, HOUSES, {"srid": MAP_SRID}),
     "built-up": (_built_up, BUILT_UP, {"srid": MAP_SRID}),
     "guideposts": (_guideposts, GUIDEPOSTS, {"srid": DISPLACEMENT_SRID, "max_moves": 1}),

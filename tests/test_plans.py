@@ -1,8 +1,13 @@
 """Properties of physical plans that small data cannot show."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartomill import settings
+from cartomill.execution import materialize
 from cartomill.operators.buildings import simplify_blocks
+from cartomill.operators.cluster import with_group_totals
+from cartomill.operators.displacement import apply_vectors
 from cartomill.operators.elements import latest_nodes, latest_versions, way_lines
 from cartomill.operators.layout import MapWindow, in_window
 from cartomill.queries import imports, neighbours, shapes
@@ -60,7 +65,8 @@ def test_a_node_that_lost_its_tags_keeps_none(table):
     assert latest_nodes(nodes).collect() == versions[1:]
 
 
-def test_the_partition_of_a_node_in_every_way_is_split(spark, configure, plan_of):
+@pytest.fixture
+def tiny_skew_limits(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -69,6 +75,30 @@ def test_the_partition_of_a_node_in_every_way_is_split(spark, configure, plan_of
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
+
+
+def test_the_partition_of_a_position_that_most_points_share_is_split(
+    spark, tiny_skew_limits, plan_of
+):
+    x = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).cast("double")
+    points = spark.range(0, 9000, 1, 8).select("id", x.alias("x"), x.alias("y"))
+    ones = dict.fromkeys(["n_roads", "choice", "x1", "y1"], F.lit(1))
+    moved = apply_vectors(points, materialize(points.drop("id").distinct().withColumns(ones)))
+    assert len(moved.collect()) == 9000
+    assert "skew=true" in plan_of(moved)
+
+
+def test_the_partition_of_a_giant_group_is_split(spark, tiny_skew_limits, configure, plan_of):
+    configure({settings.BROADCAST_ROWS: 0})
+    rows = spark.range(0, 9000, 1, 8).withColumn(
+        "group", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0)
+    )
+    counted = with_group_totals(rows, "group", n=F.count("*"))
+    assert len(counted.collect()) == 9000
+    assert "skew=true" in plan_of(counted)
+
+
+def test_the_partition_of_a_node_in_every_way_is_split(spark, tiny_skew_limits, plan_of):
     nodes = spark.range(9000).selectExpr("id", "1 AS version", "15D AS lon", "id / 1e3 AS lat")
     ways = spark.range(1, 9000, 1, 8).selectExpr("id", "array(id, 0L, 0L) AS refs")
     lines = way_lines(ways, latest_versions(nodes), 32633)
