@@ -348,15 +348,13 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame
         "X": string.ascii_uppercase,
         "h": string.hexdigits[:16],
     }
-    characters = F.transform(
-        F.split("shape", ""),
-        lambda mark, i: F.coalesce(
-            *(
-                F.when(mark == m, one_of(letters, "value", i)) for m, letters in alphabets.items()
-            ), mark
-        ),
-    )
 
+    def character(mark: Column, place: Column) -> Column:
+        drawn = (F.when(mark == m, one_of(chars, "value", place)) for m, chars in alphabets.items())
+        return F.coalesce(*drawn, mark)
+
+    value = F.array_join(F.transform(F.split("shape", ""), character), "")
+    contexts = ["plain", "plain", "personal", "personal", "impersonal", "unit"]
     context = F.col("context")
     cue = (
         F.when((context == "personal") & (F.col("kind") == "secret"), one_of(SECRET_CUES, "cue"))
@@ -376,13 +374,11 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame
     return (
         spark.range(n_examples)
         .select("id", F.inline(F.array(pick(F.array(*shapes), "shape"))))
-        .withColumn(
-            "context", one_of(["plain", "personal"] * 2 + ["impersonal", "unit"], "context")
-        )
+        .withColumn("context", one_of(contexts, "context"))
         .withColumn("before", before)
         .select(
             F.col("id").alias("doc_id"),
-            F.concat("before", F.array_join(characters, ""), after).alias("text"),
+            F.concat("before", value, after).alias("text"),
             F.array_compact(F.array(F.when(is_personal, span))).alias("spans"),
         )
     )
