@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# White space is the six ASCII blanks, and a word is a run of anything else.
+# White space is the six ASCII blanks, as in Java's \s, and a word is a run of anything else.
 BLANKS = r"[\x20\x09-\x0D]+"
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -9,12 +9,13 @@ that its junk and its copies hardly move.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartomill.execution import broadcast_if_small, materialize, materialize_counted, once
+from cartomill.execution import broadcast_if_small, materialize, materialize_counted
 from cartomill.llm.corpus import WORD
 
 SYMBOLS = "#*$%&|<>"
@@ -147,56 +148,36 @@ def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
 
 def _profiles(texts: DataFrame) -> DataFrame:
     """The base measures and both histograms of each text, computed within its row."""
-    words, windows, rare = F.col("words"), F.col("windows"), F.col("rare_chars")
-    n_words, n_chars = F.size(words), F.col("n_chars")
-
-    three_word_windows = F.transform(
-        F.slice(words, 1, F.greatest(n_words - 2, F.lit(0))),
-        lambda word, i: F.struct(
-            F.concat_ws(" ", word, words[i + 1], words[i + 2]).alias("gram"), i.alias("start")
-        ),
-    )
-    prepared = (
-        texts.withColumn("words", once(F.regexp_extract_all("text", F.lit(WORD), 0)))
-        .withColumn("windows", once(F.sort_array(three_word_windows)))
-        .withColumns(
-            {
-                "n_chars": F.length("text"),
-                "word_chars": F.length(F.concat_ws("", words)),
-                "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-                "rare_chars": F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", ""),
-            }
-        )
-    )
-
-    # In sorted order, a window that occurs again stands next to its copy.
-    repeated = F.filter(
-        windows,
-        lambda window, i: (window["gram"] == F.get(windows, i - 1)["gram"])
-        | (window["gram"] == F.get(windows, i + 1)["gram"]),
+    rare, n_chars = F.col("rare_chars"), F.col("n_chars")
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    prepared = texts.select(
+        "*",
+        F.length("text").alias("n_chars"),
+        F.inline(F.array(_let(words, _word_measures))),
+    ).withColumns(
+        {
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "rare_chars": F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", ""),
+        }
     )
-    repeated_words = F.flatten(F.transform(repeated["start"], lambda i: F.array(i, i + 1, i + 2)))
     class_counts = F.array(
         F.col("word_chars") - F.length(rare),
         n_chars - F.col("word_chars"),
         *(F.length(F.regexp_replace(rare, f"[^{chars}]+", "")) for chars in RARE_CLASSES.values()),
         F.length(F.regexp_replace(rare, f"[{''.join(RARE_CLASSES.values())}]+", "")),
     )
-    common_counts = F.transform(
-        "common_words", lambda word: n_words - F.size(F.array_remove(words, word))
-    )
     counted = prepared.select(
         "doc_id",
         "language",
         F.xxhash64("text").alias("text_hash"),
         "n_chars",
-        n_words.cast("long").alias("n_words"),
-        F.col("word_chars").cast("long"),
+        "n_words",
+        "word_chars",
+        "n_repeat_words",
+        "common_counts",
         F.length(F.regexp_replace(rare, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_distinct(repeated_words)).cast("long").alias("n_repeat_words"),
         F.transform(class_counts, lambda n: F.try_divide(n, n_chars)).alias("class_shares"),
-        common_counts.alias("common_counts"),
     )
     n_other_words = F.aggregate("common_counts", F.col("n_words"), lambda rest, n: rest - n)
     word_counts = F.concat("common_counts", F.array(n_other_words))
@@ -205,6 +186,47 @@ def _profiles(texts: DataFrame) -> DataFrame:
     ).drop("common_counts")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute an array once for many uses; its elements are cheaper to read than a column's."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _word_measures(words: Column) -> Column:
+    n_words = F.size(words).cast("long")
+    counts = F.transform("common_words", lambda word: n_words - F.size(F.array_remove(words, word)))
+    return F.struct(
+        n_words.alias("n_words"),
+        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+        _n_repeat_words(words).cast("long").alias("n_repeat_words"),
+        counts.alias("common_counts"),
+    )
+
+
+def _n_repeat_words(words: Column) -> Column:
+    """The words in three-word windows that occur again. Windows are compared by 64-bit hashes."""
+    hashes = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda word, i: F.xxhash64(word, words[i + 1], words[i + 2]),
+    )
+
+    def count_covered(windows: Column) -> Column:
+        # In sorted order, a window that occurs again stands next to its copy.
+        def with_copy(window: Column, i: Column) -> Column:
+            before = F.get(windows, i - 1)
+            covered = (one["start"] + shift for one in (before, window) for shift in range(3))
+            return F.when(window["hash"] == before["hash"], F.array(*covered)).otherwise(F.array())
+
+        return F.size(F.array_distinct(F.flatten(F.transform(windows, with_copy))))
+
+    def count(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(hashes))
+        windows = F.sort_array(F.arrays_zip(hashes.alias("hash"), starts.alias("start")))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(windows, count_covered))
+
+    return _let(hashes, count)
+
+
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language, the median share of each character class and the mean share of each word.
 
