@@ -307,16 +307,22 @@ def _mark_repeats(passages: pa.Table, window_bytes: int) -> pa.Table:
 
 
 def build_index(symbols: np.ndarray) -> RunLengthIndex:
-    """Sort the suffixes by prefix doubling, and keep only what the runs of the transform need."""
-    ranks, width = symbols.astype(np.int64), 1
+    """Sort the suffixes by ever longer prefixes, and keep only what the transform's runs need."""
+    ranks, width = symbols.astype(np.int32), 1
     while True:
-        pairs = ranks << 32
-        pairs[:-width] |= ranks[width:]
-        suffixes = np.argsort(pairs)
-        sorted_ranks = np.cumsum(np.diff(pairs[suffixes], prepend=-1) != 0)
-        if sorted_ranks[-1] == len(symbols):
+        # As many ranks as fit into 63 bits make up the key of the next, longer prefix.
+        bits = int(ranks.max()).bit_length()
+        keys = ranks.astype(np.int64)
+        for shift in range(width, 63 // bits * width, width):
+            keys <<= bits
+            keys[:-shift] |= ranks[shift:]
+        suffixes = np.argsort(keys)
+        starts = run_starts(keys[suffixes])
+        if len(starts) == len(symbols):
             break
-        ranks[suffixes], width = sorted_ranks, 2 * width
+        n_alike = np.diff(starts, append=len(symbols))
+        ranks[suffixes] = np.repeat(np.arange(len(starts), dtype=np.int32), n_alike)
+        width *= 63 // bits
 
     transform = symbols[suffixes - 1]
     first_row = run_starts(transform)
