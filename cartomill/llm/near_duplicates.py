@@ -56,6 +56,9 @@ SHARD_BYTES = 4 << 20
 # A document weighs its shingles plus this much, so that cells of tiny documents stay small too.
 SEAT_WEIGHT = 128
 
+# The cells that a guest must visit are listed in tours of about this many.
+TOUR_CELLS = 256
+
 PROFILE = (
     "key struct<doc_id: long, text_hash: long>, n_shingles long, anchor long, "
     "buckets array<long>, shingles array<long>"
@@ -277,25 +280,48 @@ def _typical_guests(members: DataFrame) -> DataFrame:
 
 
 def _outside_guests(members: DataFrame) -> DataFrame:
-    """Holders outside a bucket's largest component, as guests wherever it has other components."""
+    """Holders outside a bucket's largest component, as guests in the bucket's other cells.
+
+    A family's many buckets span nearly the same cells. So buckets with one circle of cells count
+    once, and a guest's circles are united before a row is made for each visit.
+    """
     holders = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    largest = (
-        holders.groupBy("bucket", "component")
-        .count()
+    parties = materialize(holders.groupBy("bucket", "cell", "component").count())
+    spread = parties.select("bucket", "cell").distinct()
+    circles = (
+        spread.groupBy("bucket")
+        .agg(F.bit_xor("cell").alias("circle"), F.count("*").alias("n_cells"))
+        .where(F.col("n_cells") > 1)
+    )
+    contested = materialize(
+        parties.groupBy("bucket", "component")
+        .agg(F.sum("count").alias("size"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        .agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"))
+        .where(F.col("largest.size") < F.col("total"))
+        .join(circles, "bucket")
     )
-    outsiders = (
-        salted_join(holders, largest, ["bucket"], spread_by="member")
-        .where(F.col("component") != F.col("largest"))
-        .withColumnRenamed("cell", "own_cell")
+
+    outsiders = materialize(
+        salted_join(parties, contested, ["bucket"], spread_by="cell")
+        .where(F.col("component") != F.col("largest.component"))
+        .join(holders, ["bucket", "cell", "component"])
+        .select("circle", "member", "component", "weight", F.col("cell").alias("own_cell"))
+        .distinct()
     )
-    cells = holders.groupBy("bucket", "cell").agg(
-        F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
+    tours = (
+        contested.groupBy("circle", "n_cells")
+        .agg(F.min("bucket").alias("bucket"))
+        .join(spread, "bucket")
+        .groupBy("circle", F.pmod("cell", F.ceil(F.col("n_cells") / TOUR_CELLS)).alias("tour"))
+        .agg(F.collect_list("cell").alias("cells"))
     )
     return (
-        salted_join(materialize(outsiders), cells, ["bucket"], spread_by="member")
-        .where((F.col("cell") != F.col("own_cell")) & ~F.col("sole").eqNullSafe(F.col("component")))
+        salted_join(outsiders, tours, ["circle"], spread_by="member")
+        .groupBy("member", "component", "weight", "own_cell", "tour")
+        .agg(F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"))
+        .withColumn("cell", F.explode("cells"))
+        .where(F.col("cell") != F.col("own_cell"))
         .select("cell", "member", "component", "weight")
         .distinct()
     )
