@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartomill.execution import materialize, materialize_with
@@ -144,12 +144,13 @@ def _repeated_spans(texts: DataFrame, window_bytes: int, max_copies: int) -> Dat
     )
 
     by_window = Routing(window_bytes, window_bytes, CROWDED_HOME_WINDOWS, np.inf)
-    crowded = materialize(_route(routed.where(~has_home), 8 * (totals["n_crowded"] or 0), by_window))
-    earliest = F.min(F.struct(F.col("doc_id").isNull(), *PLACE)).alias("place")
-    originals = crowded.groupBy("home", "content").agg(earliest)
-    originals = originals.select(*(f"place.{name}" for name in PLACE), "content", "home")
-    span = [*PLACE, (F.col("start") + size).alias("end")]
-    copies = crowded.select(span).subtract(originals.select(span))
+    crowded = _route(routed.where(~has_home), 8 * (totals["n_crowded"] or 0), by_window)
+    is_copy = F.col("copy")
+    in_shards = _flag_copies(crowded, _shard(crowded, PLACE, 0))
+    overall = _flag_copies(in_shards.where(~is_copy))
+    originals = overall.where(~is_copy).drop("copy")
+    copies = in_shards.union(overall).where(is_copy)
+    copies = copies.select(*PLACE, (F.col("start") + size).alias("end"))
 
     def mark(passages: pa.Table) -> pa.Table:
         return _mark_repeats(passages, window_bytes)
@@ -164,6 +165,12 @@ def _repeated_spans(texts: DataFrame, window_bytes: int, max_copies: int) -> Dat
     )
 
 
+def _flag_copies(passages: DataFrame, *within: Column) -> DataFrame:
+    """Add whether a passage is a ``copy`` of an earlier one that agrees with it in ``within``."""
+    alike = Window.partitionBy("content", *within).orderBy(*map(F.asc_nulls_last, PLACE))
+    return materialize(passages.withColumn("copy", F.row_number().over(alike) > 1))
+
+
 def _shard(rows: DataFrame, columns: list[str], at_least: int) -> Column:
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(*columns), F.lit(max(2 * n_partitions, at_least)))
