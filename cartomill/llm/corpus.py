@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartomill import settings
+
 # White space is the six ASCII blanks, as in Java's \s, and a word is a run of anything else.
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"\S+"
@@ -49,6 +51,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: st
     return salted.join(copies, [*on, "salt"]).drop("salt")
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, n_lookup: int, on: list[str], spread_by: str
+) -> DataFrame:
+    """An inner join that broadcasts a ``lookup`` counted to be small, and else is salted."""
+    if n_lookup <= settings.BROADCAST_ROWS.of(lookup):
+        return rows.join(F.broadcast(lookup), on)
+    return salted_join(rows, lookup, on, spread_by)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each table written in the block once it is complete.
