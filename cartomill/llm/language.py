@@ -22,7 +22,7 @@ from cartomill.session import ship_package
 UNDETERMINED = "und"
 PASSAGE_CHARS = 512
 
-# Texts are parsed as lanes of this many bytes, thousands side by side. A phrase ends with its lane.
+# Texts are parsed as lanes of this many bytes, thousands side by side.
 LANE_BYTES = 256
 BATCH_BYTES = 2 << 20
 
@@ -60,7 +60,8 @@ def fit_languages(
 
     A reference is a sample of at most ``passages_per_language`` passages of 512 characters, drawn
     evenly from all of the language's text. Rows without a language or without letters teach
-    nothing. The automata are broadcast later, so more than ``max_model_bytes`` are refused.
+    nothing. The automata are broadcast later, so more than ``max_model_bytes`` are refused. One
+    takes about 6 kB per passage, so the defaults hold some 85 languages; 128 passages hold 340.
     """
     ship_package(labelled.sparkSession)
     passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
@@ -90,7 +91,8 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 
     Texts of any length are parsed whole. A text that is null or has no letter, and every text if
     no language was learned, is ``und`` with score 0. Ties go to the language that sorts first.
-    Repeated rows and null ids are treated like any other row.
+    Repeated rows and null ids are treated like any other row, other columns are ignored whatever
+    their names, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(automata)
@@ -185,15 +187,45 @@ def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
 
     phrases = np.empty((len(texts), len(automata)))
     for column, automaton in enumerate(automata):
-        first = automaton.table[:256]
-        fresh_start = np.where(first & 255 == np.arange(256), first >> 8, 0)
-        states = np.zeros(steps.shape[1], np.uint32)
-        breaks = np.zeros(steps.shape[1], np.int32)
-        for byte in steps:
-            slots = automaton.table.take(states + byte)
+        n_breaks = np.add.reduceat(_breaks(steps, automaton.table), np.cumsum(n_lanes) - n_lanes)
+        phrases[:, column] = 1 + n_breaks - (n_lanes * LANE_BYTES - sizes)
+    return phrases
+
+
+def _breaks(steps: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """How often a phrase ends in each lane, if each begins in the state that the one before left.
+
+    Greedy parses soon fall into step, so the end of the lane before mostly tells that state. Lanes
+    that were entered wrongly are parsed again: all at once a few times, and then one after another.
+    """
+    first = table[:256]
+    fresh_start = np.where(first & 255 == np.arange(256), first >> 8, 0).astype(np.uint32)
+
+    def parse(lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        breaks = np.zeros(len(states), np.int32)
+        for byte in lanes:
+            slots = table.take(states + byte)
             broken = slots.astype(np.uint8) != byte
             states = np.where(broken, fresh_start.take(byte), slots >> 8)
             breaks += broken
-        n_breaks = np.add.reduceat(breaks, np.cumsum(n_lanes) - n_lanes)
-        phrases[:, column] = 1 + n_breaks - (n_lanes * LANE_BYTES - sizes)
-    return phrases
+        return states, breaks
+
+    guessed, _ = parse(steps[-LANE_BYTES // 8 :], np.zeros(steps.shape[1], np.uint32))
+    entered = np.roll(guessed, 1)
+    left, breaks = parse(steps, entered)
+    for _ in range(2):
+        if len(wrong := np.flatnonzero(entered != np.roll(left, 1))):
+            entered[wrong] = left[wrong - 1]
+            left[wrong], breaks[wrong] = parse(steps.take(wrong, axis=1), entered[wrong])
+
+    slots, restarts = memoryview(table), fresh_start.tolist()
+    for lane in np.flatnonzero(entered != np.roll(left, 1)):
+        while lane < len(left) and entered[lane] != left[lane - 1]:
+            state, n_breaks = int(left[lane - 1]), 0
+            entered[lane] = state
+            for byte in steps[:, lane].tolist():
+                slot = slots[state + byte]
+                is_broken = slot & 255 != byte
+                state, n_breaks = restarts[byte] if is_broken else slot >> 8, n_breaks + is_broken
+            left[lane], breaks[lane], lane = state, n_breaks, lane + 1
+    return breaks

@@ -1,12 +1,14 @@
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from cartomill.llm import language
+from tests.llm.texts import prose
 
 
 def test_held_out_accuracy(report, rows):
@@ -21,9 +23,16 @@ def test_held_out_accuracy(report, rows):
 
 
 @settings(deadline=None)
-@given(st.text("abcé", min_size=1, max_size=200), st.text("abcdé", min_size=1, max_size=100))
-def test_phrases_are_the_longest_substrings_of_the_reference(reference, text):
-    reference, text = reference.encode(), text.encode()
+@given(
+    st.text("abcé", min_size=1, max_size=200),
+    st.text("abcdé", min_size=1, max_size=100),
+    st.integers(1, 300),
+)
+@example("a" * 700, "a", 9_000)
+@example("ab" * 5 + "a", "ab", 4_000)
+@example(prose(random.Random(0), 900), prose(random.Random(0), 2_000), 1)
+def test_phrases_are_the_longest_substrings_of_the_reference(reference, text, n_repeats):
+    reference, text = reference.encode(), text.encode() * n_repeats
     n_phrases, phrase = 1, b""
     for byte in (text[i : i + 1] for i in range(len(text))):
         if phrase + byte in reference:
@@ -35,7 +44,8 @@ def test_phrases_are_the_longest_substrings_of_the_reference(reference, text):
         pa.table({"lang": ["x"], "letters": [reference]})
     ).to_pylist()
     automaton = language.Automaton("x", len(reference), np.frombuffer(built["table"], np.uint32))
-    assert language.count_phrases([b"", text], [automaton])[1, 0] == n_phrases
+    counts = language.count_phrases([text, b"", text], [automaton])
+    assert counts[0, 0] == counts[2, 0] == n_phrases
 
 
 def test_other_scripts_ties_repeated_rows_and_null_ids(documents):
