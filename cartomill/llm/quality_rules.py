@@ -30,6 +30,10 @@ RARE_CLASSES = {
 }
 N_CLASSES = len(RARE_CLASSES) + 3
 
+# Rough shares in prose: lower-case letters, blanks, the classes above, and all other characters.
+PROSE_SHARES = (0.78, 0.16, 0.025, 0.0, 0.005, 0.027, 0.001, 0.002)
+_LOWER, _CASELESS = 0, 3
+
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -45,8 +49,9 @@ class QualityRules:
     # Shorter texts are not judged by the histogram in question: it would be mostly noise.
     min_chars_for_classes: int = 200
     min_words_for_common: int = 80
-    # A language needs this many distinct sound texts to have a reference.
-    min_reference_texts: int = 5
+    # The weight of PROSE_SHARES in every reference, against the square of the number of its texts.
+    # Without it, a language of one junk text would be judged by that text's own standard.
+    prior_weight: float = 8.0
 
 
 def rule_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,12 +65,13 @@ def apply_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     Returns ``doc_id``; ``n_words``; ``word_chars``; ``n_symbols``; ``n_dup_lines`` (lines with a
     word that equal an earlier line); ``n_repeat_words`` (words in three-word windows that occur
     twice or more); ``base_failed`` (too short or too repetitive); ``kept``; and ``char_distance``
-    and ``word_distance``, which are null where a text is too short for them or its ``lang`` has no
-    reference. Such a distance rejects nothing.
+    and ``word_distance``, which are null where a text is too short for them, or where its ``lang``
+    has no text that passes the base rules. Every other text is judged, however rare its language.
 
     Null and blank texts have no words and fail. Rows of null ``lang`` share one reference for
     character classes and have none for words. Repeated rows and null ids are judged like any other
-    row, and equal texts count once towards a reference.
+    row, and equal texts count once towards a reference. Words that tie in frequency are taken in
+    alphabetical order. Other columns are ignored whatever their names, and no rows give no rows.
     """
     texts = docs.select(
         "doc_id",
@@ -203,7 +209,7 @@ def _word_measures(words: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """The words in three-word windows that occur again. Windows are compared by 64-bit hashes."""
+    """The words in three-word windows that occur again. Hashes only bring equal ones together."""
     hashes = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
         lambda word, i: F.xxhash64(word, words[i + 1], words[i + 2]),
@@ -214,7 +220,9 @@ def _n_repeat_words(words: Column) -> Column:
         def with_copy(window: Column, i: Column) -> Column:
             before = F.get(windows, i - 1)
             covered = (one["start"] + shift for one in (before, window) for shift in range(3))
-            return F.when(window["hash"] == before["hash"], F.array(*covered)).otherwise(F.array())
+            is_copy = F.slice(words, window["start"], 3) == F.slice(words, before["start"], 3)
+            is_copy = (window["hash"] == before["hash"]) & is_copy
+            return F.when(is_copy, F.array(*covered)).otherwise(F.array())
 
         return F.size(F.array_distinct(F.flatten(F.transform(windows, with_copy))))
 
@@ -252,10 +260,19 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
             F.array(*medians).alias("classes"),
             F.array_compact(F.array(*sums)).alias("words"),
         )
-        .where(F.col("n_texts") >= rules.min_reference_texts)
+        .withColumn("classes", _with_prior(normalised("classes"), rules.prior_weight))
         .select(
             "language",
             normalised("classes").alias("class_reference"),
             normalised("words").alias("word_reference"),
         )
     )
+
+
+def _with_prior(own: Column, prior_weight: float) -> Column:
+    """Add the shares of plain prose to a language's own, with letters of the kinds that it uses."""
+    caseless = F.zeroifnull(F.try_divide(own[_CASELESS], own[_CASELESS] + own[_LOWER]))
+    prior = list(PROSE_SHARES)
+    prior[_LOWER], prior[_CASELESS] = (PROSE_SHARES[_LOWER] * s for s in (1 - caseless, caseless))
+    weighted = (F.col("n_texts") ** 2 * F.zeroifnull(own[i]) for i in range(N_CLASSES))
+    return F.array(*(a + prior_weight * b for a, b in zip(weighted, prior, strict=True)))

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -81,13 +82,16 @@ def test_each_histogram_rejects_what_the_other_misses(documents, rows, quality):
         (-2, text.replace(" th", " 99")),
         (-3, keywords, "rare"),
         (-4, keywords, None),
+        (-5, keywords.translate(str.maketrans(string.ascii_lowercase, "0123456789#$%" * 2)), "xx"),
+        (-6, text.lower().translate({ord("a") + i: 0x5D0 + i for i in range(26)}), "caseless"),
     ]
     docs = documents([*sound, *odd, (None, text), (None, text)])
     result = quality_rules.apply_rules(docs).collect()
     by_id = {row.doc_id: row for row in result}
     assert not by_id[-1].kept and by_id[-1].char_distance < 0.2
     assert not by_id[-2].kept and by_id[-2].word_distance < 0.25
-    assert by_id[-3].kept and by_id[-3].char_distance is None
+    assert by_id[-3].kept and by_id[-3].char_distance < 0.2
+    assert not by_id[-5].kept and by_id[-6].kept
     assert by_id[-4].kept and by_id[-4].word_distance is None
     assert [row.kept for row in result if row.doc_id is None] == [True, True]
 
