@@ -26,18 +26,22 @@ ROTATION = ((7.0, 5.0, 3.0), (1.5, 2.5, 1.5), (0.25, 0.75, 2.25))
 # A source is summed up in 2**16 stretches of its shuffled order, so no task sees all of it.
 STRETCH_BITS = 16
 
+ORDER = "training_order"
+
 
 def mix_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, its source's size and target, the words taken, and its first position."""
+    """Each document with its source's size and target, the words taken, and its first place."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return plan_mix(docs, rotating_schedules(docs)).select(
+    plan = materialize(plan_mix(docs, rotating_schedules(docs)))
+    return plan.join(order_draws(plan), "key", "left").select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
+        (F.col("size") * F.zeroifnull(F.array_size("orders"))).alias("taken"),
         "source",
         F.array_min("positions").alias("first_position"),
+        F.array_min("orders").alias("first_order"),
     )
 
 
@@ -55,18 +59,33 @@ def rotating_schedules(
 def mix_documents(
     docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs`` in training order, each as often as ``plan_mix`` draws it."""
-    drawn = plan_mix(docs, schedules, share, max_epochs, seed).select("key", "positions")
+    """The rows of ``docs`` in training order, each as often as ``plan_mix`` draws it.
+
+    The order is also added as the column ``training_order``, so it survives any later shuffle. A
+    column of that name is replaced; all others are handed on unchanged, whatever their names.
+    """
+    plan = plan_mix(docs, schedules, share, max_epochs, seed).select("key", "positions")
+    orders = materialize(order_draws(materialize(plan)))
     return (
-        docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-        .join(materialize(drawn).where(F.size("positions") > 0), "key")
+        docs.drop(ORDER)
+        .select(document_key().alias("key"), F.struct("*").alias("row"))
+        .join(orders, "key")
         .dropDuplicates(["key"])
-        .select("key", "row", F.explode("positions").alias("position"))
-        .orderBy("position", "key")
-        .select("row.*")
+        .select("row.*", F.explode("orders").alias(ORDER))
+        .orderBy(ORDER)
     )
 
 
+def order_draws(plan: DataFrame) -> DataFrame:
+    """Range-sort all draws of a plan by position: each drawn ``key`` with its ``orders``, from 1.
+
+    Draws at the same position are ordered by ``doc_id``, and then by a hash of their text.
+    """
+    draws = plan.select("key", F.explode("positions").alias("position"))
+    ordered = number_rows(draws, "order", order_by=["position", "key"])
+    return ordered.groupBy("key").agg(F.collect_list("order").alias("orders"))
+
+
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
@@ -79,7 +98,8 @@ def plan_mix(
 
     A null source is a source like any other, and one without a schedule weighs nothing. Null and
     blank texts have size 0 and are never drawn. Rows equal in ``doc_id`` (null included) and
-    ``text`` are one document, which counts for the first of their sources.
+    ``text`` are one document, which counts for the first of their sources. A text of any length is
+    counted and drawn whole. Other columns are ignored whatever their names; no rows give no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = materialize(

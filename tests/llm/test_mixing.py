@@ -64,8 +64,16 @@ def test_documents_come_in_the_order_of_their_positions_however_partitioned(docu
     plan = mixing.plan_mix(docs, schedules).collect()
     draws = sorted((position, row.doc_id) for row in plan for position in row.positions)
     mixed = mixing.mix_documents(docs.repartition(7), schedules)
-    assert mixed.columns == docs.columns
-    assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in draws]
+    assert mixed.columns == [*docs.columns, "training_order"]
+    in_order = mixed.select("training_order", "doc_id").collect()
+    assert in_order == [(order, doc_id) for order, (_, doc_id) in enumerate(draws, 1)]
+
+
+def test_tied_positions_are_ordered_by_id_and_an_old_order_is_replaced(documents, table):
+    docs = documents([(i, "w", "en", f"s{i}") for i in (3, 1, 2)])
+    schedules = table(SCHEDULES, [(f"s{i}", [1.0, 1.0]) for i in (1, 2, 3)])
+    mixed = mixing.mix_documents(docs.withColumn("training_order", docs.lang), schedules)
+    assert mixed.select("doc_id", "training_order").collect() == [(1, 1), (2, 2), (3, 3)]
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, texts, quali
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == columns
+        assert docs.columns == columns + ["training_order"] * (name == "sentencepiece")
         stage(spark, docs, corpus).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
@@ -43,6 +43,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, texts, quali
     assert [row.doc_id for row in docs.orderBy("training_order").collect()] == in_order
 
 
+def test_the_training_order_survives_a_shuffle_between_unwritten_stages(spark, documents):
+    docs = documents([(i, "w " * (1 + i % 7), "en", f"s{i % 4}") for i in range(60)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    encoded = corpus_pipeline.tokenize(spark, mixed.repartition(5), "").orderBy("training_order")
+    assert encoded.select("doc_id").collect() == mixed.select("doc_id").collect()
+
+
 @pytest.mark.parametrize(
     ("given", "expected"),
     [([], []), ([(1, "a b"), (1, "a b"), (None, "c", None, None), (2, None)], ["1", "None"])],
