@@ -2,11 +2,12 @@
 
 Junk goes first, then exact copies, then near copies. What is left is mixed by source along a
 curriculum and encoded. Every stage takes the session, the documents that the stage before it kept,
-and the folder of the input tables. All but the last return the columns that they were given.
+and the folder of the input tables. All but the last return the columns that they were given; the mix
+adds its order to them.
 
-Nulls, empty texts, repeated rows and empty tables are handled as each operator describes. Rows that
-are equal in ``doc_id`` and ``text`` leave the second stage as one; after mixing, a document is
-there once for each time that it is trained on.
+Nulls, empty and very long texts, ties, repeated rows and empty tables are handled as each operator
+describes. Rows that are equal in ``doc_id`` and ``text`` leave the second stage as one. After
+mixing, a document is there once for each time that it is trained on.
 """
 
 from __future__ import annotations
@@ -45,18 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, SentencePiece ``ids``, ``n_tokens``, and the text ``decoded`` again.
 
-    A scan does not visit the sorted files in their order, so each row's place in them is kept as
-    ``training_order``, by which a loader can sort.
+    The ``training_order`` of mixed documents is kept, for a loader to sort by.
     """
-    place = F.struct(
-        F.regexp_extract(
-            F.input_file_name(), r"/part-(\d+)[^/]*$", 1
-        ).try_cast("int").alias("file"),
-        F.input_file_block_start().alias("offset"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    placed = docs.select("doc_id", place.alias("training_order"), "text")
-    encoded = pieces.encode_texts(placed, carry=["doc_id", "training_order"], and_decode=True)
+    carried = [name for name in ("doc_id", mixing.ORDER) if name in docs.columns]
+    encoded = pieces.encode_texts(docs, carry=carried, and_decode=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
