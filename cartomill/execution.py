@@ -139,6 +139,11 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows whose few bytes are much work, so that no tasks are merged for their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def once(value: Column) -> Column:
     """Compute a costly value once per row.
 

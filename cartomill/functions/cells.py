@@ -46,6 +46,31 @@ def count_near(cell: Column | str, probes: str, targets: str, weights: str, gap:
     return call("count_near", cell, probes, targets, weights, gap)
 
 
+def dominance_sums(keys: Column | str, weights: Column | str) -> Column:
+    """For each element of an array, the total weight of the earlier ones with a smaller key."""
+    return call("dominance_sums", keys, weights)
+
+
+def open_at_border(polygon: Shape, cell: Column | str) -> Column:
+    """Take a polygon that lies in a cell apart, into a struct of ``strands`` and ``events``.
+
+    Strands are the lines of its outline that do not run along the cell's border, with the area on
+    their left. An event tells where ``at`` a ``side`` of the cell, counted counter-clockwise from
+    the bottom, an edge begins (``change`` 1) or ends (-1), or the outline only touches (0).
+    """
+    return call("open_at_border", polygon, cell)
+
+
+def close_rings(walk: Column | str, size: int) -> Column:
+    """The simple rings in a closed sequence of strands, less the vertices that cutting added."""
+    return call("close_rings", walk, size)
+
+
+def polygon_of(rings: Column | str) -> Column:
+    """The polygon whose shell is the largest of some rings, and whose holes are the others."""
+    return call("polygon_of", rings)
+
+
 def outline(cell: Column, margin: float = 0.0) -> Column:
     """A cell's square, grown by ``margin``."""
     size = cell["size"].cast("double")

@@ -249,6 +249,16 @@ def intersection(shape: Shape, mask: Shape) -> Column:
     return call("intersection", shape, mask)
 
 
+def difference(shape: Shape, taken: Shape) -> Column:
+    """What is left of a valid shape without another; all of it if the other is null."""
+    return call("difference", shape, taken)
+
+
+def claimed_ground(area: Shape) -> Column:
+    """The ground inside an area's shells and outside their holes, valid even if the area is not."""
+    return call("claimed_ground", area)
+
+
 def hull(shape: Shape) -> Column:
     """The convex hull."""
     return call("hull", shape)

@@ -24,7 +24,10 @@ _LIBRARIES = ("jts-core-*.jar", "spark-sql-api_*.jar", "scala-library-*.jar")
 
 _XY = "struct<x:double,y:double>"
 _FOOT = "struct<x:double,y:double,distance:double,normal_x:double,normal_y:double,inside:boolean>"
+_SPANS = "array<struct<start:double,end:double>>"
+_EVENTS = "array<struct<side:int,at:double,change:int>>"
 CELL_TYPE = "struct<size:bigint,x:bigint,y:bigint>"
+PLACE_TYPE = "struct<x:double,y:double,cost:double,over_line:boolean>"
 
 # SQL name without its prefix: Java class and result type.
 _FUNCTIONS = {
@@ -66,6 +69,8 @@ _FUNCTIONS = {
     "footprint_within": ("Reshape$FootprintWithin", "binary"),
     "union": ("Reshape$Union", "binary"),
     "intersection": ("Reshape$Intersection", "binary"),
+    "difference": ("Reshape$Difference", "binary"),
+    "claimed_ground": ("Reshape$ClaimedGround", "binary"),
     "hull": ("Reshape$Hull", "binary"),
     "translate": ("Reshape$Translate", "binary"),
     "rotate": ("Reshape$Rotate", "binary"),
@@ -81,6 +86,17 @@ _FUNCTIONS = {
     "curve_position": ("Cells$CurvePosition", "bigint"),
     "link_shapes": ("Cells$LinkShapes", "array<bigint>"),
     "link_edges": ("Cells$LinkEdges", "array<struct<node:bigint,component:bigint>>"),
+    "dominance_sums": ("Cells$DominanceSums", "array<bigint>"),
+    "open_at_border": ("Seams$Open", f"struct<strands:array<binary>,events:{_EVENTS}>"),
+    "close_rings": ("Seams$CloseRings", "array<binary>"),
+    "polygon_of": ("Seams$PolygonOf", "binary"),
+    "blocked_moves": ("Moves$Blocked", "binary"),
+    "first_free_move": ("Moves$FirstFree", "int"),
+    "encounter": (
+        "Moves$Encounter",
+        f"struct<touches:boolean,crossings:array<double>,spans:{_SPANS}>",
+    ),
+    "auction": ("Auction", f"array<{PLACE_TYPE}>"),
 }
 
 

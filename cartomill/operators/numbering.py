@@ -31,13 +31,8 @@ def number_rows(
         rows = rows.repartitionByRange(in_series, *order_by)
     if order_by or series:
         rows = rows.sortWithinPartitions(in_series, *order_by)
-    counted = materialize(
-        rows.select(
-            "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias(
-                "_count"
-            )
-        )
-    )
+    counters = {"_task": F.spark_partition_id(), "_count": F.monotonically_increasing_id()}
+    counted = materialize(rows.withColumns(counters))
     runs = counted.groupBy("_task", in_series).agg(F.min("_count"), F.count("*")).collect()
 
     n_tasks = max((run["_task"] + 1 for run in runs), default=0)

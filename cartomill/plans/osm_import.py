@@ -92,17 +92,12 @@ def keyed_by_osm_id(areas: DataFrame) -> DataFrame:
 
 def stored_features(store: Store, rules: Sequence[LayerRule] = ALL_RULES) -> DataFrame:
     """The stored layers stacked as ``layer, osm_id, fid, version, geom``."""
-    return reduce(
-        DataFrame.unionByName,
-        (
-            store.read(rule.name).select(
-                F.lit(rule.name).alias("layer"), F.col(rule.id_column).alias(
-                    "osm_id"
-                ), "fid", "version", "geom"
-            )
-            for rule in rules
-        ),
-    )
+
+    def features(rule: LayerRule) -> DataFrame:
+        names = F.lit(rule.name).alias("layer"), F.col(rule.id_column).alias("osm_id")
+        return store.read(rule.name).select(*names, "fid", "version", "geom")
+
+    return reduce(DataFrame.unionByName, map(features, rules))
 
 
 def derive_features(

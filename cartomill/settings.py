@@ -27,6 +27,9 @@ class Setting:
 JOIN_CELL_SIZE = Setting("spark.cartomill.joinCellSize", 512)
 CLUSTER_CELL_SIZE = Setting("spark.cartomill.clusterCellSize", 1024)
 
+# Side, in metres, of the smallest cells in which a point looks for the nearest line.
+NEAREST_CELL_SIZE = Setting("spark.cartomill.nearestCellSize", 128)
+
 # A cell with more shapes than this is split, or sliced if its shapes lie on top of each other.
 CELL_CAPACITY = Setting("spark.cartomill.cellCapacity", 2_500)
 
@@ -37,6 +40,13 @@ COPIED_BYTES = Setting("spark.cartomill.copiedBytes", 1 << 20)
 UNION_BYTES = Setting("spark.cartomill.unionBytes", 32 << 20)
 UNION_FAN_IN = Setting("spark.cartomill.unionFanIn", 2_500, minimum=4)
 
+# A group of more bytes than this is united in tiles of so many metres, which are then sewn up.
+UNSEWN_BYTES = Setting("spark.cartomill.unsewnBytes", 4 << 20)
+SEWN_TILE_SIZE = Setting("spark.cartomill.sewnTileSize", 512)
+
+# One task simplifies at most this many points of a line that comes in pieces.
+SPAN_POINTS = Setting("spark.cartomill.spanPoints", 500_000, minimum=3)
+
 # A graph is contracted by joins until it has at most this many edges.
 LOCAL_GRAPH_EDGES = Setting("spark.cartomill.localGraphEdges", 500_000, minimum=0)
 
@@ -50,5 +60,8 @@ BROADCAST_ROWS = Setting("spark.cartomill.broadcastRows", 500_000, minimum=0)
 # Extract files are read in ranges of about this many bytes.
 EXTRACT_SPLIT_BYTES = Setting("spark.cartomill.extractSplitBytes", 8 << 20)
 
+# A table that is looked up by key has about this many rows in each of its shards.
+SHARD_ROWS = Setting("spark.cartomill.shardRows", 500_000)
+
 # So many change sets of a stored table are folded into one, or into the table if they are large.
 MAX_CHANGE_SETS = Setting("spark.cartomill.maxChangeSets", 16)
