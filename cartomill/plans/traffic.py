@@ -6,127 +6,103 @@ those needless ends, and simplifying without regard to junctions would tear the
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize
+from cartomill.execution import for_each, materialize
 from cartomill.functions import geometry as geo
 from cartomill.layer import srid_of, with_srid
-from cartomill.operators.components import connected_components
+from cartomill.operators.chains import order_chains
+from cartomill.operators.long_lines import simplify_pieces
 from cartomill.operators.numbering import number_rows
-from cartomill.session import ship_package
+from cartomill.operators.parts import POSITION, explode_vertices
 from cartomill.sources.store import FID, Store
 
 MAP_TRAFFIC = "map/traffic"
 TOLERANCE = 5.0
+CLASSES = ("highway", "railway")
 
 
 def build_traffic(lines: DataFrame, store: Store, tolerance: float = TOLERANCE) -> DataFrame:
     """Replace the map's traffic lines with the simplified chains of the imported ``lines``.
 
-    A junction is a position where more than two segments end. Two ways join at a common end that
-    is no junction if they agree in ``highway`` and ``railway``. A chain is named after its smallest
-    ``way_id`` and runs in that way's direction. Its ends and junctions stay, and Douglas-Peucker
-    thins what lies between them.
+    A chain's ends and junctions stay, and Douglas-Peucker thins what lies between them. Only the
+    thinned points of a chain ever meet in one task.
     """
-    ship_package(store.spark)
-    is_first, is_last = F.col("pid") == 0, F.col("pid") == F.col("n_points") - 1
-    vertices = (
-        lines.withColumn("n_points", geo.n_points("geom"))
-        .select("*", F.posexplode(geo.vertices("geom")).alias("pid", "point"))
-        .select("way_id", "highway", "railway", "n_points", "pid", "point")
-    )
-
-    # Way w has the ends 2w, where it starts, and 2w + 1.
-    end = F.when(is_first | is_last, 2 * F.col("way_id") + is_last.cast("long"))
-    meetings = materialize(
-        vertices.groupBy("point")
-        .agg(
-            F.sum(F.when(is_first | is_last, 1).otherwise(2)).alias("n_segments"),
-            F.min(end).alias("one_end"),
-            F.max(end).alias("other_end"),
-        )
-        .where((F.col("n_segments") > 2) | (F.col("one_end") != F.col("other_end")))
-    )
-    junctions = meetings.where(F.col("n_segments") > 2).select("point", F.lit(1).alias("junction"))
-    ways = materialize(_chained_ways(lines, meetings.where(F.col("n_segments") == 2)))
-
-    # Each way but the first leaves its first point to the way before it.
-    step = F.when(F.col("reversed"), F.col("n_points") - 1 - F.col("pid")).otherwise(F.col("pid"))
-    along = Window.partitionBy("chain_id").orderBy("rank", "step")
-    before, after = F.col("passed") - F.coalesce("junction", F.lit(0)), F.col("passed")
-    sections = (
-        vertices.join(junctions, "point", "left")
-        .join(ways.select("way_id", "chain_id", "rank", "reversed"), "way_id")
-        .withColumn("step", step)
-        .where((F.col("step") > 0) | (F.col("rank") == 0))
-        .withColumn("passed", F.count("junction").over(along))
-        .withColumn("section", F.explode(F.sequence(before, after)))
-        .groupBy("chain_id", "section")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("rank", "step", "point")))["point"].alias("points")
-        )
-        .where(F.size("points") > 1)
-        .withColumn("points", geo.vertices(geo.simplify_by_distance(geo.line("points"), tolerance)))
-    )
-
-    def without_shared_start(points: Column, index: Column) -> Column:
-        return F.when(index == 0, points).otherwise(F.slice(points, 2, F.size(points)))
-
-    in_order = F.sort_array(F.collect_list(F.struct("section", "points")))["points"]
-    shapes = sections.groupBy("chain_id").agg(
-        geo.line(F.flatten(F.transform(in_order, without_shared_start))).alias("geom")
-    )
+    ways = materialize(chain_ways(lines))
+    shapes = simplify_pieces(_between_junctions(ways), tolerance).toDF("chain_id", "geom")
     chains = (
-        ways.groupBy("chain_id", "highway", "railway")
-        .agg(F.count("*").alias("n_ways"), F.sum("length").alias("source_length"))
+        ways.groupBy("chain_id", *CLASSES)
+        .agg(F.count("*").alias("n_ways"), F.sum(geo.length("geom")).alias("source_length"))
         .join(shapes, "chain_id")
     )
     return store.replace(MAP_TRAFFIC, number_rows(with_srid(chains, srid_of(lines))), FID)
 
 
-def _chained_ways(lines: DataFrame, touching: DataFrame) -> DataFrame:
-    """Each way with its ``chain_id``, its ``rank`` in the chain, and if it is ``reversed``."""
-    ways = lines.select("way_id", "highway", "railway", geo.length("geom").alias("length"))
-    classes = ways.select("way_id", F.struct("highway", "railway"))
-    joints = materialize(
-        touching.select("one_end", "other_end")
-        .join(classes.toDF("src", "one_class"), F.shiftright("one_end", 1) == F.col("src"))
-        .join(classes.toDF("dst", "other_class"), F.shiftright("other_end", 1) == F.col("dst"))
-        .where(F.col("one_class") == F.col("other_class"))
-        .select("src", "dst", F.array("one_end", "other_end").alias("ends"))
-    )
+def chain_ways(lines: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Each way with its ``chain_id``, its ``rank`` there from 0, and whether it is ``reversed``.
 
-    @F.arrow_udf("array<bigint>")
-    def walk(chains: pa.Array, joints: pa.Array) -> pa.Array:
-        return pa.array(
-            map(_entrances, chains.to_pylist(), joints.to_pylist()), pa.list_(pa.int64())
-        )
+    A junction is a position where more than two segments end. Two ways join at a common end that
+    is no junction if they agree in ``classes``. A chain is named after its smallest ``way_id`` and
+    runs in that way's direction.
 
-    places = (
-        joints.join(connected_components(joints).toDF("src", "chain_id"), "src")
-        .groupBy("chain_id")
-        .agg(F.collect_list("ends").alias("joints"))
-        .select("chain_id", F.posexplode(walk("chain_id", "joints")).alias("rank", "entrance"))
+    ``stops`` are the indexes of a way's inner vertices that are junctions. ``metres_before``,
+    ``segments_before`` and ``stops_before`` sum up the chain's earlier ways.
+    """
+    lines = lines.select("way_id", *classes, "geom", geo.n_points("geom").alias("n_points"))
+    vertices = explode_vertices(lines)
+    is_last = F.col("pid") == F.col("n_points")
+    is_end = (F.col("pid") == 1) | is_last
+    junctions = materialize(
+        vertices.groupBy(POSITION)
+        .agg(F.sum(F.when(is_end, 1).otherwise(2)).alias("n_segments"))
+        .where(F.col("n_segments") > 2)
     )
-    return ways.join(places, F.shiftright("entrance", 1) == F.col("way_id"), "left").select(
-        *ways.columns,
-        F.coalesce("chain_id", "way_id").alias("chain_id"),
-        F.coalesce("rank", F.lit(0)).alias("rank"),
-        F.col("entrance").bitwiseAND(1).eqNullSafe(1).alias("reversed"),
+    stops = (
+        vertices.where(~is_end)
+        .join(junctions, POSITION, "left_semi")
+        .groupBy("way_id")
+        .agg(F.sort_array(F.collect_list(F.col("pid") - 1)).alias("stops"))
+    )
+    end = 2 * F.col("way_id") + is_last.cast("long")
+    joints = (
+        vertices.where(is_end)
+        .groupBy(*POSITION, *classes)
+        .agg(F.min(end).alias("one_end"), F.max(end).alias("other_end"))
+        .where(F.col("one_end") != F.col("other_end"))
+        .join(junctions, POSITION, "left_anti")
+    )
+    ways = lines.join(stops, "way_id", "left").withColumn("stops", F.coalesce("stops", F.array()))
+    ways, joints = for_each(lines.sparkSession, materialize, [ways, joints])
+
+    sums = {
+        "metres_before": geo.length("geom"),
+        "segments_before": (F.col("n_points") - 1).cast("long"),
+        "stops_before": F.size("stops").cast("long"),
+    }
+    parts = ways.withColumns(sums).select(F.col("way_id").alias("part"), *sums)
+    places = order_chains(parts, joints, list(sums))
+    return ways.join(places.withColumnsRenamed({"part": "way_id", "chain": "chain_id"}), "way_id")
+
+
+def _between_junctions(ways: DataFrame) -> DataFrame:
+    """The ways, turned the chain's way and cut at their stops, as pieces to simplify."""
+    last, is_reversed, points = F.col("n_points") - 1, F.col("reversed"), geo.vertices("geom")
+    turned_stops = F.reverse(F.transform("stops", lambda stop: last - stop))
+    stops = F.when(is_reversed, turned_stops).otherwise(F.col("stops"))
+    # Each way but the first leaves its first point to the way before it.
+    starts = F.array_prepend(stops, (F.col("rank") > 0).cast("int"))
+    spans = F.arrays_zip(starts.alias("start"), F.array_append(stops, last).alias("end"))
+    start, end = F.col("span.start"), F.col("span.end")
+    return (
+        ways.withColumn("points", F.when(is_reversed, F.reverse(points)).otherwise(points))
+        .select("*", F.posexplode(spans).alias("piece", "span"))
+        .select(
+            F.col("chain_id").alias("line"),
+            (F.col("stops_before") + F.col("piece")).alias("section"),
+            (F.col("segments_before") + start).alias("place"),
+            F.slice("points", start + 1, end - start + 1).alias("points"),
+        )
     )
-
-
-def _entrances(first_way: int, joints: list[list[int]]) -> list[int]:
-    """The end by which a chain enters each of its ways, in order."""
-    partner = {end: other for pair in joints for end, other in (pair, pair[::-1])}
-    entrance = 2 * first_way
-    while entrance in partner:
-        entrance = partner[entrance] ^ 1
-        if entrance == 2 * first_way:
-            break
-    entrances = [entrance]
-    while partner.get(entrances[-1] ^ 1, entrance) != entrance:
-        entrances.append(partner[entrances[-1] ^ 1])
-    return entrances

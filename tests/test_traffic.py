@@ -3,10 +3,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
+
+from cartomill import settings
 from cartomill.plans.traffic import build_traffic
 from tests import planar
 from tests.planar import Shape, line
 
+WAYS = "way_id bigint, highway string, railway string, geom binary"
+
 
 def chains(lines, classes, tolerance):
     """The ways and the simplified points of each chain, grown one way at a time."""
@@ -37,7 +42,9 @@ def chains(lines, classes, tolerance):
     return result
 
 
-def test_long_chains_rings_junctions_and_class_changes(table, store):
+@pytest.mark.parametrize("span_points", [280, settings.SPAN_POINTS.default])
+def test_long_chains_rings_junctions_and_class_changes(table, store, configure, span_points):
+    configure({settings.SPAN_POINTS: span_points})
     rng = random.Random(0)
     road = [(10.0 * i, rng.uniform(0, 14)) for i in range(601)]
     circle = [(90 * math.cos(i / 2), 900 + 90 * math.sin(i / 2)) for i in (*range(12), 0)]
@@ -49,9 +56,11 @@ def test_long_chains_rings_junctions_and_class_changes(table, store):
     classes = dict.fromkeys(ids, ("track", None)) | {ids[250]: ("track", "")}
 
     rows = [(way, *classes[way], line(*points)) for way, points in lines.items()]
-    schema = "way_id bigint, highway string, railway string, geom binary"
-    result = build_traffic(table(schema, rows), store).collect()
+    result = build_traffic(table(WAYS, rows), store).collect()
     assert {row.chain_id: (row.n_ways, Shape.read(row.geom).points) for row in result} == {
         chain: (len(ways), points) for chain, (ways, points) in chains(lines, classes, 5).items()
     }
-    assert build_traffic(table(schema, []), store).collect() == []
+
+
+def test_no_ways_make_no_chains(table, store):
+    assert build_traffic(table(WAYS, []), store).collect() == []
