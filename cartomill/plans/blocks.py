@@ -1,31 +1,32 @@
-"""A stored table of building blocks that follows changes without being rebuilt."""
+"""A stored table of building blocks that follows changes without being rebuilt.
+
+Two sharded tables beside it let an update read only its own surroundings: the buildings by grid
+cell, and the cells in which each building and each block has ever lain.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartomill import settings
-from cartomill.execution import key_table, materialize
+from cartomill.execution import materialize, side_by_side
 from cartomill.functions import cells
-from cartomill.functions import geometry as geo
 from cartomill.operators.cluster import cluster
 from cartomill.operators.dissolve import dissolve
-from cartomill.operators.layout import MapWindow
 from cartomill.operators.spatial_join import spatial_join
-from cartomill.sources.store import FID, Store
+from cartomill.sources.store import Store
 
-_BLOCK_KEY = ("block_id",)
+_BLOCK_KEY = ["block_id"]
+_MEMBER_KEY = ["cell", "fid"]
 
-_REGION_SIZE = 20_000
-_MAX_WINDOWS = 64
+# Stored keys depend on this size, so it is no session setting.
+_CELL_SIZE = 256
 
 
 def members_of(name: str) -> str:
-    """The table that holds the buildings of the blocks in the table ``name``."""
+    """The table with the buildings of the blocks in the table ``name``, once per cell they meet."""
     return f"{name}/members"
 
 
@@ -37,19 +38,15 @@ def update_blocks(
     Only the blocks that lose a member or that a newcomer touches are formed again; they may grow,
     join, split or vanish. Returns them as ``block_id, n_before, n_after``.
 
-    The members are committed last and are all that the update reads, so repeating it after a stop
-    gives the same tables.
+    The members are committed last, and cells are only ever added to the list of where to look. So
+    repeating an update after a stop gives the same tables.
     """
     buildings = buildings.select("fid", "geom")
     changed = buildings.select("fid") if removed is None else buildings.select("fid").union(removed)
     if store.commit_of(members_of(name)) is None:
-        before = buildings.select(
-            "fid", "geom", F.col("fid").alias("block_id")
-        ).filter(F.lit(False))
+        before = buildings.withColumn("block_id", F.col("fid")).where(F.lit(False))
     else:
-        before = materialize(
-            _members_of_affected_blocks(store.read(members_of(name)), buildings, changed)
-        )
+        before = materialize(_members_of_affected_blocks(store, name, buildings, changed))
 
     regrouped = before.join(changed, "fid", "left_anti").drop("block_id").unionByName(buildings)
     members = materialize(cluster(regrouped, label="block_id"))
@@ -57,44 +54,42 @@ def update_blocks(
     blocks = materialize(dissolve(counted, _BLOCK_KEY, {"n_buildings": F.sum}))
 
     sizes = before.groupBy("block_id").agg(F.count("*").alias("n_before"))
-    store.merge(name, blocks, _BLOCK_KEY, sizes.join(blocks, "block_id", "left_anti"))
-    store.merge(members_of(name), members, FID, before.join(members, "fid", "left_anti"))
+    placed = _in_cells(members)
+    ids = F.explode(F.array("fid", "block_id")).alias("id")
+    whereabouts = placed.select(ids, "cell").distinct()
+    side_by_side(
+        store.spark,
+        partial(store.merge, name, blocks, _BLOCK_KEY, sizes.join(blocks, "block_id", "left_anti")),
+        partial(store.merge, _cells_of(name), whereabouts, whereabouts.columns, sharded=True),
+    )
+    vacated = _in_cells(before).join(placed, _MEMBER_KEY, "left_anti")
+    store.merge(members_of(name), placed, _MEMBER_KEY, vacated, sharded=True)
     after = blocks.select("block_id", F.col("n_buildings").alias("n_after"))
     return sizes.join(after, "block_id", "full").fillna(0)
 
 
-def _members_of_affected_blocks(
-    members: DataFrame, newcomers: DataFrame, changed: DataFrame
-) -> DataFrame:
-    """Shapes are read only near the batch; of distant members, just their ids and boxes."""
-    boxes = newcomers.select(geo.bbox("geom").alias("bbox"))
-    # Contact is tested on the members, whose coordinates are exact, and not on their union.
-    near = _in_cells_of(members.where(_near(boxes)).select("geom", "block_id"), newcomers)
-    shapes = newcomers.select(F.col("geom").alias("newcomer")).distinct()
-    touched = spatial_join(shapes, materialize(near.distinct()), ("newcomer", "geom"))
-    left = members.join(key_table(changed), "fid", "left_semi").select("block_id")
-    affected = key_table(touched.select("block_id").union(left).distinct())
-    in_affected = members.join(affected, "block_id", "left_semi")
-    return in_affected.where(_near(in_affected)).select("fid", "geom", "block_id")
+def _cells_of(name: str) -> str:
+    """A block is named after one of its buildings, so one column of ids serves for both."""
+    return f"{name}/cells"
 
 
-def _near(boxes: DataFrame) -> Column:
-    """A test of ``bbox`` that scans can skip by, and that all boxes meeting one of these pass.
+def _in_cells(layer: DataFrame) -> DataFrame:
+    """Each row once per ``cell`` that it meets. Cells near each other have similar numbers."""
+    squares = layer.withColumn("cell", F.explode(cells.covering("geom", _CELL_SIZE)))
+    return squares.withColumn("cell", cells.curve_position(cells.outline(F.col("cell"))))
 
-    It has one window per region of the map; for boxes in very many regions it passes everything.
-    """
-    windows = (
-        boxes.groupBy(*(F.floor(F.col(f"bbox.{edge}") / _REGION_SIZE) for edge in ("xmin", "ymin")))
-        .agg(F.min("bbox.xmin"), F.min("bbox.ymin"), F.max("bbox.xmax"), F.max("bbox.ymax"))
-        .take(_MAX_WINDOWS + 1)
-    )
-    if len(windows) > _MAX_WINDOWS:
-        return F.lit(True)
-    return reduce(or_, (MapWindow(*row[2:]).meets() for row in windows), F.lit(False))
 
+def _members_of_affected_blocks(
+    store: Store, name: str, newcomers: DataFrame, changed: DataFrame
+) -> DataFrame:
+    former_cells = store.lookup(_cells_of(name), changed.toDF("id")).select("cell")
+    visited = _in_cells(newcomers).select("cell").union(former_cells)
+    near = materialize(store.lookup(members_of(name), visited).drop("cell"))
 
-def _in_cells_of(layer: DataFrame, others: DataFrame) -> DataFrame:
-    """A layer's rows, once for each grid cell that they share with any of the others."""
-    cell = F.explode(cells.covering("geom", settings.JOIN_CELL_SIZE.of(layer))).alias("cell")
-    occupied = key_table(others.select(cell).distinct())
-    return layer.select("*", cell).join(occupied, "cell", "left_semi").drop("cell")
+    # Contact is tested on the members, whose coordinates are exact, and not on their union.
+    shapes = newcomers.select(F.col("geom").alias("newcomer")).distinct()
+    touched = spatial_join(shapes, near.select("geom", "block_id").distinct(), ("newcomer", "geom"))
+    left = near.join(changed, "fid", "left_semi")
+    affected = touched.select("block_id").union(left.select("block_id"))
+    extents = store.lookup(_cells_of(name), affected.toDF("id")).withColumnRenamed("id", "block_id")
+    return store.lookup(members_of(name), extents).select("fid", "geom", "block_id").distinct()

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import broadcast_if_small, for_each, materialize_counted
+from cartomill.execution import for_each, materialize, materialize_counted
 from cartomill.operators.elements import ELEMENT_TYPES, Elements, latest_versions, of_type
 from cartomill.sources.store import Store
 
@@ -24,15 +24,24 @@ def store_elements(elements: Elements, store: Store) -> None:
         marked = by_table[name].select(
             "*", F.lit("stored").alias("source"), F.lit(False).alias("deleted")
         )
-        store.replace(name, marked, ["id"])
+        store.replace(name, marked, ["id"], sharded=True)
 
     for_each(store.spark, store_table, by_table)
 
 
 def stored_elements(store: Store) -> Elements:
     """The elements that exist now. ``source`` tells whether the feed brought their content."""
-    tables = map(store.read, _TABLES.values())
-    return Elements(*(table.filter(~F.col("deleted")).drop("deleted") for table in tables))
+    return Elements(*(_existing(store.read(name)) for name in _TABLES.values()))
+
+
+def elements_with(store: Store, element_type: str, ids: DataFrame) -> DataFrame:
+    """Those of the ``stored_elements`` of one type that have one of the ids."""
+    return _existing(store.lookup(_TABLES[element_type], ids))
+
+
+def ids_of(keys: DataFrame, element_type: str) -> DataFrame:
+    """The ids of one element type in a table that mixes the types."""
+    return keys.where(F.col("element_type") == element_type).select("id")
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
@@ -47,16 +56,13 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
 
 def winning_changes(changes: DataFrame, store: Store) -> tuple[DataFrame, int]:
     """Each element's newest edit, if it is newer than what is stored, and how many there are."""
-    newest, n_newest = materialize_counted(latest_versions(changes, ELEMENT_KEY))
-    known = reduce(
-        DataFrame.unionByName,
-        (
-            store.read(name).select(
-                F.lit(element_type).alias("element_type"), "id", F.col("version").alias("known")
-            )
-            for element_type, name in _TABLES.items()
-        ),
-    ).join(broadcast_if_small(newest.select(ELEMENT_KEY), n_newest), ELEMENT_KEY, "left_semi")
+    newest = materialize(latest_versions(changes, ELEMENT_KEY))
+
+    def stored_versions(element_type: str) -> DataFrame:
+        stored = store.lookup(_TABLES[element_type], ids_of(newest, element_type))
+        return stored.select(F.lit(element_type), "id", "version").toDF(*ELEMENT_KEY, "known")
+
+    known = reduce(DataFrame.union, for_each(store.spark, stored_versions, ELEMENT_TYPES))
     return materialize_counted(
         newest.join(known, ELEMENT_KEY, "left")
         .filter(F.col("known").isNull() | (F.col("version") > F.col("known")))
@@ -72,3 +78,7 @@ def merge_winners(winners: DataFrame, store: Store) -> None:
         store.merge(_TABLES[element_type], rows, ["id"])
 
     for_each(store.spark, merge_type, ELEMENT_TYPES)
+
+
+def _existing(elements: DataFrame) -> DataFrame:
+    return elements.where(~F.col("deleted")).drop("deleted")

@@ -1,4 +1,9 @@
-"""Keeping the imported layers and their blocks up to date with a feed of edits."""
+"""Keeping the imported layers and their blocks up to date with a feed of edits.
+
+A refresh scans no stored table. It looks up the elements that it needs by id, their users in a
+table of which way has which node and which relation which way, and their features in a register of
+what the import made of each element.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import broadcast_if_small, key_table, materialize, side_by_side
+from cartomill.execution import materialize, side_by_side
 from cartomill.layer import srid_of
-from cartomill.operators.elements import ELEMENT_TYPES, Elements, member_ways, of_type
+from cartomill.operators.elements import Elements, member_ways, of_type
 from cartomill.operators.numbering import number_rows
 from cartomill.plans import element_tables, osm_import
 from cartomill.plans.blocks import members_of, update_blocks
-from cartomill.plans.element_tables import ELEMENT_KEY
+from cartomill.plans.element_tables import ELEMENT_KEY, elements_with, ids_of
 from cartomill.plans.layer_rules import ALL_RULES, LayerRule
 from cartomill.plans.osm_import import REJECT_KEY, REJECTED_ELEMENTS
 from cartomill.sources.store import FID, Store
@@ -25,6 +30,14 @@ TRACKED_BLOCKS = "map/tracked_block"
 
 _MEMBERS = members_of(TRACKED_BLOCKS)
 
+# One row per element and layer that wants it, with its fid there, or null if it was rejected.
+_REGISTER = "elements/features"
+_REGISTER_KEY = ["id", "element_type", "layer"]
+
+# The element types that are made of others, and the type of those.
+_PART_TYPES = {"way": "node", "relation": "way"}
+_USE_KEY = ["id", "user_id"]
+
 
 class Refresh(NamedTuple):
     """What a refresh changed.
@@ -45,15 +58,23 @@ def start_tracking(
     with_blocks: bool = False,
 ) -> None:
     """Store all that ``refresh_layers`` keeps current: elements, layers and, if wanted, blocks."""
+
+    def store_uses(user_type: str, users: DataFrame) -> None:
+        store.replace(_uses_table(user_type), _uses(user_type, users), _USE_KEY, sharded=True)
+
+    def store_blocks() -> None:
+        earlier = store.read(_MEMBERS).select("fid") if store.commit_of(_MEMBERS) else None
+        buildings = osm_import.keyed_by_osm_id(store.read("building"))
+        update_blocks(store, TRACKED_BLOCKS, buildings, earlier)
+
     side_by_side(
         store.spark,
         partial(element_tables.store_elements, elements, store),
         partial(osm_import.import_layers, elements, store, srid, rules),
+        partial(store_uses, "way", elements.ways),
+        partial(store_uses, "relation", elements.relations),
     )
-    if with_blocks:
-        earlier = store.read(_MEMBERS).select("fid") if store.commit_of(_MEMBERS) else None
-        buildings = osm_import.keyed_by_osm_id(store.read("building"))
-        update_blocks(store, TRACKED_BLOCKS, buildings, earlier)
+    side_by_side(store.spark, partial(_store_register, store, rules), *[store_blocks] * with_blocks)
 
 
 def refresh_layers(
@@ -61,113 +82,125 @@ def refresh_layers(
 ) -> Refresh:
     """Merge edits, and rebuild just the features whose element, member ways or nodes they touch.
 
-    Features keep their fid, and the fid of a removed one is not used again. The element tables are
-    committed last, so a stopped refresh is finished by running it again with the same edits. For a
-    feed of ordinary size, the stored tables are scanned but not shuffled.
+    Features keep their fid, and the fid of a removed one is not used again. The register is
+    committed after the layers and the element tables last, so a stopped refresh is finished by
+    running it again with the same edits.
     """
     srid = srid_of(store.read(rules[0].name))
     winners, n_winners = element_tables.winning_changes(changes, store)
-    elements = _after(element_tables.stored_elements(store), winners, n_winners)
-    touched = _with_users(broadcast_if_small(winners.select(ELEMENT_KEY), n_winners), elements)
+    touched = _with_users(winners.select(ELEMENT_KEY), store)
     derived = materialize(
-        osm_import.derive_features(_needed_for(touched, elements), srid, rules, only=touched)
+        osm_import.derive_features(_needed_for(touched, winners, store), srid, rules, only=touched)
     )
-    last_fids = _last_fids(store, rules)
-    features = _with_status_and_fid(derived, _stored_before(touched, store, rules), last_fids)
+    is_refreshed = F.col("layer").isin([rule.name for rule in rules])
+    before = materialize(store.lookup(_REGISTER, touched).where(is_refreshed))
+    last_fids = store.label(_REGISTER, "last_fids")
+    features = _with_status_and_fid(derived, before, last_fids)
 
     def merge_layer(rule: LayerRule) -> None:
-        upserts = osm_import.as_layer(features.filter(F.col("status") != "removed"), rule, srid)
-        deletes = features.filter((F.col("layer") == rule.name) & (F.col("status") == "removed"))
-        store.merge(rule.name, upserts, FID, deletes, labels={"last_fid": last_fids[rule.name]})
+        upserts = osm_import.as_layer(features.where(F.col("status") != "removed"), rule, srid)
+        deletes = features.where((F.col("layer") == rule.name) & (F.col("status") == "removed"))
+        store.merge(rule.name, upserts, FID, deletes)
 
     blocks, *_ = side_by_side(
         store.spark,
         partial(_merge_blocks, derived, touched, store),
-        partial(_merge_rejects, derived, touched, store),
+        partial(_merge_rejects, derived, before, store),
+        *(partial(_merge_uses, user_type, winners, store) for user_type in _PART_TYPES),
         *(partial(merge_layer, rule) for rule in rules if n_winners > 0),
     )
+    _merge_register(features, derived, before, store)
     element_tables.merge_winners(winners, store)
     return Refresh(features.select("layer", "osm_id", "status"), blocks)
 
 
-def _after(before: Elements, winners: DataFrame, n_winners: int) -> Elements:
-    def edited(element_type: str, table: DataFrame) -> DataFrame:
-        replaced = broadcast_if_small(_ids(winners, element_type), n_winners)
-        unchanged = table.drop("source").join(replaced, "id", "left_anti")
-        return unchanged.unionByName(of_type(winners.filter(~F.col("deleted")), element_type))
+def _uses_table(user_type: str) -> str:
+    return f"elements/{user_type}_parts"
 
-    return Elements(*map(edited, ELEMENT_TYPES, before))
 
+def _uses(user_type: str, users: DataFrame) -> DataFrame:
+    """The ``id`` of each distinct part of each ``user_id``."""
+    parts = F.col("refs") if user_type == "way" else member_ways()
+    distinct = F.array_distinct(F.array_compact(parts))
+    return users.select(F.explode(distinct).alias("part"), "id").toDF(*_USE_KEY)
 
-def _with_users(keys: DataFrame, elements: Elements) -> DataFrame:
+
+def _merge_uses(user_type: str, winners: DataFrame, store: Store) -> None:
+    before = _uses(user_type, elements_with(store, user_type, ids_of(winners, user_type)))
+    after = _uses(user_type, of_type(winners.where(~F.col("deleted")), user_type))
+    store.merge(_uses_table(user_type), after, _USE_KEY, before.join(after, _USE_KEY, "left_anti"))
+
+
+def _with_users(keys: DataFrame, store: Store) -> DataFrame:
     """The listed elements, the ways with such a node, and the relations with any such way."""
-    for part_type, user_type, users, parts in (
-        ("node", "way", elements.ways, F.col("refs")),
-        ("way", "relation", elements.relations, member_ways()),
-    ):
-        uses = users.select(F.col("id").alias("user_id"), F.explode(parts).alias("id"))
-        found = uses.join(_ids(keys, part_type), "id", "left_semi").select(
-            F.lit(user_type), "user_id"
-        )
-        keys = key_table(keys.union(found).distinct())
+    for user_type, part_type in _PART_TYPES.items():
+        uses = store.lookup(_uses_table(user_type), ids_of(keys, part_type))
+        keys = materialize(keys.union(uses.select(F.lit(user_type), "user_id")).distinct())
     return keys
 
 
-def _needed_for(keys: DataFrame, elements: Elements) -> Elements:
-    """The listed elements, with the ways and nodes that they are made of."""
+def _needed_for(keys: DataFrame, winners: DataFrame, store: Store) -> Elements:
+    """The listed elements after the edits, with the ways and nodes that they are made of."""
 
-    def listed_or_used(element_type: str, users: DataFrame, parts: Column) -> DataFrame:
-        return key_table(_ids(keys, element_type).union(users.select(F.explode(parts))).distinct())
+    def edited(element_type: str, parts: DataFrame | None = None) -> DataFrame:
+        ids = ids_of(keys, element_type)
+        ids = ids if parts is None else ids.union(parts.select("id"))
+        unchanged = ids.join(ids_of(winners, element_type), "id", "left_anti")
+        stored = elements_with(store, element_type, unchanged).drop("source")
+        fed = of_type(winners.where(~F.col("deleted")), element_type)
+        return materialize(stored.unionByName(fed))
 
-    relations = elements.relations.join(_ids(keys, "relation"), "id", "left_semi")
-    ways = elements.ways.join(listed_or_used("way", relations, member_ways()), "id", "left_semi")
-    nodes = elements.nodes.join(listed_or_used("node", ways, F.col("refs")), "id", "left_semi")
-    return Elements(nodes, ways, relations)
+    relations = edited("relation")
+    ways = edited("way", _uses("relation", relations))
+    return Elements(edited("node", _uses("way", ways)), ways, relations)
 
 
 def _osm_id() -> Column:
     return F.when(F.col("element_type") == "relation", -F.col("id")).otherwise(F.col("id"))
 
 
-def _ids(keys: DataFrame, element_type: str) -> DataFrame:
-    return keys.filter(F.col("element_type") == element_type).select("id")
-
-
-def _last_fids(store: Store, rules: Sequence[LayerRule]) -> dict[str, int]:
-    """The highest fid that each layer has or once had."""
-    present = dict(osm_import.stored_features(store, rules).groupBy("layer").max("fid").collect())
-    names = (rule.name for rule in rules)
-    return {name: max(present.get(name, 0), store.label(name, "last_fid", 0)) for name in names}
-
-
-def _stored_before(keys: DataFrame, store: Store, rules: Sequence[LayerRule]) -> DataFrame:
-    """The stored ``layer, osm_id, fid`` of the listed elements. Nodes and ways can share ids."""
+def _store_register(store: Store, rules: Sequence[LayerRule]) -> None:
     from_node = F.col("layer").isin([rule.name for rule in rules if rule.kind == "point"])
-    listed = keys.select(
-        _osm_id().alias("osm_id"), (F.col("element_type") == "node").alias("from_node")
-    )
-    return (
-        osm_import.stored_features(store, rules)
-        .withColumn("from_node", from_node)
-        .join(listed, listed.columns, "left_semi")
-        .select("layer", "osm_id", "fid")
+    element_type = F.when(from_node, "node").when(F.col("osm_id") < 0, "relation").otherwise("way")
+    features = osm_import.stored_features(store, rules).select(
+        F.abs("osm_id").alias("id"), element_type.alias("element_type"), "layer", "fid"
     )
+    highest = dict(features.groupBy("layer").max("fid").collect())
+    labels = {"last_fids": {rule.name: highest.get(rule.name, 0) for rule in rules}}
+    rejects = store.read(REJECTED_ELEMENTS).select(_REGISTER_KEY)
+    entries = features.unionByName(rejects, allowMissingColumns=True)
+    store.replace(_REGISTER, entries, _REGISTER_KEY, labels=labels, sharded=True)
 
 
 def _with_status_and_fid(
     derived: DataFrame, before: DataFrame, last_fids: dict[str, int]
 ) -> DataFrame:
-    after = derived.filter(F.col("reason").isNull())
-    compared = before.join(after, ["layer", "osm_id"], "full").select(
-        "*",
-        F.when(F.col("fid").isNull(), "added")
-        .otherwise(F.when(F.col("id").isNull(), "removed").otherwise("updated"))
-        .alias("status"),
-        F.when(F.col("fid").isNull(), F.col("layer")).otherwise("").alias("added_to"),
+    """New fids follow the order of the OSM ids, so a repeated refresh deals the same ones."""
+    after = derived.where(F.isnull("reason"))
+    is_new, is_gone = F.isnull("fid"), F.isnull("osm_id")
+    compared = before.where(F.isnotnull("fid")).join(after, _REGISTER_KEY, "full")
+    compared = compared.withColumns(
+        {
+            "status": F.when(is_new, "added").when(is_gone, "removed").otherwise("updated"),
+            "added_to": F.when(is_new, F.col("layer")).otherwise(""),
+            "osm_id": _osm_id(),
+        }
     )
+    numbered = number_rows(compared, "serial", order_by=["osm_id"], series="added_to")
     last_fid = F.create_map(*(F.lit(part) for item in last_fids.items() for part in item))
-    fid = F.coalesce("fid", last_fid[F.col("layer")] + F.col("serial"))
-    return number_rows(compared, "serial", series="added_to").withColumn("fid", fid)
+    return numbered.withColumn("fid", F.coalesce("fid", last_fid[F.col("layer")] + F.col("serial")))
+
+
+def _merge_register(
+    features: DataFrame, derived: DataFrame, before: DataFrame, store: Store
+) -> None:
+    present = features.where(F.col("status") != "removed").select(*_REGISTER_KEY, "fid")
+    rejects = osm_import.rejects_of(derived).select(_REGISTER_KEY)
+    entries = present.unionByName(rejects, allowMissingColumns=True)
+    added = features.where(F.col("status") == "added").groupBy("layer").max("fid")
+    labels = {"last_fids": store.label(_REGISTER, "last_fids") | dict(added.collect())}
+    unwanted = before.join(entries, _REGISTER_KEY, "left_anti")
+    store.merge(_REGISTER, entries, _REGISTER_KEY, unwanted, labels=labels)
 
 
 def _merge_blocks(derived: DataFrame, touched: DataFrame, store: Store) -> DataFrame | None:
@@ -179,8 +212,7 @@ def _merge_blocks(derived: DataFrame, touched: DataFrame, store: Store) -> DataF
     return update_blocks(store, TRACKED_BLOCKS, buildings, replaced)
 
 
-def _merge_rejects(derived: DataFrame, touched: DataFrame, store: Store) -> None:
+def _merge_rejects(derived: DataFrame, before: DataFrame, store: Store) -> None:
     rejects = osm_import.rejects_of(derived)
-    earlier = store.read(REJECTED_ELEMENTS).join(touched, ELEMENT_KEY, "left_semi")
-    mended = earlier.join(rejects, REJECT_KEY, "left_anti")
+    mended = before.where(F.isnull("fid")).join(rejects, REJECT_KEY, "left_anti")
     store.merge(REJECTED_ELEMENTS, rejects, REJECT_KEY, mended)

@@ -23,11 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartomill import settings
-from cartomill.execution import SUCCESS_MARKER, count_rows, observed, scratch_folder
+from cartomill.execution import (
+    SUCCESS_MARKER,
+    count_rows,
+    materialize,
+    observed,
+    rare_keys,
+    scratch_folder,
+)
 from cartomill.files import Files, OwnFolder
 from cartomill.operators.layout import is_layer, spatial_layout
 from cartomill.operators.validation import key_violations
 from cartomill.session import prepare
+from cartomill.sources.shards import page_filter, shards_with, write_shards
 
 FID = ("fid",)
 
@@ -51,12 +59,14 @@ class Commit:
     file_format: str = "parquet"
     changes: list[str] = field(default_factory=list)
     labels: dict = field(default_factory=dict)
+    sharded: bool = False
 
 
 class Store:
     """The tables under one folder. A name with a slash, like ``map/forest``, has a namespace.
 
     Layers, which are tables with an SRID, get a ``bbox`` column and are laid out for window reads.
+    A table created as ``sharded`` is instead partitioned by its key, for ``lookup``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -96,10 +106,21 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Later writes do not change the returned DataFrame."""
-        commit = self.commit_of(name)
-        if commit is None:
-            raise FileNotFoundError(f"{self.folder} has no finished table {name!r}")
-        return self._rows_of(name, commit)
+        return self._rows_of(name, self._finished(name))
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a sharded table that match one of ``keys``, without opening other shards.
+
+        ``keys`` has the first column of the table's key, and may have more of the table's columns.
+        """
+        commit = self._finished(name)
+        if not commit.sharded:
+            raise ValueError(f"{name} is not sharded")
+        keys, n_keys = rare_keys(keys.distinct())
+        folders = [f"{self.folder}/{name}/{folder}" for folder in (commit.rows, *commit.changes)]
+        rows = self._rows_of(name, commit, shards_with(keys, commit.key[0], folders))
+        rows = rows.where(page_filter(keys, n_keys, commit.key[0]))
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def replace(
         self,
@@ -109,12 +130,13 @@ class Store:
         *,
         labels: Mapping | None = None,
         n_chunks: int | None = None,
+        sharded: bool = False,
     ) -> DataFrame:
         """Replace a table whole and return it as stored. Raises ``KeyViolation`` for a bad key."""
-        rows = spatial_layout(rows, n_chunks) if is_layer(rows) else rows
-        folder = self._write(name, "rows", rows, key)
+        rows = spatial_layout(rows, n_chunks) if is_layer(rows) and not sharded else rows
+        folder, labels = self._write(name, "rows", rows, key, sharded), dict(labels or {})
         version, schema = self._next_version(name), rows.schema.jsonValue()
-        commit = Commit(version, schema, list(key), folder, labels=dict(labels or {}))
+        commit = Commit(version, schema, list(key), folder, labels=labels, sharded=sharded)
         return self._rows_of(name, self._commit(name, commit))
 
     def export(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
@@ -141,6 +163,7 @@ class Store:
         deletes: DataFrame | None = None,
         *,
         labels: Mapping | None = None,
+        sharded: bool = False,
     ) -> None:
         """Insert or update ``upserts`` and remove the keys in ``deletes``, which must be others.
 
@@ -149,13 +172,15 @@ class Store:
         """
         current = self.commit_of(name)
         if current is None:
-            self.replace(name, upserts, key, labels=labels)
+            self.replace(name, upserts, key, labels=labels, sharded=sharded)
             return
-        upserts = spatial_layout(upserts) if is_layer(upserts) else upserts
+        upserts = spatial_layout(upserts) if is_layer(upserts) and not current.sharded else upserts
         _require_same_table(name, current, upserts, key)
         version = current.version + 1
         changes, written = observed(_change_set(upserts, deletes, key, version), n=F.count("*"))
-        folders = [*current.changes, self._write(name, "changes", changes, key)]
+        # Sharding reads its rows twice, but they must be counted once.
+        changes = materialize(changes) if current.sharded else changes
+        folders = [*current.changes, self._write(name, "changes", changes, key, current.sharded)]
         labels = {**current.labels, **(labels or {})}
         if written.get["n"] == 0 and labels == current.labels:
             return
@@ -184,19 +209,29 @@ class Store:
             for folder in (commit.rows, *commit.changes)
         )
         if 4 * sum(changed) < stored:
-            latest = self._latest_changes(name, commit).orderBy(commit.key)
-            self._commit(name, replace(commit, changes=[self._write(name, "changes", latest)]))
+            latest = _latest(self._changes(name, commit), commit.key).orderBy(commit.key)
+            folder = self._write(name, "changes", latest, commit.key, commit.sharded)
+            self._commit(name, replace(commit, changes=[folder]))
         else:
             rows = self._rows_of(name, commit)
-            rows = rows if is_layer(rows) else rows.orderBy(commit.key)
-            self.replace(name, rows, commit.key, labels=commit.labels)
+            rows = rows if is_layer(rows) or commit.sharded else rows.orderBy(commit.key)
+            self.replace(name, rows, commit.key, labels=commit.labels, sharded=commit.sharded)
 
     def _write(
-        self, name: str, kind: str, rows: DataFrame, key: Sequence[str] = (), **options
+        self,
+        name: str,
+        kind: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        sharded: bool = False,
+        **options,
     ) -> str:
         folder = OwnFolder(self._files, f"{self.folder}/{name}", kind)
         self._written.append((name, folder))
-        rows.write.save(folder.path, **{"format": "parquet", SUCCESS_MARKER: False, **options})
+        if sharded:
+            write_shards(rows, key, folder.path)
+        else:
+            rows.write.save(folder.path, **{"format": "parquet", SUCCESS_MARKER: False, **options})
         if key:
             written = self.spark.read.schema(rows.schema).parquet(folder.path)
             if n_bad_keys := count_rows(key_violations(written, key)):
@@ -204,26 +239,35 @@ class Store:
                 raise KeyViolation(name, key, n_bad_keys)
         return folder.name
 
-    def _rows_of(self, name: str, commit: Commit) -> DataFrame:
-        table, schema = f"{self.folder}/{name}", StructType.fromJson(commit.schema)
-        rows = self.spark.read.load(f"{table}/{commit.rows}", commit.file_format, schema)
+    def _rows_of(self, name: str, commit: Commit, shards: Mapping | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan(name, commit, [commit.rows], schema, shards)
         if not commit.changes:
             return rows
-        untouched = rows.join(self._changes(name, commit), commit.key, "left_anti")
-        latest = self._latest_changes(name, commit).where(F.col("_present"))
+        changes = self._changes(name, commit, shards)
+        untouched = rows.join(changes, commit.key, "left_anti")
+        latest = _latest(changes, commit.key).where(F.col("_present"))
         return untouched.select(*schema.names).union(latest.select(*schema.names))
 
-    def _changes(self, name: str, commit: Commit) -> DataFrame:
-        marked = StructType.fromJson(commit.schema).add("_present", "boolean").add(
-            "_version", "integer"
-        )
-        folders = (f"{self.folder}/{name}/{folder}" for folder in commit.changes)
-        return self.spark.read.schema(marked).parquet(*folders)
+    def _changes(self, name: str, commit: Commit, shards: Mapping | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        marked = schema.add("_present", "boolean").add("_version", "integer")
+        return self._scan(name, commit, commit.changes, marked, shards)
 
-    def _latest_changes(self, name: str, commit: Commit) -> DataFrame:
-        newest = F.max("_version").over(Window.partitionBy(*commit.key))
-        changes = self._changes(name, commit).withColumn("_newest", newest)
-        return changes.where(F.col("_version") == F.col("_newest")).drop("_newest")
+    def _scan(
+        self, name: str, commit: Commit, folders: list, schema: StructType, shards: Mapping | None
+    ) -> DataFrame:
+        paths = [f"{self.folder}/{name}/{folder}" for folder in folders]
+        if shards is not None:
+            paths = [shard for path in paths for shard in shards[path]]
+        reader = self.spark.read.option("recursiveFileLookup", commit.sharded)
+        return reader.load(paths, commit.file_format, schema)
+
+    def _finished(self, name: str) -> Commit:
+        commit = self.commit_of(name)
+        if commit is None:
+            raise FileNotFoundError(f"{self.folder} has no finished table {name!r}")
+        return commit
 
     def _next_version(self, name: str) -> int:
         current = self.commit_of(name)
@@ -239,6 +283,11 @@ class Store:
         return f"{self.folder}/{name}/_commits/{version:010d}.json"
 
 
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    changes = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
+    return changes.where(F.col("_version") == F.col("_newest")).drop("_newest")
+
+
 def _change_set(
     upserts: DataFrame, deletes: DataFrame | None, key: Sequence[str], version: int
 ) -> DataFrame:
