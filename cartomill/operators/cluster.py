@@ -14,6 +14,7 @@ from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
 from cartomill.operators.components import connected_components
 from cartomill.operators.grid import Grid, every_slice, own_slice
+from cartomill.operators.range_counts import box_around, count_in_boxes
 from cartomill.operators.spatial_join import SpatialIndex
 
 
@@ -92,8 +93,27 @@ def count_neighbours(shapes: DataFrame, key: Sequence[str], gap: float) -> DataF
     box = geo.bbox("geom")
     boxed = shapes.withColumn("_box", geo.box(box["xmin"], box["ymin"], box["xmax"], box["ymax"]))
     grid = Grid.fit(boxed, settings.CLUSTER_CELL_SIZE.of(shapes), gap / 2, "_box")
+    return _count_in_cells(grid, boxed, key, gap)
+
+
+def count_squares(sites: DataFrame, half: float) -> DataFrame:
+    """Like ``count_neighbours``, for the squares that reach ``half`` around distinct ``x, y``.
+
+    Where squares are piled up, cells cannot part them. They are then counted by ranks, at a cost
+    that is linear in the size of the pile.
+    """
+    x, y = F.col("x"), F.col("y")
+    squares = sites.withColumns(dict.fromkeys(["geom", "_box"], geo.square(x, y, half)))
+    grid = Grid.fit(squares, settings.CLUSTER_CELL_SIZE.of(sites))
+    if not grid.has_piles:
+        return _count_in_cells(grid, squares, ["x", "y"], 0.0)
+    counts = count_in_boxes(sites, sites.withColumns(box_around(x, y, 2 * half)), ["x", "y"])
+    return counts.withColumnRenamed("weight", "n_neighbours")
+
+
+def _count_in_cells(grid: Grid, shapes: DataFrame, key: Sequence[str], gap: float) -> DataFrame:
     slices = (
-        grid.place(boxed, gap / 2, "_box")
+        grid.place(shapes, gap / 2, "_box")
         .groupBy("_cell", "_slices", own_slice(shapes).alias("_own"))
         .agg(F.collect_list(F.struct(*key, "geom", "weight")).alias("members"))
         .select("_cell", "_own", every_slice(), "members")

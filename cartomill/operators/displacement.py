@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize, materialize_counted, once
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, keeps_srid, srid_of, with_srid
-from cartomill.operators.cluster import cluster, count_neighbours
+from cartomill.operators.cluster import cluster, count_neighbours, count_squares
 from cartomill.operators.dissolve import dissolve
 from cartomill.operators.numbering import number_rows
 from cartomill.operators.parts import (
@@ -154,9 +154,8 @@ def displacement_vectors(areas: DataFrame, rule: DisplacementRule) -> DataFrame:
 
     def move_by(foot: Column) -> Column:
         on_ring = foot["distance"] < _EQUAL
-        through = foot["inside"] if rule.direction == "outward" else F.lit(
-            rule.direction == "towards"
-        )
+        is_towards = F.lit(rule.direction == "towards")
+        through = foot["inside"] if rule.direction == "outward" else is_towards
         stretch = F.when(through, 1).otherwise(-1) * (1 + rule.clearance / foot["distance"])
         end, nearest = [], []
         for axis in POSITION:
@@ -266,10 +265,13 @@ def count_conflicts(points: DataFrame, roads: SpatialIndex, rule: DisplacementRu
     """Add ``n_roads`` and ``n_others``: the roads and the other points that each collides with."""
     sites = materialize(points.groupBy(POSITION).agg(F.count("*").alias("weight")))
     by_roads = collisions(sites, roads, rule).select(*POSITION, "n_roads")
-    symbols = sites.withColumn("geom", rule.square())
+    if rule.symbol_radius == 0:
+        by_others = count_squares(sites, rule.symbol_half)
+    else:
+        symbols = sites.withColumn("geom", rule.square())
+        by_others = count_neighbours(symbols, POSITION, 2 * rule.symbol_radius)
     counts = (
-        count_neighbours(symbols, POSITION, 2 * rule.symbol_radius)
-        .unionByName(by_roads, allowMissingColumns=True)
+        by_others.unionByName(by_roads, allowMissingColumns=True)
         .groupBy(POSITION)
         .agg(
             F.zeroifnull(F.sum("n_roads")).alias("n_roads"),
