@@ -15,6 +15,7 @@ from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
 from cartomill.operators.cluster import cluster
 from cartomill.operators.numbering import number_rows
+from cartomill.operators.seams import sew
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -26,17 +27,52 @@ def dissolve(layer: DataFrame, by: Sequence[str], totals: Totals | None = None)
     ``totals`` maps further columns to an aggregate that can be applied to its own results, such as
     ``F.sum`` or ``F.min``.
 
-    A group of too many shapes or bytes is sorted along a space-filling curve and united in runs of
-    neighbours, whose inner borders vanish, until few enough pieces are left.
+    A giant group is united tile by tile, and the tiles are sewn together by cancelling the edges
+    that they share, so no task overlays more than a tile's worth of it. The shapes must be areas.
     """
+    grouped = layer.withColumn("_group", F.struct(*by))
+    is_giant = F.sum(F.length("geom")) > settings.UNSEWN_BYTES.of(layer)
+    unusual, n_unusual = rare_keys(
+        grouped.groupBy("_group")
+        .agg(is_giant.alias("_giant"), (F.count("*") > _run_length(layer)).alias("_large"))
+        .where(F.col("_giant") | F.col("_large"))
+    )
+    if n_unusual == 0:
+        return dissolve_small(layer, by, totals)
+    giants = unusual.where(F.col("_giant"))
+    if giants.isEmpty():
+        return _dissolve_in_runs(layer, by, totals)
+    others = _dissolve_in_runs(grouped.join(giants, "_group", "left_anti"), by, totals)
+    sewn = _dissolve_in_tiles(grouped.join(giants, "_group", "left_semi"), totals)
+    return others.unionByName(sewn)
+
+
+def _run_length(layer: DataFrame) -> Column:
+    """How many of a group's shapes one task may unite."""
     fitting = F.floor(settings.UNION_BYTES.of(layer) / F.avg(F.length("geom")))
-    run_length = F.greatest(F.least(fitting, F.lit(settings.UNION_FAN_IN.of(layer))), F.lit(2))
+    return F.greatest(F.least(fitting, F.lit(settings.UNION_FAN_IN.of(layer))), F.lit(2))
+
+
+def _dissolve_in_tiles(grouped: DataFrame, totals: Totals | None) -> DataFrame:
+    """Tiles are cut with a margin and trimmed after their union, so cuts cannot open a crack."""
+    size, totals = settings.SEWN_TILE_SIZE.of(grouped), totals or {}
+    pieces = F.inline(cells.tiles("geom", size, size / 16)).alias("cell", "geom")
+    tiles = materialize(grouped.select(F.col("_group").alias("group"), pieces))
+    shapes = sew(_dissolve_in_runs(tiles, ["group", "cell"], None), size)
+    aggregates = (total(column).alias(column) for column, total in totals.items())
+    sums = grouped.groupBy(F.col("_group").alias("group")).agg(F.count("*"), *aggregates)
+    # A sewn shape can be far larger than estimates of its rows suggest, so none is broadcast.
+    return sums.join(shapes.hint("merge"), "group", "left").select("group.*", *totals, "geom")
+
+
+def _dissolve_in_runs(layer: DataFrame, by: Sequence[str], totals: Totals | None) -> DataFrame:
+    """Unite large groups in runs along a space-filling curve, until few enough pieces are left."""
     finished = []
     while True:
         layer = layer.withColumn("_group", F.struct(*by))
         large, n_large = rare_keys(
             layer.groupBy("_group")
-            .agg(F.count("*").alias("n_shapes"), run_length.alias("_run_length"))
+            .agg(F.count("*").alias("n_shapes"), _run_length(layer).alias("_run_length"))
             .where(F.col("n_shapes") > F.col("_run_length"))
             .drop("n_shapes")
         )
