@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize, once
+from cartomill import settings
+from cartomill.execution import for_each, materialize, once
+from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import common_srid, keeps_srid, srid_of
 from cartomill.operators.measures import centroids
+from cartomill.operators.nearest import ROUNDING, nearest_lines
 from cartomill.operators.parts import POSITION, explode_parts, with_position
 from cartomill.operators.spatial_join import spatial_join
 
-# Distances that differ by less than this many metres are a tie.
-_TIE = 1e-9
+# An area's tiles reach this many metres beyond their cells, so no point falls between two.
+_TILE_MARGIN = 1 / 64
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -30,11 +33,8 @@ def contacts(areas: DataFrame) -> DataFrame:
     return (
         _pairs(areas, areas.select("fid", "geom"))
         .filter(F.col("left_fid") < F.col("right_fid"))
-        .select(
-            F.col("left_fid").alias("fid_a"), F.col("right_fid").alias("fid_b"), geo.contact(
-                "left", "right"
-            ).alias("contact")
-        )
+        .select("left_fid", "right_fid", geo.contact("left", "right"))
+        .toDF("fid_a", "fid_b", "contact")
     )
 
 
@@ -71,18 +71,42 @@ def shortest_ways_out(features: DataFrame, areas: DataFrame) -> DataFrame:
     """For each feature whose centroid lies in an area, the nearest point of that polygon's shell.
 
     Returns ``left_fid, right_fid, distance, x, y``. Ties take the earliest polygon and segment.
+
+    No pair carries a whole area: centroids meet its tiles, and then the segments of its shell.
     """
     common_srid(srid_of(features), srid_of(areas))
-    centres = centroids(features).select("fid", geo.point("x", "y").alias("geom"))
-    polygons = explode_parts(areas.select("fid", "geom"))
-    centre = geo.first_vertex("left")
-    nearest = geo.nearest_on_outline("right", centre.x, centre.y, _TIE)[0]
-    return (
-        _pairs(materialize(centres), materialize(polygons))
-        .groupBy("left_fid", "right_fid")
-        .agg(F.min_by(nearest, "part").alias("foot"))
-        .select("left_fid", "right_fid", "foot.distance", "foot.x", "foot.y")
+    centres = centroids(features).select(F.col("fid").alias("left_fid"), *POSITION)
+    polygons = explode_parts(areas.select(F.col("fid").alias("right_fid"), "geom"))
+    centres, polygons = for_each(features.sparkSession, materialize, [centres, polygons])
+
+    polygon = ["right_fid", "part"]
+    tiles = cells.tiles("geom", settings.JOIN_CELL_SIZE.of(areas), _TILE_MARGIN)["piece"]
+    pieces = materialize(polygons.select(*polygon, F.explode(tiles).alias("piece")))
+    points = centres.withColumn("centre", geo.point(*POSITION))
+    inside = materialize(
+        spatial_join(points, pieces, ("centre", "piece"))
+        .groupBy("left_fid", "right_fid", *POSITION)
+        .agg(F.min("part").alias("part"))
+    )
+    shells = polygons.join(inside, polygon, "left_semi").select(
+        *polygon, F.col("right_fid").alias("fid"), geo.rings("geom")[0].alias("geom")
     )
+    edges = nearest_lines(inside, materialize(shells), within=polygon)
+    return inside.join(edges, [*polygon, *POSITION]).select(
+        "left_fid", "right_fid", "distance", F.col("qx").alias("x"), F.col("qy").alias("y")
+    )
+
+
+def with_nearest_line(points: DataFrame, lines: DataFrame, tie: float = ROUNDING) -> DataFrame:
+    """Add ``line_fid``, its ``distance`` and its nearest point ``qx, qy`` to each point ``x, y``.
+
+    There is no limit on the distance; these columns are null only if there is no line at all. Of
+    the lines at most ``tie`` farther than the nearest, that with the smallest fid is taken.
+    """
+    common_srid(srid_of(points), srid_of(lines))
+    located = with_position(points)
+    nearest = nearest_lines(located, explode_parts(lines.select("fid", "geom")), tie)
+    return located.join(materialize(nearest.withColumnRenamed("fid", "line_fid")), POSITION, "left")
 
 
 def holding_areas(points: DataFrame, areas: DataFrame, key: str) -> DataFrame:
