@@ -6,10 +6,10 @@ contributes nothing, not even its readable start.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial, reduce
 from itertools import pairwise
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from cartomill import settings
 from cartomill.execution import broadcast_if_small, key_table, materialize_with, run_through
 from cartomill.files import Files
+from cartomill.operators.elements import ELEMENT_TYPES
 from cartomill.session import prepare, ship_package
 from cartomill.sources import osm_pbf, osm_xml
 from cartomill.sources.tables import MEMBERS, POSITION, REFS, TAGS
@@ -29,8 +30,9 @@ from cartomill.sources.tables import MEMBERS, POSITION, REFS, TAGS
 ELEMENT_SCHEMA = (
     f"element_type string, id bigint, version int, {POSITION}, {REFS}, {MEMBERS}, {TAGS}"
 )
+DECODED_SCHEMA = f"path string, start bigint, reached bigint, reason string, {ELEMENT_SCHEMA}"
 
-_SPLIT_SCHEMA = "path string, size bigint, is_pbf boolean, damage string, start bigint, end bigint"
+_SPLIT_SCHEMA = "path string, size bigint, damage string, start bigint, end bigint"
 
 
 class Extracts(NamedTuple):
@@ -50,7 +52,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     is_folder, levels = F.col("size").isNull(), []
     while True:
         entries, found = materialize_with(
-            _expand(folders, _entries, "path string, size bigint, modified bigint"),
+            expand(folders, _entries, "path string, size bigint, modified bigint"),
             n_folders=F.count_if(is_folder),
         )
         levels.append(entries.where(~is_folder))
@@ -61,26 +63,28 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         )
 
 
-def read_extracts(spark: SparkSession, folder: str) -> Extracts:
-    """Read every file under a folder as PBF or as XML, whichever its first bytes show it to be."""
+def plan_ranges(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The byte ranges of all files under a folder, and the number of tasks that they fill."""
     files, n_cores = list_files(spark, folder), spark.sparkContext.defaultParallelism
     split_bytes = settings.EXTRACT_SPLIT_BYTES.of(files)
     splits, found = materialize_with(
-        _expand(files.repartition(n_cores, "path"), partial(_splits, split_bytes), _SPLIT_SCHEMA),
+        expand(files.repartition(n_cores, "path"), partial(_splits, split_bytes), _SPLIT_SCHEMA),
         size=F.sum(F.col("end") - F.col("start")),
     )
-    n_tasks = max(n_cores, (found["size"] or 0) // split_bytes)
+    return splits, max(n_cores, (found["size"] or 0) // split_bytes)
+
+
+def read_extracts(spark: SparkSession, folder: str) -> Extracts:
+    """Read every file under a folder as PBF or as XML, whichever its first bytes show it to be."""
+    splits, n_tasks = plan_ranges(spark, folder)
+    decode = partial(decode_range, settings.EXTRACT_SPLIT_BYTES.of(splits))
     rows, found = materialize_with(
-        _expand(
-            splits.repartition(n_tasks, "path", "start"),
-            partial(_elements, split_bytes),
-            f"path string, start bigint, reached bigint, reason string, {ELEMENT_SCHEMA}",
-        ),
+        expand(splits.repartition(n_tasks, "path", "start"), decode, DECODED_SCHEMA),
         failed=F.count("reason"),
         overran=F.count("reached"),
     )
     if found["overran"] > 0:
-        rows = rows.join(key_table(_false_starts(splits, rows)), ["path", "start"], "left_anti")
+        rows = rows.join(key_table(false_starts(splits, rows)), ["path", "start"], "left_anti")
 
     failures = rows.where(F.col("reason").isNotNull()).select("path", "reason")
     elements = rows.join(broadcast_if_small(failures, found["failed"]), "path", "left_anti")
@@ -90,7 +94,7 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     )
 
 
-def _false_starts(splits: DataFrame, rows: DataFrame) -> DataFrame:
+def false_starts(splits: DataFrame, rows: DataFrame) -> DataFrame:
     """The ranges that the range before them has read past. What they found counts for nothing."""
 
     def follow(real: Column, overrun: Column) -> Column:
@@ -117,24 +121,24 @@ def save_extracts(files: DataFrame, folder: str) -> None:
     ship_package(spark)
     Files(spark).make_folder(folder)
     save = partial(_save, Files(spark).uri(folder))
-    run_through(_expand(files.select("name", "content"), save, "name string"))
+    run_through(expand(files.select("name", "content"), save, "name string"))
 
 
-def _expand(table: DataFrame, rows_for: Callable, schema: str) -> DataFrame:
+def expand(table: DataFrame, rows_for: Callable, schema: str) -> DataFrame:
     """Replace each row by the Arrow batches of ``rows_for(row, schema)``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 yield from rows_for(row, arrow_schema)
 
-    return table.mapInArrow(expand, schema)
+    return table.mapInArrow(expand_all, schema)
 
 
 def _entries(folder: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """What lies directly in a folder. Folders have no size."""
-    system, path = _locate(folder["path"])
+    system, path = locate(folder["path"])
     entries = [
         {
             "path": f"{folder['path'].rstrip('/')}/{quote(entry.base_name)}",
@@ -148,35 +152,41 @@ def _entries(folder: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 def _splits(split_bytes: int, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """A file's byte ranges; a single one with its ``damage`` if that shows already."""
-    system, path = _locate(file["path"])
+    system, path = locate(file["path"])
     with system.open_input_file(path) as content:
         size, offsets, damage = content.size(), [0], None
-        # A PBF file begins with the length of a header, which is under 64 KiB, in four bytes.
-        is_pbf = content.read(2) == bytes(2)
+        decoder = osm_pbf if _is_pbf(content) else osm_xml
         try:
-            offsets = (osm_pbf if is_pbf else osm_xml).split_offsets(content, size, split_bytes)
+            offsets = decoder.split_offsets(content, size, split_bytes)
         except ValueError as error:
             damage = str(error)
-    file |= {"size": size, "is_pbf": is_pbf, "damage": damage if size else "empty file"}
+    file |= {"size": size, "damage": damage if size else "empty file"}
     ranges = [file | {"start": start, "end": end} for start, end in pairwise([*offsets, size])]
     yield pa.RecordBatch.from_pylist(ranges, schema)
 
 
-def _elements(split_bytes: int, split: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A range's elements, and a last row with a ``reason`` if it is damaged.
+def _is_pbf(content: BinaryIO) -> bool:
+    """A PBF file begins with the length of a header, which is under 64 KiB, in four bytes."""
+    return content.read(2) == bytes(2)
+
+
+def decode_range(
+    split_bytes: int, split: dict, schema: pa.Schema, types: Collection[str] = ELEMENT_TYPES
+) -> Iterator[pa.RecordBatch]:
+    """A range's elements of some types, and a last row with a ``reason`` if it is damaged.
 
     Errors of the storage itself are not damage: they fail the task, which Spark retries.
     """
-    system, path = _locate(split["path"])
+    system, path = locate(split["path"])
     bounds = split["size"], split["start"], split["end"]
     try:
         if split["damage"]:
             raise ValueError(split["damage"])
         with system.open_input_file(path) as content:
-            if split["is_pbf"]:
-                batches = osm_pbf.read_split(content, *bounds)
+            if _is_pbf(content):
+                batches = osm_pbf.read_split(content, *bounds, types)
             else:
-                batches = osm_xml.read_split(content, *bounds, split_bytes, schema)
+                batches = osm_xml.read_split(content, *bounds, split_bytes, schema, types)
             for batch in batches:
                 columns = {field.name: pa.nulls(len(batch), field.type) for field in schema}
                 columns |= zip(batch.column_names, batch.columns, strict=True)
@@ -189,11 +199,11 @@ def _elements(split_bytes: int, split: dict, schema: pa.Schema) -> Iterator[pa.R
 def _save(folder: str, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     if "/" in file["name"]:
         raise ValueError(f"Not a plain file name: {file['name']!r}")
-    system, path = _locate(folder)
+    system, path = locate(folder)
     with system.open_output_stream(f"{path}/{file['name']}", compression=None) as output:
         output.write(file["content"])
     yield pa.RecordBatch.from_pylist([file], schema)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

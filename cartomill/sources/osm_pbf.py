@@ -5,7 +5,7 @@ from __future__ import annotations
 import lzma
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -27,6 +27,8 @@ WAY_REFS = 8
 MEMBER_ROLES, MEMBER_IDS, MEMBER_KINDS = 8, 9, 10
 STRING, VERSION = 1, 1
 
+GROUP_TYPES = {PLAIN_NODES: "node", DENSE_NODES: "node", WAYS: "way", RELATIONS: "relation"}
+
 
 def split_offsets(file: BinaryIO, size: int, split_bytes: int) -> list[int]:
     """Where runs of about ``split_bytes`` start. Only the block headers are read."""
@@ -37,7 +39,9 @@ def split_offsets(file: BinaryIO, size: int, split_bytes: int) -> list[int]:
     return starts
 
 
-def read_split(file: BinaryIO, size: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
+def read_split(
+    file: BinaryIO, size: int, start: int, end: int, types: Collection[str] = MEMBER_TYPES
+) -> Iterator[pa.RecordBatch]:
     """The elements of the blocks between two offsets. Raises ``ValueError`` if they are damaged."""
     try:
         for block_start, kind, n_bytes in _blocks(file, start, min(end, size)):
@@ -48,7 +52,7 @@ def read_split(file: BinaryIO, size: int, start: int, end: int) -> Iterator[pa.R
             elif block_start == 0:
                 raise ValueError("no header block")
             elif kind == b"OSMData":
-                yield from _Block(_unpack(file.read(n_bytes))).elements()
+                yield from _Block(_unpack(file.read(n_bytes))).elements(types)
     except (zlib.error, lzma.LZMAError, IndexError, TypeError) as error:
         raise ValueError(f"corrupt block: {error}") from error
 
@@ -194,15 +198,15 @@ class _Block:
         texts = _Message(block.last(BLOCK_STRINGS)).all(STRING)
         self._texts = pa.array(texts, pa.binary()).cast(pa.string())
 
-    def elements(self) -> Iterator[pa.RecordBatch]:
-        groups = [_Message(group) for group in self._block.all(BLOCK_GROUPS)]
-        for field, element_type, decode in (
-            (DENSE_NODES, "node", self._dense_nodes),
-            (PLAIN_NODES, "node", self._plain_nodes),
-            (WAYS, "way", self._ways),
-            (RELATIONS, "relation", self._relations),
-        ):
-            if messages := [message for group in groups for message in group.all(field)]:
+    def elements(self, types: Collection[str]) -> Iterator[pa.RecordBatch]:
+        # A group holds one kind of element, so its first field tells whether it is wanted.
+        unwanted = {field for field, name in GROUP_TYPES.items() if name not in types}
+        groups = filter(None, self._block.all(BLOCK_GROUPS))
+        groups = [_Message(group) for group in groups if group[0] >> 3 not in unwanted]
+        decoders = (self._plain_nodes, self._dense_nodes, self._ways, self._relations)
+        for (field, element_type), decode in zip(GROUP_TYPES.items(), decoders, strict=True):
+            messages = [message for group in groups for message in group.all(field)]
+            if messages and element_type in types:
                 batch = pa.record_batch(decode(_Messages(messages)))
                 yield batch.append_column("element_type", pa.repeat(element_type, len(batch)))
 

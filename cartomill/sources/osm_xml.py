@@ -9,7 +9,7 @@ encodings mean the same everywhere.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import suppress
 from typing import BinaryIO
 from xml.parsers import expat
@@ -32,7 +32,13 @@ def split_offsets(file: BinaryIO, size: int, split_bytes: int) -> list[int]:
 
 
 def read_split(
-    file: BinaryIO, size: int, start: int, end: int, split_bytes: int, schema: pa.Schema
+    file: BinaryIO,
+    size: int,
+    start: int,
+    end: int,
+    split_bytes: int,
+    schema: pa.Schema,
+    types: Collection[str] = ("node", "way", "relation"),
 ) -> Iterator[pa.RecordBatch]:
     """The elements of a range. Raises ``ValueError`` if they are not well-formed.
 
@@ -53,7 +59,7 @@ def read_split(
                 reached = next(later_cuts, size)
             if reached == offset:
                 raise _Reached
-            element = _element(tag, attributes)
+            element = _element(tag, attributes) if tag in types else None
         elif depth == 3 and element:
             _add_child(element, tag, attributes)
 
@@ -107,13 +113,12 @@ def _cuts(file: BinaryIO, size: int, split_bytes: int, after: int) -> Iterator[i
                 yield after
 
 
-def _element(tag: str, attributes: dict) -> dict | None:
+def _element(tag: str, attributes: dict) -> dict:
     if tag == "node":
-        content = {"lon": float(attributes["lon"]), "lat": float(attributes["lat"])}
-    elif tag in ("way", "relation"):
-        content = {"refs" if tag == "way" else "members": []}
+        # A deleted node has no position.
+        content = {axis: float(attributes[axis]) for axis in ("lon", "lat") if axis in attributes}
     else:
-        return None
+        content = {"refs" if tag == "way" else "members": []}
     version = int(attributes.get("version", 0))
     return {
         "element_type": tag,

@@ -166,6 +166,13 @@ def test_real_ranges_hold_each_element_once_at_every_split_size(name):
         assert sorted(found) == [element[:2] for element in ELEMENTS]
 
 
+def test_a_node_without_a_position_costs_its_file_nothing():
+    content = XML.replace(b" <way", b'<node id="7" version="2" visible="false"/><way')
+    schema = pa.schema({"id": pa.int64(), "lon": pa.float64()})
+    (batch,) = osm_xml.read_split(io.BytesIO(content), len(content), 0, len(content), 999, schema)
+    assert len(batch) == len(ELEMENTS) + 1 and {"id": 7, "lon": None} in batch.to_pylist()
+
+
 def test_an_empty_folder_has_no_elements(spark, tmp_path):
     assert [table.count() for table in read_extracts(spark, str(tmp_path))] == [0, 0]
 
