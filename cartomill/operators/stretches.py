@@ -2,344 +2,247 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartomill.execution import key_table, materialize, materialize_with, once
+from cartomill import settings
+from cartomill.execution import for_each, materialize, once, rare_keys, spread_by
+from cartomill.functions import cells, moves
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid, srid_of
 from cartomill.operators.displacement import index_roads
-from cartomill.operators.dissolve import dissolve
-from cartomill.operators.parts import assemble_lines, explode_vertices
+from cartomill.operators.parts import POSITION, assemble_lines, explode_vertices
+from cartomill.operators.relaxation import STEEP, Roads, Samples, StretchRule, relax
 from cartomill.operators.spatial_join import SpatialIndex
 from cartomill.session import ship_package
 
-# What a sample pays: for a conflict that is no true crossing, per metre of that conflict's depth,
-# per metre moved, and per squared metre by which its move differs from its neighbour's.
-_CONFLICT_COST = 10.0
-_DEPTH_COST = 0.2
-_MOVE_COST = 0.03
-_BEND_COST = 0.05
-
-# A sample moves at right angles to the chord between the samples this many places away.
-_SPAN = 3
-
-# A crossing is a true one if the sine of its angle is at least this; a flatter one is a graze.
-_STEEP = 0.5
-
-# Moves are checked against the roads in pieces of at most this many segments.
-_PIECE_SEGMENTS = 16
-
-# A sample may move across a road only if the line touches it within this many samples.
-_VICINITY = 16
-
-# What decides a sample's costs; copies of a line share these, and their hash, and are priced once.
-_SPOT = ["behind", "here", "ahead", "stretch", "vicinity"]
-
-
-@dataclass(frozen=True)
-class StretchRule:
-    """Distances in metres.
-
-    A line should keep more than ``clearance`` from roads, and aims for ``margin`` more. It is
-    sampled at least every ``spacing``. Samples first try to move sideways by up to ``n_steps``
-    times ``step``; that reach doubles for as long as a line needs more and moving could pay off.
-    A sample more than ``road_half`` from a road never changes to its other side.
-    """
+POWER_LINES = StretchRule()
 
-    clearance: float = 20.0
-    margin: float = 1.5
-    road_half: float = 10.0
-    spacing: float = 15.0
-    step: float = 3.0
-    n_steps: int = 13
+# The tiles shift by a third from sweep to sweep, so every place lies well inside one of them.
+_N_SWEEPS = 3
 
+# A tile's lines are dealt into slices of about this many samples for each unit of cell capacity.
+_SAMPLES_PER_SHAPE = 16
 
-POWER_LINES = StretchRule()
+# Lengths under this many metres are rounding.
+_NOTHING = 1e-6
 
 
 @keeps_srid
 def displace_stretches(
     lines: DataFrame, roads: DataFrame, rule: StretchRule = POWER_LINES
 ) -> DataFrame:
-    """Displace usable lines. Returns their ``fid`` and ``geom``, ``moved`` and ``max_shift``.
+    """Displace usable single lines. Returns ``fid`` and ``geom``, ``moved`` and ``max_shift``.
 
     ``crowded_before`` and ``crowded_after`` are the metres of line within the clearance of a road.
-    A line is ``resolved`` if it is that near only to roads that it truly crosses there. Every
-    vertex is kept, a closed line stays closed, and a line without conflict is returned unchanged.
+    ``conflict_before`` and ``conflict_after`` leave out what a true crossing with that road
+    explains: twice the clearance to either side of it. A line without conflict is ``resolved``.
+    Every vertex is kept, a closed line stays closed, and a line that was resolved is unchanged.
 
-    A spatial join prices every sideways offset of every sample. Each line then takes the cheapest
-    smooth sequence of offsets, so a stretch beside a road moves as a whole and eases in and out.
-    A stretch stays where it was if its move would touch a new road, leave a road that it truly
-    crosses, or not reduce its crowding.
+    Lines are sampled densely and relaxed tile by tile, together with their neighbours. A spatial
+    join then measures the result exactly. A line keeps its old course if the new one touches a new
+    road, leaves a road that it truly crossed, or is no less crowded.
     """
     ship_package(lines.sparkSession)
-    pending, finished = materialize(_samples(lines, rule)), []
-    distances = [rule.step * n for n in range(1, rule.n_steps + 1)]
-    worthwhile = (_CONFLICT_COST + _DEPTH_COST * (rule.clearance + rule.margin)) / _MOVE_COST
-    while True:
-        offsets = [*(-distance for distance in reversed(distances)), 0.0, *distances]
-        index = index_roads(roads, rule.clearance + rule.margin + distances[-1], srid_of(lines))
-        chosen, found = materialize_with(
-            _choose_offsets(pending, index, offsets, rule), cramped=F.count_if("cramped")
-        )
-        if found["cramped"] == 0 or distances[-1] >= worthwhile:
-            break
-        finished.append(chosen.where(~F.col("cramped")))
-        pending = pending.join(
-            key_table(chosen.where(F.col("cramped")).select("fid").distinct()), "fid"
-        )
-        distances += np.linspace(distances[-1], 2 * distances[-1], 7)[1:].tolist()
-
-    samples = materialize(_in_pieces(reduce(DataFrame.union, finished, chosen)))
-    verdicts = _judge_moves(samples, index_roads(roads, rule.clearance, srid_of(lines)), rule)
-    return _moved_lines(samples, materialize(verdicts), rule)
+    copies = lines.select("fid", "geom", geo.digest("geom").alias("digest"))
+    shapes = materialize(
+        copies.groupBy("digest").agg(F.min("fid").alias("fid"), F.first("geom").alias("geom"))
+    )
+    index = index_roads(roads, rule.clearance, srid_of(lines))
+    met_before = materialize(_encounters(shapes, index, rule))
+    shapes = materialize(shapes.join(_crowding(met_before, "before"), "fid", "left").fillna(0.0))
+
+    samples = _samples(shapes, rule)
+    segments = _road_segments(roads)
+    samples, segments = for_each(lines.sparkSession, materialize, [samples, segments])
+    for sweep in range(_N_SWEEPS):
+        samples = materialize(_sweep(samples, segments, sweep / _N_SWEEPS, rule))
+
+    proposed = materialize(_moved_lines(samples.where(F.col("in_conflict"))))
+    met_after = materialize(_encounters(proposed, index, rule))
+    judged = (
+        shapes.join(proposed.withColumnRenamed("geom", "proposal"), "fid", "left")
+        .join(_crowding(met_after, "after"), "fid", "left")
+        .join(_harmed(met_before, met_after), "fid", "left")
+        .fillna(0.0)
+    )
+    return copies.select("fid", "digest").join(_outcomes(judged), "digest").drop("digest")
 
 
 def _samples(lines: DataFrame, rule: StretchRule) -> DataFrame:
-    """Each vertex (``n`` is 0) and points between, with their normals and their surroundings."""
+    """Each vertex and points between, numbered by ``n``. Vertices are ``is_needed``."""
     by_vertex = Window.partitionBy("fid").orderBy("pid")
-    along = Window.partitionBy("fid").orderBy("pid", "n")
     closed = geo.first_vertex("geom") == F.try_element_at(geo.vertices("geom"), F.lit(-1))
-    length, share = F.hypot("dx", "dy"), F.col("n") / F.col("pieces")
-    is_end = F.isnull("dx") | ((F.col("pid") == 1) & (F.col("n") == 0))
-    points = F.collect_list(F.struct("x", "y"))
-    chord = {f"d{a}": F.element_at("around", -1)[a] - F.col("around")[0][a] for a in "xy"}
-    normal_x = F.zeroifnull(F.try_divide(-F.col("dy"), length)).alias("nx")
-    normal_y = F.zeroifnull(F.try_divide("dx", length)).alias("ny")
+    in_conflict = (F.col("conflict_before") > _NOTHING).alias("in_conflict")
+    runs = {f"run_{axis}": F.lead(axis).over(by_vertex) - F.col(axis) for axis in POSITION}
+    n_pieces = F.greatest(F.lit(1), F.ceil(F.hypot(*runs) / rule.spacing))
+    step, pieces = F.col("step"), F.col("pieces")
+    n = (F.col("earlier") + step).cast("int")
     return (
-        explode_vertices(lines.select("fid", closed.alias("closed"), "geom"))
-        .withColumns({f"d{axis}": F.lead(axis).over(by_vertex) - F.col(axis) for axis in "xy"})
-        .withColumn("pieces", F.greatest(F.lit(1), F.ceil(length / rule.spacing)))
-        .withColumn("n", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumns({axis: F.col(axis) + F.zeroifnull(f"d{axis}") * share for axis in "xy"})
-        .withColumn("metres", F.zeroifnull(length / F.col("pieces")))
-        .withColumn("pinned", F.col("closed") & is_end)
-        .withColumn("around", points.over(along.rowsBetween(-_SPAN, _SPAN)))
-        .withColumns(chord)
-        .withColumn("here", F.struct("x", "y", normal_x, normal_y))
-        .withColumn("behind", F.coalesce(F.lag("here").over(along), "here"))
-        .withColumn("ahead", F.coalesce(F.lead("here").over(along), "here"))
-        .withColumn("stretch", geo.line("around"))
-        .withColumn("vicinity", geo.line(points.over(along.rowsBetween(-_VICINITY, _VICINITY))))
-        .select("fid", "pid", "n", "metres", "pinned", *_SPOT, F.xxhash64(*_SPOT).alias("spot_id"))
-    )
-
-
-def _shifted(sample: str, offset: Column | float) -> Column:
-    """The ``x, y`` of a sample after a move to the left."""
-    at = F.col(sample)
-    return F.struct(*((at[axis] + offset * at[f"n{axis}"]).alias(axis) for axis in "xy"))
-
-
-def _choose_offsets(
-    samples: DataFrame, roads: SpatialIndex, offsets: list[float], rule: StretchRule
-) -> DataFrame:
-    """Add each sample's ``offset``, and its conflict cost there and in its place.
-
-    A line is ``cramped`` if it moves as far as it may, or keeps a conflict that lasts all the way
-    out to a side that is open.
-    """
-    sample = F.struct("pid", "n", "metres", "pinned", "here", "ahead", "costs")
-    costs, choice = F.col("costs"), F.col("choice")
-    outermost = F.array(costs[0], costs[len(offsets) - 1])
-    hemmed_in = (costs[choice] > 0) & F.exists(outermost, lambda cost: (cost > 0) & (cost < np.inf))
-    cramped = choice.isin(0, len(offsets) - 1) | (hemmed_in & (F.array_min(costs) > 0))
-    return (
-        samples.join(materialize(_prices(samples, roads, offsets, rule)), "spot_id", "left")
-        .groupBy("fid")
-        .agg(F.sort_array(F.collect_list(sample)).alias("sample"))
-        .withColumn("choice", _cheapest_offsets(F.col("sample"), np.array(offsets), rule))
-        .select("fid", F.inline(F.arrays_zip("sample", "choice")))
-        .select("fid", "sample.*", "choice")
+        explode_vertices(lines.select("fid", closed.alias("closed"), in_conflict, "geom"))
+        .withColumns(runs)
+        .withColumn("pieces", n_pieces)
+        .withColumn("earlier", F.sum(pieces).over(by_vertex) - pieces)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .select(
             "fid",
-            "pid",
-            "n",
-            "here",
-            "ahead",
-            F.lit(offsets)[choice].alias("offset"),
-            costs[choice].alias("cost_moved"),
-            costs[len(offsets) // 2].alias("cost_unmoved"),
-            F.max(cramped.eqNullSafe(True)).over(Window.partitionBy("fid")).alias("cramped"),
+            n.alias("n"),
+            F.when(F.col("closed") & F.isnull("run_x"), 0).otherwise(n).alias("node"),
+            *((F.col(a) + F.zeroifnull(f"run_{a}") * step / pieces).alias(a) for a in POSITION),
+            *(F.lit(0.0).alias(name) for name in ("dx", "dy")),
+            (step == 0).alias("is_needed"),
+            "in_conflict",
         )
     )
 
 
-def _prices(
-    samples: DataFrame, roads: SpatialIndex, offsets: list[float], rule: StretchRule
-) -> DataFrame:
-    """For the spots near roads, the conflict ``costs`` of all offsets; infinite if forbidden."""
-    spots = samples.select(
-        "spot_id", *_SPOT, geo.point("here.x", "here.y").alias("spot")
-    ).distinct()
-    foot, offset, gap, crosses = map(F.col, ("foot", "offset", "gap", "crosses"))
-    sine = F.abs(foot["normal_x"] * F.col("here.ny") - foot["normal_y"] * F.col("here.nx"))
-    old, new = (F.array(*(_shifted(name, by) for name in _SPOT[:3])) for by in (0.0, offset))
-    wanted = rule.clearance + rule.margin
-
-    # The hull holds every segment that this offset could make with the neighbours' smaller ones.
-    meets_road = geo.is_within(geo.hull(geo.line(F.concat(old, new))), "road")
-    jumps_road = geo.is_within(geo.line(F.array(old[1], new[1])), "road")
-    leaves_crossing = (gap > rule.spacing / 2) | ~geo.is_within(geo.line(new), "road")
-    is_forbidden = (
-        F.when((offset == 0) | (foot["distance"] > F.abs(offset) + rule.spacing), False)
-        .when(~F.col("touches"), meets_road)
-        .when(crosses & (foot["distance"] <= rule.spacing / 2), leaves_crossing)
-        .otherwise((foot["distance"] > rule.road_half) & jumps_road)
+def _road_segments(roads: DataFrame) -> DataFrame:
+    """The segments ``x, y, x1, y1`` of each distinct road shape."""
+    shapes = roads.groupBy("geom").agg(F.min("fid").alias("fid"))
+    along = Window.partitionBy("fid").orderBy("pid")
+    ends = {f"{axis}1": F.lead(axis).over(along) for axis in POSITION}
+    return explode_vertices(shapes).withColumns(ends).where(F.isnotnull("x1"))
+
+
+def _sweep(samples: DataFrame, segments: DataFrame, shift: float, rule: StretchRule) -> DataFrame:
+    """Relax the inside of each tile of a shifted grid, with a halo of resting samples around it."""
+    size = settings.TILE_SIZE.of(samples)
+    offset, halo = shift * size, rule.max_shift + rule.wanted + 2 * rule.spacing
+    x, y, x1, y1 = (F.col(name) - offset for name in ("x", "y", "x1", "y1"))
+    placed = samples.withColumn("tile", F.explode(cells.covering(geo.point(x, y), size, halo)))
+    segment = geo.segment(x, y, x1, y1)
+    roads = segments.withColumn("tile", F.explode(cells.covering(segment, size, halo)))
+
+    capacity = _SAMPLES_PER_SHAPE * settings.CELL_CAPACITY.of(samples)
+    tiles, _ = rare_keys(placed.groupBy("tile").agg(F.ceil(F.count("*") / capacity)))
+    placed = placed.join(tiles.toDF("tile", "n_slices"), "tile").select(
+        *samples.columns,
+        "tile",
+        F.pmod(F.xxhash64("fid", F.lit(shift)), "n_slices").alias("slice"),
+        cells.holds(F.col("tile"), x, y).alias("is_own"),
+        geo.is_within(geo.point(x, y), cells.outline(F.col("tile"), -size / 32)).alias("is_inner"),
     )
-    cost = (
-        F.when(is_forbidden, np.inf)
-        .when(~crosses & (gap < wanted), _CONFLICT_COST + _DEPTH_COST * (wanted - gap))
-        .otherwise(0.0)
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slices") - 1))
+    roads = roads.join(tiles.toDF("tile", "n_slices"), "tile").select(
+        *segments.columns, "tile", every_slice.alias("slice")
     )
-    new_gap = geo.distance(geo.point(new[1]["x"], new[1]["y"]), "road")
-    return (
-        roads.join(spots, "spot")
-        .withColumn("foot", once(geo.nearest_on_outline("road", "here.x", "here.y")[0]))
-        .withColumn("touches", once(geo.is_within("vicinity", "road")))
-        .withColumn("crosses", once((sine >= _STEEP) & geo.is_within("stretch", "road")))
-        .withColumn("offset", F.explode(F.lit(offsets)))
-        .withColumn("gap", F.when(foot["distance"] < F.abs(offset) + wanted, new_gap))
-        .groupBy("spot_id", "offset")
-        .agg(F.max(cost).alias("cost"))
-        .groupBy("spot_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "cost")))["cost"].alias("costs"))
-    )
-
 
-def _cheapest_offsets(samples: Column, offsets: np.ndarray, rule: StretchRule) -> Column:
-    """For one line's samples, the index of the offset that each takes."""
-    bends = _BEND_COST * np.subtract.outer(offsets, offsets) ** 2
-
-    def choose(conflicts: list, metres: list, pinned: list) -> list[int]:
-        costs = np.array([cost or 0 * offsets for cost in conflicts]) + _MOVE_COST * abs(offsets)
-        costs[np.outer(pinned, offsets != 0)] = np.inf
-        return _viterbi(costs, bends, rule.spacing / np.maximum(metres, 1e-6))
-
-    @F.arrow_udf("array<int>")
-    def choose_all(costs: pa.Array, metres: pa.Array, pinned: pa.Array) -> pa.Array:
-        lines = zip(costs, metres, pinned, strict=True)
-        choices = [choose(*(values.as_py() for values in line)) for line in lines]
-        return pa.array(choices, pa.list_(pa.int32()))
+    def relax_tile(own: pa.Table, near: pa.Table) -> pa.Table:
+        return _relax_tile(own, near, rule)
+
+    key = ["tile", "slice"]
+    own, near = (spread_by(side, *key).groupBy(key) for side in (placed, roads))
+    return own.cogroup(near).applyInArrow(relax_tile, samples.schema)
+
+
+def _relax_tile(rows: pa.Table, segments: pa.Table, rule: StretchRule) -> pa.Table:
+    """A sample of a line in conflict is free if it lies well inside, with no neighbour outside."""
+    rows = rows.drop_columns(["tile", "slice"]).sort_by([("fid", "ascending"), ("n", "ascending")])
+    segments = segments.sort_by([("fid", "ascending"), ("pid", "ascending")])
+    own = {name: rows[name].to_numpy() for name in rows.column_names}
+    is_own, is_inner = own.pop("is_own"), own.pop("is_inner")
+    centre = np.round(own["x"][:1] + 1j * own["y"][:1]).sum()
+
+    def positions(table: pa.Table, x: str, y: str) -> np.ndarray:
+        return table[x].to_numpy() + 1j * table[y].to_numpy() - centre
+
+    first = np.flatnonzero((np.diff(own["fid"]) == 0) & (np.diff(own["n"]) == 1))
+    line_start = np.searchsorted(own["fid"], own["fid"])
+    node = np.where(own["node"] == own["n"], np.arange(len(is_own)), line_start)
+    is_free = is_inner & own["in_conflict"]
+    straddling = first[is_own[first] != is_own[first + 1]]
+    is_free[node[straddling]] = is_free[node[straddling + 1]] = False
+    if is_free.any() and segments.num_rows:
+        samples = Samples(line_start, positions(rows, "x", "y"), node, is_free, first)
+        _, numbers = np.unique(segments["fid"].to_numpy(), return_inverse=True)
+        roads = Roads(numbers, positions(segments, "x", "y"), positions(segments, "x1", "y1"))
+        moved, beside_road = relax(samples, own["dx"] + 1j * own["dy"], roads, rule)
+        is_needed = own["is_needed"] | (beside_road & (moved != 0))
+        own |= {"dx": moved.real, "dy": moved.imag, "is_needed": is_needed}
+    return pa.table({name: values[is_own] for name, values in own.items()})
+
+
+def _moved_lines(samples: DataFrame) -> DataFrame:
+    """Rebuild the lines from the needed samples and those at which the move bends noticeably."""
+    along = Window.partitionBy("fid").orderBy("n")
+    bends = (F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy"))
+    moved = samples.withColumn("kept", F.col("is_needed") | (F.hypot(*bends) > 0.01)).withColumns(
+        {axis: F.when(F.col("kept"), F.col(axis) + F.col(f"d{axis}")) for axis in POSITION}
+    )
+    return assemble_lines(moved, ["fid"], "n", max_shift=F.max(F.hypot("dx", "dy")))
 
-    return choose_all(samples.costs, samples.metres, samples.pinned)
 
+def _encounters(lines: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataFrame:
+    """For each line and road near it, how they meet and the spans that are ``conflicts``."""
+    reach = rule.clearance / STEEP
+    starts = F.array_prepend(F.transform("crossings", lambda at: at + reach), float("-inf"))
+    ends = F.array_append(F.transform("crossings", lambda at: at - reach), float("inf"))
 
-def _viterbi(costs: np.ndarray, bends: np.ndarray, stiffness: np.ndarray) -> list[int]:
-    """One column per row, such that their costs and the weighted bends between them are least."""
-    total, best_before = costs[0], []
-    for row in range(1, len(costs)):
-        ways = total + bends * stiffness[row - 1]
-        best_before.append(ways.argmin(axis=1))
-        total = ways.min(axis=1) + costs[row]
-    chosen = [total.argmin()]
-    for best in reversed(best_before):
-        chosen.append(best[chosen[-1]])
-    return chosen[::-1]
+    def between_crossings(span: Column) -> Column:
+        def common(start: Column, end: Column) -> Column:
+            start, end = F.greatest(start, span["start"]), F.least(end, span["end"])
+            return F.when(start < end, F.struct(start.alias("start"), end.alias("end")))
 
+        return F.array_compact(F.zip_with(starts, ends, common))
 
-def _in_pieces(chosen: DataFrame) -> DataFrame:
-    """Number the segments after the samples by ``run``, which moves or rests, and by ``piece``."""
-    along = Window.partitionBy("fid").orderBy("pid", "n")
-    rests = F.col("offset") == 0
-    borders_move = (F.lag("offset").over(along) != 0) | (F.col("next_offset") != 0)
     return (
-        chosen.withColumn("next_offset", F.coalesce(F.lead("offset").over(along), "offset"))
-        .withColumn("opens_run", rests & borders_move)
-        .withColumn("run", F.count_if("opens_run").over(along))
-        .withColumn("piece", F.floor(F.row_number().over(along) / _PIECE_SEGMENTS))
-    )
-
-
-def _judge_moves(samples: DataFrame, roads: SpatialIndex, rule: StretchRule) -> DataFrame:
-    """For the runs near roads, their crowded metres and whether their move is ``accepted``."""
-    key, after = ["fid", "run", "piece", "after"], F.col("after")
-    segment = F.array(
-        _shifted("here", F.col("offset") * after), _shifted("ahead", F.col("next_offset") * after)
-    )
-    pieces = materialize(
-        samples.withColumn("after", F.explode(F.lit([0, 1])))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("pid", "n", segment.alias("ends")))).alias("all"))
-        .select(
-            *key, F.col("all.ends").alias("segments"), geo.line(F.flatten("all.ends")).alias("line")
-        )
+        roads.join(lines.select("fid", "geom"), "geom")
+        .withColumn("met", once(moves.encounter("geom", "road", rule.clearance, STEEP)))
+        .select("fid", "first_road", "met.touches", "met.spans", "met.crossings")
+        .withColumn("crossings", F.sort_array("crossings"))
+        .withColumn("conflicts", F.flatten(F.transform("spans", between_crossings)))
     )
 
-    def is_true_crossing(ends: Column) -> Column:
-        meeting = geo.first_vertex(geo.intersection(geo.line(ends), "road"))
-        dx, dy = ends[1]["x"] - ends[0]["x"], ends[1]["y"] - ends[0]["y"]
-        return geo.is_within(geo.line(ends), "road") & F.exists(
-            geo.nearest_on_outline("road", meeting["x"], meeting["y"], 1e-6),
-            lambda foot: F.abs(
-                foot["normal_x"] * dx + foot["normal_y"] * dy
-            ) > _STEEP * F.hypot(dx, dy),
-        )
 
-    box = geo.bbox("line")
-    surroundings = geo.box(box["xmin"] - 1, box["ymin"] - 1, box["xmax"] + 1, box["ymax"] + 1)
-    near = materialize(
-        roads.join(pieces, "line").select(
-            *key,
-            "first_road",
-            geo.is_within("line", "road").alias("touches"),
-            ((after == 0) & F.exists("segments", is_true_crossing)).alias("crossed"),
-            geo.footprint_within(F.array("road"), rule.clearance, surroundings).alias("geom"),
-        )
-    )
-    touched, touches = (F.count_if(F.col("touches") & (after == state)) > 0 for state in (0, 1))
-    harmful = (
-        near.groupBy("fid", "run", "first_road")
-        .agg(F.when(touches, ~touched).otherwise(F.count_if("crossed") > 0).alias("harmful"))
-        .groupBy("fid", "run")
-        .agg(F.max("harmful").alias("harmful"))
-    )
-    crowded = F.zeroifnull(geo.length(geo.intersection("line", "geom")))
+def _crowding(encounters: DataFrame, when: str) -> DataFrame:
+    """The lengths of the unions of each line's spans and of its conflicts."""
+    kinds = F.create_map(F.lit("crowded"), "spans", F.lit("conflict"), "conflicts")
+    earlier = Window.partitionBy("fid", "kind").orderBy("start", "end")
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        dissolve(near.select(*key, "geom"), key)
-        .join(pieces, key)
-        .withColumn("metres", once(crowded))
-        .groupBy("fid", "run")
+        encounters.select("fid", F.explode(kinds).alias("kind", "spans"))
+        .repartition("fid")
+        .select("fid", "kind", F.inline("spans"))
+        .withColumn("metres", F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0.0)))
+        .groupBy("fid")
         .agg(
-            F.sum(F.col("metres") * (1 - after)).alias("before"),
-            F.sum(F.col("metres") * after).alias("after"),
+            *(
+                F.sum(F.when(F.col("kind") == kind, F.col("metres"))).alias(f"{kind}_{when}")
+                for kind in ("crowded", "conflict")
+            )
         )
-        .join(harmful, ["fid", "run"])
-        .withColumn("accepted", ~F.col("harmful") & (after < F.col("before") - rule.margin))
     )
 
 
-def _moved_lines(samples: DataFrame, verdicts: DataFrame, rule: StretchRule) -> DataFrame:
-    """Rebuild the lines from their moved vertices and the samples at which the move bends."""
-    along = Window.partitionBy("fid").orderBy("pid", "n")
-    accepted = F.col("accepted")
-    bend = F.hypot(
-        *(F.lag(d).over(along) + F.lead(d).over(along) - 2 * F.col(d) for d in ("dx", "dy"))
-    )
-    moved = (
-        samples.join(verdicts, ["fid", "run"], "left")
-        .withColumn("offset", F.when(accepted, F.col("offset")).otherwise(0.0))
-        .withColumn("cost", F.when(accepted, F.col("cost_moved")).otherwise(F.col("cost_unmoved")))
-        .withColumns({f"d{axis}": F.col("offset") * F.col(f"here.n{axis}") for axis in "xy"})
-        .withColumn("kept", (F.col("n") == 0) | (bend > 1e-6))
-        .withColumns({a: F.when(F.col("kept"), F.col(f"here.{a}") + F.col(f"d{a}")) for a in "xy"})
-    )
-    lines = assemble_lines(
-        moved,
-        ["fid"],
-        order=F.struct("pid", "n"),
-        moved=F.max(F.hypot("dx", "dy")) > 0,
-        resolved=F.count_if(F.col("cost") >= _CONFLICT_COST + _DEPTH_COST * rule.margin) == 0,
-        max_shift=F.max(F.hypot("dx", "dy")),
+def _harmed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines that touch a new road, or no longer touch one that they truly crossed."""
+    pair = ["fid", "first_road"]
+    touched, touches = (met.where(F.col("touches")) for met in (before, after))
+    lost = touched.where(F.size("crossings") > 0).join(touches, pair, "left_anti")
+    gained = touches.join(touched, pair, "left_anti")
+    return lost.union(gained).select("fid", F.lit(True).alias("harmed")).distinct()
+
+
+def _outcomes(judged: DataFrame) -> DataFrame:
+    """Each shape's proposal where that is accepted, and else its old course."""
+    is_better = (F.col("crowded_after") < F.col("crowded_before") - _NOTHING) & (
+        F.col("conflict_after") < F.col("conflict_before")
     )
-    crowding = verdicts.groupBy("fid").agg(
-        F.sum("before").alias("crowded_before"),
-        F.sum(F.when(accepted, F.col("after")).otherwise(F.col("before"))).alias("crowded_after"),
+    moved = (F.col("max_shift") > 0) & F.isnull("harmed") & is_better
+
+    def either(new: str, old: Column | str) -> Column:
+        return F.when(moved, F.col(new)).otherwise(F.col(old) if isinstance(old, str) else old)
+
+    return judged.select(
+        "digest",
+        either("proposal", "geom").alias("geom"),
+        moved.alias("moved"),
+        (either("conflict_after", "conflict_before") <= _NOTHING).alias("resolved"),
+        either("max_shift", F.lit(0.0)).alias("max_shift"),
+        "crowded_before",
+        either("crowded_after", "crowded_before").alias("crowded_after"),
+        "conflict_before",
+        either("conflict_after", "conflict_before").alias("conflict_after"),
     )
-    return lines.join(crowding, "fid", "left").fillna(0.0, crowding.columns[1:])

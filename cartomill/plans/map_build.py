@@ -7,12 +7,15 @@ digest is current, so starting a stopped build again is all that resuming takes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartomill.operators.buildings import HOUSES, BuildingRecipe
+from cartomill.operators.clearing import BUILDINGS, ClearingRule
 from cartomill.operators.land_cover import LAND_COVER, AreaRecipe
+from cartomill.plans.displace import MAIN_ROADS, displace_buildings
 from cartomill.plans.generalize import (
     MAP_BLOCKS,
     MAP_BUILDINGS,
@@ -44,11 +47,7 @@ def build_map(
     buildings: BuildingRecipe = HOUSES,
 ) -> None:
     """Bring the eight layers and the three map tables up to date with the element tables."""
-    labels = _made_from(
-        table_fingerprint(store.spark, element_folder, ELEMENT_TABLES), srid, ALL_RULES
-    )
-    if not all(store.is_current(name, labels) for name in (*RULES, REJECTED_ELEMENTS)):
-        import_layers(read_elements(store.spark, element_folder), store, srid, labels=labels)
+    _import(element_folder, store, srid)
     _generalize(store, forests, buildings)
 
 
@@ -68,8 +67,37 @@ def build_map_from_extracts(
     _generalize(store, forests, buildings)
 
 
+def build_displaced_buildings(
+    element_folder: str,
+    store: Store,
+    srid: int = MAP_SRID,
+    rule: ClearingRule = BUILDINGS,
+    classes: Sequence[str] = MAIN_ROADS,
+    buildings: BuildingRecipe = HOUSES,
+) -> DataFrame:
+    """Bring the map's buildings up to date, and move them out from under the roads' symbols.
+
+    Tables that ``build_map`` has made of the same elements are used as they are.
+    """
+    _import(element_folder, store, srid)
+    _generalize_buildings(store, buildings)
+    shapes, roads = store.read(MAP_BUILDINGS), store.read("traffic")
+    return displace_buildings(shapes, roads, store, rule, classes)
+
+
+def _import(element_folder: str, store: Store, srid: int) -> None:
+    fingerprint = table_fingerprint(store.spark, element_folder, ELEMENT_TABLES)
+    labels = _made_from(fingerprint, srid, ALL_RULES)
+    if not all(store.is_current(name, labels) for name in (*RULES, REJECTED_ELEMENTS)):
+        import_layers(read_elements(store.spark, element_folder), store, srid, labels=labels)
+
+
 def _generalize(store: Store, forests: AreaRecipe, buildings: BuildingRecipe) -> None:
     _update(store, MAP_FOREST, build_land_cover, recipe=forests)
+    _generalize_buildings(store, buildings)
+
+
+def _generalize_buildings(store: Store, buildings: BuildingRecipe) -> None:
     _update(store, MAP_BLOCKS, build_blocks)
     _update(store, MAP_BUILDINGS, build_buildings, recipe=buildings)
 

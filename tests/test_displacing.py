@@ -1,18 +1,23 @@
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from cartomill import settings
 from cartomill.functions import geometry as geo
+from cartomill.functions.moves import Fan
 from cartomill.layer import SridMismatch
 from cartomill.operators import displacement as steps
+from cartomill.operators.clearing import clear_roads
 from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES
 from cartomill.operators.placement import PlacementRule, place_symbols
 from cartomill.operators.stretches import StretchRule, displace_stretches
 from cartomill.plans.displace import OUTWARD, displace_power_lines
 from tests import planar
-from tests.planar import Shape, line
+from tests.planar import Shape, line, rectangle
 from tests.samples import EAST, NORTH, TIGHT_LIMITS
 
 ROAD = line((-2000, 0), (2000, 0))
@@ -151,9 +156,106 @@ def test_stretches_move_aside_and_true_crossings_stay(layer):
     moved = dict(zip(lines, (Shape.read(row.geom) for row in rows), strict=True))
     for name in ("beside", "weaving", "past the end", "closed"):
         assert not planar.within(moved[name], ROAD, 20), name
-    assert moved["beside"].points == [(0, 24), (600, 24)]
+    assert moved["beside"].points == [approx((x, 21.5), abs=0.1) for x in (0, 600)]
+    assert [row.resolved for row in rows] == [True] * len(lines)
     assert moved["far"].points == lines["far"].points
     assert moved["closed"].points[0] == moved["closed"].points[-1]
     assert planar.intersects(moved["crossing"], ROAD) and planar.intersects(
         moved["over the end"], ROAD
     )
+
+
+def test_lines_side_by_side_stay_apart_and_in_order_across_tiles(layer, configure):
+    configure({settings.TILE_SIZE: 512})
+    lines = {y: line((-700, y), (700, y)) for y in (4, 16)} | {99: line((-700, 4), (700, 4))}
+    inner, outer, copy = sorted(displace_stretches(layer(lines), layer({1: ROAD})).collect())
+    assert inner.resolved and outer.resolved and copy[1:] == inner[1:]
+    heights = [[y for _, y in Shape.read(row.geom).points] for row in (inner, outer)]
+    assert min(heights[1]) - max(heights[0]) > 8
+
+
+def test_a_grazing_line_is_steepened_and_slides_off_a_junction(layer):
+    lines = layer({0: line((-400, -40), (400, 40)), 1: line((1005, 300), (1005, -300))})
+    roads = {1: ROAD, 2: line((1000, 0), (1000, 400))}
+    grazing, beside = sorted(displace_stretches(lines, layer(roads)).collect())
+    assert grazing.conflict_before == approx(402, abs=0.1) and grazing.crowded_after < 80
+    assert (beside.conflict_before, beside.crowded_after) == approx((319.4, 40), abs=1)
+    for row in (grazing, beside):
+        assert row.resolved and planar.partners({0: Shape.read(row.geom)}, roads) == {0: [1]}
+    assert displace_stretches(layer({}), layer({})).collect() == []
+
+
+def test_an_auction_lets_a_symbol_buy_the_ground_that_it_needs_more(layer, points):
+    # A bay between roads has room for one. The first is nearer to it, but can also step outside.
+    roads = {1: line((-50, 0), (-50, 104), (50, 104), (50, 0), (-50, 0))}
+    roads |= {y: line((-900, y), (900, y)) for y in range(-480, 0, 80)}
+    roads |= {x: line((x, 0), (x, 104)) for x in (*range(-450, -50, 80), *range(130, 500, 80))}
+    index = steps.index_roads(layer(roads), 20)
+    nearer, needier = sorted(place_symbols(points([(0, 100), (0, 0)]), [index]).collect())
+    assert nearer.y > 149 and 45 < needier.y < 59 and nearer.shift + needier.shift < 110
+    assert place_symbols(points([]), [index]).collect() == []
+
+
+def test_blocked_moves_equal_trying_each(layer):
+    fan, shape = Fan(12, (0.0, 5.0, 14.0, 33.0)), rectangle(-6, -4, 12, 8).moved(0, 0, 20)
+    obstacles = {
+        0: line((-50, 11), (3, 15), (40, -30)),
+        1: line((0, 0), (0.5, 0)),
+        2: planar.polygon(planar.corners(-99, -99, 198, 198), planar.corners(5, -20, 45, 40)),
+        3: rectangle(500, 0, 1, 1),
+    }
+    blocked = fan.blocked(F.lit(shape.wkb()), "geom", 1.5)
+    found = layer(obstacles).select("fid", blocked, fan.all_moves())
+    for fid, bitmap, moves in found.collect():
+        bits = int.from_bytes(bitmap, "little")
+        expected = [planar.within(shape.moved(*move), obstacles[fid], 1.5) for move in moves]
+        assert [bool(bits >> number & 1) for number in range(len(fan))] == expected
+
+
+def assert_cleared_by_the_shortest_moves(result, before, roads):
+    """No shorter move leads to a place 11 m from all roads and 1 m from all other final shapes."""
+    after = {key: Shape.read(row.geom) for key, row in result.items()}
+    covering, near_roads = (planar.partners(before, roads, reach) for reach in (10, 41))
+    rng = np.random.default_rng(0)
+    assert result.keys() == before.keys()
+    for key, row in result.items():
+        assert (row.status == "kept") == (not covering[key])
+        assert row.shift == approx(math.hypot(row.dx, row.dy)) and row.shift <= 30
+        assert (row.shift > 0) == (row.status == "moved")
+        shifted = before[key].moved(row.dx, row.dy)
+        assert planar.outline_distances(shifted.points, after[key]).max() < 1e-6
+        assert after[key].area == approx(shifted.area)
+        if row.status == "kept":
+            continue
+        near = [roads[road] for road in near_roads[key]]
+        others = [after[k] for k in planar.partners({key: before[key]}, after, 31)[key] if k != key]
+
+        def is_free(shape, room, near=near, others=others):
+            hits = (planar.within(shape, road, 10 + room) for road in near)
+            return not any(hits) and not any(planar.within(shape, o, room) for o in others)
+
+        assert row.status == "stuck" or is_free(after[key], 0)
+        reach = max(row.shift - 1, 0) if row.status == "moved" else 29
+        tries = reach * rng.random(60) ** 0.25 * np.exp(2j * math.pi * rng.random(60))
+        assert not any(is_free(before[key].moved(move.real, move.imag), 1) for move in tries)
+
+
+def test_buildings_leave_the_road_without_meeting(layer):
+    wall = [(900 + i, 8 + i % 2) for i in range(600)] + [(1500, 30), (900, 30)]
+    houses = {
+        1: rectangle(0, 4, 10, 10),
+        2: rectangle(100, 10.001, 10, 10),
+        3: rectangle(200, 1, 10, 3),
+        4: rectangle(200, 6, 10, 3),
+        5: rectangle(400, -5, 10, 10),
+        6: rectangle(350, 11, 110, 60),
+        7: rectangle(350, -71, 110, 60),
+        8: planar.polygon(wall),
+        9: rectangle(1200, 1, 10, 5),
+    }
+    result = {row.fid: row for row in clear_roads(layer(houses), layer({1: ROAD})).collect()}
+    assert_cleared_by_the_shortest_moves(result, houses, {1: ROAD})
+    assert [fid for fid in houses if result[fid].status == "stuck"] == [5]
+    assert [result[fid].shift for fid in (1, 4, 8, 9)] == approx([6.5, 4.5, 2.5, 16.5], abs=0.3)
+    with pytest.raises(SridMismatch):
+        clear_roads(layer(houses), layer({1: ROAD}, 32638))
