@@ -15,13 +15,17 @@ from cartomill.files import Files
 from cartomill.functions.jvm import build_jar
 from cartomill.layer import with_srid
 from cartomill.operators.buildings import HOUSES
+from cartomill.operators.clearing import BUILDINGS
 from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES
 from cartomill.operators.land_cover import BUILT_UP, LAND_COVER
+from cartomill.operators.placement import SQUARE_SYMBOLS
+from cartomill.operators.stretches import POWER_LINES
 from cartomill.operators.validation import usable
 from cartomill.plans import (
     displace,
     generalize,
     intake,
+    land_cover_map,
     map_build,
     osm_import,
     refresh,
@@ -41,6 +45,8 @@ Recipe = TypeVar("Recipe")
 # A stream ends once it has caught up, unless it is told to look again, like --every "1 minute".
 _STREAM_OPTIONS = {"every": "", "files_per_batch": 100}
 
+_COVER_SIZES = {name: size for name, size in asdict(LAND_COVER).items() if name != "corners"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run one job in the session that ``spark-submit`` provides."""
@@ -102,6 +108,26 @@ def _built_up(options: Namespace, store: Store) -> None:
     generalize.build_built_up_areas(buildings, store, _chosen(BUILT_UP, options))
 
 
+def _land_cover_map(options: Namespace, store: Store) -> None:
+    """Combine kinds of land cover into one layer; contested ground goes to the one named first."""
+
+    def cover(name: str) -> land_cover_map.Cover:
+        table, recipe = land_cover_map.COVERS[name]
+        sizes = {field: getattr(options, field) for field in _COVER_SIZES}
+        # Angular covers are never thinned.
+        sizes["tolerance"] = options.tolerance if recipe.tolerance else 0.0
+        areas = _admitted(options, store, table)
+        return land_cover_map.Cover(name, areas, replace(recipe, **sizes))
+
+    land_cover_map.build_land_cover_map(list(map(cover, options.covers)), store, options.min_area)
+
+
+def _clear_roads(options: Namespace, store: Store) -> None:
+    """Import and generalize buildings, and move them out from under the symbols of roads."""
+    rule = _chosen(BUILDINGS, options)
+    map_build.build_displaced_buildings(options.source, store, options.srid, rule, options.classes)
+
+
 def _guideposts(options: Namespace, store: Store) -> None:
     """Displace guideposts from roads, once or repeatedly."""
     guideposts, roads = (_admitted(options, store, name) for name in ("guidepost", "highway"))
@@ -119,6 +145,20 @@ def _power_lines(options: Namespace, store: Store) -> None:
     displace.displace_power_lines(lines, roads, store, rule, options.classes)
 
 
+def _stretches(options: Namespace, store: Store) -> None:
+    """Relax whole stretches of power lines away from all roads, keeping their true crossings."""
+    lines, roads = (_admitted(options, store, name) for name in ("power_line", "highway"))
+    displace.displace_power_line_stretches(lines, roads, store, _chosen(POWER_LINES, options))
+
+
+def _place_guideposts(options: Namespace, store: Store) -> None:
+    """Place all guideposts together, clear of roads, power lines and each other."""
+    names = ("guidepost", "highway", "power_line")
+    guideposts, roads, lines = (_admitted(options, store, name) for name in names)
+    obstacles = [(roads, options.road_half), (lines, options.line_half)]
+    displace.place_guideposts(guideposts, obstacles, store, _chosen(SQUARE_SYMBOLS, options))
+
+
 def _check_texts(options: Namespace, store: Store) -> None:
     """Split shape texts into a checked layer and a quarantine."""
     texts = tables.read_features(store.spark, options.source, "shape_texts")
@@ -192,12 +232,28 @@ _JOBS: dict[str, tuple[Job, object, dict]] = {
     "land-cover": (_land_cover, LAND_COVER, {"layer": "forest", "srid": MAP_SRID}),
     "buildings": (_buildings, HOUSES, {"srid": MAP_SRID}),
     "built-up": (_built_up, BUILT_UP, {"srid": MAP_SRID}),
+    "land-cover-map": (
+        _land_cover_map,
+        None,
+        {"srid": MAP_SRID, "covers": tuple(land_cover_map.COVERS), **_COVER_SIZES},
+    ),
+    "clear-roads": (_clear_roads, BUILDINGS, {"srid": MAP_SRID, "classes": displace.MAIN_ROADS}),
     "guideposts": (_guideposts, GUIDEPOSTS, {"srid": DISPLACEMENT_SRID, "max_moves": 1}),
     "power-lines": (
         _power_lines,
         LINE_VERTICES,
         {"srid": DISPLACEMENT_SRID, "classes": displace.MAIN_ROADS},
     ),
+    "stretches": (_stretches, POWER_LINES, {"srid": DISPLACEMENT_SRID}),
+    "place-guideposts": (
+        _place_guideposts,
+        SQUARE_SYMBOLS,
+        {
+            "srid": DISPLACEMENT_SRID,
+            "road_half": GUIDEPOSTS.road_half,
+            "line_half": LINE_VERTICES.symbol_radius,
+        },
+    ),
     "check-texts": (_check_texts, None, {"srid": MAP_SRID, "types": AREA_TYPES}),
     "export-sheets": (_export_sheets, None, {"size": sheets.SHEET_SIZE}),
     "track": (_track, None, {"srid": MAP_SRID}),

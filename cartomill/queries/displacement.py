@@ -17,6 +17,7 @@ from cartomill.operators.validation import usable
 from cartomill.plans import displace
 from cartomill.plans.displace import OUTWARD, GuidepostDisplacement
 from cartomill.plans.layer_rules import RULES
+from cartomill.plans.map_build import build_displaced_buildings
 from cartomill.plans.osm_import import import_layers
 from cartomill.sources.store import Store
 from cartomill.sources.tables import read_elements, read_features, read_usable
@@ -101,7 +102,7 @@ def guidepost_residual_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def joint_symbol_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place all guideposts clear of roads, power lines and each other, shortest moves first.
+    """Place all guideposts clear of roads, power lines and each other, with little movement.
 
     One row per guidepost with its old and new position and its ``status``: ``clear``, or
     ``over_line`` where clear ground would be more than 225 m farther away.
@@ -130,8 +131,8 @@ def power_vertices_displace_outward(spark: SparkSession, data_dir: str) -> DataF
 def power_line_stretch_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move whole stretches of power lines more than 20 m from roads, keeping true crossings.
 
-    One row per line, with its largest shift, the metres too near a road before and after, and
-    whether it is ``resolved``: near no road but where it truly crosses one.
+    One row per line, with its largest shift, the metres near a road before and after, and those of
+    them that no true crossing explains. A line without such a conflict is ``resolved``.
     """
     lines, roads = read_usable(spark, data_dir, "power_line", "highway")
     return displace.displace_power_line_stretches(lines, roads, Store.scratch(spark)).select(
@@ -141,6 +142,8 @@ def power_line_stretch_displace(spark: SparkSession, data_dir: str) -> DataFrame
         "max_shift",
         "crowded_before",
         "crowded_after",
+        "conflict_before",
+        "conflict_after",
         *measured("n_points", "length"),
         "geom",
     )
@@ -171,10 +174,24 @@ def osm_power_tower_displace(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     lines, roads, towers = _imported(store, data_dir, "power_lines", "traffic", "power_towers")
     vertices = displace.displace_power_lines(lines, roads, store).vertices
-    return displace.move_towers(towers, vertices, store).select(
-        "node_id", "power", "x", "y", F.hypot(
-            F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
-        ).alias("shift")
+    shift = F.hypot(F.col("x") - F.col("x0"), F.col("y") - F.col("y0")).alias("shift")
+    return displace.move_towers(towers, vertices, store).select("node_id", "power", "x", "y", shift)
+
+
+def building_road_displace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the map's buildings by up to 30 m, out from under road symbols and not onto each other.
+
+    One row per block on the map: ``kept`` if it was clear, else ``moved`` or ``stuck``.
+    """
+    return build_displaced_buildings(data_dir, Store.scratch(spark)).select(
+        "block_id",
+        F.col("n_buildings").alias("n_members"),
+        "outcome",
+        "status",
+        "dx",
+        "dy",
+        "shift",
+        "geom",
     )
 
 

@@ -21,10 +21,11 @@ from cartomill.plans import generalize
 from cartomill.plans.drill import Stopped, StoppingStore
 from cartomill.plans.generalize import MAP_BLOCKS, MAP_BUILDINGS, MAP_FOREST
 from cartomill.plans.intake import admit
+from cartomill.plans.land_cover_map import COVERS, Cover, build_land_cover_map
 from cartomill.plans.layer_rules import RULES
 from cartomill.plans.map_build import SOURCES, build_map, build_map_from_extracts
 from cartomill.plans.osm_import import import_layers
-from cartomill.plans.traffic import build_traffic
+from cartomill.plans.traffic import build_traffic, chain_ways
 from cartomill.queries.imports import saved_as_files
 from cartomill.sources.store import FID, Store
 from cartomill.sources.tables import read_elements, read_features, read_usable
@@ -67,6 +68,17 @@ def built_up_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlements.join(written, "settlement_id", "left").fillna(0)
 
 
+def landcover_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water, built-up areas and forests as one layer without overlaps, the former winning ground.
+
+    One row per group, vanished or not, with the area that it ceded and the polygons that it keeps.
+    """
+    tables, recipes = zip(*COVERS.values(), strict=True)
+    covers = list(map(Cover, COVERS, read_usable(spark, data_dir, *tables), recipes))
+    land_cover = build_land_cover_map(covers, Store.scratch(spark))
+    return _per_cluster(land_cover, ["layer", "group_id"]).drop("n_holes")
+
+
 def forest_dissolve_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the forests of each name, for labelling, and count their members and polygons."""
     (forests,) = read_usable(spark, data_dir, "forest")
@@ -163,6 +175,20 @@ def traffic_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traffic_chainage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each imported way lies along its chain, to carry its tags over to the joined line."""
+    store = Store.scratch(spark)
+    import_layers(read_elements(spark, data_dir), store, rules=[RULES["traffic"]])
+    return chain_ways(store.read("traffic")).select(
+        "way_id",
+        "chain_id",
+        "rank",
+        "reversed",
+        F.col("metres_before").alias("from_metre"),
+        (F.col("metres_before") + geo.length("geom")).alias("to_metre"),
+    )
+
+
 def _map_groups(store: Store) -> DataFrame:
     forests = _per_cluster(generalize.stored_land_cover(store, MAP_FOREST)).select(
         F.lit("forest").alias("layer"),
@@ -221,12 +247,12 @@ def _admitted(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame,
     return admit(read_features(spark, data_dir, name), store, name), store
 
 
-def _per_cluster(areas: GeneralizedAreas) -> DataFrame:
-    shapes = areas.polygons.groupBy("cluster_id").agg(
+def _per_cluster(areas: GeneralizedAreas, key: Sequence[str] = ("cluster_id",)) -> DataFrame:
+    shapes = areas.polygons.groupBy(*key).agg(
         geo.collect(F.sort_array(F.collect_list("geom"))).alias("geom")
     )
     return (
-        areas.clusters.join(shapes, "cluster_id", "left")
+        areas.clusters.join(shapes, list(key), "left")
         .select(*areas.clusters.columns, *measured("n_parts", "n_holes", "area"), "geom")
         .withColumnRenamed("n_parts", "n_polygons")
     )

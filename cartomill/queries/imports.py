@@ -15,6 +15,7 @@ from cartomill.plans import osm_import
 from cartomill.plans.intake import quarantine_of
 from cartomill.plans.layer_rules import RULES
 from cartomill.sources.extracts import read_extracts, save_extracts
+from cartomill.sources.osm_source import read_osm
 from cartomill.sources.store import Store
 from cartomill.sources.tables import MAP_SRID, read_elements, read_features
 
@@ -35,6 +36,14 @@ def osm_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("layer", "osm_id", "version", *measured("length", "area"))
 
 
+def osm_file_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address layer straight from the undamaged extracts, of which only nodes are decoded."""
+    store, rule = Store.scratch(spark), RULES["address"]
+    folder = saved_as_files(read_features(spark, data_dir, "osm_files"))
+    osm_import.import_layers(read_osm(spark, folder), store, rules=[rule])
+    return with_position(store.read(rule.name)).select("node_id", *rule.attributes, "x", "y")
+
+
 def osm_pbf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every undamaged PBF extract."""
     return _scan(spark, data_dir, "pbf")

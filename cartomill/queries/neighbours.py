@@ -13,6 +13,8 @@ from cartomill.functions import geometry as geo
 from cartomill.operators import overlay
 from cartomill.operators.cluster import cluster, density_clusters, with_group_totals
 from cartomill.operators.displacement import LINE_VERTICES
+from cartomill.operators.parts import with_position
+from cartomill.operators.range_counts import box_around, count_in_boxes
 from cartomill.operators.validation import usable
 from cartomill.plans.layer_rules import RULES
 from cartomill.plans.osm_import import import_layers
@@ -39,10 +41,10 @@ def forest_water_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_line_road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads that each power line meets, and how many of its vertices are near them."""
     lines, roads = read_usable(spark, data_dir, "power_line", "highway")
-    return overlay.crossings(lines, roads, LINE_VERTICES.conflict_distance).select(
-        F.col("left_fid").alias("line_fid"), F.col("right_fid").alias(
-            "road_fid"
-        ), "highway", "n_near_vertices"
+    return (
+        overlay.crossings(lines, roads, LINE_VERTICES.conflict_distance)
+        .withColumnsRenamed({"left_fid": "line_fid", "right_fid": "road_fid"})
+        .select("line_fid", "road_fid", "highway", "n_near_vertices")
     )
 
 
@@ -71,6 +73,33 @@ def address_building_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def address_nearest_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each imported address with its nearest road, however far away, and the nearest point on it.
+
+    Roads that are within a millimetre of the nearest tie, and the smallest way id wins.
+    """
+    store = Store.scratch(spark)
+    import_layers(read_elements(spark, data_dir), store, rules=[RULES["address"], RULES["traffic"]])
+    roads = store.read("traffic").where(F.isnotnull("highway")).withColumn("fid", F.col("way_id"))
+    return (
+        overlay.with_nearest_line(store.read("address"), roads, tie=0.001)
+        .select("node_id", "line_fid", "distance", "qx", "qy")
+        .toDF("node_id", "way_id", "distance", "x", "y")
+    )
+
+
+def guidepost_crowding(
+    spark: SparkSession, data_dir: str, symbol_sizes: Sequence[int] = (50, 200, 1000)
+) -> DataFrame:
+    """How many others each guidepost's symbol touches at several sizes, to thin them by scale."""
+    points = materialize(with_position(usable(read_features(spark, data_dir, "guidepost"))))
+    symbols = points.withColumn("symbol_size", F.explode(F.lit(list(symbol_sizes))))
+    boxes = symbols.withColumns(box_around(F.col("x"), F.col("y"), F.col("symbol_size")))
+    weighted = points.withColumn("weight", F.lit(1).cast("long"))
+    counts = count_in_boxes(weighted, boxes, ["fid", "symbol_size"])
+    return counts.select("fid", "symbol_size", (F.col("weight") - 1).alias("n_others"))
+
+
 def block_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block with the sorted fids, names and house numbers of its buildings."""
     members = cluster(*read_usable(spark, data_dir, "building"), label="block_id")

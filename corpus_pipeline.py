@@ -2,8 +2,8 @@
 
 Junk goes first, then exact copies, then near copies. What is left is mixed by source along a
 curriculum and encoded. Every stage takes the session, the documents that the stage before it kept,
-and the folder of the input tables. All but the last return the columns that they were given; the mix
-adds its order to them.
+and the folder of the input tables. All but the last return the columns that they were given; the
+mix adds its order to them.
 
 Nulls, empty and very long texts, ties, repeated rows and empty tables are handled as each operator
 describes. Rows that are equal in ``doc_id`` and ``text`` leave the second stage as one. After

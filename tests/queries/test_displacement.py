@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from cartomill.queries import displacement, planning, updates
+from cartomill.queries import displacement, generalization, planning, updates
 from tests import planar
 from tests.planar import Shape
+from tests.test_displacing import assert_cleared_by_the_shortest_moves
 
 GIVING_WAY = ("secondary", "tertiary", "unclassified", "residential")
 
@@ -246,11 +247,11 @@ def samples_along(line):
     return np.stack([np.interp(at, reached, axis) for axis in corners.T], 1), step
 
 
-def crosses_steeply(line, road):
+def crosses_steeply(line, road, sine=0.51):
     for ax, ay, bx, by in line.segments:
         for cx, cy, dx, dy in road.segments:
             area = abs((bx - ax) * (dy - cy) - (by - ay) * (dx - cx))
-            if area > 0.51 * math.hypot(bx - ax, by - ay) * math.hypot(dx - cx, dy - cy):
+            if area > sine * math.hypot(bx - ax, by - ay) * math.hypot(dx - cx, dy - cy):
                 if planar.cross_properly((ax, ay), (bx, by), (cx, cy), (dx, dy)):
                     return True
     return False
@@ -292,3 +293,30 @@ def test_stretches_leave_the_roads_and_keep_their_shape(data):
     assert sum(row.length for row in result.values()) == approx(
         sum(line.outline_length for line in lines.values()), rel=0.03
     )
+
+
+def test_most_conflicting_lines_end_up_near_roads_only_where_they_cross_them(data):
+    result = data.result(displacement.power_line_stretch_displace, "fid")
+    roads = data.shapes("highway")
+    conflicting = [row for row in result.values() if row.conflict_before > 0]
+    assert sum(row.resolved for row in conflicting) > len(conflicting) / 2
+    resolved = {row.fid: Shape.read(row.geom) for row in result.values() if row.resolved}
+    for fid, road in planar.pairs_within(resolved, roads, 19.99):
+        samples, step = samples_along(resolved[fid])
+        gaps = planar.outline_distances(samples, roads[road])
+        near, crossing = np.flatnonzero(gaps < 19.99), np.flatnonzero(gaps <= step / 2)
+        assert crosses_steeply(resolved[fid], roads[road], 0.499)
+        assert (np.abs(near[:, None] - crossing).min(axis=1) * step <= 40 + step).all()
+
+
+def test_generalized_buildings_make_the_shortest_moves_off_the_roads(data):
+    result = data.result(displacement.building_road_displace, "block_id")
+    groups = data.run(generalization.map_build)
+    blocks = {row.group_id: row for row in groups if row.layer == "building" and row.geom}
+    traffic = data.world.layer("traffic").items()
+    roads = {way: road.shape for way, road in traffic if road.tags.get("highway") in GIVING_WAY}
+    shapes = {block: Shape.read(row.geom) for block, row in blocks.items()}
+    assert_cleared_by_the_shortest_moves(result, shapes, roads)
+    assert any(row.status == "moved" for row in result.values())
+    for block, row in blocks.items():
+        assert (result[block].n_members, result[block].outcome) == (row.n_members, row.outcome)

@@ -170,3 +170,14 @@ def test_files_of_both_formats_import_as_one_data_set(data):
         for name, gap in (("forest", 20), ("building", 0))
         for first, members in planar.clusters(world.shapes(name), gap).items()
     }
+
+
+def test_a_scan_of_nodes_finds_the_addresses_of_a_whole_import(data):
+    result = data.result(imports.osm_file_addresses, "node_id")
+    imported = data.run(imports.osm_file_import)
+    versions = {row.osm_id: row.version for row in imported if row.layer == "address"}
+    assert result and result.keys() == versions.keys()
+    for node in data.run(imports.osm_pbf_scan):
+        if node.element_type == "node" and versions.get(node.id) == node.version:
+            tags = dict(tag.split("=", 1) for tag in node.tags)
+            assert result[node.id].street == tags.get("addr:street")

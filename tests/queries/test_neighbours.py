@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pytest import approx
 
 from cartomill.queries import neighbours
@@ -114,3 +115,30 @@ def test_road_network_components(data):
         expected = (first, len(members), approx(sum(roads[fid].outline_length for fid in members)))
         for row in map(result.get, members):
             assert (row.component_id, row.n_roads, row.total_length) == expected
+
+
+def test_every_address_gets_its_nearest_road(data):
+    result = data.result(neighbours.address_nearest_road, "node_id")
+    addresses, traffic = data.world.shapes("address"), sorted(data.world.layer("traffic").items())
+    roads = {way: road.shape for way, road in traffic if "highway" in road.tags}
+    spots = [address.points[0] for address in addresses.values()]
+    distances = np.array([planar.outline_distances(spots, road) for road in roads.values()]).T
+    assert result.keys() == addresses.keys()
+    for node, spot, to_roads in zip(addresses, spots, distances, strict=True):
+        row, winner = result[node], np.argmax(to_roads <= to_roads.min() + 0.001)
+        assert row.way_id == list(roads)[winner]
+        assert row.distance == approx(to_roads[winner], abs=1e-4)
+        assert math.dist(spot, (row.x, row.y)) == approx(row.distance, abs=1e-3)
+        assert planar.outline_distances((row.x, row.y), roads[row.way_id])[0] < 1e-3
+
+
+def test_crowding_counts_equal_a_comparison_of_all_guideposts(data):
+    result = data.result(neighbours.guidepost_crowding, "fid", "symbol_size")
+    posts = data.shapes("guidepost")
+    at = np.array([post.points[0] for post in posts.values()])
+    apart = np.abs(at[:, None] - at).max(axis=2)
+    assert {key: row.n_others for key, row in result.items()} == {
+        (fid, size): (own <= size).sum() - 1
+        for fid, own in zip(posts, apart, strict=True)
+        for size in (50, 200, 1000)
+    }
