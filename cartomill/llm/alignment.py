@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from cartomill.execution import materialize, materialize_counted
 from cartomill.llm.corpus import bounded_slices, counted_join
 from cartomill.llm.sparse import Csr, Entries, product, product_bands
-from cartomill.llm.vocabularies import TokenizerFile, Vocabulary, Words, vocabulary_of
+from cartomill.llm.vocabularies import TokenizerFile, Vocabulary, lexicon_of
 from cartomill.session import ship_package
 
 TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
-BATCH_BYTES = 1 << 19
+
+# Many texts are tokenized at once, as they share their words, and few are aligned at once.
+TOKENIZED_BYTES = 3 << 20
+ALIGNED_BYTES = 1 << 18
 
 
 def alignment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,13 +165,10 @@ def score_links(rows: DataFrame) -> DataFrame:
 class Alignment:
     """A batch of texts as one sequence of bytes. No token spans two texts, so no link does."""
 
-    def __init__(self, texts: list[bytes], a: Vocabulary, b: Vocabulary):
-        spaced = [b" " + text for text in texts]
-        words, expected = Words.of(spaced), pa.array(spaced, pa.binary())
-        a_ids, b_ids = a.encode(words), b.encode(words)
-        is_exact = pc.and_(pc.equal(a.spell(a_ids), expected), pc.equal(b.spell(b_ids), expected))
-        is_exact = pc.and_(is_exact, pc.not_equal(expected, b" ")).to_numpy(zero_copy_only=False)
-        self.a_ids, self.b_ids = _emptied(a_ids, ~is_exact), _emptied(b_ids, ~is_exact)
+    def __init__(self, ids: list[pa.ListArray], vocabularies: list[Vocabulary]):
+        # A copy of a slice counts its values from 0.
+        self.a_ids, self.b_ids = (pa.concat_arrays([own]) for own in ids)
+        a, b = vocabularies
         self.a_bounds, self.b_bounds = self.a_ids.offsets.to_numpy(), self.b_ids.offsets.to_numpy()
         self._n_ids = max(len(a.token_sizes), len(b.token_sizes))
 
@@ -191,8 +191,9 @@ class Alignment:
         a = self.a_ids.values.to_numpy() * len(_SEPARATORS)
         b = self.b_ids.values.to_numpy() * len(_SEPARATORS)
         a[self.ends.rows] += _SEPARATORS.index("|")
-        closes_text = np.isin(self.ends.columns + 1, self.b_bounds)
-        b[self.ends.columns] += np.where(closes_text, _SEPARATORS.index(""), _SEPARATORS.index(";"))
+        b[self.ends.columns] += _SEPARATORS.index(";")
+        last_tokens = self.b_bounds[1:][np.diff(self.b_bounds) > 0] - 1
+        b[last_tokens] += _SEPARATORS.index("") - _SEPARATORS.index(";")
 
         runs = np.column_stack([self._a_per_group, self._b_per_group]).ravel()
         is_a = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
@@ -211,11 +212,6 @@ def _labels(n_ids: int) -> pa.StringArray:
     return pa.array([f"{token}{after}" for token in range(n_ids) for after in _SEPARATORS])
 
 
-def _emptied(lists: pa.ListArray, which: np.ndarray) -> pa.ListArray:
-    lengths = np.where(which, 0, lists.value_lengths().to_numpy())
-    return pa.ListArray.from_arrays(np.cumsum([0, *lengths]), lists.filter(~which).flatten())
-
-
 def _map_alignments(
     docs: DataFrame,
     tokenizers: tuple[str, str],
@@ -223,14 +219,18 @@ def _map_alignments(
     schema: str,
 ) -> DataFrame:
     ship_package(docs.sparkSession)
-    files = docs.sparkSession.sparkContext.broadcast(list(map(TokenizerFile.read, tokenizers)))
+    files = docs.sparkSession.sparkContext.broadcast(tuple(map(TokenizerFile.read, tokenizers)))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = list(map(vocabulary_of, files.value))
+        lexicon = lexicon_of(files.value)
         for batch in batches:
-            for rows in bounded_slices(pc.binary_length(batch["utf8"]).to_numpy(), BATCH_BYTES):
-                texts = Alignment(batch["utf8"][rows].to_pylist(), *vocabularies)
-                yield from map(pa.record_batch, describe(batch["doc_id"][rows], texts))
+            sizes = pc.binary_length(batch["utf8"]).to_numpy()
+            for many in bounded_slices(sizes, TOKENIZED_BYTES):
+                ids = lexicon.encode(batch["utf8"][many])
+                pa.default_memory_pool().release_unused()
+                for few in bounded_slices(sizes[many], ALIGNED_BYTES):
+                    texts = Alignment([own[few] for own in ids], lexicon.vocabularies)
+                    yield from map(pa.record_batch, describe(batch["doc_id"][many][few], texts))
 
     utf8 = F.coalesce("text", F.lit("")).cast("binary").alias("utf8")
     return docs.select(F.col("doc_id").cast("long"), utf8).mapInArrow(align, schema)

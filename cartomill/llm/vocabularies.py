@@ -1,7 +1,7 @@
 """Byte-level and SentencePiece tokenizers behind one interface: ids, and the bytes of each id.
 
 Neither kind ever joins a word to the space after it. So texts are cut into words, each with the
-space before it, and the libraries see only the words that a worker has not met lately.
+space before it, and the libraries see only the words that a worker does not know yet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,8 +21,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from cartomill.llm.corpus import bounded_slices
+
 SPACE_MARK = "▁"
-CACHED_WORDS = 1 << 18
+
+# A worker remembers the ids of words of so many bytes in all.
+KNOWN_BYTES = 4 << 20
+
+# The libraries need a hundred times the memory of their input, so they get it in small portions.
+_LIBRARY_BYTES = 1 << 14
 
 # Byte-level vocabularies write these bytes as the character of that number, the rest from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -42,30 +49,12 @@ class TokenizerFile(NamedTuple):
         """Read and check a ``.json`` or ``.model`` file. A bare name is in ``$TOKENIZER_DIR``."""
         location = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)
         file = cls(location.suffix, location.read_bytes())
-        vocabulary_of(file)
+        file.vocabulary()
         return file
 
-
-class Words(NamedTuple):
-    """Texts as a ``sequence`` of ``distinct`` words, in which each text has its ``bounds``."""
-
-    distinct: list[bytes]
-    sequence: pa.Array
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: list[bytes]) -> Words:
-        """Cut texts, which must begin with a space, before each lone space that leads a word."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_bounds = np.cumsum([0, *map(len, texts)])
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[:-2] != 0x20) & (data[1:-1] == 0x20) & ~_MAY_BE_BLANK[data[2:]]
-        cut[text_bounds] = True
-        cuts = np.flatnonzero(cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, words.indices, np.searchsorted(cuts, text_bounds))
+    def vocabulary(self) -> Vocabulary:
+        """The tokenizer, ready for use."""
+        return (ByteLevelVocabulary if self.suffix == ".json" else PieceVocabulary)(self.content)
 
 
 class Vocabulary(ABC):
@@ -74,31 +63,6 @@ class Vocabulary(ABC):
     def __init__(self, token_bytes: list[bytes]):
         self.token_bytes = pa.array(token_bytes, pa.binary())
         self.token_sizes = pc.binary_length(self.token_bytes).to_numpy()
-        self._recent: dict[bytes, bytes] = {}
-        self._earlier: dict[bytes, bytes] = {}
-
-    def encode(self, words: Words) -> pa.ListArray:
-        """The ids of each text, without special tokens."""
-        if len(self._recent) > CACHED_WORDS:
-            self._recent, self._earlier = {}, self._recent
-        recent, earlier, unseen = self._recent, self._earlier, []
-        for word in words.distinct:
-            if word not in recent:
-                if word in earlier:
-                    recent[word] = earlier.pop(word)
-                else:
-                    unseen.append(word)
-        if unseen:
-            ids, bounds = self._encode_words([word.decode(errors="replace") for word in unseen])
-            joined = ids.tobytes()
-            packed = (joined[start:end] for start, end in pairwise((4 * bounds).tolist()))
-            recent.update(zip(unseen, packed, strict=True))
-
-        packed = [recent[word] for word in words.distinct]
-        per_word = pa.ListArray.from_arrays(
-            np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), np.int32)
-        ).take(words.sequence)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
 
     def spell(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The joined bytes of each list of ids."""
@@ -106,8 +70,8 @@ class Vocabulary(ABC):
         return pc.binary_join(tokens, b"")
 
     @abstractmethod
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The 32-bit ids of words that begin with a space, and the bounds of each word's."""
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of words that begin with a space, without special tokens."""
 
 
 class ByteLevelVocabulary(Vocabulary):
@@ -129,13 +93,14 @@ class ByteLevelVocabulary(Vocabulary):
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         super().__init__([t.translate(as_bytes).encode("latin-1", "replace") for t in tokens])
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str]) -> pa.ListArray:
         [encoded] = self._tokenizer.encode_batch_fast(
             [words], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoded.ids, np.int32)
         word_bounds = np.cumsum([0, *(len(word.encode()) for word in words)])
-        return ids, np.searchsorted(np.cumsum(self.token_sizes[ids]), word_bounds, side="right")
+        bounds = np.searchsorted(np.cumsum(self.token_sizes[ids]), word_bounds, side="right")
+        return pa.ListArray.from_arrays(bounds, ids)
 
 
 class PieceVocabulary(Vocabulary):
@@ -153,12 +118,81 @@ class PieceVocabulary(Vocabulary):
             ]
         )
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str]) -> pa.ListArray:
         ids = self._processor.encode([word[1:] for word in words], num_threads=1)
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.cumsum([0, *map(len, ids)])
-
-
-@lru_cache(maxsize=2)
-def vocabulary_of(file: TokenizerFile) -> Vocabulary:
+        joined = np.fromiter(chain.from_iterable(ids), np.int32)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), joined)
+
+
+class Lexicon:
+    """The words met so far with their ids in several vocabularies, as compact Arrow columns."""
+
+    def __init__(self, files: tuple[TokenizerFile, ...]):
+        self.vocabularies = [file.vocabulary() for file in files]
+        self._known, self._n_uses = self._learn(pa.array([b" "], pa.large_binary())), np.zeros(1)
+
+    def encode(self, texts: pa.Array) -> list[pa.ListArray]:
+        """For each vocabulary, the ids of a space and each UTF-8 text.
+
+        A text has none at all if it is empty or if any vocabulary does not spell it byte for byte.
+        """
+        words, bounds = _words(texts)
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known["word"], words]).dictionary_encode()
+        sequence = numbered.indices[n_known:].to_numpy()
+        known = self._known
+        if len(numbered.dictionary) > n_known:
+            known = pa.concat_batches([known, self._learn(numbered.dictionary[n_known:])])
+        self._remember(known, sequence)
+
+        is_exact = known["is_exact"].to_numpy(zero_copy_only=False)
+        has_tokens = np.logical_and.reduceat(is_exact[sequence], bounds[:-1])
+        sequence = sequence[np.repeat(has_tokens, np.diff(bounds))]
+        bounds = np.concatenate([[0], np.cumsum(np.diff(bounds) * has_tokens)])
+        per_word = (ids.take(sequence) for ids in known.columns[2:])
+        return [pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values) for ids in per_word]
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        batches = []
+        for rows in bounded_slices(pc.binary_length(words).to_numpy(), _LIBRARY_BYTES):
+            decoded = [word.decode(errors="replace") for word in words[rows].to_numpy(False)]
+            columns = {"word": words[rows], "is_exact": pa.repeat(True, len(decoded))}
+            for number, vocabulary in enumerate(self.vocabularies):
+                columns[f"ids_{number}"] = ids = vocabulary.encode_words(decoded)
+                is_spelled = pc.equal(vocabulary.spell(ids), words[rows])
+                columns["is_exact"] = pc.and_(columns["is_exact"], is_spelled)
+            batches.append(pa.record_batch(columns))
+        return pa.concat_batches(batches)
+
+    def _remember(self, known: pa.RecordBatch, used: np.ndarray) -> None:
+        """Keep all words, or once they are too many, the half that was used most of late."""
+        n_uses = np.bincount(used, minlength=len(known)).astype(float)
+        n_uses[: len(self._n_uses)] += self._n_uses
+        sizes = pc.binary_length(known["word"]).to_numpy()
+        if sizes.sum() > KNOWN_BYTES:
+            order = np.argsort(-n_uses / sizes, kind="stable")
+            kept = order[np.cumsum(sizes[order]) <= KNOWN_BYTES // 2]
+            known, n_uses = known.take(kept), n_uses[kept] / 2
+        self._known, self._n_uses = known, n_uses
+
+
+@lru_cache(maxsize=1)
+def lexicon_of(files: tuple[TokenizerFile, ...]) -> Lexicon:
     """A Python worker serves many tasks, and keeps its vocabularies and words between them."""
-    return (ByteLevelVocabulary if file.suffix == ".json" else PieceVocabulary)(file.content)
+    return Lexicon(files)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Put a space before each text, and cut before each lone space that leads a word.
+
+    Returns all words in order, and the bounds of each text's among them.
+    """
+    data = np.frombuffer(b" " + b" ".join(texts.to_pylist()), np.uint8)
+    text_bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy() + 1)])
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-2] = (data[:-2] != 0x20) & (data[1:-1] == 0x20) & ~_MAY_BE_BLANK[data[2:]]
+    cut[text_bounds] = True
+    cuts = np.flatnonzero(cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, text_bounds)
