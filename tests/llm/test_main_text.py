@@ -64,7 +64,7 @@ def test_smoothing_keeps_the_short_blocks_between_paragraphs():
     inset = """<h2>Figures</h2><ul><li>one<li>two</ul><table><tr><th>day<td>3 m</table>
         <div class=code><pre>x  =\n1</pre></div><blockquote><p>No</p></blockquote>
         <p><a href=/report>The full report</a></p>"""
-    page = f"<div class=u><p>Weather</p></div><div class=v>{BODY}{inset}{BODY}<ol><li>last</ol></div>"
+    page = f"<div class=u><p>Weather</p></div><div class=v>{BODY}{inset}{BODY}<ol><li>last</ol>"
     short = ["Figures", "one", "two", "day", "3 m", "x = 1", "No", "The full report"]
     assert content_blocks(page) == [*PARAGRAPHS, *short, *PARAGRAPHS, "last"]
 
@@ -72,13 +72,13 @@ def test_smoothing_keeps_the_short_blocks_between_paragraphs():
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p> a&nbsp;&amp;lt;\t&#233;&#x41; <b>b</b>c\n&lt;p&gt; 1 < 2", ["a &lt; éA bc <p> 1 < 2"]),
+        ("<p> a&nbsp;&amp;lt;\t&#233;&#x41; <b>b</b>c\n&lt;p&gt; 1<2", ["a &lt; éA bc <p> 1<2"]),
         ('<p title="a > b">x<!-- <p>y --><script>"</p>"</script><STYLE>p{}</STYLE>z', ["xz"]),
         ("<p>a<span hidden>b<span>c</span>d</span><svg/>e<svg><text>f</text></svg>", ["ae"]),
         ("<p>a</div></span> b<a href=", ["a", "b"]),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
         ("<nav>Home</nav><footer>All rights, reserved.</footer><script>cut off", []),
-        ("<div class=a>Same, same.</div><div class=b>Tied, tied.</div>", ["Same, same.", "Tied, tied."]),
+        ("<div class=a>One, one.</div><div class=b>Two, two.", ["One, one.", "Two, two."]),
         ("plain text", ["plain text"]),
     ],
 )
@@ -91,8 +91,11 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert content_blocks("<div><span>" * 50_000 + BODY + "</i></ul>" * 50_000) == PARAGRAPHS
 
 
+FRAGMENTS = ["<", *re.findall(r"<[^>]*>|[^<]{1,9}", "".join(LAYOUTS.values()))]
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|[^<]{1,9}", "".join(LAYOUTS.values())) + ["<"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_gives_clean_blocks(parts):
     assert all(text and text == " ".join(text.split()) for text in content_blocks("".join(parts)))
 

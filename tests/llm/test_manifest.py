@@ -87,12 +87,13 @@ def test_a_saved_manifest_proves_single_documents(spark, documents, tmp_path):
 def test_no_rows_have_no_root_and_a_lone_leaf_is_the_root(documents):
     empty = manifest.build_manifest(documents([]), ["text"])
     assert empty.root is None and proven(empty) == []
-    leaf = leaf_of("x")
-    assert proven(manifest.build_manifest(documents(["x"]), ["text"])) == [(0, leaf, [], leaf, leaf)]
+    leaf, lone = leaf_of("x"), manifest.build_manifest(documents(["x"]), ["text"])
+    assert proven(lone) == [(0, leaf, [], leaf, leaf)]
 
 
 @pytest.mark.parametrize(
-    ("fan_out", "n_levels", "n_leaves"), [(2, 4, 8), (2, 7, 37), (8, 5, 4096), (8, 5, 513), (3, 4, 1)]
+    ("fan_out", "n_levels", "n_leaves"),
+    [(2, 4, 8), (2, 7, 37), (8, 5, 4096), (8, 5, 513), (3, 4, 1)],
 )
 def test_addresses_follow_the_recursive_split_at_half_height(fan_out, n_levels, n_leaves):
     layout = Layout(fan_out, n_levels, n_leaves)
