@@ -1,16 +1,17 @@
 """Finding and redacting personal data with boosted trees over candidate spans.
 
 Generous patterns propose spans, which may overlap. Gradient-boosted trees judge each by its format
-and by the words around it. Their margin is calibrated to a probability on held-back examples, which
-also give each kind its threshold. Matches of the four strict base patterns that pass their checks
-are always reported; the model adds what those miss, such as mistyped cards or national phone
-numbers, and leaves look-alikes such as order numbers alone.
+and by what the words around it have meant in the training examples. Their margin is calibrated to
+a probability on held-back examples, which also give each kind its threshold.
 
-The trees are compiled to column expressions, so documents never leave the JVM.
+Matches of the four strict base patterns that pass their checks are always reported; the model adds
+what those miss, such as mistyped cards or national phone numbers, and leaves look-alikes such as
+order numbers alone. The trees are compiled to column expressions, so documents never leave the JVM.
 """
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -63,6 +64,13 @@ GENERATORS = (
 )
 
 CONTEXT_CHARS = 32
+CONTEXT_WORDS = 4
+MAX_TELLING_WORDS = 2_000
+
+# A word's score runs from 0, strongly against personal data, to twice this, strongly for it.
+NEUTRAL = 4
+
+# Words for the made-up training sentences. The model sees only hashes, and learns what they mean.
 PERSONAL_CUES = (
     "account", "call", "card", "carte", "contact", "fax", "iban", "karte", "mail", "mobile",
     "phone", "social security", "ssn", "tarjeta", "tel", "telefon", "téléphone", "teléfono", "visa",
@@ -87,6 +95,8 @@ TELLING_SHAPES = {
     "iban": ("XX99 9999 9999 9999 9999 99", "XX99XXXX99999999999999"),
     "secret": ("xx-9xXx9XxxX9xXXx9xxX9XxxX", "XXXX9XXX9XXXXX99XXXX"),
 }
+# The telling shapes of these kinds are personal whatever stands around them.
+UNMISTAKABLE_KINDS = ("email", "ssn", "iban", "secret")
 DOUBTFUL_SHAPES = {
     "card": ("99999999999999", "999999999999999"),
     "phone": ("9999999999", "09999999999", "999-9999", "999 999 999"),
@@ -112,16 +122,23 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees whose sum, times ``slope`` plus ``offset``, is a span's log odds of being personal."""
+    """Trees whose sum, times ``slope`` plus ``offset``, is a span's log odds of being personal.
+
+    ``word_scores`` holds the hashes of the context words that tell something.
+    """
 
     trees: list[Split | float]
     slope: float
     offset: float
     thresholds: dict[str, float]
+    word_scores: dict[int, int]
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, its base findings counted by kind and digested, and all its spans."""
+    """For every document, its base findings counted by kind and digested, and all its spans.
+
+    Each copy of a repeated row gets the same findings, and no rows give no rows.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = find_spans(docs, fit_span_model(made_up_examples(spark)))
     spans = F.coalesce("spans", F.array())
@@ -153,6 +170,7 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     and whether it is a ``base`` finding. Spans are ordered by kind, then start. One that the model
     adds is left out if it lies within another. Texts of any length are searched whole, null and
     empty ones hold nothing, and rows equal in ``doc_id`` (null included) and ``text`` count once.
+    Other columns are ignored whatever their names.
     """
     votes = F.array(*(_tree_column(tree) for tree in model.trees))
     margin = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote)
@@ -165,7 +183,7 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     kind = F.lit(list(KINDS))[F.col("kind_index")].alias("kind")
     span = F.struct(kind, "start", "end", "probability", "base").alias("span")
     return (
-        _candidates(docs)
+        _with_word_scores(_candidates(docs), model.word_scores)
         .withColumn("probability", once(1 / (1 + F.exp(-model.slope * margin - model.offset))))
         .where(F.col("base") | (F.col("probability") >= threshold))
         .withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
@@ -199,11 +217,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         )
 
     text = F.col("row.text")
-    redacted = F.concat(
-        F.array_join(F.flatten(F.transform("cuts", up_to_tag)), ""), F.substr(
-            text, F.col("tail") + 1
-        )
-    )
+    up_to_last_tag = F.array_join(F.flatten(F.transform("cuts", up_to_tag)), "")
+    redacted = F.concat(up_to_last_tag, F.substr(text, F.col("tail") + 1))
     return (
         docs.select(document_key().alias("key"), F.struct("*").alias("row"))
         .join(cuts, "key", "left")
@@ -241,9 +256,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     )
     # A match ends where all matches of its pattern up to it, and the gaps before them, end.
     so_far = Window.partitionBy("key", "generator").orderBy("turn")
-    kind_index = F.lit(
-        [KINDS.index(generator.kind) for generator in GENERATORS]
-    )[F.col("generator")]
+    kind_indexes = F.lit([KINDS.index(generator.kind) for generator in GENERATORS])
+    kind_index = kind_indexes[F.col("generator")]
     is_strict = F.lit([generator.base for generator in GENERATORS])[F.col("generator")]
     return (
         docs.select(document_key().alias("key"), "text")
@@ -262,12 +276,13 @@ def _candidates(docs: DataFrame) -> DataFrame:
             "end",
             (is_strict & F.col("valid")).alias("base"),
             once(_features()).alias("features"),
+            _context_words().alias("words"),
         )
     )
 
 
 def _passes_check() -> Column:
-    """Whether a ``value`` has what its kind requires: parts, length or Luhn's check digit."""
+    """Whether a ``value`` has what its kind requires: parts, length or check digits."""
     kind, n_digits = F.col("kind_index"), F.length("digits")
     octet = r"0*(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]\d|\d)"
 
@@ -277,26 +292,32 @@ def _passes_check() -> Column:
 
     terms = F.transform(F.split(F.reverse("digits"), ""), luhn_term)
     passes_luhn = F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
+
+    def append_base_36(rest: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    rotated = F.regexp_replace(F.replace("value", F.lit(" ")), "^(....)(.*)", "$2$1")
+    passes_mod_97 = F.aggregate(F.split(rotated, ""), F.lit(0), append_base_36) == 1
     return (
         F.when(kind == KINDS.index("email"), True)
         .when(kind == KINDS.index("ip"), F.col("value").rlike(rf"^(?:{octet}\.){{3}}{octet}$"))
         .when((kind == KINDS.index("card")) & n_digits.between(13, 19), passes_luhn)
         .when(kind == KINDS.index("phone"), n_digits.between(9, 15))
+        .when(kind == KINDS.index("ssn"), ~F.col("digits").rlike("^(?:000|666|9|...00)|0000$"))
+        .when(kind == KINDS.index("iban"), passes_mod_97)
         .otherwise(False)
     )
 
 
 def _features() -> Column:
-    """Small whole numbers that describe a candidate's format and its context."""
+    """Small whole numbers that describe a candidate's format and how it is set off."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
 
     def count(characters: str) -> Column:
         return F.least(F.length(F.regexp_replace(value, f"[^{characters}]+", "")), F.lit(48))
 
-    def follows(cues: Sequence[str]) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues)})(?!\p{{L}})")
-
-    format_features = [
+    features = [
         F.col("kind_index"),
         F.col("valid"),
         count(r"\d"),
@@ -311,19 +332,58 @@ def _features() -> Column:
         value.rlike(r"\D\d{4}$"),
         value.rlike(r"(\d)\1{7}"),
         value.rlike(r"^\(?(?:19|20)\d\d\D|^\d\d\D\d\d\D(?:19|20)\d\d$"),
-    ]
-    context_features = [
-        follows(PERSONAL_CUES),
-        follows(SECRET_CUES),
-        follows(IMPERSONAL_CUES),
-        after.rlike(rf"(?i)^ ?(?:{'|'.join(UNITS)})\b"),
         before.rlike(r"(?:\w|\d[ .:/-]|\d\) ?)\z") | after.rlike(r"^(?:\w|[ .:/-]\d)"),
     ]
-    return F.array(*(feature.cast("int") for feature in format_features + context_features))
+    return F.array(*(feature.cast("int") for feature in features))
+
+
+def _context_words() -> Column:
+    """The hashes of the word right after a candidate and then of those before it, nearest first."""
+    following = F.regexp_extract(F.lower("after"), r"^ ?(\p{L}*)", 1)
+    preceding = F.reverse(F.regexp_extract_all(F.lower("before"), F.lit(r"\p{L}+"), 0))
+    hashes = F.transform(F.slice(preceding, 1, CONTEXT_WORDS), lambda word: F.xxhash64(word))
+    return F.array_prepend(hashes, F.xxhash64(following, F.lit("after")))
+
+
+def _with_word_scores(candidates: DataFrame, word_scores: dict[int, int]) -> DataFrame:
+    """Add two ``features``: the scores of the next word, and of the nearest telling one before."""
+    hashes = F.from_json(F.lit(json.dumps(list(word_scores))), "array<bigint>")
+    scores = F.from_json(F.lit(json.dumps([NEUTRAL, *word_scores.values()])), "array<int>")
+    scored = F.transform("words", lambda word: scores[F.array_position(hashes, word)])
+    telling = F.filter("scored", lambda score, place: (place > 0) & (score != NEUTRAL))
+    added = F.array(F.col("scored")[0], F.coalesce(F.get(telling, 0), F.lit(NEUTRAL)))
+    return candidates.withColumn("scored", scored).withColumn(
+        "features", once(F.concat("features", added))
+    )
+
+
+def _learn_word_scores(candidates: DataFrame) -> dict[int, int]:
+    """By how much each word moves the log odds from what a format alone suggests.
+
+    This is one Newton step per word, in which a word counts less the farther it stands.
+    """
+    chance = F.avg(F.col("label").cast("double")).over(Window.partitionBy("features"))
+    weight = 1 / F.greatest("place", F.lit(1)) ** 2
+    gradient = F.sum(weight * (F.col("label").cast("double") - F.col("chance")))
+    curvature = F.sum(weight * F.col("chance") * (1 - F.col("chance"))) + 1
+    score = F.least(F.greatest(F.round(2 * F.col("step")), F.lit(-NEUTRAL)), F.lit(NEUTRAL))
+    return dict(
+        candidates.withColumn("chance", chance)
+        .select("label", "chance", F.posexplode("words").alias("place", "word"))
+        .groupBy("word")
+        .agg(F.round(gradient / curvature, 6).alias("step"), F.count("*").alias("count"))
+        .where(F.abs("step") >= 0.6)
+        .orderBy(F.desc("count"), "word")
+        .select("word", (score + NEUTRAL).cast("int"))
+        .take(MAX_TELLING_WORDS)
+    )
 
 
 def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame:
-    """Labelled sentences for ``fit_span_model``: random values of all shapes in random contexts."""
+    """Labelled sentences for ``fit_span_model``: random values of all shapes in random contexts.
+
+    A cue often follows another of any sort, as in "your order, call"; the nearer one decides.
+    """
 
     def pick(options: Column, *purpose: Column | str) -> Column:
         return options[F.pmod(F.xxhash64("id", *map(F.lit, purpose)), F.size(options))]
@@ -362,13 +422,18 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame
         .when(context == "impersonal", one_of(IMPERSONAL_CUES, "cue"))
         .otherwise(one_of(["and then", "it said", "und dann", "voici"], "cue"))
     )
+    earlier_cue = F.concat(
+        one_of(PERSONAL_CUES + SECRET_CUES + IMPERSONAL_CUES, "earlier"),
+        one_of([" ", ", ", " to ", " for the "], "between"),
+    )
+    has_two_cues = context.isin("personal", "impersonal") & (F.col("id") % 2 == 0)
+    cue = F.when(has_two_cues, F.concat(earlier_cue, cue)).otherwise(cue)
     before = F.concat(cue, one_of([" ", ": ", " is ", " no. ", ' = "', "\n"], "link"))
     after = F.when(context == "unit", F.concat(F.lit(" "), one_of(UNITS, "unit"))).otherwise(
         one_of(["", ".", " and so on", '" there', ", thanks", "\nNext"], "end")
     )
-    is_personal = (F.col("kind").isNotNull() & (context == "personal")) | (
-        F.col("telling") & (context == "plain")
-    )
+    is_evident = F.col("telling") & ((context == "plain") | F.col("kind").isin(*UNMISTAKABLE_KINDS))
+    is_personal = is_evident | (F.col("kind").isNotNull() & (context == "personal"))
     start = F.length("before")
     span = F.struct("kind", start.alias("start"), (start + F.length("shape")).alias("end"))
     return (
@@ -394,8 +459,8 @@ def fit_span_model(
     """Fit a model to documents whose ``spans`` (``kind``, ``start``, ``end``) mark personal data.
 
     At most ``max_candidates`` of their candidates are sampled, and Spark reduces those to counted
-    feature vectors. Three quarters of the documents grow the trees. The others calibrate them, and
-    set the thresholds that cost least if a missed span costs ``miss_cost`` false alarms.
+    feature vectors. Three quarters of the documents score the words and grow the trees. The others
+    calibrate them, and set the cheapest thresholds if a miss costs ``miss_cost`` false alarms.
     """
     examples = materialize(examples.select("doc_id", "text", "spans"))
     is_marked = F.exists(
@@ -404,7 +469,7 @@ def fit_span_model(
         & (span["start"] == F.col("start"))
         & (span["end"] == F.col("end")),
     )
-    counted = (
+    sample = materialize(
         _candidates(examples)
         .join(examples.select(document_key().alias("key"), "spans"), "key")
         .select(
@@ -412,10 +477,15 @@ def fit_span_model(
             (F.pmod(F.xxhash64("key"), F.lit(4)) == 0).alias("held_back"),
             "kind_index",
             "features",
+            "words",
             is_marked.eqNullSafe(True).alias("label"),
         )
         .orderBy("draw")
         .limit(max_candidates)
+    )
+    word_scores = _learn_word_scores(sample.where(~F.col("held_back")))
+    counted = (
+        _with_word_scores(sample, word_scores)
         .groupBy("held_back", "kind_index", "features", "label")
         .count()
         .collect()
@@ -441,7 +511,7 @@ def fit_span_model(
         cost = costs[:, kinds == index].sum(axis=1)
         cheapest = cutoffs[cost == cost.min()]
         thresholds[kind] = float(cheapest[len(cheapest) // 2])
-    return SpanModel(trees, slope, offset, thresholds)
+    return SpanModel(trees, slope, offset, thresholds, word_scores)
 
 
 def _grow_tree(

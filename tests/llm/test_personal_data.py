@@ -93,6 +93,56 @@ def test_format_and_context_decide_what_is_redacted(documents, model):
     assert [row.text for row in sorted(redacted.collect())] == [*personal.values(), *harmless]
 
 
+# Written by hand, unlike the training sentences. Braces mark the personal data.
+BEHIND_A_MISLEADING_WORD = [
+    "Invoice to SSN {078-05-1120}",
+    "For your order, call {(301) 555-0346}",
+    "Invoice IBAN {DE89 3704 0044 0532 0130 00}",
+    'build token = "{sk-4fXq9LmzT2vBRk7hwP3NdcY}"',
+]
+SENTENCES = [
+    *BEHIND_A_MISLEADING_WORD,
+    "My mobile number is {07700900461}, but not after nine.",
+    "Reach the front desk at {212-555-0187} during the day.",
+    "Lost your ticket? Phone us on {020 7946 0958}.",
+    "The applicant's social security number, {219099999}, was checked.",
+    "Please wire the rent to {GB82WEST12345698765432} by Friday.",
+    "She paid with the Visa ending so: {4539 1488 0343 6460}.",
+    "Authorization: Bearer {9f86d081884c7d659a2feaa0c55ad015}",
+    "Questions go to {mara.lind [at] example [dot] net} as before.",
+    "Total due; fax the form to {415.555.0132} and wait.",
+    "Your order number is 8264019375 and ships on Monday.",
+    "Call about tracking code 940011189922 if it is late.",
+    "Fixed in commit 2c26b46b68ffc68ff99b453c1d30413413422d70 last week.",
+    "The dump holds 4831205967 bytes in all.",
+    "It opened on 2019-03-14 and closed on 30.06.2021.",
+    "The second edition has ISBN 978-3-16-148410-0.",
+    "Card reader, serial 551230984, is out of service.",
+]
+
+
+def test_precision_and_recall_on_sentences_written_by_hand(documents, model):
+    marked = {(i, s.index("{"), s.index("}") - 1) for i, s in enumerate(SENTENCES) if "{" in s}
+    docs = documents([re.sub("[{}]", "", sentence) for sentence in SENTENCES])
+    rows = personal_data.find_spans(docs, model).collect()
+    found = {(row.key.doc_id, span.start, span.end) for row in rows for span in row.spans}
+    assert {span for span in marked if span[0] < len(BEHIND_A_MISLEADING_WORD)} <= found
+    assert len(marked & found) >= 0.9 * max(len(marked), len(found)), marked ^ found
+
+
+def test_compiled_trees_equal_a_plain_walk(table, model):
+    rng = random.Random(0)
+    rows = [(rng.choices([0, 1, 2, 3, 4, 5, 9, 10, 16, 32], k=17),) for _ in range(200)]
+
+    def walk(tree, features):
+        while isinstance(tree, personal_data.Split):
+            tree = tree.low if features[tree.feature] <= tree.limit else tree.high
+        return tree
+
+    votes = table("features array<int>", rows).select(*map(personal_data._tree_column, model.trees))
+    assert votes.collect() == [tuple(walk(tree, *row) for tree in model.trees) for row in rows]
+
+
 def test_held_out_precision_and_recall(spark, model):
     unseen = personal_data.made_up_examples(spark, 14_000).where(F.col("doc_id") >= 12_000)
     marked = {(row.doc_id, *span) for row in unseen.collect() for span in row.spans}
