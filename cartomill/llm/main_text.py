@@ -37,6 +37,9 @@ _FURNITURE_WORDS = frozenset(
 _REMARK = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]++|[A-Z]++(?![a-z]))(?![0-9]++[a-z])")
 
+# Furniture that never frames an article, however little else a page holds.
+_NO_FRAME = re.compile("^(?:aside|dialog|footer|nav)|banner|head", re.IGNORECASE)
+
 # Elements that only lay out a page. All other block elements give structure to a text.
 _LAYOUT_TAGS = frozenset("article body center div html main".split())
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؛؟।]")
@@ -179,8 +182,9 @@ def _tag_paths(page: Page) -> dict[Element, TagPath]:
         parent = paths[element.parent]
         name, zone = _step(element.tag, element.name, parent.zone)
         # A form or a "sidebar-left" around the whole article only frames the page.
-        if has_landmark[element] and 2 * n_chars[element] > n_chars[root] and n_blocks[element] > 2:
-            zone = parent.zone if zone == Zone.FURNITURE else zone
+        holds_article = has_landmark[element] and 2 * n_chars[element] > n_chars[root]
+        if zone == Zone.FURNITURE and holds_article and not _NO_FRAME.search(element.tag + name):
+            zone = parent.zone
         # Columns of a layout that have no names can only be told apart by their position.
         is_column = not name and element.tag in ("div", "td") and n_blocks[element] > 1
         step = (parent, element.tag, zone, element if is_column else name)

@@ -42,6 +42,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _LONG_NUMBER = re.compile(r"&#0*+([0-9]{8})[0-9]*+|&#0+(?=[0-9])")
+_ADVERT_CLASS = re.compile(r"(?<!\S)(?:ad|ads|adsbygoogle|advert|advertisement|sponsored)(?!\S)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -101,6 +102,11 @@ class Page:
         attributes = {a[0].lower(): "".join(a[1:]) for a in _ATTRIBUTE.findall(attribute_text)}
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         is_silent = bool(is_hidden) or (tag in _SILENT_TAGS and not attribute_text.endswith("/"))
+        # An advert inside a block has no tag path of its own by which it could be left out later.
+        if tag not in _BLOCK_TAGS and _ADVERT_CLASS.search(attributes.get("class", "")):
+            is_silent = True
+        # Pages often hide themselves whole until their scripts have run.
+        is_silent &= tag not in ("html", "body")
         if tag in _BLOCK_TAGS:
             self._end_block()
             while (inner := self._stack[-1].element.tag) == "p" or inner in _ENDED_BY.get(tag, ()):

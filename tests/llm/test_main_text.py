@@ -79,6 +79,8 @@ def test_smoothing_keeps_the_short_blocks_between_paragraphs():
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
         ("<nav>Home</nav><footer>All rights, reserved.</footer><script>cut off", []),
         ("<div class=a>One, one.</div><div class=b>Two, two.", ["One, one.", "Two, two."]),
+        ("<header><h1>A long name of a site</h1></header><div><p>Short.</p></div>", ["Short."]),
+        ("<body hidden><p>Before <span class=ad>buy, now</span>after", ["Before after"]),
         ("plain text", ["plain text"]),
     ],
 )
