@@ -57,6 +57,7 @@ def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     longest original text of a group stays; ties go to the smallest ``doc_id``, null last. Null,
     empty and blank texts form one group. Rows equal in ``doc_id`` and ``text`` are one document.
     A longer text only adds levels, one for each doubling.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
     texts = docs.select(
         document_key().alias("key"),

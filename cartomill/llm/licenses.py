@@ -119,6 +119,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     from 0 (end exclusive), and ``similarity``: the template words found, over the length of the
     template or of the span, whichever is longer. Texts of any length are searched whole. Null and
     empty texts have no places. Rows equal in ``doc_id`` (null included) and ``text`` count once.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
     gram_sizes = sorted({template.gram_words for template in templates})
     rows = [

@@ -38,6 +38,30 @@ CROWN = -1
 _BLOCK = ["tree", "tier", "block"]
 _PROOF = "array<struct<before:string,after:string>>"
 
+# The leaves and roots of the report in DuckDB's SQL, built level by level without any blocks.
+ROOTS_SQL = """
+WITH RECURSIVE leaves AS (
+    SELECT doc_id, lang, sha256(array_to_string([
+        coalesce(strlen(field) || ':' || field, '-')
+        FOR field IN [doc_id::TEXT, source, lang, n_chars::TEXT, text]
+    ], '')) AS leaf
+    FROM documents
+), trees AS (
+    SELECT lang, list(leaf ORDER BY doc_id) AS nodes FROM leaves GROUP BY lang
+    UNION ALL
+    SELECT lang, [sha256(array_to_string(nodes[i:i + 7], '')) FOR i IN range(1, len(nodes) + 1, 8)]
+    FROM trees WHERE len(nodes) > 1
+), crown AS (
+    SELECT list(nodes[1] ORDER BY lang NULLS FIRST) AS nodes FROM trees WHERE len(nodes) = 1
+    UNION ALL
+    SELECT [sha256(array_to_string(nodes[i:i + 7], '')) FOR i IN range(1, len(nodes) + 1, 8)]
+    FROM crown WHERE len(nodes) > 1
+)
+SELECT doc_id, leaf, trees.nodes[1] AS subroot, crown.nodes[1] AS root
+FROM leaves JOIN trees ON leaves.lang IS NOT DISTINCT FROM trees.lang, crown
+WHERE len(trees.nodes) = 1 AND len(crown.nodes) = 1
+"""
+
 
 def manifest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Prove every document against the corpus's root, a third of them after tampering.

@@ -101,6 +101,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     shingles and no links. Texts of any length are compared whole. Rows equal in ``doc_id`` and
     ``text`` are one document, different texts with one ``doc_id`` are in one component, and a null
     ``doc_id`` has no links and a null component.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
     spark = prepare(docs.sparkSession)
     ship_package(spark)

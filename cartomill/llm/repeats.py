@@ -107,6 +107,7 @@ def remove_repeats(docs: DataFrame, window_bytes: int = 100, max_copies: int = 2
 
     A null text is empty, and texts of any length are searched whole. Rows equal in ``doc_id`` and
     ``text`` are one document; different texts with one ``doc_id`` are ordered by their hash.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
     if window_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")

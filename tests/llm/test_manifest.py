@@ -1,6 +1,7 @@
 import zlib
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def proven(built, entries=None):
     return [(r.doc_id, r.leaf, list(map(tuple, r.proof)), r.subroot, r.root) for r in rows]
 
 
-def test_report_equals_a_plain_tree_and_exposes_tampering(report, rows):
+def test_report_equals_a_plain_tree_and_exposes_tampering(report, rows, corpus):
     result = report(manifest.manifest_report)
     for doc_id, leaf, proof, subroot, root in plain_manifest(rows.values()):
         offered = dict(rows[doc_id])
@@ -64,6 +65,11 @@ def test_report_equals_a_plain_tree_and_exposes_tampering(report, rows):
         assert result[doc_id] == (doc_id, leaf, subroot, root, siblings, node, is_intact)
     assert 0.6 < np.mean([row.verified for row in result.values()]) < 0.75
 
+    database = duckdb.connect()
+    database.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
+    roots = database.sql(manifest.ROOTS_SQL).fetchall()
+    assert sorted(roots) == sorted(row[:4] for row in result.values())
+
 
 @pytest.mark.parametrize("shape", [TreeShape(2, 2), TreeShape(8, 1), TreeShape(3, 6)])
 def test_tiers_of_blocks_nulls_ties_and_repeated_rows(documents, configure, shape):
