@@ -42,7 +42,7 @@ UNION_FAN_IN = Setting("spark.cartomill.unionFanIn", 2_500, minimum=4)
 
 # A group of more bytes than this is united in tiles of so many metres, which are then sewn up.
 UNSEWN_BYTES = Setting("spark.cartomill.unsewnBytes", 4 << 20)
-SEWN_TILE_SIZE = Setting("spark.cartomill.sewnTileSize", 512)
+SEWN_TILE_SIZE = Setting("spark.cartomill.sewnTileSize", 256)
 
 # One task simplifies at most this many points of a line that comes in pieces.
 SPAN_POINTS = Setting("spark.cartomill.spanPoints", 500_000, minimum=3)

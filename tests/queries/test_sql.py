@@ -4,7 +4,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from cartomill.queries import planning, sql_text, storage, updates
+from cartomill.queries import neighbours, planning, sql_text, storage, updates
 from cartomill.sources.tables import TABLES, table_path
 
 
@@ -12,6 +12,14 @@ def without_zone(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
+@pytest.fixture
+def database(data):
+    connection = duckdb.connect()
+    for table in TABLES:
+        connection.read_parquet(table_path(data.folder, table)).create_view(table)
+    return connection
+
+
 @pytest.mark.parametrize(
     ("query", "name"),
     [
@@ -21,13 +29,17 @@ def without_zone(value):
         (updates.stream_dirty_tiles, "dirty_tiles"),
         (updates.stream_edit_sessions, "edit_sessions"),
         (planning.osm_tag_profile, "tag_profile"),
+        (neighbours.guidepost_crowding, "symbol_crowding"),
     ],
 )
-def test_query_equals_its_sql(data, query, name):
-    database = duckdb.connect()
-    for table in TABLES:
-        database.read_parquet(table_path(data.folder, table)).create_view(table)
+def test_query_equals_its_sql(data, database, query, name):
     expected, rows = database.sql(sql_text(name)), data.run(query)
     assert list(vars(rows[0])) == expected.columns
     found = Counter(tuple(map(without_zone, vars(row).values())) for row in rows)
     assert found == Counter(expected.fetchall())
+
+
+def test_nearest_roads_equal_their_sql_to_a_millimetre(data, database):
+    expected = sorted(database.sql(sql_text("nearest_roads")).fetchall())
+    found = sorted(tuple(vars(row).values()) for row in data.run(neighbours.address_nearest_road))
+    assert found == [pytest.approx(row, rel=0, abs=1e-3) for row in expected]

@@ -156,7 +156,8 @@ def test_stretches_move_aside_and_true_crossings_stay(layer):
     moved = dict(zip(lines, (Shape.read(row.geom) for row in rows), strict=True))
     for name in ("beside", "weaving", "past the end", "closed"):
         assert not planar.within(moved[name], ROAD, 20), name
-    assert moved["beside"].points == [approx((x, 21.5), abs=0.1) for x in (0, 600)]
+    assert moved["beside"].box == approx((0, 21.5, 600, 21.5), abs=0.1)
+    assert len(moved["beside"].points) < 8
     assert [row.resolved for row in rows] == [True] * len(lines)
     assert moved["far"].points == lines["far"].points
     assert moved["closed"].points[0] == moved["closed"].points[-1]
