@@ -26,7 +26,7 @@ _MAX_LISTED_KEYS = 2_000
 
 
 def write_shards(rows: DataFrame, key: Sequence[str], folder: str) -> None:
-    """Write rows to a new folder. The first column of ``key`` must hold integers or dates."""
+    """Write rows to a new folder. The first ``key`` column must hold integers, dates or times."""
     value = _as_number(rows, key[0])
     is_bound = F.pmod(F.xxhash64(*key), F.lit(settings.SHARD_ROWS.of(rows))) == 0
     bounds = sorted({row[0] for row in rows.where(is_bound).select(value).dropna().collect()})
@@ -44,19 +44,21 @@ def write_shards(rows: DataFrame, key: Sequence[str], folder: str) -> None:
 def shards_with(keys: DataFrame, column: str, folders: Sequence[str]) -> dict[str, list[str]]:
     """For each folder, the paths of the shards that could hold a value in a column of ``keys``."""
     files = Files(keys.sparkSession)
-    bounds = {folder: json.loads(files.read(f"{folder}/{_BOUNDS_FILE}")) for folder in folders}
+    bounds = _read_bounds(files, folders)
     # Each folder has its own ranges. One pass over the keys finds the wanted pieces of them all.
     merged = sorted(set().union(*bounds.values()))
     wanted = [float("-inf")]
     if merged:
         ranges = keys.select(_range_of(_as_number(keys, column), merged)).distinct().collect()
         wanted = [merged[number - 1] if number else float("-inf") for (number,) in ranges]
+    return _paths(files, bounds, wanted)
 
-    def paths(folder: str) -> list[str]:
-        shards = sorted({bisect_right(bounds[folder], start) for start in wanted})
-        return list(filter(files.exists, (f"{folder}/{_SHARD}={shard}" for shard in shards)))
 
-    return {folder: paths(folder) for folder in folders}
+def shards_from(files: Files, start: int, folders: Sequence[str]) -> dict[str, list[str]]:
+    """For each folder, the paths of the shards that could hold ``start`` or any larger value."""
+    bounds = _read_bounds(files, folders)
+    later = (bound for own in bounds.values() for bound in own if bound > start)
+    return _paths(files, bounds, [start, *later])
 
 
 def page_filter(keys: DataFrame, n_keys: int, column: str) -> Column:
@@ -66,6 +68,18 @@ def page_filter(keys: DataFrame, n_keys: int, column: str) -> Column:
     return F.col(column).isin(sorted({row[0] for row in keys.select(column).dropna().collect()}))
 
 
+def _read_bounds(files: Files, folders: Sequence[str]) -> dict[str, list[int]]:
+    return {folder: json.loads(files.read(f"{folder}/{_BOUNDS_FILE}")) for folder in folders}
+
+
+def _paths(files: Files, bounds: dict[str, list[int]], values: Sequence) -> dict[str, list[str]]:
+    def holding(folder: str) -> list[str]:
+        shards = sorted({bisect_right(bounds[folder], value) for value in values})
+        return list(filter(files.exists, (f"{folder}/{_SHARD}={shard}" for shard in shards)))
+
+    return {folder: holding(folder) for folder in bounds}
+
+
 def _as_number(rows: DataFrame, column: str) -> Column:
     is_date = rows.schema[column].dataType == DateType()
     return (F.unix_date(column) if is_date else F.col(column)).cast("long")

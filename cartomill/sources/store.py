@@ -35,7 +35,7 @@ from cartomill.files import Files, OwnFolder
 from cartomill.operators.layout import is_layer, spatial_layout
 from cartomill.operators.validation import key_violations
 from cartomill.session import prepare
-from cartomill.sources.shards import page_filter, shards_with, write_shards
+from cartomill.sources.shards import page_filter, shards_from, shards_with, write_shards
 
 FID = ("fid",)
 
@@ -113,15 +113,19 @@ class Store:
 
         ``keys`` has the first column of the table's key, and may have more of the table's columns.
         """
-        commit = self._finished(name)
-        if not commit.sharded:
-            raise ValueError(f"{name} is not sharded")
+        commit, folders = self._sharded(name)
         keys, n_keys = rare_keys(keys.distinct())
-        folders = [f"{self.folder}/{name}/{folder}" for folder in (commit.rows, *commit.changes)]
         rows = self._rows_of(name, commit, shards_with(keys, commit.key[0], folders))
         rows = rows.where(page_filter(keys, n_keys, commit.key[0]))
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
+    def read_since(self, name: str, start: int) -> DataFrame:
+        """The rows of a sharded table whose key begins with at least this number or Unix second."""
+        commit, folders = self._sharded(name)
+        rows = self._rows_of(name, commit, shards_from(self._files, start, folders))
+        first = rows.schema[commit.key[0]]
+        return rows.where(F.col(first.name) >= F.lit(start).cast(first.dataType))
+
     def replace(
         self,
         name: str,
@@ -269,6 +273,12 @@ class Store:
             raise FileNotFoundError(f"{self.folder} has no finished table {name!r}")
         return commit
 
+    def _sharded(self, name: str) -> tuple[Commit, list[str]]:
+        commit = self._finished(name)
+        if not commit.sharded:
+            raise ValueError(f"{name} is not sharded")
+        return commit, [f"{self.folder}/{name}/{own}" for own in (commit.rows, *commit.changes)]
+
     def _next_version(self, name: str) -> int:
         current = self.commit_of(name)
         return current.version + 1 if current else 1

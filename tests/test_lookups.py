@@ -13,6 +13,8 @@ from cartomill.plans.blocks import update_blocks
 from cartomill.plans.layer_rules import RULES
 from cartomill.sources.store import KeyViolation
 from cartomill.sources.tables import TABLES, read_elements
+from cartomill.streaming import edits
+from cartomill.streaming.runner import read_arrivals
 from tests.planar import rectangle
 from tests.village import HOUSE, edit, ring, write_elements
 
@@ -29,6 +31,11 @@ class WatchedStore(Store):
         self.opened.update(rows.inputFiles())
         return rows
 
+    def read_since(self, name, start):
+        rows = super().read_since(name, start)
+        self.opened.update(rows.inputFiles())
+        return rows
+
     def read(self, name):
         self.read_whole.add(name)
         return super().read(name)
@@ -98,6 +105,25 @@ def test_a_block_update_opens_the_same_files_with_ten_times_the_map(
     assert 0 < n_opened[0] == n_opened[1] <= 5
 
 
+def test_a_stream_batch_opens_the_same_files_with_ten_times_the_history(
+    spark, table, configure, tmp_path
+):
+    configure({settings.SHARD_ROWS: 30})
+    n_opened = []
+    for n_edits in (200, 2_000):
+        inbox = str(tmp_path / f"inbox{n_edits}")
+        store = WatchedStore(spark, str(tmp_path / f"store{n_edits}"))
+        history = [edit("way", 9_000 - age, 1, minute=-60 * age) for age in range(n_edits)]
+        for batch in (history, [history[0], edit("way", 9_001, 1, minute=-30)]):
+            table(TABLES["osm_changes"].schema, batch).coalesce(1).write.parquet(inbox, "append")
+            feed = read_arrivals(spark, inbox, "osm_changes", 1)
+            edits.follow_sessions(feed, store).awaitTermination()
+        assert store.read_whole == set()
+        assert store.read(edits.SESSIONS).count() == n_edits - 1
+        n_opened.append(len(store.opened))
+    assert 0 < n_opened[0] == n_opened[1] <= 4
+
+
 def test_a_refresh_opens_few_shards_and_scans_no_table(spark, table, configure, tmp_path):
     configure({settings.SHARD_ROWS: 12})
     ways = {way: (ring(100 + 20 * (way // 4) + 2 * (way % 4)), HOUSE) for way in range(1, 16)}
@@ -105,8 +131,8 @@ def test_a_refresh_opens_few_shards_and_scans_no_table(spark, table, configure,
     elements = read_elements(spark, write_elements(table, tmp_path, ways))
     refresh.start_tracking(elements, Store(spark, store.folder), rules=rules)
 
-    def statuses(*edits):
-        changed = refresh.refresh_layers(table(TABLES["osm_changes"].schema, edits), store, rules)
+    def statuses(*feed):
+        changed = refresh.refresh_layers(table(TABLES["osm_changes"].schema, feed), store, rules)
         return {row.osm_id: row.status for row in changed.features.collect()}
 
     assert statuses(edit("way", 1, 9, HOUSE, refs=ring(108))) == {1: "updated"}
