@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartomill import settings
-from cartomill.execution import key_table, materialize
+from cartomill.execution import key_table, materialize, row_hash
 from cartomill.functions import cells
 from cartomill.functions import geometry as geo
 from cartomill.layer import keeps_srid
@@ -52,14 +52,16 @@ def cluster(
 def _cluster_on(
     grid: Grid, layer: DataFrame, gap: float, key: str, label: str, within: Sequence[str]
 ) -> DataFrame:
-    # A row is at home in the cell of its first vertex. In a pile, each two slices meet once.
+    # A row is at home in the cell of its first vertex. In a pile, each slice meets the next.
     at_home = cells.holds(F.col("_cell"), F.col("_start.x"), F.col("_start.y"))
+    meetings = F.sequence("_own", F.least(F.col("_own") + 1, F.col("_slices") - 1))
     nodes = cells.link_shapes(f"member.{key}", "member.geom", gap).alias("node")
     linked = materialize(
         grid.place_parts(layer.withColumn("_start", geo.first_vertex("geom")), gap / 2)
-        .select("*", own_slice(layer).alias("_own"), every_slice().alias("_other"))
-        .withColumn("_home", at_home & (F.col("_own") == F.col("_other")))
-        .groupBy("_cell", F.least("_own", "_other"), F.greatest("_own", "_other"), *within)
+        .withColumn("_own", own_slice(layer))
+        .withColumn("_meeting", F.explode(meetings))
+        .withColumn("_home", at_home & (F.col("_own") == F.col("_meeting")))
+        .groupBy("_cell", "_meeting", *within)
         .agg(F.collect_list(F.struct(*layer.columns, "_home")).alias("member"))
         .select(F.inline(F.arrays_zip("member", nodes)))
         .select(
@@ -73,10 +75,55 @@ def _cluster_on(
     edges = visitors.select("key", F.col("node").alias("src")).join(
         residents.select("key", F.col("node").alias("dst")), "key"
     )
-    return residents.join(connected_components(edges), "node", "left").select(
+    labelled = residents.join(connected_components(edges), "node", "left").select(
         *(F.col("resident")[column].alias(column) for column in layer.columns),
         F.coalesce("component", "node").alias(label),
     )
+    if not grid.has_piles:
+        return labelled
+
+    labelled = materialize(labelled)
+    shapes = labelled.select(F.col(label).alias("_label"), "geom", *within)
+    nodes = cells.link_shapes("member._label", "member.geom", gap).alias("dst")
+    missed = (
+        _stray_meetings(grid, shapes, gap)
+        .groupBy("_cell", "_meeting", *within)
+        .agg(F.collect_list(F.struct("_label", "geom")).alias("member"))
+        .select(F.inline(F.arrays_zip(F.col("member._label").alias("src"), nodes)))
+    )
+    renamed = connected_components(missed.distinct()).toDF(label, "_merged")
+    merged = labelled.join(renamed, label, "left")
+    return merged.select(*layer.columns, F.coalesce("_merged", label).alias(label))
+
+
+def _stray_meetings(grid: Grid, shapes: DataFrame, gap: float) -> DataFrame:
+    """Deal the shapes of piles to meetings, such that any two not yet known to be linked share one.
+
+    Nearly all of a pile carries one label already. Only the *strays* with other labels have to meet
+    every slice, so a pile that hangs together costs in proportion to its size.
+    """
+    piled = materialize(grid.place_parts(shapes, gap / 2).where(F.col("_slices") > 1))
+    n_strays = F.sum("count") - F.max("count")
+    contested = key_table(
+        piled.groupBy("_cell", "_label")
+        .count()
+        .groupBy("_cell")
+        .agg(
+            F.max_by("_label", "count").alias("_main"),
+            F.ceil(n_strays / settings.CELL_CAPACITY.of(shapes)).alias("_stray_slices"),
+        )
+        .where(F.col("_stray_slices") > 0)
+    )
+
+    # The main label's slices count up from 0, and those of the strays down from -1.
+    is_stray, lowest = F.col("_label") != F.col("_main"), -F.col("_stray_slices")
+    own = F.when(is_stray, lowest + F.pmod(row_hash(shapes), -lowest)).otherwise(own_slice(shapes))
+    others = F.sequence(lowest, F.when(is_stray, F.col("_slices")).otherwise(0) - 1)
+    return (
+        piled.join(contested, "_cell")
+        .select("*", own.alias("_own"), F.explode(others).alias("_other"))
+        .withColumn("_meeting", F.sort_array(F.array("_own", "_other")))
+    )
 
 
 def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
