@@ -1,9 +1,12 @@
+import math
 import random
 import string
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +43,50 @@ def test_classifier_learns_word_order_in_several_shards_and_reruns_agree(spark,
     assert [round(score) for (score,) in first[300:]] == [0, 1] * 50
 
 
+def test_training_equals_the_update_rule_applied_weight_by_weight():
+    rng, training = random.Random(0), quality_model.Training(feature_bits=8, epochs=3)
+    tokens = pa.array([rng.choices(range(30), k=rng.randrange(12)) for _ in range(40)])
+    labels = [float(rng.random() < 0.5) for _ in tokens]
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        if abs(z[i]) <= training.l1:
+            return 0.0
+        rate = (training.beta + math.sqrt(n[i])) / training.alpha + training.l2
+        return -(z[i] - math.copysign(training.l1, z[i])) / rate
+
+    for row in [*range(len(labels))] * training.epochs:
+        [(_, features, values)] = quality_model._sparse_vectors(tokens[row : row + 1], training)
+        vector = dict(zip(features, values, strict=True))
+        chance = 1 / (1 + math.exp(-sum(weight(i) * value for i, value in vector.items())))
+        for i, value in vector.items():
+            gradient = (chance - labels[row]) * value
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / training.alpha
+            z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
+
+    examples = pa.table({"turn": range(len(labels)), "label": labels, "tokens": tokens})
+    fitted = quality_model._follow_the_regularised_leader(examples, training).to_pydict()
+    expected = {i: weight(i) for i in z if weight(i)}
+    assert dict(zip(*fitted.values(), strict=True)) == pytest.approx(expected)
+
+
+def test_scores_equal_a_plain_dot_product(spark, documents):
+    # With one weight for all features, the product does not depend on where words are hashed to.
+    training = quality_model.Training()
+    features = np.arange(1 << training.feature_bits)
+    model = quality_model.QualityModel(training, features, np.full(len(features), 0.1))
+    texts = ["one", "a b a b b c", prose(random.Random(0), 30)]
+
+    def plain(text):
+        parts = text.split()
+        echoes = [sum(map(str.__eq__, parts, parts[gap:])) for gap in (1, 2)]
+        counts = [*Counter([*parts, *pairwise(parts)]).values(), *echoes]
+        return 1 / (1 + math.exp(-0.1 * (1 + sum(math.sqrt(n / len(parts)) for n in counts))))
+
+    scores = documents(texts).select(quality_model.quality_score(spark, model)).collect()
+    assert [score for (score,) in scores] == pytest.approx(list(map(plain, texts)))
+
+
 def test_classifier_without_labels_or_documents(spark, documents, table):
     score = quality_model.quality_score(
         spark, quality_model.fit_quality(documents([]), table(LABELS, []))
