@@ -24,7 +24,7 @@ _MOVE_WEIGHT = 0.0015
 _BEND_WEIGHT = 0.02
 _NEIGHBOUR_WEIGHT = 0.05
 
-_N_LINEARISATIONS = 24
+_N_LINEARISATIONS = 18
 _N_DESCENTS = 12
 _MOMENTUM = 0.85
 

@@ -71,19 +71,7 @@ class SpatialIndex:
             .select(*probes.columns, *self.columns)
         )
 
-    def near_any(self, probes: DataFrame, geom: str) -> DataFrame:
-        """The distinct probes, less their shape, that have an indexed shape within the distance."""
-        is_near = geo.is_within(geom, self.geom, self.distance)
-        hits = self._join_boxes(probes, geom, first_match=is_near)
-        return hits.select(probes.columns).drop(geom).distinct()
-
-    def _join_boxes(
-        self,
-        probes: DataFrame,
-        geom: str,
-        n_probes: int | None = None,
-        first_match: Column | None = None,
-    ) -> DataFrame:
+    def _join_boxes(self, probes: DataFrame, geom: str, n_probes: int | None) -> DataFrame:
         common_srid(srid_of(probes, geom), srid_of(self.entries, self.geom))
         if shared := set(probes.columns) & set(self.columns):
             raise ValueError(f"Both sides of the join have the columns {sorted(shared)}")
@@ -120,11 +108,8 @@ class SpatialIndex:
         placed = placed.withColumn("_slice", every_slice())
         # Size estimates overlook the rows that explode adds, so neither side may be broadcast.
         entries = entries.withColumnsRenamed({c: f"_entry{c}" for c in key}).hint("merge")
-        if first_match is not None and bulky is None and self.bulky is None:
-            return placed.join(entries, may_meet & first_match, "left_semi")
         pairs = _fetch(placed.join(entries, may_meet), geom, "probe", bulky)
-        pairs = _fetch(pairs, self.geom, "entry", self.bulky)
-        return pairs if first_match is None else pairs.where(first_match)
+        return _fetch(pairs, self.geom, "entry", self.bulky)
 
 
 def _place(

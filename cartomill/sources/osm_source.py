@@ -1,10 +1,11 @@
 """OSM extracts as a Spark data source: ``spark.read.format("osm").load(folder)``.
 
 A scan decodes only the element types that it is asked for, and a damaged file gives no row. Tasks
-cannot tell each other of damage, so by itself the source gives each file to one task. A *survey*,
-which Spark makes once for any number of scans, lists the byte ranges of the sound files and the
-types in each. With it, large files are shared among tasks, and ranges without a wanted type are
-never opened.
+cannot tell each other of damage, so by itself the source gives each file to one task.
+
+An *inventory*, which Spark takes once for any number of scans, lists the byte ranges of the sound
+files and the types in each. With it, large files are shared among tasks, and ranges without a
+wanted type are never opened.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from cartomill.sources import extracts
 # Opening a file takes about as long as decoding this many of its bytes.
 _OPENING_BYTES = 64 << 10
 
-_SURVEYED = "path string, start bigint, reached bigint, reason string, types array<string>"
+_INSPECTED = "path string, start bigint, reached bigint, reason string, types array<string>"
 
 
 def register_osm_source(spark: SparkSession) -> None:
@@ -45,9 +46,9 @@ def register_osm_source(spark: SparkSession) -> None:
 def read_osm(spark: SparkSession, folder: str) -> Elements:
     """The current elements in the sound files of a folder. Each type is decoded when it is used."""
     register_osm_source(spark)
-    survey = f"{scratch_folder(spark, 'survey')}/ranges"
-    survey_extracts(spark, folder).write.parquet(survey)
-    options = {"path": Files(spark).uri(folder), "survey": Files(spark).uri(survey)}
+    inventory = f"{scratch_folder(spark, 'inventory')}/ranges"
+    take_inventory(spark, folder).write.parquet(inventory)
+    options = {"path": Files(spark).uri(folder), "inventory": Files(spark).uri(inventory)}
 
     def current(element_type: str) -> DataFrame:
         rows = spark.read.format("osm").options(**options, types=element_type).load()
@@ -56,7 +57,7 @@ def read_osm(spark: SparkSession, folder: str) -> Elements:
     return Elements(*map(current, ELEMENT_TYPES))
 
 
-def survey_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def take_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The byte ranges of a folder's files, with their ``types``, less those of damaged files.
 
     Only files of several ranges are decoded for this; of the others, ``types`` is null.
@@ -67,7 +68,7 @@ def survey_extracts(spark: SparkSession, folder: str) -> DataFrame:
     shared = ranges.where(is_partial).repartition(n_tasks, "path", "start")
     decoded = to_arrow_schema(StructType.fromDDL(extracts.DECODED_SCHEMA))
     inspect = partial(_inspect, split_bytes, decoded)
-    found = materialize(extracts.expand(shared, inspect, _SURVEYED))
+    found = materialize(extracts.expand(shared, inspect, _INSPECTED))
     real = ranges.join(extracts.false_starts(ranges, found), ["path", "start"], "left_anti")
     real = real.join(found, ["path", "start"], "left")
     damaged = real.where(F.isnotnull("damage") | F.isnotnull("reason")).select("path")
@@ -78,7 +79,7 @@ def survey_extracts(spark: SparkSession, folder: str) -> DataFrame:
 class OsmDataSource(DataSource):
     """One row per element of each PBF or XML file under a folder, with the file's ``path``.
 
-    Options: ``types``, a list like ``node,way``; ``survey``, a stored ``survey_extracts``; and
+    Options: ``types``, a list like ``node,way``; ``inventory``, a stored ``take_inventory``; and
     ``splitBytes``, the input of one task.
 
     The types are pushed down by an option and not by a filter, because Spark 4.1 keeps the filters
@@ -103,7 +104,8 @@ class OsmReader(DataSourceReader):
     """Packs byte ranges into input partitions, and decodes each partition into Arrow batches."""
 
     def __init__(self, options: dict, schema: pa.Schema):
-        self._folder, self._survey, self._schema = options["path"], options.get("survey"), schema
+        self._folder, self._schema = options["path"], schema
+        self._inventory = options.get("inventory")
         self._split_bytes = int(options.get("splitBytes", settings.EXTRACT_SPLIT_BYTES.default))
         self._types = set(options.get("types", ",".join(ELEMENT_TYPES)).split(","))
         if unknown := self._types - set(ELEMENT_TYPES):
@@ -112,7 +114,7 @@ class OsmReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         """Runs of ranges, each worth about ``splitBytes`` of decoding."""
         runs, filled = [[]], 0
-        for split in self._surveyed_ranges() if self._survey else self._whole_files():
+        for split in self._listed_ranges() if self._inventory else self._whole_files():
             if filled >= self._split_bytes:
                 runs.append([])
                 filled = 0
@@ -139,8 +141,8 @@ class OsmReader(DataSourceReader):
                     raise OSError(f"{split['path']} has changed since it was checked")
                 yield batch.filter(pc.is_null(batch["reached"])).select(self._schema.names)
 
-    def _surveyed_ranges(self) -> list[dict]:
-        system, path = extracts.locate(self._survey)
+    def _listed_ranges(self) -> list[dict]:
+        system, path = extracts.locate(self._inventory)
         ranges = pq.read_table(path, filesystem=system).to_pylist()
         wanted = (one for one in ranges if one["types"] is None or self._types & set(one["types"]))
         return sorted(wanted, key=lambda split: (split["path"], split["start"]))

@@ -11,7 +11,7 @@ from cartomill.sources.osm_source import (
     OsmReader,
     read_osm,
     register_osm_source,
-    survey_extracts,
+    take_inventory,
 )
 from tests.test_extracts import DAMAGED, ELEMENTS, WHOLE
 
@@ -44,10 +44,10 @@ def test_damaged_files_give_no_row_and_no_filter_outlives_its_scan(spark, folder
     assert_each_whole_file_gives(elements.collect(), ELEMENTS)
 
 
-def test_a_survey_shares_files_among_tasks_and_prunes_ranges(spark, folder, configure, tmp_path):
+def test_an_inventory_splits_files_and_prunes_ranges(spark, folder, configure, tmp_path):
     configure({settings.EXTRACT_SPLIT_BYTES: 60})
-    options = {"path": folder, "survey": str(tmp_path / "survey")}
-    survey_extracts(spark, folder).write.parquet(options["survey"])
+    options = {"path": folder, "inventory": str(tmp_path / "inventory")}
+    take_inventory(spark, folder).write.parquet(options["inventory"])
     scan = spark.read.format("osm").options(**options)
     assert_each_whole_file_gives(scan.load().collect(), ELEMENTS)
     assert_each_whole_file_gives(scan.option("types", "node").load().collect(), NODES)
