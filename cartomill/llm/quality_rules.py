@@ -220,8 +220,9 @@ def _n_repeat_words(words: Column) -> Column:
         def with_copy(window: Column, i: Column) -> Column:
             before = F.get(windows, i - 1)
             covered = (one["start"] + shift for one in (before, window) for shift in range(3))
-            is_copy = F.slice(words, window["start"], 3) == F.slice(words, before["start"], 3)
-            is_copy = (window["hash"] == before["hash"]) & is_copy
+            is_copy = window["hash"] == before["hash"]
+            for shift in (-1, 0, 1):
+                is_copy &= words[window["start"] + shift] == words[before["start"] + shift]
             return F.when(is_copy, F.array(*covered)).otherwise(F.array())
 
         return F.size(F.array_distinct(F.flatten(F.transform(windows, with_copy))))
