@@ -5,28 +5,40 @@ would take several times the space of the text. Here each shard sums up its own
 them into one row per bucket; each bucket adds up what it gets and answers only for features that
 occur more than once. However common a feature is, it costs one entry per shard.
 
+Shards and buckets both grow in number with the corpus, so those rows would shrink to single
+entries. Beyond ``FAN_OUT`` buckets, entries therefore travel by way of relays. With n buckets, a
+shard writes to the relays of sqrt(n) ranges of buckets, and a relay sums up sqrt(n) shards and
+writes to the sqrt(n) buckets of its range. Answers come back the same way, and are the same.
+
 A feature is known by its bucket and 32 more bits. Two that agree in those count as one, so callers
 may use tallies to find candidates but never to decide a result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartomill.llm.corpus import run_starts
 
+# Keys count from the row's bucket, so those of a whole range of buckets take more than 32 bits.
 PACKED = "shard long, bucket long, keys array<int>, counts array<int>, firsts array<int>"
+RANGES = "shard long, bucket long, keys array<long>, counts array<int>, firsts array<int>"
+
+FAN_OUT = 8192
 
 
 def tally_shared(
     shards: DataFrame,
     features: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     n_buckets: int,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Rows to cogroup with ``shards`` by ``shard``, and to read there with ``Tally``.
 
@@ -34,70 +46,122 @@ def tally_shared(
     of a feature, and a label of whatever holds that occurrence. Labels are cut to 32 bits, so an
     entry takes the same space however large the corpus is.
     """
+    span = relay_span(n_buckets, fan_out)
 
     def pack(rows: pa.Table) -> pa.Table:
         hashes, holders = features(rows)
-        keys = _keys(hashes, n_buckets)
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        keys = keys[order[starts]]
-        bounds = np.append(run_starts(keys >> 32), len(keys))
-        return _packed_rows(
-            np.full(len(bounds) - 1, rows["shard"][0].as_py()),
-            keys[bounds[:-1]] >> 32,
-            bounds,
-            keys=keys.astype(np.int32),
-            counts=np.diff(starts, append=len(order)).astype(np.int32),
-            firsts=np.minimum.reduceat(holders.astype(np.int32)[order], starts),
-        )
-
-    return (
+        keys, counts = _keys(hashes, n_buckets), np.ones(len(hashes), np.int32)
+        return _pack(rows["shard"][0].as_py(), keys, counts, holders.astype(np.int32), span)
+
+    def answers_to(packed: DataFrame) -> DataFrame:
+        return packed.groupBy("bucket").applyInArrow(_add_up, PACKED)
+
+    if span == 1:
+        return answers_to(shards.groupBy("shard").applyInArrow(pack, PACKED))
+
+    # To the buckets, a relay is a shard like any other.
+    relays = (
         shards.groupBy("shard")
-        .applyInArrow(pack, PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_add_up, PACKED)
+        .applyInArrow(pack, RANGES)
+        .withColumn("relay", F.floor(F.col("shard") / span) * n_buckets + F.col("bucket"))
+        .repartition("relay")
+        .groupBy("relay")
     )
+    answers = answers_to(relays.applyInArrow(_pass_on, PACKED))
+    return relays.cogroup(answers.groupBy("shard")).applyInArrow(_pass_back, RANGES)
+
+
+def relay_span(n_buckets: int, fan_out: int = FAN_OUT) -> int:
+    """How many shards and how many buckets one relay serves; 1 where none is needed."""
+    return 1 if n_buckets <= fan_out else math.isqrt(n_buckets - 1) + 1
 
 
 class Tally:
     """What the whole corpus says about the features of one shard."""
 
     def __init__(self, packed: pa.Table, n_buckets: int):
-        buckets = np.repeat(packed["bucket"].to_numpy(), pc.list_value_length(packed["keys"]))
-        keys = buckets << 32 | _flat(packed["keys"]).view(np.uint32)
-        order = np.argsort(keys)
         self._n_buckets = n_buckets
+        self._entries = _Entries(packed)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each feature occurs and, if more than once, the smallest of its holders."""
+        return self._entries.look_up(_keys(hashes, self._n_buckets))
+
+
+class _Entries:
+    """Answers sorted by key. A key without an answer occurs once."""
+
+    def __init__(self, packed: pa.Table):
+        keys = _whole_keys(packed)
+        order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._counts = np.append(_flat(packed["counts"])[order], 1)
         self._firsts = np.append(_flat(packed["firsts"])[order], 0)
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each feature occurs and, if more than once, the smallest of its holders."""
-        keys = _keys(hashes, self._n_buckets)
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = np.searchsorted(self._keys, keys)
         found[self._keys[found] != keys] = -1
         return self._counts[found], self._firsts[found]
 
 
-def _add_up(packed: pa.Table) -> pa.Table:
-    _, feature = np.unique(_flat(packed["keys"]), return_inverse=True)
-    counts = np.bincount(feature, _flat(packed["counts"])).clip(max=np.iinfo(np.int32).max)
+def _pack(
+    shard: int, keys: np.ndarray, counts: np.ndarray, firsts: np.ndarray, span: int
+) -> pa.Table:
+    """Sum up equal keys, and make a row for each range of ``span`` buckets that has any."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    keys = keys[order[starts]]
+    counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    buckets = (keys >> 32) // span * span
+    bounds = np.append(run_starts(buckets), len(keys))
+    return _packed_rows(
+        np.full(len(bounds) - 1, shard),
+        buckets[bounds[:-1]],
+        bounds,
+        keys=(keys - (buckets << 32)).astype(np.int32 if span == 1 else np.int64),
+        counts=counts.clip(max=np.iinfo(np.int32).max).astype(np.int32),
+        firsts=np.minimum.reduceat(firsts[order], starts),
+    )
+
+
+def _pass_on(asked: pa.Table) -> pa.Table:
+    counts, firsts = _flat(asked["counts"]), _flat(asked["firsts"])
+    return _pack(asked["relay"][0].as_py(), _whole_keys(asked), counts, firsts, span=1)
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answer(asked, *_Entries(answers).look_up(_whole_keys(asked)))
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    _, feature = np.unique(_flat(asked["keys"]), return_inverse=True)
+    counts = np.bincount(feature, _flat(asked["counts"])).clip(max=np.iinfo(np.int32).max)
     firsts = np.full(len(counts), np.iinfo(np.int32).max, np.int32)
-    np.minimum.at(firsts, feature, _flat(packed["firsts"]))
+    np.minimum.at(firsts, feature, _flat(asked["firsts"]))
+    return _answer(asked, counts[feature], firsts[feature])
 
-    shared = np.flatnonzero(counts[feature] > 1)
-    senders = np.searchsorted(np.cumsum(pc.list_value_length(packed["keys"])), shared, "right")
+
+def _answer(asked: pa.Table, counts: np.ndarray, firsts: np.ndarray) -> pa.Table:
+    """The rows that were sent, with the totals of their entries and only the shared ones left."""
+    shared = np.flatnonzero(counts > 1)
+    senders = np.searchsorted(np.cumsum(pc.list_value_length(asked["keys"])), shared, "right")
     starts = run_starts(senders)
     return _packed_rows(
-        packed["shard"].to_numpy()[senders[starts]],
-        packed["bucket"].to_numpy()[senders[starts]],
+        asked["shard"].to_numpy()[senders[starts]],
+        asked["bucket"].to_numpy()[senders[starts]],
         np.append(starts, len(shared)),
-        keys=_flat(packed["keys"])[shared],
-        counts=counts[feature[shared]].astype(np.int32),
-        firsts=firsts[feature[shared]],
+        keys=_flat(asked["keys"])[shared],
+        counts=counts[shared].astype(np.int32),
+        firsts=firsts[shared].astype(np.int32),
     )
 
 
+def _whole_keys(packed: pa.Table) -> np.ndarray:
+    buckets = np.repeat(packed["bucket"].to_numpy(), pc.list_value_length(packed["keys"]))
+    keys = _flat(packed["keys"])
+    return (buckets << 32) + (keys.view(np.uint32) if keys.dtype == np.int32 else keys)
+
+
 def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes % np.uint64(n_buckets << 32)).view(np.int64)
 
