@@ -12,7 +12,8 @@ of two parts gives signatures of which every similar pair shares one.
 3. For each signature, the most typical holder also visits the other holders' cells, which joins
    even huge families with linear work.
 4. Holders that are then still outside their signature's largest component visit all of its cells,
-   so no link is lost.
+   so no link is lost. Where that would take many visits per holder, as among texts from one
+   template, the holders form a crowd and are first split by their rarer shingles (``crowds``).
 
 Shingles are compared by 64-bit hashes.
 """
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartomill.execution import materialize, materialize_counted
+from cartomill.execution import materialize, materialize_counted, materialize_with
 from cartomill.llm.corpus import (
     document_key,
     keep_documents,
@@ -39,6 +40,7 @@ from cartomill.llm.corpus import (
     scramble,
     short_lived_shuffles,
 )
+from cartomill.llm.crowds import seat_crowd
 from cartomill.llm.tallies import Tally, tally_shared
 from cartomill.operators.components import connected_components
 from cartomill.session import prepare, ship_package
@@ -59,6 +61,9 @@ SEAT_WEIGHT = 128
 # The cells that a guest must visit are listed in tours of about this many.
 TOUR_CELLS = 256
 
+# In a crowd, a set gets about one seat for this much of its weight. Fewer visits are just made.
+CROWD_SEAT_WEIGHT = 64
+
 PROFILE = (
     "key struct<doc_id: long, text_hash: long>, n_shingles long, anchor long, "
     "buckets array<long>, shingles array<long>"
@@ -116,10 +121,10 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         members = members.join(components, F.col("component") == F.col("id"), "left")
         members = materialize(members.withColumn("component", F.coalesce("joined", "component")))
 
-        guests, n_guests = materialize_counted(_outside_guests(members))
-        if n_guests:
-            hosts = members.join(guests.select("cell").distinct(), "cell")
+        meetings = list(_remaining_meetings(members, sets, similarity))
+        for hosts, guests in meetings:
             links = links.union(_link_cells(hosts, guests, sets, similarity))
+        if meetings:
             components = connected_components(links).toDF("id", "joined")
 
     return profiles.join(components, F.col("key.doc_id") == F.col("id"), "left").select(
@@ -268,7 +273,7 @@ def _seat_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _typical_guests(members: DataFrame) -> DataFrame:
     """The least odd holder of each bucket, as a guest in the other holders' cells."""
-    holders = members.withColumn("bucket", F.explode("buckets"))
+    holders = _holders(members)
     typical = holders.groupBy("bucket").agg(
         F.min(F.struct("oddity", "member", "component", "weight", "cell")).alias("guest")
     )
@@ -280,33 +285,81 @@ def _typical_guests(members: DataFrame) -> DataFrame:
     )
 
 
-def _outside_guests(members: DataFrame) -> DataFrame:
-    """Holders outside a bucket's largest component, as guests in the bucket's other cells.
+def _remaining_meetings(
+    members: DataFrame, sets: DataFrame, similarity: Similarity
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Tables of hosts and guests, among which every link between two components is found.
 
-    A family's many buckets span nearly the same cells. So buckets with one circle of cells count
-    once, and a guest's circles are united before a row is made for each visit.
+    The members of one ``party`` need not visit each other. At first a party is a component. The
+    holders of crowded buckets get cells of their own, and so become one party.
     """
-    holders = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    parties = materialize(holders.groupBy("bucket", "cell", "component").count())
-    spread = parties.select("bucket", "cell").distinct()
+    members = members.withColumn("party", F.col("component").cast("string"))
+    parties, contested, n_crowded = _contests(members)
+    if n_crowded:
+        crowded = contested.where(F.col("crowded")).select("bucket")
+        crowd = materialize(
+            salted_join(_holders(members), crowded, ["bucket"], spread_by="member")
+            .select("member", "component", "weight")
+            .distinct()
+        )
+        with_sets = crowd.join(sets.select("member", "n_shingles", "shingles"), "member")
+        yield seat_crowd(materialize(with_sets), similarity.percent, similarity.cell_weight)
+
+        as_one = crowd.select("member", F.lit("crowd").alias("joint_party"))
+        members = members.join(as_one, "member", "left")
+        members = members.withColumn("party", F.coalesce("joint_party", "party"))
+        parties, contested, _ = _contests(members)
+
+    guests, n_guests = materialize_counted(_outside_guests(members, parties, contested))
+    if n_guests:
+        yield members.join(guests.select("cell").distinct(), "cell"), guests
+
+
+def _holders(members: DataFrame) -> DataFrame:
+    return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _contests(members: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Each bucket's parties by cell, the buckets with several of both, and how many are crowded."""
+    parties = materialize(
+        _holders(members)
+        .groupBy("bucket", "cell", "party")
+        .agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
+    )
     circles = (
-        spread.groupBy("bucket")
+        parties.select("bucket", "cell")
+        .distinct()
+        .groupBy("bucket")
         .agg(F.bit_xor("cell").alias("circle"), F.count("*").alias("n_cells"))
         .where(F.col("n_cells") > 1)
     )
-    contested = materialize(
-        parties.groupBy("bucket", "component")
-        .agg(F.sum("count").alias("size"))
+    sums = F.sum("size").alias("size"), F.sum("load").alias("load")
+    n_visits = (F.col("size") - F.col("largest.size")).cast("double") * (F.col("n_cells") - 1)
+    contested, totals = materialize_with(
+        parties.groupBy("bucket", "party")
+        .agg(*sums)
         .groupBy("bucket")
-        .agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"))
-        .where(F.col("largest.size") < F.col("total"))
+        .agg(F.max(F.struct("size", "party")).alias("largest"), *sums)
+        .where(F.col("largest.size") < F.col("size"))
         .join(circles, "bucket")
+        .withColumn("crowded", n_visits > F.col("load") / CROWD_SEAT_WEIGHT)
+        .drop("size", "load"),
+        n_crowded=F.count_if("crowded"),
     )
+    return parties, contested, totals["n_crowded"]
+
 
+def _outside_guests(members: DataFrame, parties: DataFrame, contested: DataFrame) -> DataFrame:
+    """Holders outside a bucket's largest party, as guests in the bucket's other cells.
+
+    A family's many buckets span nearly the same cells. So buckets with one circle of cells count
+    once, and a guest's circles are united before a row is made for each visit.
+    """
+    spread = parties.select("bucket", "cell").distinct()
     outsiders = materialize(
         salted_join(parties, contested, ["bucket"], spread_by="cell")
-        .where(F.col("component") != F.col("largest.component"))
-        .join(holders, ["bucket", "cell", "component"])
+        .where(F.col("party") != F.col("largest.party"))
+        .join(_holders(members), ["bucket", "cell", "party"])
         .select("circle", "member", "component", "weight", F.col("cell").alias("own_cell"))
         .distinct()
     )
