@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 from cartomill.llm import licenses
 from tests.llm.texts import LOWER_ASCII, prose
@@ -60,6 +61,47 @@ def test_an_edited_notice_is_one_span_and_a_scattered_one_is_none(documents):
     ]
 
 
+def plain_spans(text, template):
+    """Compare every gram of a text with every gram of a template, and merge close diagonals."""
+    found, wanted = (re.findall("[a-z0-9]+", part.lower()) for part in (text, template.wording))
+    width, hits = template.gram_words, defaultdict(list)
+    for at in range(len(found) - width + 1):
+        for own in range(len(wanted) - width + 1):
+            if found[at : at + width] == wanted[own : own + width]:
+                hits[at - own].append((at, own))
+    spans, previous = [], None
+    for diagonal in sorted(hits):
+        if previous is None or diagonal - previous > template.max_drift:
+            spans.append([])
+        spans[-1] += hits[diagonal]
+        previous = diagonal
+    for span in spans:
+        start, end = min(span)[0], max(span)[0] + width
+        covered = {own + shift for _, own in span for shift in range(width)}
+        similarity = len(covered) / max(len(wanted), end - start)
+        if similarity >= template.min_similarity:
+            yield start, end, similarity
+
+
+def test_merged_diagonals_equal_a_plain_comparison_of_all_grams(documents):
+    rng, texts = random.Random(2), []
+    for wording in list(licenses.NOTICE_WORDINGS.values()) * 8:
+        parts = wording.split() * rng.randint(1, 2)
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(parts))
+            parts[at : at + rng.randint(0, 2)] = prose(rng, rng.randint(0, 10)).split()
+        texts.append(" ".join([prose(rng, rng.randint(0, 9)), *parts]))
+    expected = [
+        (doc_id, index, *span)
+        for doc_id, text in enumerate(texts)
+        for index, template in enumerate(licenses.TEMPLATES)
+        for span in plain_spans(text, template)
+    ]
+    found = licenses.find_licenses(documents(texts)).drop("key", "label").collect()
+    assert sorted(found) == sorted(expected)
+    assert sum(row.similarity < 1 for row in found) >= 10
+
+
 def test_repeated_rows_null_ids_and_empty_tables(documents):
     docs = documents([(None, "CC BY-SA"), (None, "CC BY-SA"), (1, None)])
     found = licenses.find_licenses(docs).select("label", "doc_id").collect()

@@ -1,6 +1,7 @@
 import math
 import random
 import string
+import unicodedata
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -143,6 +144,55 @@ def test_each_histogram_rejects_what_the_other_misses(documents, rows, quality):
     assert [row.kept for row in result if row.doc_id is None] == [True, True]
 
 
+def class_shares(text):
+    by_category = {"Ll": 0, "Lu": 2, "Lt": 2, "Lo": 3, "Lm": 3, "Pd": 5, "Pi": 5, "Pf": 5}
+    listed = {1: string.whitespace, 5: ".,;:'\"()", 6: "!?"}
+    by_character = {character: index for index, members in listed.items() for character in members}
+    counts = np.zeros(quality_rules.N_CLASSES)
+    for character, count in Counter(text).items():
+        category = unicodedata.category(character)
+        broadly = {"M": 3, "N": 4}.get(category[0], 7)
+        counts[by_character.get(character, by_category.get(category, broadly))] += count
+    return counts / len(text)
+
+
+def word_shares(text, common):
+    counts = Counter(word if word in common else None for word in words(text))
+    return np.array([counts[word] for word in (*common, None)]) / counts.total()
+
+
+def plain_distance(shares, reference):
+    def entropy(values):
+        return -sum(value * math.log2(value) for value in values if value)
+
+    reference = reference / reference.sum()
+    return math.sqrt(entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2)
+
+
+def test_distances_equal_those_of_plain_histograms(documents, rows):
+    sample = [row for row in rows.values() if row["lang"] and len(words(row["text"])) >= 80][:160]
+    given = [(row["doc_id"], row["text"], row["lang"]) for row in sample]
+    result = {row.doc_id: row for row in quality_rules.apply_rules(documents(given)).collect()}
+    rules = quality_rules.QualityRules()
+
+    for language in {lang for _, _, lang in given}:
+        own = {doc_id: text for doc_id, text, lang in given if lang == language}
+        holders = Counter(word for text in own.values() for word in set(words(text)))
+        common = sorted(holders, key=lambda word: (-holders[word], word))[: rules.n_common_words]
+        sound = {text for doc_id, text in own.items() if not result[doc_id].base_failed}
+
+        medians = np.median([class_shares(text) for text in sound], axis=0)
+        prior = rules.prior_weight * np.array(quality_rules.PROSE_SHARES)
+        classes = len(sound) ** 2 * medians / medians.sum() + prior
+        mean_words = sum(word_shares(text, common) for text in sound)
+        for doc_id, text in own.items():
+            by_class = plain_distance(class_shares(text), classes)
+            by_word = plain_distance(word_shares(text, common), mean_words)
+            # The operator counts the shares of its references in ten-thousandths.
+            assert result[doc_id].char_distance == pytest.approx(by_class, abs=1e-3)
+            assert result[doc_id].word_distance == pytest.approx(by_word, abs=1e-3)
+
+
 def test_jensen_shannon_distance(spark):
     pairs = [([1.0, 0.0], [0.0, 1.0]), ([0.3, 0.7], [0.3, 0.7]), ([1.0, 0.0], [0.5, 0.5])]
     columns = [quality_rules.jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs]
