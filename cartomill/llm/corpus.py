@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartomill import settings
+from cartomill.execution import count_rows, materialize_with
 
 # White space is the six ASCII blanks, as in Java's \s, and a word is a run of anything else.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -28,14 +29,34 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``key`` in ``keys``, whatever other columns it has."""
-    return (
-        docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-        .join(keys, "key", "left_semi")
-        .dropDuplicates(["key"])
-        .select("row.*")
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each whole ``row`` with its ``key``, whatever columns it has.
+
+    The key has exactly the type of one read from Parquet. Otherwise a join would cast it, and a
+    grouping by key after that join would shuffle all texts a second time.
+    """
+    key = document_key()
+    stored_type = docs.select(key).schema[0].dataType.toNullable()
+    return docs.select(key.cast(stored_type).alias("key"), F.struct("*").alias("row"))
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame, stays: Column) -> DataFrame:
+    """One whole row of each document that ``stays``. ``verdicts`` has one row for every ``key``.
+
+    The texts are shuffled at most once, and not at all if few documents go and no row is repeated.
+    """
+    verdicts, totals = materialize_with(
+        verdicts.select("key", stays.alias("stays")),
+        n_keys=F.count("*"),
+        n_dropped=F.count_if(~F.col("stays")),
     )
+    rows = keyed_rows(docs)
+    few_go = totals["n_dropped"] <= settings.BROADCAST_ROWS.of(docs)
+    if few_go and count_rows(docs) == totals["n_keys"]:
+        kept = rows.join(F.broadcast(verdicts.where(~F.col("stays"))), "key", "left_anti")
+    else:
+        kept = rows.join(verdicts.where("stays"), "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str) -> DataFrame:

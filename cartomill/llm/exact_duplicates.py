@@ -47,7 +47,7 @@ def copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The one document that stays of each of the ``copy_groups``."""
-    return keep_documents(docs, copy_groups(docs, block_chars).where(F.col("kept")))
+    return keep_documents(docs, copy_groups(docs, block_chars), F.col("kept"))
 
 
 def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:

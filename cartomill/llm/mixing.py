@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartomill.execution import broadcast_if_small, materialize, materialize_counted
-from cartomill.llm.corpus import WORD, document_key
+from cartomill.llm.corpus import WORD, document_key, keyed_rows
 from cartomill.operators.numbering import number_rows
 
 # Schedules that average 5, 2 and 1: the first fades, the second peaks midway, the third rises.
@@ -67,8 +67,7 @@ def mix_documents(
     plan = plan_mix(docs, schedules, share, max_epochs, seed).select("key", "positions")
     orders = materialize(order_draws(materialize(plan)))
     return (
-        docs.drop(ORDER)
-        .select(document_key().alias("key"), F.struct("*").alias("row"))
+        keyed_rows(docs.drop(ORDER))
         .join(orders, "key")
         .dropDuplicates(["key"])
         .select("row.*", F.explode("orders").alias(ORDER))

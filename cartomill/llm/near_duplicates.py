@@ -95,7 +95,7 @@ def near_copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest ``doc_id`` of each of the ``near_copy_groups``."""
     groups = near_copy_groups(docs, similarity)
-    return keep_documents(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return keep_documents(docs, groups, F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
