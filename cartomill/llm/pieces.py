@@ -45,7 +45,7 @@ CACHED_PAIRS = 1 << 18
 def token_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; returns the token count and digests of ids and text."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return decode_ids(encode_texts(docs)).select(
+    return encode_texts(docs, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
