@@ -35,14 +35,7 @@ WINDOW best_first AS (PARTITION BY content ORDER BY n_chars DESC, doc_id)
 def copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the copy that stays, the size of its group and a digest of its text."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    digests = docs.select(
-        document_key().alias("key"), F.sha2(_without_blanks(), 256).alias("text_sha256")
-    ).distinct()
-    return (
-        copy_groups(docs)
-        .join(digests, "key")
-        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
-    )
+    return copy_groups(docs, with_digest=True).drop("key")
 
 
 def drop_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -50,13 +43,16 @@ def drop_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     return keep_documents(docs, copy_groups(docs, block_chars), F.col("kept"))
 
 
-def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def copy_groups(
+    docs: DataFrame, block_chars: int = BLOCK_CHARS, with_digest: bool = False
+) -> DataFrame:
     """Group the documents whose texts are identical once all white space is deleted.
 
     Returns ``key``, ``doc_id``, ``keep_id``, ``group_size`` and ``kept`` for every document. The
     longest original text of a group stays; ties go to the smallest ``doc_id``, null last. Null,
     empty and blank texts form one group. Rows equal in ``doc_id`` and ``text`` are one document.
-    A longer text only adds levels, one for each doubling.
+    A longer text only adds levels, one for each doubling. ``with_digest`` adds ``text_sha256``,
+    the digest of the text without white space, which plays no part in the grouping.
     Other columns are ignored whatever their names, and no rows give no rows.
     """
     texts = docs.select(
@@ -64,9 +60,9 @@ def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
         _without_blanks().alias("content"),
     )
-    identities = name_texts(
-        texts.select(F.struct("key", "n_chars").alias("owner"), "content"), block_chars
-    )
+    extras = {"text_sha256": F.sha2("content", 256)} if with_digest else {}
+    owner = F.struct("key", "n_chars", *extras).alias("owner")
+    identities = name_texts(texts.withColumns(extras).select(owner, "content"), block_chars)
     named = materialize(identities.select("owner.*", "level", "name"))
 
     preference = F.struct(-F.col("n_chars"), F.col("key.doc_id").isNull(), F.col("key"))
@@ -79,6 +75,7 @@ def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
         (F.col("key") == F.col("keeper")).alias("kept"),
+        *extras,
     )
 
 
