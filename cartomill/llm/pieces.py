@@ -31,6 +31,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from cartomill.llm.corpus import bounded_slices
+from cartomill.llm.workers import resident
 from cartomill.session import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -70,13 +71,13 @@ def encode_texts(
     model = docs.sparkSession.sparkContext.broadcast(_read_model(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _per_worker(Encoder, model.value)
+        encoder = resident(Encoder, model.value)
         for batch in batches:
             for rows in bounded_slices(pc.binary_length(batch["utf8"]).to_numpy(), BATCH_BYTES):
                 ids = encoder.encode(batch["utf8"][rows].to_pylist())
                 encoded = batch[rows].select(list(carry)).append_column("ids", ids)
                 if and_decode:
-                    decoded = _per_worker(Decoder, model.value).decode(ids)
+                    decoded = resident(Decoder, model.value).decode(ids)
                     encoded = encoded.append_column("decoded", decoded)
                 yield encoded
 
@@ -97,7 +98,7 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     model = encoded.sparkSession.sparkContext.broadcast(_read_model(model_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _per_worker(Decoder, model.value)
+        decoder = resident(Decoder, model.value)
         for batch in batches:
             for rows in bounded_slices(4 * batch["ids"].value_lengths().to_numpy(), BATCH_BYTES):
                 yield batch[rows].append_column("decoded", decoder.decode(batch["ids"][rows]))
@@ -254,12 +255,6 @@ class Decoder:
         return UNDECODABLE.sub("�", text[1:] if added_space else text)
 
 
-@lru_cache(maxsize=2)
-def _per_worker(kind: type[Encoder | Decoder], model: bytes) -> Encoder | Decoder:
-    """A Python worker serves many tasks, and keeps its tables and caches between them."""
-    return kind(model)
-
-
 def _read_model(path: str | None) -> bytes:
     model = Path(path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartomill.execution import materialize_counted
 from cartomill.llm.corpus import bounded_slices, scramble
+from cartomill.llm.workers import make_room
 from cartomill.session import ship_package
 
 THRESHOLD = 0.3
@@ -95,6 +96,7 @@ def fit_quality(
     n_shards = max(1, math.ceil(n_examples / training.examples_per_shard))
 
     def train_shard(examples: pa.Table) -> pa.Table:
+        make_room()
         return _follow_the_regularised_leader(examples, training)
 
     weights = (
@@ -130,6 +132,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        make_room()
         training = shared.value.training
         weights = np.zeros(1 << training.feature_bits)
         weights[shared.value.features] = shared.value.weights

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartomill.llm.corpus import run_starts
+from cartomill.llm.workers import make_room
 
 # Keys count from the row's bucket, so those of a whole range of buckets take more than 32 bits.
 PACKED = "shard long, bucket long, keys array<int>, counts array<int>, firsts array<int>"
@@ -49,6 +50,7 @@ def tally_shared(
     span = relay_span(n_buckets, fan_out)
 
     def pack(rows: pa.Table) -> pa.Table:
+        make_room()
         hashes, holders = features(rows)
         keys, counts = _keys(hashes, n_buckets), np.ones(len(hashes), np.int32)
         return _pack(rows["shard"][0].as_py(), keys, counts, holders.astype(np.int32), span)
