@@ -16,8 +16,8 @@ import math
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -38,7 +38,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNDECODABLE = re.compile("[\udc80-\udcff]")
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 CACHED_CHUNKS = 1 << 18
 CACHED_PAIRS = 1 << 18
 
@@ -80,6 +80,7 @@ def encode_texts(
                     decoded = resident(Decoder, model.value).decode(ids)
                     encoded = encoded.append_column("decoded", decoded)
                 yield encoded
+                pa.default_memory_pool().release_unused()
 
     schema = StructType([docs.schema[name] for name in carry]).add("ids", ArrayType(IntegerType()))
     utf8 = F.coalesce("text", F.lit("")).cast("binary").alias("utf8")
@@ -136,8 +137,9 @@ class Encoder:
                 self._inside_piece[neighbours] = True
         self._automaton.make_automaton()
 
-        self._compatible = lru_cache(CACHED_PAIRS)(self._survive_merging)
-        self._chunk_ids = lru_cache(CACHED_CHUNKS)(self._encode_chunk)
+        self._known_chunks = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._known_pairs, self._n_known_pairs = defaultdict(dict), 0
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text.
@@ -156,14 +158,26 @@ class Encoder:
             len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
         ).dictionary_encode()
 
-        packed = list(map(self._chunk_ids, chunks.dictionary.to_numpy(zero_copy_only=False)))
-        distinct = pa.ListArray.from_arrays(
-            np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), np.int32)
-        )
-        ids = distinct.take(chunks.indices)
+        ids = self._chunk_ids(chunks.dictionary).take(chunks.indices)
         first_chunks = np.searchsorted(bounds, text_bounds)
         return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
+    def _chunk_ids(self, chunks: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of distinct chunks. The most recent ones are remembered, in compact columns."""
+        new = chunks.filter(pc.invert(pc.is_in(chunks, self._known_chunks)))
+        packed = list(map(self._encode_chunk, new.to_pylist()))
+        new_ids = pa.ListArray.from_arrays(
+            np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), np.int32)
+        )
+        known = pa.concat_arrays([self._known_chunks, new])
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+
+        # This stable sort puts the given chunks first and in their order, and then the others.
+        order = pc.sort_indices(pc.index_in(known, chunks))
+        recent = order[:CACHED_CHUNKS]
+        self._known_chunks, self._known_ids = known.take(recent), ids.take(recent)
+        return ids.take(order[: len(chunks)])
+
     def _encode_chunk(self, chunk: str) -> bytes:
         """The ids of one chunk, packed as 32-bit integers."""
         # Matches arrive in the order of their ends, so the last one of a start is its longest.
@@ -198,8 +212,15 @@ class Encoder:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
         return ids.tobytes()
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == [left, right]
+    def _compatible(self, left: str, right: str) -> bool:
+        """Whether two neighbours come out as they are when merged again from their characters."""
+        verdict = self._known_pairs[left].get(right)
+        if verdict is None:
+            if self._n_known_pairs == CACHED_PAIRS:
+                self._known_pairs, self._n_known_pairs = defaultdict(dict), 0
+            verdict = self._known_pairs[left][right] = self._merge(left + right) == [left, right]
+            self._n_known_pairs += 1
+        return verdict
 
     def _merge(self, text: str) -> list[str]:
         """Plain merging of a few characters: the best-scoring pair first, of equals the left."""

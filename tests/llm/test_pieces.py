@@ -42,6 +42,14 @@ def test_encoding_equals_the_library(encoder, batch):
     assert encoder.encode([text.encode() for text in batch]).to_pylist() == LIBRARY.encode(batch)
 
 
+def test_overflowing_caches_change_no_id(monkeypatch, texts):
+    monkeypatch.setattr(pieces, "CACHED_CHUNKS", 50)
+    monkeypatch.setattr(pieces, "CACHED_PAIRS", 20)
+    forgetful = pieces.Encoder(MODEL)
+    for text in list(texts.values())[:40]:
+        assert forgetful.encode([text.encode()]).to_pylist() == [LIBRARY.encode(text)]
+
+
 def test_every_piece_is_encoded_as_by_the_library(encoder):
     batch = [LIBRARY.id_to_piece(i) * 2 for i in range(len(LIBRARY))]
     assert encoder.encode([text.encode() for text in batch]).to_pylist() == LIBRARY.encode(batch)
