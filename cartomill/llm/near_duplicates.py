@@ -63,6 +63,7 @@ TOUR_CELLS = 256
 
 # In a crowd, a set gets about one seat for this much of its weight. Fewer visits are just made.
 CROWD_SEAT_WEIGHT = 64
+CROWD_PARTY = "crowd"
 
 PROFILE = (
     "key struct<doc_id: long, text_hash: long>, n_shingles long, anchor long, "
@@ -291,10 +292,12 @@ def _remaining_meetings(
     """Tables of hosts and guests, among which every link between two components is found.
 
     The members of one ``party`` need not visit each other. At first a party is a component. The
-    holders of crowded buckets get cells of their own, and so become one party.
+    holders of crowded buckets get cells of their own, and so become one party. Only their buckets
+    are counted anew for that.
     """
     members = members.withColumn("party", F.col("component").cast("string"))
-    parties, contested, n_crowded = _contests(members)
+    parties = materialize(_parties(members))
+    contested, n_crowded = _contests(parties)
     if n_crowded:
         crowded = contested.where(F.col("crowded")).select("bucket")
         crowd = materialize(
@@ -305,10 +308,12 @@ def _remaining_meetings(
         with_sets = crowd.join(sets.select("member", "n_shingles", "shingles"), "member")
         yield seat_crowd(materialize(with_sets), similarity.percent, similarity.cell_weight)
 
-        as_one = crowd.select("member", F.lit("crowd").alias("joint_party"))
+        joining = materialize(_parties(members.join(crowd, "member", "left_semi")))
+        parties = materialize(_with_crowd(parties, joining))
+        contested, _ = _contests(parties)
+        as_one = crowd.select("member", F.lit(CROWD_PARTY).alias("joint_party"))
         members = members.join(as_one, "member", "left")
         members = members.withColumn("party", F.coalesce("joint_party", "party"))
-        parties, contested, _ = _contests(members)
 
     guests, n_guests = materialize_counted(_outside_guests(members, parties, contested))
     if n_guests:
@@ -319,13 +324,29 @@ def _holders(members: DataFrame) -> DataFrame:
     return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _contests(members: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each bucket's parties by cell, the buckets with several of both, and how many are crowded."""
-    parties = materialize(
+def _parties(members: DataFrame) -> DataFrame:
+    """The ``size`` and ``load`` of each party among a bucket's holders in one cell."""
+    return (
         _holders(members)
         .groupBy("bucket", "cell", "party")
         .agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
     )
+
+
+def _with_crowd(parties: DataFrame, joining: DataFrame) -> DataFrame:
+    """The ``parties`` after their ``joining`` shares have gone over to the crowd."""
+    leaving = joining.withColumns({total: -F.col(total) for total in ("size", "load")})
+    return (
+        parties.unionByName(leaving)
+        .unionByName(joining.withColumn("party", F.lit(CROWD_PARTY)))
+        .groupBy("bucket", "cell", "party")
+        .agg(F.sum("size").alias("size"), F.sum("load").alias("load"))
+        .where(F.col("size") > 0)
+    )
+
+
+def _contests(parties: DataFrame) -> tuple[DataFrame, int]:
+    """The buckets with several parties and several cells, and how many of them are crowded."""
     circles = (
         parties.select("bucket", "cell")
         .distinct()
@@ -346,7 +367,7 @@ def _contests(members: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         .drop("size", "load"),
         n_crowded=F.count_if("crowded"),
     )
-    return parties, contested, totals["n_crowded"]
+    return contested, totals["n_crowded"]
 
 
 def _outside_guests(members: DataFrame, parties: DataFrame, contested: DataFrame) -> DataFrame:

@@ -69,3 +69,20 @@ def test_twice_the_templated_texts_take_about_twice_the_seats(documents, seats):
         near_duplicates.near_copy_groups(documents(filled_in(n_texts, 100)))
         totals.append(sum(seats))
     assert totals[1] < 2.3 * totals[0]
+
+
+def test_a_crowd_has_only_its_own_buckets_counted_again(documents, monkeypatch):
+    rng = random.Random(6)
+    texts = filled_in(200, 9) + [prose(rng, 30) for _ in range(400)] * 2
+    listed, holders = [], near_duplicates._holders
+
+    def counting(members):
+        listed.append(members.count())
+        return holders(members)
+
+    monkeypatch.setattr(near_duplicates, "_holders", counting)
+    groups = near_duplicates.near_copy_groups(documents(texts), Similarity(cell_weight=4000))
+    expected = brute_force_groups(dict(enumerate(texts)))
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in groups.collect()} == expected
+    assert listed[0] >= 800
+    assert [0 < n_members <= 200 for n_members in listed if n_members < listed[0]] == [True]
