@@ -1,4 +1,5 @@
 import math
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -260,3 +261,23 @@ def test_buildings_leave_the_road_without_meeting(layer):
     assert [result[fid].shift for fid in (1, 4, 8, 9)] == approx([6.5, 4.5, 2.5, 16.5], abs=0.3)
     with pytest.raises(SridMismatch):
         clear_roads(layer(houses), layer({1: ROAD}, 32638))
+
+
+def test_a_square_is_blocked_like_any_other_shape_in_a_fraction_of_the_time(spark, layer):
+    rng = np.random.default_rng(7)
+    walks = rng.uniform(-300, 300, (200, 1, 2)) + rng.normal(0, 15, (200, 40, 2)).cumsum(axis=1)
+    roads = {fid: line(*map(tuple, walk.tolist())) for fid, walk in enumerate(walks)}
+    roads |= {200: line((-5, 3), (4, 8)), 201: line((60, -900), (60, 900), (60, 900)), 202: ROAD}
+    pairs = layer(roads).crossJoin(spark.range(20)).localCheckpoint()
+    square = geo.square(F.col("id") * 7.3, F.col("id") * -3.1, 25.0)
+
+    def timed(shape):
+        blocked = pairs.select("fid", "id", PlacementRule().fan.blocked(shape, "geom", 10.000001))
+        began = time.perf_counter()
+        rows = blocked.toArrow()
+        return time.perf_counter() - began, rows.sort_by("id").sort_by("fid").column(2)
+
+    # A collection of the one square covers the same ground, and is searched edge by edge.
+    fast, slow = ([timed(s) for _ in range(3)] for s in (square, geo.collect(F.array(square))))
+    assert fast[0][1].equals(slow[0][1])
+    assert min(seconds for seconds, _ in fast) < 0.6 * min(seconds for seconds, _ in slow)
