@@ -9,6 +9,7 @@ with momentum, and both are repeated. Positions and moves are complex numbers he
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -126,14 +127,18 @@ def _descend(
         shares = np.abs(limit.shares)
         curvature += limit.weight * _totals(limit.nodes, shares * shares.sum(axis=0), n)
 
-    pace, previous = samples.is_free / curvature, moves
+    # NumPy would turn the real factors into complex ones anew in each step.
+    pace, stiffness = (samples.is_free / curvature).astype(complex), stiffness.astype(complex)
+    limits = [one._replace(shares=one.shares.astype(complex)) for one in limits if len(one.least)]
+    previous = moves
     for _ in range(_N_DESCENTS):
         trial = moves + _MOMENTUM * (moves - previous)
         tension = stiffness * (trial[ahead] - trial[behind])
         force = _totals(behind, tension, n) - _totals(ahead, tension, n) - _MOVE_WEIGHT * trial
         for nodes, shares, normal, least, weight in limits:
-            shortfall = np.maximum(least - _dot((shares * trial[nodes]).sum(axis=0), normal), 0)
-            force += _totals(nodes, shares * (weight * shortfall * normal), n)
+            shortfall = np.maximum(least - _dot(reduce(np.add, shares * trial[nodes]), normal), 0)
+            if shortfall.any():
+                force += _totals(nodes, shares * (weight * shortfall * normal), n)
         previous, moves = moves, trial + pace * force
     return moves[samples.node]
 
@@ -158,6 +163,8 @@ class _Surroundings:
         names = roads.road[piece] * len(at) + samples.line[self.sample]
         self.meeting, self.meeting_names = np.cumsum(_changes(names)) - 1, names[_changes(names)]
         self.is_protected = np.ones(len(self.meeting_names), bool)
+        self.run = self.end - self.start
+        self._at, self._pairs, self._details = None, None, None
 
     def truly_crossed(self) -> np.ndarray:
         """The names of the meetings in which the unmoved line truly crosses the road."""
@@ -166,7 +173,7 @@ class _Surroundings:
 
     def protect(self, crossed: np.ndarray) -> None:
         """Let crossings count as true only in the named meetings, and not where grazes steepen."""
-        self.is_protected = np.isin(self.meeting_names, crossed)
+        self.is_protected, self._details = np.isin(self.meeting_names, crossed), None
 
     def limits(self, moves: np.ndarray, rule: StretchRule, untangle: bool) -> list[_Limits]:
         """Keep each sample away from the nearest point of each road, and segments from corners."""
@@ -183,9 +190,9 @@ class _Surroundings:
         if untangle:
             flips, is_undone = self._stray_lobes(gap, crossing, is_true, rule)
             crossing, share = crossing[~is_undone], share[~is_undone]
-        crossed_at = along[self.sample[crossing]] + share * np.abs(ahead - here)[crossing]
+        crossed_at = along[self.sample[crossing]] + share * np.abs(ahead[crossing] - here[crossing])
         apart = along[-1] + 2 * rule.wanted / _CLIMB
-        marks = np.sort([-np.inf, *(crossed_at + apart * self.meeting[crossing]), np.inf])
+        marks = np.sort(np.append([-np.inf, np.inf], crossed_at + apart * self.meeting[crossing]))
 
         def wanted(pair: np.ndarray, beyond: np.ndarray | float) -> np.ndarray:
             place = along[self.sample[pair]] + beyond + apart * self.meeting[pair]
@@ -198,16 +205,21 @@ class _Surroundings:
         least = wanted(self.visit_starts, 0.0) - side * gap + _dot(moves[sample], normal)
         at_samples = _Limits(node[sample][None], np.ones((1, len(sample))), normal, least, 1.0)
 
-        (by_start, _), (by_end, _) = _foot(self.start, here, ahead), _foot(self.end, here, ahead)
-        is_start = np.abs(by_start - self.start) < np.abs(by_end - self.end)
-        corner = np.where(is_start, self.start, self.end)
-        foot, share = _foot(corner, here, ahead)
-        pair = self._smallest(np.abs(foot - corner))
-        is_passed = (share[pair] > 0.1) & (share[pair] < 0.9) & ~flips
-        pair = pair[is_passed & (np.abs(foot - corner)[pair] < np.minimum(gap, np.roll(gap, -1)))]
-        away, shares = (foot - corner)[pair], np.array([1 - share[pair], share[pair]])
+        (by_start, to_start), (by_end, to_end) = _feet(here, ahead, self.start, self.end)
+        by_start, by_end = by_start - self.start, by_end - self.end
+        from_start, from_end = np.abs(by_start), np.abs(by_end)
+        distance = np.minimum(from_start, from_end)
+        pair = self._smallest(distance)
+        is_start = from_start[pair] < from_end[pair]
+        share = np.where(is_start, to_start[pair], to_end[pair])
+        is_passed = (share > 0.1) & (share < 0.9) & ~flips
+        is_passed &= distance[pair] < np.minimum(gap, np.roll(gap, -1))
+        pair, is_start, share = pair[is_passed], is_start[is_passed], share[is_passed]
+        foot = here[pair] + share * (ahead[pair] - here[pair])
+        away = np.where(is_start, by_start[pair], by_end[pair])
+        shares = np.array([1 - share, share])
         ends, normal = node[[self.sample[pair], self.after[pair]]], _unit(away)
-        shortfall = wanted(pair, np.abs(foot - here)[pair]) - np.abs(away)
+        shortfall = wanted(pair, np.abs(foot - here[pair])) - np.abs(away)
         least = shortfall + _dot((shares * moves[ends]).sum(axis=0), normal)
         return [at_samples, _Limits(ends, shares, normal, least, 1.0)]
 
@@ -221,7 +233,7 @@ class _Surroundings:
         stays = np.zeros(len(moves), bool)
         while True:
             chosen = np.where(stays[node], moves, proposed)
-            new, _, _ = self._crossings(origin + chosen)
+            new = self._crossing_pairs(origin + chosen)
             count = np.bincount(self.meeting[new], minlength=n)
             changed = np.setxor1d(old, new, assume_unique=True)
             wrong = changed[((count > most) | (count < fewest))[self.meeting[changed]]]
@@ -234,24 +246,49 @@ class _Surroundings:
         at = self.samples.origin + moves
         foot, _ = _foot(at[self.sample], self.start, self.end)
         is_near = np.abs(at[self.sample] - foot) < distance
-        is_near[self._crossings(at)[0]] = True
+        is_near[self._crossing_pairs(at)] = True
         return np.isin(np.arange(len(at)), [self.sample[is_near], self.after[is_near]])
 
+    def _crossing_pairs(self, at: np.ndarray) -> np.ndarray:
+        """The pairs that cross. Only those with a sample moved since the last call are tested."""
+        if self._at is None:
+            pair, kept = np.arange(len(self.sample)), np.empty(0, np.int64)
+        else:
+            has_moved = at != self._at
+            is_stale = has_moved[self.sample] | has_moved[self.after]
+            pair, kept = is_stale.nonzero()[0], self._pairs[~is_stale[self._pairs]]
+        self._at, self._details = at, None
+        before, after = self._sides(at, pair)
+        pair = pair[(before > 0) != (after > 0)]
+        here = at[self.sample[pair]]
+        step = at[self.after[pair]] - here
+        left, right = (_cross(step, end[pair] - here) > 0 for end in (self.start, self.end))
+        self._pairs = np.sort(np.append(kept, pair[left != right]))
+        return self._pairs
+
+    def _sides(self, at: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far left of the road each end of the line's segment lies, times the piece's length."""
+        run, start = self.run[pair].conj(), self.start[pair]
+        return tuple((run * (at[end[pair]] - start)).imag for end in (self.sample, self.after))
+
     def _crossings(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs that cross, how far along the line's segment, and whether they truly do."""
-        here, ahead, run = at[self.sample], at[self.after], self.end - self.start
-        before, after = _cross(run, here - self.start), _cross(run, ahead - self.start)
-        pair = np.flatnonzero((before > 0) != (after > 0))
-        step = ahead[pair] - here[pair]
-        left, right = (_cross(step, end[pair] - here[pair]) > 0 for end in (self.start, self.end))
-        pair, step = pair[left != right], step[left != right]
-
-        origin, heading = self.samples.origin, _unit(run[pair])
+        is_known = self._details is not None and np.array_equal(at, self._at)
+        if not is_known:
+            self._details = self._describe(at, self._crossing_pairs(at))
+        return self._details
+
+    def _describe(self, at: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, ...]:
+        before, after = self._sides(at, pair)
+        run, step = self.run[pair], at[self.after[pair]] - at[self.sample[pair]]
+        origin, heading = self.samples.origin, _unit(run)
         first_step = origin[self.after[pair]] - origin[self.sample[pair]]
         sine = np.maximum(*(np.abs(_cross(heading, _unit(one))) for one in (step, first_step)))
-        depth = np.minimum(np.abs(before[pair]), np.abs(after[pair])) / np.abs(run[pair])
-        share = before[pair] / (before[pair] - after[pair])
-        is_proper = (depth > 2 * abs(_NUDGE)) | self._passes_through(at, pair)
+        depth = np.minimum(np.abs(before), np.abs(after)) / np.abs(run)
+        share = before / (before - after)
+        is_proper = depth > 2 * abs(_NUDGE)
+        if not is_proper.all():
+            is_proper |= self._passes_through(at, pair)
         return pair, share, (sine >= STEEP) & is_proper & self.is_protected[self.meeting[pair]]
 
     def _passes_through(self, at: np.ndarray, pair: np.ndarray) -> np.ndarray:
@@ -325,12 +362,15 @@ def _near_pairs(
     def cell(at: np.ndarray) -> np.ndarray:
         return (np.floor(at.real / size) * 2**24 + np.floor(at.imag / size)).astype(np.int64)
 
-    order = np.argsort(cell(other_middle), kind="stable")
-    cells = cell(other_middle)[order]
+    cells = cell(other_middle)
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
     columns = cell(middle[:, None] + [-size, 0, size]).ravel()
     low, high = np.searchsorted(cells, columns - 1), np.searchsorted(cells, columns + 2)
     column, offset = _numbered(high - low)
     own, other = column // 3, order[low[column] + offset]
+    may_be_near = np.abs(middle[own] - other_middle[other]) <= 1.001 * size
+    own, other = own[may_be_near], other[may_be_near]
     foot, _ = _foot(middle[own], other_start[other], other_end[other])
     is_near = np.abs(middle[own] - foot) <= radius[own]
     return own[is_near], other[is_near]
@@ -352,9 +392,15 @@ def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _foot(at: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest point of each segment, and its share of the way from the start."""
+    return _feet(start, end, at)[0]
+
+
+def _feet(start: np.ndarray, end: np.ndarray, *ats: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The ``_foot`` of several lists of points on the same segments."""
     run = end - start
-    share = np.clip(_dot(at - start, run) / np.maximum(_dot(run, run), 1e-300), 0, 1)
-    return start + share * run, share
+    square = np.maximum(_dot(run, run), 1e-300)
+    shares = ((_dot(at - start, run) / square).clip(0, 1) for at in ats)
+    return [(start + share * run, share) for share in shares]
 
 
 def _totals(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
@@ -364,7 +410,9 @@ def _totals(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
-    return np.diff(values, prepend=values[:1] - 1) != 0
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return changes
 
 
 def _at_most(moves: np.ndarray, length: float) -> np.ndarray:

@@ -12,6 +12,7 @@ from cartomill.functions import geometry as geo
 from cartomill.functions.moves import Fan
 from cartomill.layer import SridMismatch
 from cartomill.operators import displacement as steps
+from cartomill.operators import relaxation
 from cartomill.operators.clearing import clear_roads
 from cartomill.operators.displacement import GUIDEPOSTS, LINE_VERTICES
 from cartomill.operators.placement import PlacementRule, place_symbols
@@ -281,3 +282,22 @@ def test_a_square_is_blocked_like_any_other_shape_in_a_fraction_of_the_time(spar
     fast, slow = ([timed(s) for _ in range(3)] for s in (square, geo.collect(F.array(square))))
     assert fast[0][1].equals(slow[0][1])
     assert min(seconds for seconds, _ in fast) < 0.6 * min(seconds for seconds, _ in slow)
+
+
+def test_crossings_are_sought_again_only_where_samples_moved(monkeypatch):
+    origin = 10.0 * np.arange(200) + 4j * (-1) ** np.arange(200)
+    numbers = np.arange(200)
+    samples = relaxation.Samples(0 * numbers, origin, numbers, numbers >= 0, numbers[:-1])
+    road = relaxation.Roads(np.array([0]), np.array([-10 + 0j]), np.array([2000 + 0j]))
+    near, fresh = (relaxation._Surroundings(samples, origin, road, 20.0) for _ in range(2))
+    moved = origin - 8j * (numbers == 100)
+    expected = fresh._crossings(moved)
+    assert len(near._crossings(origin)[0]) == len(expected[0]) + 2 == 199
+
+    tested, cross = [], relaxation._cross
+    monkeypatch.setattr(relaxation, "_cross", lambda a, b: tested.append(len(a)) or cross(a, b))
+    assert all(map(np.array_equal, near._crossings(moved), expected))
+    assert min(tested) <= 2
+    tested.clear()
+    near._crossings(moved.copy())
+    assert tested == []
