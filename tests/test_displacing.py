@@ -269,8 +269,8 @@ def test_a_square_is_blocked_like_any_other_shape_in_a_fraction_of_the_time(spar
     walks = rng.uniform(-300, 300, (200, 1, 2)) + rng.normal(0, 15, (200, 40, 2)).cumsum(axis=1)
     roads = {fid: line(*map(tuple, walk.tolist())) for fid, walk in enumerate(walks)}
     roads |= {200: line((-5, 3), (4, 8)), 201: line((60, -900), (60, 900), (60, 900)), 202: ROAD}
-    pairs = layer(roads).crossJoin(spark.range(20)).localCheckpoint()
-    square = geo.square(F.col("id") * 7.3, F.col("id") * -3.1, 25.0)
+    pairs = layer(roads).crossJoin(spark.range(200)).localCheckpoint()
+    square = geo.square(F.col("id") * 0.73, F.col("id") * -0.31, 25.0)
 
     def timed(shape):
         blocked = pairs.select("fid", "id", PlacementRule().fan.blocked(shape, "geom", 10.000001))
